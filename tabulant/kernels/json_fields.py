@@ -1,0 +1,73 @@
+"""Tallies of the fields in JSON documents, whose nesting depth no SQL expression can follow."""
+
+from __future__ import annotations
+
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+
+KIND_BITS = {"bigint": 1, "double": 2, "boolean": 4, "array": 8, "struct": 16, "string": 32}
+TALLY_SCHEMA = "field_path string, kinds bigint, present bigint, filled bigint"
+
+_BITS_BY_TYPE = {
+    int: KIND_BITS["bigint"],
+    float: KIND_BITS["double"],
+    bool: KIND_BITS["boolean"],
+    list: KIND_BITS["array"],
+    dict: KIND_BITS["struct"],
+    str: KIND_BITS["string"],
+}
+
+
+def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per path: the kinds of value seen, and the records that have it and that fill it.
+
+    The row with a null path counts the records themselves.
+    """
+    for batch in batches:
+        tallies = defaultdict(lambda: [0, 0, 0])
+        for body in batch["body"].drop_null():
+            for record in _records(body.as_py()):
+                for path, kind in _kinds(record).items():
+                    counts = tallies[path]
+                    counts[0] |= kind
+                    counts[1] += 1
+                    counts[2] += kind != 0
+        if tallies:
+            paths = [path and path.encode(errors="replace") for path in tallies]
+            yield pa.record_batch(
+                [pa.array(paths, pa.string()), *map(pa.array, zip(*tallies.values()))],
+                names=["field_path", "kinds", "present", "filled"],
+            )
+
+
+def _records(body: str) -> list[dict]:
+    try:
+        document = json.loads(body, parse_int=_whole_number, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return []
+    is_table = isinstance(document, list) and all(isinstance(item, dict) for item in document)
+    return document if is_table else []
+
+
+def _kinds(record: dict) -> dict[str | None, int]:
+    kinds, pending = {None: 0}, [("", record)]
+    while pending:
+        prefix, members = pending.pop()
+        for key, value in members.items():
+            path = prefix + key
+            kinds[path] = kinds.get(path, 0) | _BITS_BY_TYPE.get(type(value), 0)
+            if isinstance(value, dict):
+                pending.append((path + ".", value))
+    return kinds
+
+
+def _whole_number(digits: str) -> int | float:
+    fits = len(digits) <= 20 and -(2**63) <= int(digits) < 2**63
+    return int(digits) if fits else float(digits)
+
+
+def _refuse(word: str):
+    raise ValueError(f"{word} is not JSON")

@@ -1,0 +1,165 @@
+"""Regression models and the settings they are fitted with.
+
+A regressor's ``fit`` takes rows with ``features`` and ``LABEL``, which it reads several times. A
+model's ``predict`` takes rows with ``features`` and adds ``prediction``; a model that had no
+training rows predicts null.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from dataclasses import dataclass
+from typing import Protocol
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import (
+    LinearRegression,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabulant.functions.numbers import double_sql, sum_sql
+from tabulant.operators.features import FEATURES, FeatureSet, measure_spread
+from tabulant.operators.splits import SEED
+
+LABEL, PREDICTION = "_label", "prediction"
+
+_VECTOR = "_vector"
+
+
+class Model(Protocol):
+    """Anything fitted that can predict."""
+
+    def predict(self, rows: DataFrame) -> DataFrame: ...
+
+
+class Regressor(Protocol):
+    """Anything that can fit a ``Model``."""
+
+    def fit(self, training: DataFrame, features: FeatureSet) -> Model: ...
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """``coefficients`` are in the features' own units, ``weights`` per standard deviation."""
+
+    intercept: float | None
+    coefficients: tuple[float | None, ...]
+    weights: tuple[float | None, ...]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """A plain expression, so it is compiled into the scan and works on streams."""
+        if self.intercept is None:
+            return _without_prediction(rows)
+        terms = [f"{FEATURES}[{i}] * {double_sql(c)}" for i, c in enumerate(self.coefficients) if c]
+        return rows.withColumn(PREDICTION, F.expr(sum_sql([double_sql(self.intercept), *terms])))
+
+
+@dataclass(frozen=True)
+class ElasticNet:
+    """Linear regression with a mixed L1 and L2 penalty on the standardized coefficients."""
+
+    strength: float = 0.01
+    l1_share: float = 0.8
+    max_iterations: int = 50
+    tolerance: float = 1e-12
+
+    def fit(self, training: DataFrame, features: FeatureSet) -> LinearModel:
+        """Fit with MLlib on centered values.
+
+        MLlib takes variances from raw sums of squares, which lose all digits for a constant column
+        or one with a huge mean. Centering changes nothing but the intercept.
+        """
+        width = len(features.names)
+        spread = measure_spread(training, width + 1, F.array_append(FEATURES, F.col(LABEL)))
+        if not spread.count:
+            return LinearModel(None, (None,) * width, (None,) * width)
+        *means, label_mean = spread.means
+        centered = ", ".join(f"{FEATURES}[{i}] - {double_sql(m)}" for i, m in enumerate(means))
+        fitted = LinearRegression(
+            featuresCol=_VECTOR,
+            labelCol=LABEL,
+            regParam=self.strength,
+            elasticNetParam=self.l1_share,
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
+        ).fit(
+            training.select(
+                array_to_vector(F.expr(f"array({centered})")).alias(_VECTOR),
+                (F.col(LABEL) - label_mean).alias(LABEL),
+            )
+        )
+        coefficients = tuple(fitted.coefficients.toArray().tolist())
+        return LinearModel(
+            intercept=label_mean + fitted.intercept - sum(c * m for c, m in zip(coefficients, means)),
+            coefficients=coefficients,
+            weights=tuple(c * deviation for c, deviation in zip(coefficients, spread.deviations)),
+        )
+
+
+@dataclass(frozen=True)
+class MeanGuess:
+    """Always the training mean: the baseline that any useful model must beat."""
+
+    def fit(self, training: DataFrame, features: FeatureSet) -> LinearModel:
+        """A linear model without slopes."""
+        zeros = (0.0,) * len(features.names)
+        return LinearModel(training.agg(F.avg(LABEL)).first()[0], zeros, zeros)
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    """``importances`` are each feature's share of the variance that the trees removed."""
+
+    trees: RandomForestRegressionModel | None
+    importances: tuple[float, ...]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """The mean of the trees' values."""
+        if self.trees is None:
+            return _without_prediction(rows)
+        return self.trees.transform(rows.withColumn(_VECTOR, array_to_vector(FEATURES))).drop(_VECTOR)
+
+
+@dataclass(frozen=True)
+class RandomForest:
+    """A forest of regression trees.
+
+    A text feature is split as a set of categories, with as many bins as it has values. One with
+    more than ``max_categories`` values is split by its frequency rank instead, as a number.
+    """
+
+    num_trees: int = 10
+    max_depth: int = 4
+    bins: int = 32
+    seed: int = SEED
+    max_categories: int = 4096
+
+    def fit(self, training: DataFrame, features: FeatureSet) -> ForestModel:
+        """Fit with MLlib, which allows no more bins than there are training rows."""
+        most_bins = training.limit(self.max_categories).count()
+        if not most_bins:
+            return ForestModel(None, (0.0,) * len(features.names))
+        categories = {name: n for name, n in features.category_counts.items() if n <= most_bins}
+        attributes = defaultdict(list)
+        for i, name in enumerate(features.names):
+            if name in categories:
+                attributes["nominal"].append({"idx": i, "num_vals": categories[name]})
+            else:
+                attributes["numeric"].append({"idx": i})
+        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(features.names)}}
+        trees = RandomForestRegressor(
+            featuresCol=_VECTOR,
+            labelCol=LABEL,
+            numTrees=self.num_trees,
+            maxDepth=self.max_depth,
+            maxBins=max([self.bins, *categories.values()]),
+            seed=self.seed,
+        ).fit(training.select(array_to_vector(FEATURES).alias(_VECTOR, metadata=metadata), LABEL))
+        return ForestModel(trees, tuple(trees.featureImportances.toArray().tolist()))
+
+
+def _without_prediction(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(PREDICTION, F.lit(None).cast("double"))
