@@ -24,25 +24,18 @@ def correlate(
     ``correlation`` is over the ``pair_count`` rows where both values are finite, so a gap in one
     column never affects other pairs. It is null if either column is constant over those rows.
     ``also_nulls_as_zero`` adds ``correlation_nulls_as_zero``, over all rows with gaps taken as 0.
-
-    Each task reduces its rows to one set of co-moments per pair with matrix products, which stays
-    fast for thousands of pairs. Only those are shuffled.
     """
     names = numeric_columns(df) if columns is None else require_columns(df, columns)
     outputs = {False: "correlation"}
     if also_nulls_as_zero:
         outputs[True] = "correlation_nulls_as_zero"
-    if len(names) < 2:
-        parts = small_table(df.sparkSession, [], comoments.SCHEMA)
-    else:
-        values = df.selectExpr(*(f"double({quoted(n)}) AS value_{i}" for i, n in enumerate(names)))
-        parts = values.mapInArrow(partial(comoments.accumulate, list(outputs)), comoments.SCHEMA)
-        parts = parts.unionByName(_column_pairs(df.sparkSession, len(names)), True)
-    as_zero, labels = F.col("gaps_as_zero"), constant(names, "array<string>")
-    pairs = _pool(parts.repartition("x", "y")).groupBy("x", "y")
+    ratio = F.try_divide("products", F.sqrt("squares_x") * F.sqrt("squares_y"))
+    r, as_zero = round_half_even(ratio, CORRELATION_DECIMALS), F.col("gaps_as_zero")
+    labels = constant(names, "array<string>")
+    pairs = co_moments(df, list(map(quoted, names)), list(outputs)).groupBy("x", "y")
     return pairs.agg(
         F.zeroifnull(F.sum(F.when(~as_zero, F.col("rows")))).cast("bigint").alias("pair_count"),
-        *(F.max(F.when(as_zero == rule, F.col("r"))).alias(name) for rule, name in outputs.items()),
+        *(F.max(F.when(as_zero == rule, r)).alias(name) for rule, name in outputs.items()),
     ).select(
         labels[F.col("x")].alias("column_x"),
         labels[F.col("y")].alias("column_y"),
@@ -51,32 +44,49 @@ def correlate(
     )
 
 
+def co_moments(
+    df: DataFrame, values: Sequence[str], gap_rules: Sequence[bool] = (False,)
+) -> DataFrame:
+    """Rows, means, and centered squares and products for each pair ``x < y`` of SQL ``values``.
+
+    Each task reduces its rows to one such row per pair with matrix products, which stays fast for
+    thousands of pairs, and only those are shuffled. The squares of a constant are exactly 0.
+    """
+    if len(values) < 2:
+        return small_table(df.sparkSession, [], comoments.SCHEMA)
+    doubles = df.selectExpr(*(f"double({value}) AS value_{i}" for i, value in enumerate(values)))
+    parts = doubles.mapInArrow(partial(comoments.accumulate, gap_rules), comoments.SCHEMA)
+    placeholders = _column_pairs(df.sparkSession, len(values))
+    return _pool(parts.unionByName(placeholders, allowMissingColumns=True).repartition("x", "y"))
+
+
 def _column_pairs(spark: SparkSession, width: int) -> DataFrame:
-    """A placeholder for each pair of column positions, so that pairs without rows are reported."""
+    """An empty row for each pair of column positions, so that pairs without data are reported."""
     return spark.range(0, width - 1, numPartitions=1).selectExpr(
         "int(id) AS x", f"explode(sequence(int(id) + 1, {width - 1})) AS y"
     )
 
 
 def _pool(parts: DataFrame) -> DataFrame:
-    """Merge the tasks' co-moments around each pair's joint means, giving ``rows`` and ``r``."""
+    """Merge the tasks' co-moments around each pair's joint means."""
     key, rows = ("x", "y", "gaps_as_zero"), F.col("rows")
     pair = Window.partitionBy(*key)
 
-    def gap(side: str) -> Column:
-        mean = F.col(f"mean_{side}")
-        return mean - F.sum(rows * mean).over(pair) / F.sum(rows).over(pair)
-
-    def spread(side: str) -> Column:
-        return F.expr(
-            f"""CASE WHEN max(squares_{side}) > 0 OR min(mean_{side}) < max(mean_{side})
-                     THEN sqrt(sum(squares_{side} + rows * gap_{side} * gap_{side})) END"""
-        )
+    def joint(mean: Column) -> Column:
+        least = F.min(mean).over(pair)
+        weighted = F.sum(rows * mean).over(pair) / F.sum(rows).over(pair)
+        return F.when(least == F.max(mean).over(pair), least).otherwise(weighted)
 
-    products = F.expr("sum(products + rows * gap_x * gap_y)")
+    gap_x, gap_y = F.col("mean_x") - F.col("joint_x"), F.col("mean_y") - F.col("joint_y")
     return (
-        parts.withColumns({"gap_x": gap("x"), "gap_y": gap("y")})
+        parts.withColumns({"joint_x": joint(F.col("mean_x")), "joint_y": joint(F.col("mean_y"))})
         .groupBy(*key)
-        .agg(F.sum(rows).alias("rows"), F.try_divide(products, spread("x") * spread("y")).alias("r"))
-        .withColumn("r", round_half_even(F.col("r"), CORRELATION_DECIMALS))
+        .agg(
+            F.sum(rows).alias("rows"),
+            F.max("joint_x").alias("mean_x"),
+            F.max("joint_y").alias("mean_y"),
+            F.sum(F.col("squares_x") + rows * gap_x * gap_x).alias("squares_x"),
+            F.sum(F.col("squares_y") + rows * gap_y * gap_y).alias("squares_y"),
+            F.sum(F.col("products") + rows * gap_x * gap_y).alias("products"),
+        )
     )

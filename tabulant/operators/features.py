@@ -21,7 +21,7 @@ from tabulant.functions.numbers import double_sql, sample_std
 from tabulant.functions.parsing import parse
 from tabulant.operators.text_index import TextIndex, fit_text_index
 
-FEATURES = "features"
+FEATURES, LABEL, PREDICTION = "features", "_label", "prediction"
 DEFAULT_FEATURE_COUNT = 3
 
 
@@ -63,10 +63,9 @@ class Assembled(NamedTuple):
 
 @dataclass(frozen=True)
 class Spread:
-    """The number of rows, and each element's mean and sample deviation (0 if undefined)."""
+    """The number of rows, and each feature's sample deviation (0 if undefined)."""
 
     count: int
-    means: tuple[float, ...]
     deviations: tuple[float, ...]
 
     def scaled(self) -> Column:
@@ -119,16 +118,14 @@ def assemble(df: DataFrame, features: Sequence[str], on_invalid: str = "skip") -
     return Assembled(feature_set.complete_rows(df), feature_set.names, dropped)
 
 
-def measure_spread(rows: DataFrame, width: int, values: Column | str = FEATURES) -> Spread:
-    """The ``Spread`` of an array column of ``width`` finite elements, in one pass."""
-    value = F.col("col")
-    mean = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
-    elements = rows.select(F.posexplode(values)).groupBy("pos")
-    found = sorted(elements.agg(F.count("*"), mean, F.zeroifnull(sample_std(value))).collect())
+def measure_spread(rows: DataFrame, width: int) -> Spread:
+    """The ``Spread`` of complete rows with ``width`` features, in one pass."""
+    elements = rows.select(F.posexplode(FEATURES)).groupBy("pos")
+    found = sorted(elements.agg(F.count("*"), F.zeroifnull(sample_std(F.col("col")))).collect())
     if not found:
-        return Spread(0, (0.0,) * width, (0.0,) * width)
-    _, counts, means, deviations = zip(*found)
-    return Spread(counts[0], means, deviations)
+        return Spread(0, (0.0,) * width)
+    _, counts, deviations = zip(*found)
+    return Spread(counts[0], deviations)
 
 
 def standardize(df: DataFrame, features: Sequence[str]) -> DataFrame:

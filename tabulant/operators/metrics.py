@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tabulant.functions.columns import column
 from tabulant.functions.numbers import finite
+from tabulant.sources.tables import small_table
 
 ERRORS = ("rmse", "mae", "r2")
 
+_ACTUAL, _PREDICTED = "_actual", "_predicted"
+
 
 def regression_metrics(
     df: DataFrame, label: str, prediction: str = "prediction", by: Sequence[str] = ()
@@ -20,32 +23,42 @@ def regression_metrics(
 
     ``r2`` is null where the label is constant. All come from one aggregate; ``df`` may be a stream.
     """
-    groups = [column(name) for name in by]
-    pairs = df.select(
-        *groups,
-        finite(column(label).cast("double")).alias("_actual"),
-        finite(column(prediction).cast("double")).alias("_predicted"),
-    ).where("_actual IS NOT NULL AND _predicted IS NOT NULL")
-    return pairs.groupBy(*groups).agg(*_error_aggregates(F.col("_actual"), F.col("_predicted")))
+    pairs = _finite_pairs(df, label, prediction, by)
+    return pairs.groupBy(*map(column, by)).agg(*error_aggregates(F.col(_ACTUAL), F.col(_PREDICTED)))
 
 
 def metrics_by_class(df: DataFrame, label: str, prediction: str, category: str) -> DataFrame:
-    """``regression_metrics`` per ``category`` (``scope`` class) and for all rows (``scope`` all)."""
-    classes = regression_metrics(df, label, prediction, [category])
-    overall = regression_metrics(df, label, prediction)
-    return classes.select(F.lit("class").alias("scope"), "*").unionByName(
-        overall.withColumn("scope", F.lit("all")), allowMissingColumns=True
+    """``regression_metrics`` per ``category`` (``scope`` class) and overall (``scope`` all)."""
+    pairs = _finite_pairs(df, label, prediction, [category])
+    # A row of nulls counts for nothing, but gives even an empty table its overall row.
+    blank = small_table(df.sparkSession, [{}], pairs.schema.toNullable())
+    scope = F.when(F.grouping_id() == 1, "all").otherwise("class").alias("scope")
+    return (
+        pairs.union(blank)
+        .rollup(column(category))
+        .agg(scope, *error_aggregates(F.col(_ACTUAL), F.col(_PREDICTED)))
+        .where("scope = 'all' OR samples > 0")
+        .select("scope", column(category), "samples", *ERRORS)
     )
 
 
-def _error_aggregates(actual: Column, predicted: Column) -> list[Column]:
+def error_aggregates(actual: Column, predicted: Column) -> list[Column]:
+    """The aggregates of ``regression_metrics``, for values that are null together or not at all."""
     error = predicted - actual
     mean_square = F.avg(error * error)
     r2 = 1 - F.try_divide(mean_square, F.var_pop(actual))
     return [
-        F.count("*").alias("samples"),
+        F.count(error).alias("samples"),
         F.avg(predicted).alias("mean_prediction"),
         F.sqrt(mean_square).alias("rmse"),
         F.avg(F.abs(error)).alias("mae"),
         F.when(F.min(actual) < F.max(actual), r2).alias("r2"),
     ]
+
+
+def _finite_pairs(df: DataFrame, label: str, prediction: str, keep: Sequence[str]) -> DataFrame:
+    return df.select(
+        *map(column, keep),
+        finite(column(label).cast("double")).alias(_ACTUAL),
+        finite(column(prediction).cast("double")).alias(_PREDICTED),
+    ).dropna(subset=[_ACTUAL, _PREDICTED])

@@ -4,22 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulant.functions.columns import column, numeric_columns
 from tabulant.functions.numbers import finite
-from tabulant.operators.features import FEATURES, FeatureSet, fit_features
-from tabulant.operators.metrics import ERRORS, regression_metrics
-from tabulant.operators.regressors import LABEL, PREDICTION, Model, Regressor
-from tabulant.operators.splits import SPLIT, TEST, TRAIN, side_sizes, split_at_random, split_by_key
+from tabulant.operators.features import FEATURES, LABEL, PREDICTION, FeatureSet, fit_features
+from tabulant.operators.metrics import ERRORS, error_aggregates
+from tabulant.operators.splits import SPLIT, TEST, TRAIN, split_at_random, split_by_key
 from tabulant.sources.tables import small_table
-from tabulant.workspace import persisted
 
 UNLABELED, SKIPPED = "unlabeled", "skipped"
 
 
+class Model(Protocol):
+    """Anything fitted."""
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``; null where ``features`` is null or nothing could be learned."""
+
+
+class Regressor(Protocol):
+    """The settings of a kind of model."""
+
+    def fit(self, training: DataFrame, features: FeatureSet) -> Model:
+        """Learn from rows with complete ``features`` and a finite ``LABEL``."""
+
+
 @dataclass(frozen=True)
 class Examples:
     """A table prepared for regression.
@@ -34,12 +47,11 @@ class Examples:
 
     def fit(self, regressor: Regressor) -> Model:
         """Fit on the training rows."""
-        with persisted(_side(self.rows, TRAIN).select(FEATURES, LABEL)) as training:
-            return regressor.fit(training, self.features)
+        return regressor.fit(self.rows.where(F.col(SPLIT) == TRAIN), self.features)
 
     def score(self, model: Model, sides: Sequence[str] = (TRAIN, TEST, UNLABELED)) -> DataFrame:
         """The rows of those sides with the model's ``prediction``."""
-        return model.predict(_side(self.rows, *sides)).drop(FEATURES, LABEL)
+        return model.predict(self.rows.where(F.col(SPLIT).isin(*sides))).drop(FEATURES, LABEL)
 
 
 @dataclass(frozen=True)
@@ -80,20 +92,24 @@ def prepare_examples(
 
 
 def evaluate(examples: Examples, *regressors: Regressor) -> list[Evaluation]:
-    """Fit each regressor on the same training rows and measure it on the same test rows."""
-    with persisted(examples.rows.select(FEATURES, LABEL, SPLIT)) as rows:
-        sizes = side_sizes(rows)
-        counts = {
-            "training_samples": sizes.get(TRAIN, 0),
-            "test_samples": sizes.get(TEST, 0),
-            "skipped_rows": sizes.get(SKIPPED, 0) + sizes.get(UNLABELED, 0),
-        }
-        evaluations = []
-        for regressor in regressors:
-            model = regressor.fit(_side(rows, TRAIN), examples.features)
-            errors = regression_metrics(model.predict(_side(rows, TEST)), LABEL, PREDICTION)
-            evaluations.append(Evaluation(model, errors.select(*ERRORS).first().asDict(), counts))
-    return evaluations
+    """Fit each regressor on the training rows; one more pass tests them all and counts the rows."""
+    models = [examples.fit(regressor) for regressor in regressors]
+    side = F.col(SPLIT)
+    rows = examples.rows.withColumns({c: F.when(side == TEST, F.col(c)) for c in (FEATURES, LABEL)})
+    errors = []
+    for number, model in enumerate(models):
+        rows = model.predict(rows).withColumnRenamed(PREDICTION, f"_predicted_{number}")
+        errors.append(F.struct(*error_aggregates(F.col(LABEL), F.col(f"_predicted_{number}"))))
+    counts = F.struct(
+        F.count_if(side == TRAIN).alias("training_samples"),
+        F.count_if(side == TEST).alias("test_samples"),
+        F.count_if(side.isin(SKIPPED, UNLABELED)).alias("skipped_rows"),
+    )
+    counted, *measured = rows.agg(counts, *errors).first()
+    return [
+        Evaluation(model, {name: found[name] for name in ERRORS}, counted.asDict())
+        for model, found in zip(models, measured)
+    ]
 
 
 def compare_regressors(examples: Examples, regressors: Mapping[str, Regressor]) -> DataFrame:
@@ -107,7 +123,3 @@ def compare_regressors(examples: Examples, regressors: Mapping[str, Regressor])
     schema = """model string, rank int, rmse double, mae double, r2 double,
                 training_samples bigint, test_samples bigint"""
     return small_table(examples.rows.sparkSession, rows, schema)
-
-
-def _side(rows: DataFrame, *sides: str) -> DataFrame:
-    return rows.where(F.col(SPLIT).isin(*sides))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tabulant.functions.columns import column
 from tabulant.operators.features import choose_features
+from tabulant.operators.forest import RandomForest
 from tabulant.operators.kmeans import (
     DEFAULT_K,
     fit_centers,
@@ -16,7 +17,7 @@ from tabulant.operators.kmeans import (
     require_k,
     summarize_clusters,
 )
-from tabulant.operators.regressors import ElasticNet, RandomForest
+from tabulant.operators.linear import ElasticNet
 from tabulant.operators.training import Evaluation, Examples, evaluate, prepare_examples
 from tabulant.plans.outcome import Outcome, Stopwatch, conclude
 from tabulant.sources.results import ResultStore

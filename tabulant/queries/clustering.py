@@ -51,7 +51,9 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette_of_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well vehicle classes separate the trips."""
-    return silhouette(_trips(spark, data_dir).rows, "vehicle_class", len(TRIP_FEATURES))
+    classified = read_table(spark, data_dir, "rides").where("vehicle_class IS NOT NULL")
+    trips = kmeans.prepare_points(classified, TRIP_FEATURES)
+    return silhouette(trips.rows, "vehicle_class", len(TRIP_FEATURES))
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:

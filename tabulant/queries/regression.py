@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulant.operators.features import as_numbers
+from tabulant.operators.features import PREDICTION, as_numbers
+from tabulant.operators.forest import RandomForest
 from tabulant.operators.grouped_regression import fit_per_group
+from tabulant.operators.linear import ElasticNet, MeanGuess
 from tabulant.operators.metrics import metrics_by_class
-from tabulant.operators.regressors import PREDICTION, ElasticNet, MeanGuess, RandomForest
 from tabulant.operators.splits import SPLIT, TEST
 from tabulant.operators.training import compare_regressors, prepare_examples
 from tabulant.plans.models import run_linear_regression, run_random_forest
@@ -34,12 +35,8 @@ def random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of a hundred probes predict a board's life, ranked by weight."""
-    boards = read_table(spark, data_dir, "board_checks")
-    # Correlated features converge slowly; the extra iterations don't read the data again.
-    settings = ElasticNet(max_iterations=500)
-    outcome = run_linear_regression(
-        boards, new_store(spark), "life_years", BOARD_PROBES[:100], "board_id", settings
-    )
+    boards, store = read_table(spark, data_dir, "board_checks"), new_store(spark)
+    outcome = run_linear_regression(boards, store, "life_years", BOARD_PROBES[:100], "board_id")
     return outcome.table.drop("mae", "r2", "skipped_rows")
 
 
@@ -67,8 +64,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well quoted durations held, overall and per vehicle class."""
     rides = read_table(spark, data_dir, "rides")
-    metrics = metrics_by_class(rides, "duration_min", "quoted_min", "vehicle_class")
-    return metrics.drop("mean_prediction")
+    return metrics_by_class(rides, "duration_min", "quoted_min", "vehicle_class")
 
 
 def regression_per_fleet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from tabulant.functions.columns import column
 from tabulant.functions.numbers import finite
-from tabulant.operators.features import FEATURES, FeatureSet, choose_features
+from tabulant.operators.features import FEATURES, LABEL, FeatureSet, choose_features
+from tabulant.operators.linear import ElasticNet, LinearModel
 from tabulant.operators.metrics import regression_metrics
-from tabulant.operators.regressors import LABEL, ElasticNet, LinearModel
 from tabulant.operators.series import with_period
 from tabulant.sources.results import ResultStore
 from tabulant.streaming.sinks import append, keep_current
-from tabulant.workspace import persisted
 
 _MODEL_BASE = "scoring_model"
 
@@ -53,8 +52,7 @@ def _lasting_model(
 ) -> LinearModel:
     columns = {"features": list(features.names), "label": label}
     if not store.names(_MODEL_BASE):
-        with persisted(_usable(history, features, label).select(FEATURES, LABEL)) as training:
-            model = settings.fit(training, features)
+        model = settings.fit(_usable(history, features, label), features)
         store.save(_MODEL_BASE, {"columns": columns, "model": asdict(model)})
     saved = store.load(store.names(_MODEL_BASE)[0])
     if saved["columns"] != columns:
