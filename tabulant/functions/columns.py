@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
 
 def quoted(name: str) -> str:
@@ -25,6 +25,14 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def once(value: Column) -> Column:
+    """A costly ``value`` as a new column that is computed once, whatever is filtered on later.
+
+    Spark copies a projected expression into every filter that uses it, but not a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def as_struct(schema: StructType | str) -> StructType:
     """A schema given as a type or as DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -49,9 +57,9 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> list[str]:
     return names
 
 
-def type_name(data_type: DataType) -> str:
+def type_name(data_type: str) -> str:
     """The name reports use for a type; timestamps read the same with or without a zone."""
-    return "timestamp" if isinstance(data_type, TimestampNTZType) else data_type.simpleString()
+    return data_type.removesuffix("_ntz")
 
 
 def type_kind(data_type: DataType) -> str:

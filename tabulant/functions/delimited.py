@@ -16,6 +16,8 @@ TAB, COMMA = "\t", ","
 BYTE_ORDER_MARK = "\ufeff"
 
 _INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
+# One well-formed field of a comma-separated record.
+ANY_FIELD = f'"{_INSIDE_QUOTES}"|[^,"]*+'
 
 
 def without_byte_order_mark(text: Column) -> Column:

@@ -46,9 +46,15 @@ def double_sql(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
-def sum_sql(terms: Sequence[str]) -> str:
-    """SQL that adds up ``terms``, nested evenly so that hundreds of them stay shallow."""
+def balanced_sql(operator: str, terms: Sequence[str]) -> str:
+    """SQL that joins ``terms`` by ``operator``, nested evenly so that hundreds stay shallow."""
     if len(terms) == 1:
         return terms[0]
     middle = len(terms) // 2
-    return f"({sum_sql(terms[:middle])} + {sum_sql(terms[middle:])})"
+    halves = (balanced_sql(operator, half) for half in (terms[:middle], terms[middle:]))
+    return "(" + f" {operator} ".join(halves) + ")"
+
+
+def sum_sql(terms: Sequence[str]) -> str:
+    """SQL that adds up ``terms``."""
+    return balanced_sql("+", terms)

@@ -24,6 +24,18 @@ SHAPES = {
 }
 PLAIN_DECIMAL = r"-?\d++(?:\.\d++)?"
 
+# Narrower shapes whose texts always cast. They leave out leap days and the longest integers.
+_SURE_DAY = (
+    r"[1-9]\d{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
+    r"|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+)
+SURE_SHAPES = SHAPES | {
+    "int": r"[+-]?\d{1,9}+",
+    "bigint": r"[+-]?\d{1,18}+",
+    "date": _SURE_DAY,
+    "timestamp_ntz": _SURE_DAY + r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+}
+
 _TYPE_BITS = {name: 1 << place for place, name in enumerate(SHAPES)}
 
 
@@ -51,8 +63,7 @@ def fitting_types(text: Column) -> Column:
         .otherwise(bits["double"])
     )
     return (
-        F.when(text.isNull(), None)
-        .when(has_shape(text, _INTEGER), integer_types)
+        F.when(has_shape(text, _INTEGER), integer_types)
         .when(has_shape(text, SHAPES["double"]), bits["double"])
         .when(parse(text, "date").isNotNull(), bits["date"])
         .when(parse(text, "timestamp_ntz").isNotNull(), bits["timestamp_ntz"])
@@ -61,6 +72,6 @@ def fitting_types(text: Column) -> Column:
     )
 
 
-def narrowest_type(types: int | None) -> str:
+def narrowest_type(types: int) -> str:
     """The first type in a bit set from ``fitting_types``; string if there is none."""
-    return next((name for name, bit in _TYPE_BITS.items() if bit & (types or 0)), "string")
+    return next((name for name, bit in _TYPE_BITS.items() if bit & types), "string")

@@ -18,7 +18,7 @@ _CANCELLATION = 1e-7
 
 
 class CoMoments(NamedTuple):
-    """Square matrices; entry ``[i, j]`` describes column ``i`` over the rows it shares with ``j``."""
+    """Square matrices; ``[i, j]`` describes column ``i`` over the rows it shares with ``j``."""
 
     rows: np.ndarray
     means: np.ndarray

@@ -33,7 +33,8 @@ def baskets_from_column(df: DataFrame, source: str, separator: str = ",") -> Dat
         items = F.array_compact(column(source).cast("array<string>"))
     else:
         raise ValueError(f"{source} must be delimited text or an array, not {data_type.typeName()}")
-    return df.where(column(source).isNotNull()).withColumn(ITEMS, F.sort_array(F.array_distinct(items)))
+    baskets = df.where(column(source).isNotNull())
+    return baskets.withColumn(ITEMS, F.sort_array(F.array_distinct(items)))
 
 
 def baskets_from_rows(
@@ -46,7 +47,7 @@ def baskets_from_rows(
     basket still counts. ``stock`` is a smaller table in which to count the different items.
     """
     pairs = lines.select(column(basket), column(item).cast("string").alias("_item")).dropna()
-    known = (lines if stock is None else stock).agg(F.approx_count_distinct(column(item))).first()[0]
+    (known,) = (lines if stock is None else stock).agg(F.count_distinct(column(item))).first()
     kept = F.col("_item")
     if known > MAX_BASKET_ITEMS:
         pairs = materialize(pairs.distinct())

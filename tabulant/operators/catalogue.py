@@ -37,10 +37,14 @@ def for_each_table(
     tables: Mapping[str, DataFrame], analysis: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Stack ``analysis`` of every table under its ``table_name``; the scans run side by side."""
-    parts = (analysis(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items())
+    parts = (
+        analysis(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()
+    )
     return reduce(DataFrame.unionByName, parts)
 
 
-def _side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
+def _side_by_side(joined: DataFrame, *others: DataFrame) -> DataFrame:
     """Join results of one row per column, whose size the schema bounds."""
-    return reduce(lambda left, right: left.join(F.broadcast(right), "column_name", "left"), others, first)
+    for other in others:
+        joined = joined.join(F.broadcast(other), "column_name", "left")
+    return joined

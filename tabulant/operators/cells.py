@@ -19,7 +19,7 @@ POSITION, VALUE = "_position", "_value"
 def to_cells(
     df: DataFrame, names: Sequence[str], data_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """``keep``, then each named column's ``POSITION`` in ``names`` and ``VALUE`` as ``data_type``."""
+    """``keep``, then each cell's ``POSITION`` in ``names`` and its ``VALUE`` as ``data_type``."""
     values = ", ".join(f"CAST({quoted(name)} AS {data_type})" for name in names)
     return df.selectExpr(
         *map(quoted, keep),

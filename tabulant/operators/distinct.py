@@ -58,7 +58,8 @@ def count_distinct(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 def estimate_distinct(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Estimated non-null ``unique_values`` and ``uniqueness_ratio``; only sketches are shuffled."""
     names = df.columns if columns is None else require_columns(df, columns)
-    sketches = {f"sketch_{i}": distinct_sketch(_hashable(df.schema[n])) for i, n in enumerate(names)}
+    values = (_hashable(df.schema[name]) for name in names)
+    sketches = {f"sketch_{i}": distinct_sketch(value) for i, value in enumerate(values)}
     groups = df.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.count("*").alias("num_rows"), *(sketch.alias(name) for name, sketch in sketches.items())
     )
@@ -88,5 +89,5 @@ def _slot(field: StructField) -> tuple[str, str]:
 
 
 def _hashable(field: StructField) -> Column:
-    is_plain = isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    is_plain = isinstance(field.dataType, AtomicType) and field.dataType != VariantType()
     return column(field.name) if is_plain else F.to_json(column(field.name))

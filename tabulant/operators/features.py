@@ -17,7 +17,7 @@ from tabulant.functions.columns import (
     require_columns,
     text_columns,
 )
-from tabulant.functions.numbers import double_sql, sample_std
+from tabulant.functions.numbers import balanced_sql, double_sql, sample_std
 from tabulant.functions.parsing import parse
 from tabulant.operators.text_index import TextIndex, fit_text_index
 
@@ -40,17 +40,30 @@ class FeatureSet:
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Add ``features``; it is null where any of them is null, NaN, infinite or unseen text."""
-        codes = {name: f"_code_{i}" for i, name in enumerate(self.category_counts)}
-        for name, code in codes.items():
-            df = self.index.encode(df, name, code)
-        values = [f"double({quoted(codes.get(name, name))})" for name in self.names]
-        is_complete = " AND ".join(f"abs({value}) < double('inf')" for value in values)
-        features = F.expr(f"CASE WHEN {is_complete} THEN array({', '.join(values)}) END")
-        return df.withColumn(FEATURES, features).drop(*codes.values())
+        is_complete, features = self._expressions()
+        encoded = self._with_codes(df).withColumn(FEATURES, F.when(is_complete, features))
+        return encoded.drop(*self._codes.values())
 
     def complete_rows(self, df: DataFrame) -> DataFrame:
-        """The rows that have all features, with ``features`` added."""
-        return self.encode(df).where(F.col(FEATURES).isNotNull())
+        """The rows that have all features, with ``features`` added. Null tests reach the scan."""
+        is_complete, features = self._expressions()
+        encoded = self._with_codes(df).where(is_complete).withColumn(FEATURES, features)
+        return encoded.drop(*self._codes.values())
+
+    @property
+    def _codes(self) -> dict[str, str]:
+        return {name: f"_code_{i}" for i, name in enumerate(self.category_counts)}
+
+    def _with_codes(self, df: DataFrame) -> DataFrame:
+        for name, code in self._codes.items():
+            df = self.index.encode(df, name, code)
+        return df
+
+    def _expressions(self) -> tuple[Column, Column]:
+        """Whether a row of ``_with_codes`` is complete, and the array of its features."""
+        values = [f"double({quoted(self._codes.get(name, name))})" for name in self.names]
+        is_complete = balanced_sql("AND", [f"abs({value}) < double('inf')" for value in values])
+        return F.expr(is_complete), F.expr(f"array({', '.join(values)})")
 
 
 class Assembled(NamedTuple):

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tabulant.operators.features import FEATURES, LABEL, PREDICTION, FeatureSet
 from tabulant.operators.splits import SEED
-from tabulant.workspace import persisted
 
 _VECTOR = "_vector"
 
@@ -30,7 +29,8 @@ class ForestModel:
         if self.trees is None:
             return rows.withColumn(PREDICTION, F.lit(None).cast("double"))
         # MLlib fails on a null vector, so rows without features get a stand-in that is ignored.
-        vector = array_to_vector(F.coalesce(FEATURES, F.array_repeat(F.lit(0.0), len(self.importances))))
+        stand_in = F.array_repeat(F.lit(0.0), len(self.importances))
+        vector = array_to_vector(F.coalesce(FEATURES, stand_in))
         scored = self.trees.transform(rows.withColumn(_VECTOR, vector)).drop(_VECTOR)
         return scored.withColumn(PREDICTION, F.when(F.col(FEATURES).isNotNull(), F.col(PREDICTION)))
 
@@ -51,28 +51,26 @@ class RandomForest:
     max_categories: int = 4096
 
     def fit(self, training: DataFrame, features: FeatureSet) -> ForestModel:
-        """Grow the trees, level by level, on the cached training rows."""
-        elements = [f"{FEATURES}[{i}] AS value_{i}" for i in range(len(features.names))]
-        with persisted(training.selectExpr(*elements, LABEL)) as flat:
-            most_bins = min(flat.count(), self.max_categories)
-            if not most_bins:
-                return ForestModel(None, (0.0,) * len(elements))
-            categories = {name: n for name, n in features.category_counts.items() if n <= most_bins}
-            vector = array_to_vector(F.array(*flat.columns[:-1]))
-            described = vector.alias(_VECTOR, metadata=_attributes(features.names, categories))
-            trees = RandomForestRegressor(
-                featuresCol=_VECTOR,
-                labelCol=LABEL,
-                numTrees=self.num_trees,
-                maxDepth=self.max_depth,
-                maxBins=max([self.bins, *categories.values()]),
-                seed=self.seed,
-            ).fit(flat.select(described, LABEL))
+        """Grow the trees level by level. MLlib reads ``training`` three times, so cache it."""
+        most_bins = len(training.select().take(self.max_categories))
+        if not most_bins:
+            return ForestModel(None, (0.0,) * len(features.names))
+        categories = {name: n for name, n in features.category_counts.items() if n <= most_bins}
+        metadata = _attributes(features.names, categories)
+        vector = array_to_vector(FEATURES).alias(_VECTOR, metadata=metadata)
+        trees = RandomForestRegressor(
+            featuresCol=_VECTOR,
+            labelCol=LABEL,
+            numTrees=self.num_trees,
+            maxDepth=self.max_depth,
+            maxBins=max([self.bins, *categories.values()]),
+            seed=self.seed,
+        ).fit(training.select(vector, LABEL))
         return ForestModel(trees, tuple(trees.featureImportances.toArray().tolist()))
 
 
 def _attributes(names: Sequence[str], categories: Mapping[str, int]) -> dict:
-    """The column metadata that tells MLlib which vector elements are categories, and of how many."""
+    """Column metadata that tells MLlib which vector elements are categories, and of how many."""
     kinds = defaultdict(list)
     for position, name in enumerate(names):
         if name in categories:

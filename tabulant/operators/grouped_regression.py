@@ -65,7 +65,8 @@ def _eliminate(matrix: DataFrame, pivot: int, width: int) -> DataFrame:
     """One Gauss-Jordan step. The pivot is the variance that earlier features leave unexplained."""
     least_share = 1 - MAX_FEATURE_CORRELATION**2
     diagonal = F.col(f"c_{pivot}_{pivot}")
-    changes = {"solvable": F.col("solvable") & (diagonal >= F.col(f"variance_{pivot}") * least_share)}
+    is_independent = diagonal >= F.col(f"variance_{pivot}") * least_share
+    changes = {"solvable": F.col("solvable") & is_independent}
     for j in range(pivot + 1, width):
         factor = F.try_divide(F.col(f"c_{pivot}_{j}"), diagonal)
         for i in range(width):

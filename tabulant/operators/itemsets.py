@@ -38,13 +38,13 @@ Itemset = tuple[int, ...]
 
 @dataclass(frozen=True)
 class Itemsets:
-    """``table`` has each frequent itemset's sorted ``items`` and ``freq``, the baskets holding it."""
+    """``table`` has each frequent itemset's sorted ``items`` and its baskets' number, ``freq``."""
 
     table: DataFrame
     num_baskets: int
 
     def ranked(self) -> DataFrame:
-        """The itemsets as comma-joined text with ``size``, ``support`` and ``rank`` by frequency."""
+        """The itemsets as comma-joined text with ``size``, ``support`` and frequency ``rank``."""
         described = self.table.select(
             F.array_join(ITEMS, ",").alias(ITEMS),
             F.size(ITEMS).alias("size"),

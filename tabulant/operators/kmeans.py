@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulant.functions.columns import column, constant
+from tabulant.functions.columns import column, constant, once
 from tabulant.functions.geometry import POINT, squared_distances
 from tabulant.functions.numbers import finite
 from tabulant.operators.features import FEATURES, Spread, fit_features, measure_spread
@@ -69,7 +69,7 @@ def assign(points: Points, centers: Centers) -> DataFrame:
     """Add each row's nearest ``cluster``, its ``center`` and the ``squared_distance`` to it."""
     least = F.array_min("_distances")
     return (
-        points.rows.withColumn("_distances", squared_distances(centers))
+        points.rows.withColumn("_distances", once(squared_distances(centers)))
         .withColumn("cluster", F.array_position("_distances", least).cast("int") - 1)
         .transform(_with_center, centers)
         .withColumn("squared_distance", least)
@@ -112,7 +112,8 @@ def describe_clusters(
         f"mean_{name}": F.expr(f"try_divide(sum(sums[{i}]), sum(counts[{i}]))")
         for i, name in enumerate(measures)
     }
-    return _with_center(per_category, centers).groupBy("cluster", "center").agg(
+    clusters = _with_center(per_category, centers).groupBy("cluster", "center")
+    return clusters.agg(
         F.sum("size").alias("size"),
         F.lit(points.spread.count).cast("bigint").alias("total_samples"),
         *(mean.alias(name) for name, mean in means.items()),

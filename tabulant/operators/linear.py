@@ -65,7 +65,8 @@ class ElasticNet:
             return LinearModel(None, (None,) * width, (None,) * width)
         deviations = np.sqrt(covariance.diagonal())
         units = np.where(deviations > 0, deviations, 1.0)
-        standardized = self._minimize(covariance / np.outer(units, units), self.strength / units[-1])
+        correlation = covariance / np.outer(units, units)
+        standardized = self._minimize(correlation, self.strength / units[-1])
         coefficients = standardized * units[-1] / units[:-1]
         weights = coefficients * deviations[:-1] * np.sqrt(count / max(count - 1, 1))
         intercept = float(means[-1] - coefficients @ means[:-1])

@@ -129,7 +129,7 @@ def _means(centers: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 
 def _seeds(points: Points, count: int, seed: int) -> np.ndarray:
-    """Up to ``count`` different starting centers by greedy k-means++; any prefix is a good start."""
+    """Up to ``count`` different centers by greedy k-means++; the first ``k`` start model ``k``."""
     column = points.rows.select(POINT)
     fraction = min(1.0, _SEED_POINTS / points.spread.count)
     drawn = [tuple(row[0]) for row in column.sample(fraction, seed).collect()]

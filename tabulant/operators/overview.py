@@ -40,7 +40,7 @@ _WIDTHS = {
 def column_types(df: DataFrame) -> DataFrame:
     """One row per column: ``position`` from 1, ``data_type`` and its broader ``kind``."""
     rows = [
-        (field.name, position, type_name(field.dataType), type_kind(field.dataType))
+        (field.name, position, type_name(field.dataType.simpleString()), type_kind(field.dataType))
         for position, field in enumerate(df.schema, start=1)
     ]
     schema = "column_name string, position int, data_type string, kind string"
@@ -93,7 +93,8 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
     if width := _WIDTHS.get(data_type.typeName()):
         return F.when(value.isNotNull(), width)
     if isinstance(data_type, ArrayType):
-        return _array_sum(F.transform(value, lambda item: _value_bytes(item, data_type.elementType)))
+        sizes = F.transform(value, lambda item: _value_bytes(item, data_type.elementType))
+        return _array_sum(sizes)
     if isinstance(data_type, MapType):
         keys = _value_bytes(F.map_keys(value), ArrayType(data_type.keyType))
         return keys + _value_bytes(F.map_values(value), ArrayType(data_type.valueType))

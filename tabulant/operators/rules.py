@@ -24,7 +24,7 @@ MAX_INLINE_RULES = 1_000
 
 
 def derive_rules(itemsets: Itemsets, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """The rules of at least ``min_confidence``, with ``freq``, ``support``, ``confidence``, ``lift``."""
+    """The rules that are confident enough, with ``freq``, ``support``, ``confidence``, ``lift``."""
     if not 0 <= min_confidence <= 1:
         raise ValueError(f"Minimum confidence must be between 0 and 1, not {min_confidence}")
     splits = itemsets.table.select(ITEMS, "freq", F.explode(ITEMS).alias("consequent")).select(
@@ -55,9 +55,9 @@ def sweep_support(
     found = itemsets.table.selectExpr(f"size({ITEMS}) AS size", "freq", "false AS is_rule").union(
         derive_rules(itemsets, min_confidence).selectExpr("size(antecedent) + 1", "freq", "true")
     )
-    percent = F.col("support_percent")
+    percent, levels = F.col("support_percent"), constant(sorted(set(percents)), "array<int>")
     return (
-        found.withColumn("support_percent", F.explode(constant(sorted(set(percents)), "array<int>")))
+        found.withColumn("support_percent", F.explode(levels))
         .where(F.col("freq") * 100 >= percent.cast("bigint") * itemsets.num_baskets)
         .groupBy(percent, "size")
         .agg(
@@ -68,7 +68,7 @@ def sweep_support(
 
 
 def suggest(baskets: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``suggestions``: the sorted items a basket lacks that a rule leads to from what it holds."""
+    """Add ``suggestions``: the sorted items a basket lacks that rules lead to from its own."""
     few = rules.select("antecedent", "consequent").take(MAX_INLINE_RULES + 1)
     if len(few) <= MAX_INLINE_RULES:
         reached = _reach_inline(baskets, few)
@@ -79,23 +79,46 @@ def suggest(baskets: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def strength_by_year(baskets: DataFrame, rules: DataFrame, date_column: str) -> DataFrame:
-    """Every rule's measures within each ``year`` that has baskets; null where they divide by 0."""
-    dated = with_period(baskets, date_column, "yearly").where("year IS NOT NULL").select("year", ITEMS)
-    years = [row.asDict() for row in dated.groupBy("year").count().collect()]
-    parts = {
+    """Every rule's measures within each ``year`` that has baskets; null where they divide by 0.
+
+    Baskets that agree in the items that rules mention are first counted together, so the rules
+    meet far fewer rows than there are baskets.
+    """
+    rules = materialize(rules.select("antecedent", "consequent"))
+    dated = with_period(baskets, date_column, "yearly").where("year IS NOT NULL")
+    kinds = materialize(dated.groupBy("year", _items_in_rules(rules).alias(ITEMS)).count())
+    sets = {
         "freq": F.sort_array(F.array_append("antecedent", F.col("consequent"))),
         "antecedent_freq": F.col("antecedent"),
         "consequent_freq": F.array("consequent"),
     }
-    rules = materialize(rules.select("antecedent", "consequent"))
-    wanted = rules.select(F.explode(F.array(*parts.values())).alias("_set")).distinct()
-    counts = materialize(_contained_sets(dated, wanted).groupBy("year", "_set").count())
-    grid = rules.select("*", F.inline(constant(years, "array<struct<year: int, count: bigint>>")))
-    for name, itemset in parts.items():
-        grid = grid.withColumn("_set", itemset).join(
-            counts.withColumnRenamed("count", name), ["year", "_set"], "left"
-        )
-    return grid.fillna(0, "freq").select("antecedent", "consequent", "year", *_strength(F.col("count")))
+    needed = rules.select("*", F.posexplode(F.array(*sets.values())).alias("_part", "_set"))
+    held = (
+        _contained_sets(kinds, needed.select("_set").distinct())
+        .groupBy("year", "_set")
+        .agg(F.sum("count").alias("_held"))
+    )
+    years = [row.asDict() for row in kinds.groupBy("year").agg(F.sum("count").alias("n")).collect()]
+    counts = (
+        F.zeroifnull(F.max(F.when(F.col("_part") == part, F.col("_held")))).alias(name)
+        for part, name in enumerate(sets)
+    )
+    return (
+        needed.select("*", F.inline(constant(years, "array<struct<year: int, n: bigint>>")))
+        .join(held, ["year", "_set"], "left")
+        .groupBy("antecedent", "consequent", "year", "n")
+        .agg(*counts)
+        .select("antecedent", "consequent", "year", *_strength(F.col("n")))
+    )
+
+
+def _items_in_rules(rules: DataFrame) -> Column:
+    """A basket's items that any rule mentions, or all of them if the rules mention very many."""
+    mentioned = rules.select(F.explode(F.array_append("antecedent", F.col("consequent"))))
+    items = [item for (item,) in mentioned.distinct().take(MAX_INLINE_RULES + 1)]
+    if len(items) > MAX_INLINE_RULES:
+        return F.col(ITEMS)
+    return F.filter(ITEMS, lambda item: item.isin(items))
 
 
 def _strength(num_baskets: Column) -> list[Column]:
@@ -113,7 +136,7 @@ def _holds(itemset: Column) -> Column:
 
 
 def _contained_sets(baskets: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each basket with each row of ``sets`` whose ``_set`` it holds, met on the set's first item."""
+    """Each basket with each row of ``sets`` whose ``_set`` it holds, met on that set's start."""
     items = baskets.withColumn("_first", F.explode(ITEMS))
     anchored = sets.withColumn("_first", F.col("_set")[0])
     return lookup_join(items, anchored, "_first", "inner").where(_holds(F.col("_set")))
@@ -124,9 +147,11 @@ def _reach_inline(baskets: DataFrame, rules: Sequence[tuple[list[str], str]]) ->
     by_first_item: dict[str, list[dict]] = {}
     for (first, *rest), consequent in rules:
         by_first_item.setdefault(first, []).append({"rest": rest, "consequent": consequent})
-    index = constant(by_first_item, "map<string, array<struct<rest: array<string>, consequent: string>>>")
+    rule_type = "struct<rest: array<string>, consequent: string>"
+    index = constant(by_first_item, f"map<string, array<{rule_type}>>")
     tried = F.flatten(F.transform(ITEMS, lambda item: F.coalesce(index[item], F.array())))
-    return baskets.withColumn("_reached", F.filter(tried, lambda rule: _holds(rule.rest)).consequent)
+    applying = F.filter(tried, lambda rule: _holds(rule.rest))
+    return baskets.withColumn("_reached", applying.consequent)
 
 
 def _reach_by_join(baskets: DataFrame, rules: DataFrame) -> DataFrame:

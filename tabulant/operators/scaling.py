@@ -124,7 +124,7 @@ def report_tests(runs: DataFrame, thresholds: Thresholds = STANDARD) -> DataFram
 
 
 def overview_tests(runs: DataFrame, thresholds: Thresholds = STRICT) -> DataFrame:
-    """Per test with valid runs: mean speedup, peak efficiency and a verdict on the last run alone."""
+    """Per test with valid runs: mean speedup, peak efficiency and a verdict on its last run."""
     final_speedup = F.max_by("speedup", _place())
     return (
         valid_runs(runs)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabulant.functions.columns import column, constant
+from tabulant.functions.columns import column, constant, once
 from tabulant.functions.geometry import POINT, squared_distances
 from tabulant.functions.numbers import double_sql, sum_sql
 from tabulant.kernels.centers import as_matrix, nearest_other
@@ -27,7 +27,7 @@ PAGE_GROUPS = 20_000
 
 
 def silhouette(points: DataFrame, group: str, width: int) -> DataFrame:
-    """Per non-null ``group``: ``size``, its points' mean ``silhouette``, and ``overall_silhouette``.
+    """Per non-null ``group``: ``size``, its points' mean ``silhouette``, ``overall_silhouette``.
 
     ``points`` has a ``point`` of ``width`` elements. A point alone in its group scores 0. Both
     scores are null with fewer than two groups.
@@ -43,7 +43,9 @@ def silhouette(points: DataFrame, group: str, width: int) -> DataFrame:
     inner = F.col("to_own") * size / (size - 1)
     score = F.when((size > 1) & (inner != outer), (outer - inner) / F.greatest(inner, outer))
     total = F.sum(score.otherwise(0.0)) if len(few) > 1 else F.lit(None).cast("double")
-    scores = materialize(measured.groupBy("key").agg(F.count("*").alias("size"), total.alias("total")))
+    scores = materialize(
+        measured.groupBy("key").agg(F.count("*").alias("size"), total.alias("total"))
+    )
     return scores.select(
         F.col("key").alias(group),
         "size",
@@ -69,20 +71,19 @@ def _describe_groups(members: DataFrame, width: int) -> DataFrame:
 
 def _against_few_groups(members: DataFrame, groups: Sequence[Row]) -> DataFrame:
     """Add ``size`` of and distance ``to_own`` group, and ``outer``, that to the nearest other."""
-    keys = F.array(*(F.lit(group.key) for group in groups), F.col("key"))
-    others = [f"if(own = {i}, NULL, gaps[{i}] + {double_sql(g.spread)})" for i, g in enumerate(groups)]
-    own = F.col("own")
-    return members.withColumns(
-        {
-            "own": F.array_position(keys, F.col("key")).cast("int") - 1,
-            "gaps": squared_distances([group.mean for group in groups]),
-        }
-    ).withColumns(
-        {
-            "size": constant([group.size for group in groups], "array<bigint>")[own],
-            "to_own": F.col("gaps")[own] + constant([g.spread for g in groups], "array<double>")[own],
-            "outer": F.expr(f"array_min(array({', '.join(['double(NULL)', *others])}))"),
-        }
+    keys, own = F.array(*(F.lit(group.key) for group in groups), F.col("key")), F.col("own")
+    spreads = [group.spread for group in groups]
+    others = (f"if(own = {i}, NULL, gaps[{i}] + {double_sql(s)})" for i, s in enumerate(spreads))
+    return (
+        members.withColumn("gaps", once(squared_distances([group.mean for group in groups])))
+        .withColumn("own", F.array_position(keys, F.col("key")).cast("int") - 1)
+        .withColumns(
+            {
+                "size": constant([group.size for group in groups], "array<bigint>")[own],
+                "to_own": F.col("gaps")[own] + constant(spreads, "array<double>")[own],
+                "outer": F.expr(f"array_min(array({', '.join(['double(NULL)', *others])}))"),
+            }
+        )
     )
 
 

@@ -37,7 +37,9 @@ def split_by_key(
     return df.withColumn(SPLIT, side_by_key(key, train_percent, seed))
 
 
-def split_at_random(df: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int = SEED) -> DataFrame:
+def split_at_random(
+    df: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int = SEED
+) -> DataFrame:
     """Add ``split``, drawn for each row independently.
 
     Draws depend on row order, so they are made once and stored. Otherwise a recomputed partition
@@ -54,4 +56,5 @@ def side_sizes(df: DataFrame) -> dict[str, int]:
 
 def with_side_sizes(df: DataFrame) -> DataFrame:
     """Add ``split_rows``, the size of each row's side, without shuffling the rows."""
-    return df.withColumn("split_rows", constant(side_sizes(df), "map<string, bigint>")[F.col(SPLIT)])
+    sizes = constant(side_sizes(df), "map<string, bigint>")
+    return df.withColumn("split_rows", sizes[F.col(SPLIT)])

@@ -126,7 +126,8 @@ def _lies_in(folder: str) -> Column:
 
 
 def _files_in(listing: DataFrame, folder: str) -> DataFrame:
-    return listing.where(_lies_in(folder)).select("entry_id", "file_path", "size_bytes", "modified_at")
+    files = listing.where(_lies_in(folder))
+    return files.select("entry_id", "file_path", "size_bytes", "modified_at")
 
 
 def _managed_files(listing: DataFrame, layout: Layout) -> DataFrame:

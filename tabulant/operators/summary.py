@@ -23,8 +23,8 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     ``columns`` defaults to all numeric ones.
     """
     names = _chosen(df, columns)
-    value = F.col(VALUE)
-    return per_column(to_cells(df, names, "double"), names, {"count": F.count(value)}, moments(value))
+    cells, value = to_cells(df, names, "double"), F.col(VALUE)
+    return per_column(cells, names, {"count": F.count(value)}, moments(value))
 
 
 def summarize(
@@ -112,7 +112,7 @@ def _chosen(df: DataFrame, columns: Sequence[str] | None) -> list[str]:
 
 
 def _pearson(x: Column, y: Column) -> Column:
-    """Aggregate: correlation over complete pairs; null, not an error, if either side is constant."""
+    """Aggregate: correlation over complete pairs; null, not an error, if a side is constant."""
     paired_x, paired_y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     both_vary = (F.min(paired_x) < F.max(paired_x)) & (F.min(paired_y) < F.max(paired_y))
     ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(paired_x) * F.stddev_pop(paired_y))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from tabulant.operators.features import FEATURES, LABEL, PREDICTION, FeatureSet,
 from tabulant.operators.metrics import ERRORS, error_aggregates
 from tabulant.operators.splits import SPLIT, TEST, TRAIN, split_at_random, split_by_key
 from tabulant.sources.tables import small_table
+from tabulant.workspace import persisted
 
 UNLABELED, SKIPPED = "unlabeled", "skipped"
 
@@ -45,6 +47,12 @@ class Examples:
     label: str
     rows: DataFrame
 
+    @contextmanager
+    def cached(self) -> Iterator[Examples]:
+        """Just what models need, read, encoded and split once for a block of several passes."""
+        with persisted(self.rows.select(FEATURES, LABEL, SPLIT)) as rows:
+            yield replace(self, rows=rows)
+
     def fit(self, regressor: Regressor) -> Model:
         """Fit on the training rows."""
         return regressor.fit(self.rows.where(F.col(SPLIT) == TRAIN), self.features)
@@ -92,11 +100,16 @@ def prepare_examples(
 
 
 def evaluate(examples: Examples, *regressors: Regressor) -> list[Evaluation]:
-    """Fit each regressor on the training rows; one more pass tests them all and counts the rows."""
-    models = [examples.fit(regressor) for regressor in regressors]
-    side = F.col(SPLIT)
-    rows = examples.rows.withColumns({c: F.when(side == TEST, F.col(c)) for c in (FEATURES, LABEL)})
-    errors = []
+    """Fit each regressor on the training rows and measure it on the test rows."""
+    with examples.cached() as cached:
+        return measure_models(cached, [cached.fit(regressor) for regressor in regressors])
+
+
+def measure_models(examples: Examples, models: Sequence[Model]) -> list[Evaluation]:
+    """Test all ``models`` and count the rows of each side, in one pass."""
+    side, errors = F.col(SPLIT), []
+    only_in_test = {name: F.when(side == TEST, F.col(name)) for name in (FEATURES, LABEL)}
+    rows = examples.rows.withColumns(only_in_test)
     for number, model in enumerate(models):
         rows = model.predict(rows).withColumnRenamed(PREDICTION, f"_predicted_{number}")
         errors.append(F.struct(*error_aggregates(F.col(LABEL), F.col(f"_predicted_{number}"))))

@@ -47,7 +47,7 @@ def gate(uploads: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
 
 
 def inspect(gated: DataFrame) -> DataFrame:
-    """Load what passed the ``gate`` by its format, and add ``verdict``, ``num_rows``, ``num_columns``.
+    """Load what passed the ``gate`` by its format; add ``verdict``, ``num_rows``, ``num_columns``.
 
     The verdict is the gate's rejection, or else the first of ``unsupported``, ``unreadable``,
     ``empty``, ``too_few_rows``, ``too_few_columns`` and ``accepted`` that applies. Every file is
@@ -88,10 +88,12 @@ def profile_csv_uploads(gated: DataFrame) -> DataFrame:
     """One row per column of every acceptable CSV upload: gaps, distinct texts and moments.
 
     A column ``is_numeric`` if it has values and all are plain decimals; only then has it moments.
+    Files are shuffled whole, which moves a fraction of the bytes that their cells would; the gate
+    bounds what one of them can weigh.
     """
-    files = cut_into_records(
-        gated.where((F.col("outcome") == PASSED) & (F.col("suffix") == "csv")), F.lit(False)
-    )
+    is_csv = (F.col("outcome") == PASSED) & (F.col("suffix") == "csv")
+    bodies = gated.where(is_csv).select("upload_id", "body").repartition("upload_id")
+    files = cut_into_records(bodies, may_be_tab=F.lit(False))
     is_acceptable = (
         (F.size("header") >= MIN_COLUMNS) & (F.size("records") >= MIN_ROWS) & _is_well_formed()
     )
@@ -110,12 +112,13 @@ def profile_csv_uploads(gated: DataFrame) -> DataFrame:
         .withColumn("number", parse(F.col("text"), "double", PLAIN_DECIMAL))
     )
     is_numeric = (F.count("text") > 0) & (F.count("number") == F.count("text"))
+    measures = moments(F.col("number"))
     return cells.groupBy("upload_id", "position", "column_name").agg(
         F.count("*").alias("num_rows"),
         (F.count("*") - F.count("text")).alias("null_count"),
         F.count_distinct("text").alias("unique_values"),
         is_numeric.alias("is_numeric"),
-        *(F.when(is_numeric, value).alias(name) for name, value in moments(F.col("number")).items()),
+        *(F.when(is_numeric, value).alias(name) for name, value in measures.items()),
     )
 
 

@@ -35,9 +35,9 @@ def find_problem(df: DataFrame) -> str | None:
     return shape_problem(len(df.select().take(MIN_ROWS)), len(df.columns))
 
 
-def require_valid(df: DataFrame) -> None:
-    """Raise ``InvalidDataset`` unless ``df`` is fit for analysis."""
-    if problem := find_problem(df):
+def require_shape(num_rows: int, num_columns: int) -> None:
+    """Raise ``InvalidDataset`` if there is a ``shape_problem``."""
+    if problem := shape_problem(num_rows, num_columns):
         raise InvalidDataset(problem)
 
 

@@ -69,7 +69,7 @@ def analyze(
     store = ResultStore(spark, results_folder)
     rows, halted = [], None
     for stage_no, (name, stage) in enumerate(_Analysis(spark, load, choices, store).stages(), 1):
-        row = {"stage_no": stage_no, "stage": name, "status": halted, "rows_used": 0, "executions": 0}
+        row = dict(stage_no=stage_no, stage=name, status=halted, rows_used=0, executions=0)
         if not halted:
             if not store.names(stage.base):
                 stage.run()
@@ -80,7 +80,8 @@ def analyze(
             elif name == stop_after:
                 halted = "pending"
         rows.append(row)
-    schema = "stage_no int, stage string, status string, rows_used bigint, executions int, score double"
+    schema = """stage_no int, stage string, status string, rows_used bigint, executions int,
+                score double"""
     return small_table(spark, rows, schema)
 
 
@@ -102,7 +103,9 @@ class _Analysis:
     def stages(self) -> list[tuple[str, _Stage]]:
         choices, store = self.choices, self.store
         validate = _Stage(_VALIDATION_BASE, self._validate, self._read_validation)
-        preview = _Stage(_PREVIEW_BASE, self._preview, lambda saved: {"rows_used": saved["num_rows"]})
+        preview = _Stage(
+            _PREVIEW_BASE, self._preview, lambda saved: {"rows_used": saved["num_rows"]}
+        )
         statistics = _Stage(
             _DATASET + REPORT_SUFFIX,
             lambda: report_statistics(self._table(), store, _DATASET),
@@ -148,7 +151,7 @@ class _Analysis:
         first = head(self._stored(), order_by=self.choices.order_by).drop(*self.choices.order_by)
         preview = {
             "num_rows": self._validation["num_rows"],
-            "types": {field.name: type_name(field.dataType) for field in first.schema},
+            "types": {name: type_name(data_type) for name, data_type in first.dtypes},
             "first_records": [row.asDict(recursive=True) for row in first.collect()],
         }
         self.store.save(_PREVIEW_BASE, preview)

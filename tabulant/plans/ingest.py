@@ -13,15 +13,17 @@ from tabulant.operators.uploads import MAX_UPLOAD_BYTES, PASSED, gate, inspect
 from tabulant.sources.csv_lines import parse_declared
 from tabulant.sources.delimited_files import parse_delimited_files
 from tabulant.sources.json_files import parse_json_files
-from tabulant.sources.tables import write_table
+from tabulant.sources.tables import on_all_cores, write_table
 
 _STATUS = "status"
 
 
-def take_in_uploads(uploads: DataFrame, folder: str, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
-    """Store the uploads that pass the gate in ``kept``, and every upload's verdict in ``report``."""
+def take_in_uploads(
+    uploads: DataFrame, folder: str, max_bytes: int = MAX_UPLOAD_BYTES
+) -> DataFrame:
+    """Store the uploads that pass the gate in ``kept``, and all verdicts in ``report``."""
     gated, passed = gate(uploads, max_bytes), F.col("outcome") == PASSED
-    kept = write_table(gated.where(passed), f"{folder}/kept")
+    kept = write_table(on_all_cores(gated.where(passed)), f"{folder}/kept")
     turned_away = gated.where(~passed).withColumn("body", F.lit(None).cast("string"))
     return write_table(inspect(kept.unionByName(turned_away)), f"{folder}/report")
 
@@ -48,8 +50,8 @@ def load_json_files(files: DataFrame, schema: StructType | str, folder: str) ->
         .when(F.col("readable"), "no_rows")
         .otherwise("unreadable")
     )
-    records = parse_json_files(files, schema).withColumn(_STATUS, status).drop("readable")
-    return _loaded(write_table(records, folder, [_STATUS]))
+    records = parse_json_files(on_all_cores(files), schema).withColumn(_STATUS, status)
+    return _loaded(write_table(records.drop("readable"), folder, [_STATUS]))
 
 
 def load_delimited_files(files: DataFrame, schema: StructType | str, folder: str) -> DataFrame:
@@ -59,7 +61,7 @@ def load_delimited_files(files: DataFrame, schema: StructType | str, folder: str
     ``status=no_rows``.
     """
     status = F.when(F.col("record_no").isNotNull(), "loaded").otherwise("no_rows")
-    records = parse_delimited_files(files, schema).withColumn(_STATUS, status)
+    records = parse_delimited_files(on_all_cores(files), schema).withColumn(_STATUS, status)
     return _loaded(write_table(records, folder, [_STATUS]))
 
 

@@ -83,8 +83,9 @@ def run_random_forest(
     examples = prepare_examples(df, label, features, key)
     (result,) = evaluate(examples, settings)
     importances = dict(zip(examples.features.names, result.model.importances))
+    shared = {**result.errors, **result.counts}
     rows = [
-        {"feature": name, "position": position, "importance": share, **result.errors, **result.counts}
+        {"feature": name, "position": position, "importance": share} | shared
         for position, (name, share) in enumerate(importances.items(), start=1)
     ]
     schema = f"feature string, position int, importance double, {_TEST_COLUMNS}"

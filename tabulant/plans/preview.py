@@ -1,34 +1,39 @@
-"""The preview of a CSV dataset."""
+"""A first look at a dataset: its size, and each column's type, gaps and first values."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from tabulant.operators.overview import PREVIEW_ROWS
-from tabulant.operators.validation import InvalidDataset, shape_problem
-from tabulant.sources.csv_lines import CsvDataset
+from tabulant.functions.columns import column, quoted, type_name
+from tabulant.operators.overview import PREVIEW_ROWS, head
+from tabulant.operators.validation import require_shape
+from tabulant.sources.csv_lines import LINE_KEY, CsvDataset
 from tabulant.sources.tables import small_table
 
+_SCHEMA = """column_name string, position int, data_type string, num_rows bigint,
+             has_nulls boolean, first_values array<string>"""
+
+
+def preview_table(df: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
+    """Per column: its type, whether it has gaps, and its first values as text."""
+    first = head(df, count).select(*(column(name).cast("string") for name in df.columns))
+    return _preview(df, dict(df.dtypes), first)
+
+
+def preview_csv(dataset: CsvDataset, count: int = PREVIEW_ROWS) -> DataFrame:
+    """``preview_table`` of CSV lines, with the first values by file and line, as written."""
+    first = dataset.head(count).texts(keep=LINE_KEY).orderBy(*LINE_KEY).drop(*LINE_KEY)
+    return _preview(dataset.texts(), dataset.types, first)
 
-def preview_dataset(dataset: CsvDataset, count: int = PREVIEW_ROWS) -> DataFrame:
-    """Per column: its inferred type, whether it has gaps, and its text in the first records.
 
-    Size, types and gaps are known from inference, so only the first records are parsed again.
-    """
-    if problem := shape_problem(dataset.num_rows, len(dataset.columns)):
-        raise InvalidDataset(problem)
-    records = dataset.first_records(count)
+def _preview(df: DataFrame, types: Mapping[str, str], first: DataFrame) -> DataFrame:
+    num_rows, *filled = df.selectExpr("count(*)", *(f"count({quoted(n)})" for n in types)).first()
+    require_shape(num_rows, len(types))
+    columns = zip(types.items(), filled, zip(*first.collect()))
     rows = [
-        {
-            "column_name": column.name,
-            "position": index + 1,
-            "data_type": column.data_type.removesuffix("_ntz"),
-            "num_rows": dataset.num_rows,
-            "has_nulls": column.null_count > 0,
-            "first_values": [record[index] for record in records],
-        }
-        for index, column in enumerate(dataset.columns)
+        (name, position, type_name(data_type), num_rows, present < num_rows, list(values))
+        for position, ((name, data_type), present, values) in enumerate(columns, start=1)
     ]
-    schema = """column_name string, position int, data_type string, num_rows bigint,
-                has_nulls boolean, first_values array<string>"""
-    return small_table(dataset.lines.sparkSession, rows, schema)
+    return small_table(df.sparkSession, rows, _SCHEMA)

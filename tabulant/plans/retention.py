@@ -12,10 +12,10 @@ from tabulant.sources.tables import write_table
 
 def write_removal_list(
     listing: DataFrame,
-    path: str,
+    folder: str,
     as_of: datetime,
     days: int = RETENTION_DAYS,
     layout: Layout = Layout(),
 ) -> DataFrame:
-    """Write the table of files that have outlived ``days``. Deleting them is left to their owner."""
-    return write_table(expired_files(listing, as_of, days, layout), path)
+    """Write the table of files that have outlived ``days``. Their owner does the deleting."""
+    return write_table(expired_files(listing, as_of, days, layout), folder)

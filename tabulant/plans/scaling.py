@@ -23,7 +23,9 @@ from tabulant.workspace import materialize
 CORE_COUNTS = (1, 2, 4, 8)
 
 
-def report_scaling(log: DataFrame, store: ResultStore, thresholds: Thresholds = STANDARD) -> Outcome:
+def report_scaling(
+    log: DataFrame, store: ResultStore, thresholds: Thresholds = STANDARD
+) -> Outcome:
     """Report on every test by load plus run time; its raw runs and their metrics are saved too."""
     runs = materialize(measure_runs(log))
     tests = materialize(report_tests(runs, thresholds))
@@ -32,7 +34,9 @@ def report_scaling(log: DataFrame, store: ResultStore, thresholds: Thresholds =
     return Outcome(tests, summary, name)
 
 
-def overview_scaling(log: DataFrame, store: ResultStore, thresholds: Thresholds = STRICT) -> Outcome:
+def overview_scaling(
+    log: DataFrame, store: ResultStore, thresholds: Thresholds = STRICT
+) -> Outcome:
     """Judge every test by run time alone, and save the metrics of its valid runs."""
     runs = materialize(valid_runs(measure_runs(log, include_load=False)))
     summary = {"timed": "run", "thresholds": thresholds._asdict()}
@@ -42,10 +46,10 @@ def overview_scaling(log: DataFrame, store: ResultStore, thresholds: Thresholds
 
 def run_scaling_test(
     source: DataFrame,
-    load: Callable[[DataFrame], DataFrame],
     job: Job,
     log: RunLog,
     core_counts: Sequence[int] = CORE_COUNTS,
+    load: Callable[[DataFrame], DataFrame] = lambda source: source,
 ) -> DataFrame:
     """Time ``job`` on all of ``load(source)`` at each core count; one row per run, with speedup.
 

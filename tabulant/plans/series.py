@@ -17,7 +17,7 @@ def run_time_series(
     value_column: str,
     period: str = DEFAULT_PERIOD,
 ) -> Outcome:
-    """Roll ``value_column`` up by ``daily``, ``monthly`` or ``yearly`` period and save the series."""
+    """Roll ``value_column`` up ``daily``, ``monthly`` or ``yearly``, and save the series."""
     clock = Stopwatch()
     series = materialize(in_calendar_order(roll_up(df, date_column, value_column, period), period))
     first = series.first()

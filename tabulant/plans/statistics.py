@@ -16,7 +16,7 @@ from tabulant.operators.distinct import count_distinct, estimate_distinct
 from tabulant.operators.missing import count_missing
 from tabulant.operators.storage import REPORT_SUFFIX
 from tabulant.operators.summary import MOMENTS, describe
-from tabulant.operators.validation import InvalidDataset, shape_problem
+from tabulant.operators.validation import require_shape
 from tabulant.plans.outcome import Outcome, Stopwatch, conclude
 from tabulant.sources.results import ResultStore
 from tabulant.sources.tables import small_table
@@ -61,8 +61,7 @@ def compute_figures(df: DataFrame, exact_rows: int = EXACT_DISTINCT_ROWS) -> lis
     """All figures of the report. Their number depends on the columns alone."""
     with persisted(df):
         num_rows, num_columns = df.count(), len(df.columns)
-        if problem := shape_problem(num_rows, num_columns):
-            raise InvalidDataset(problem)
+        require_shape(num_rows, num_columns)
         if num_rows <= exact_rows:
             unique = count_distinct(df).withColumn("unique_values", F.col("unique_with_null"))
         else:
@@ -79,7 +78,7 @@ def compute_figures(df: DataFrame, exact_rows: int = EXACT_DISTINCT_ROWS) -> lis
         ]
         measured = reduce(DataFrame.union, sections).collect()
     size = {"num_rows": num_rows, "num_columns": num_columns, "total_cells": num_rows * num_columns}
-    types = Counter(type_name(field.dataType) for field in df.schema)
+    types = Counter(type_name(data_type) for _, data_type in df.dtypes)
     return [
         *(Figure("size", "table", metric, number) for metric, number in size.items()),
         *(Figure("types", name, "column_count", number) for name, number in types.items()),

@@ -20,7 +20,7 @@ FROM rules
 
 
 def _mined(source: str, percent: int, confidence: float = 0.3) -> str:
-    """Tables ``bought``, ``itemsets`` and ``rules``, grown one item at a time within each basket."""
+    """Tables ``bought``, ``itemsets`` and ``rules``, grown item by item within each basket."""
     return f"""
     WITH RECURSIVE bought AS MATERIALIZED (
         SELECT row_number() OVER () AS id, count(*) OVER () AS n, * FROM ({source})

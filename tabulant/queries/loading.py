@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabulant.operators.uploads import gate, profile_csv_uploads
 from tabulant.plans import ingest
-from tabulant.plans.preview import preview_dataset
+from tabulant.plans.preview import preview_csv
 from tabulant.queries.datasets import HOMES_SCHEMA, LEDGER_SCHEMA, WEATHER_SCHEMA, read_homes
 from tabulant.sources.json_files import infer_json_fields
 from tabulant.sources.tables import read_table
@@ -26,7 +26,7 @@ def upload_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, inferred types, gaps and first ten records of the home listings."""
-    return preview_dataset(read_homes(spark, data_dir))
+    return preview_csv(read_homes(spark, data_dir))
 
 
 def csv_declared_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tabulant.queries.fragments_sql import (
 from tabulant.queries.profiling import BOARD_MEASURES, FLEET_MEASURES
 
 _RIDE_TEXTS = ("pickup_zone", "vehicle_class", "pay_method", "weather", "promo_code", "remark")
-_RIDE_FLOATS = ("distance_km", "duration_min", "quoted_min", "surge", "temperature_c", "tip", "fare")
+_FLOATS = ("distance_km", "duration_min", "quoted_min", "surge", "temperature_c", "tip", "fare")
 _RIDE_COLUMNS = (
     *("ride_id", "fleet_id", "started_at", "received_at", "billed_on"),
     *_RIDE_TEXTS,
@@ -48,7 +48,7 @@ MISSING_VALUES = stacked(
     f"""SELECT '{name}' AS column_name, {position} AS position,
                count(*) - count({name}) AS null_count,
                {half_even("100 * null_count / greatest(count(*), 1)", 2)} AS null_percentage,
-               {f"count(*) FILTER (isnan({name}))" if name in _RIDE_FLOATS else "NULL::BIGINT"}
+               {f"count(*) FILTER (isnan({name}))" if name in _FLOATS else "NULL::BIGINT"}
                    AS nan_count
         FROM rides"""
     for position, name in enumerate(_RIDE_COLUMNS, start=1)

@@ -51,7 +51,9 @@ def forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest's predicted fare for every held-out ride."""
     rides, keep = read_table(spark, data_dir, "rides"), ["ride_id", *TRIP_FEATURES, "fare"]
     examples = prepare_examples(rides, "fare", TRIP_FEATURES, "ride_id", keep)
-    return examples.score(examples.fit(RandomForest()), [TEST]).drop(SPLIT)
+    with examples.cached() as cached:
+        forest = cached.fit(RandomForest())
+    return examples.score(forest, [TEST]).drop(SPLIT)
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,10 @@ fleets AS (
     SELECT fleet_id,
            CASE WHEN min(a) < max(a) AND min(b) < max(b) AND abs(corr(a, b)) <= 0.9999
                 THEN var_pop(a) * var_pop(b) - covar_pop(a, b) ** 2 END AS determinant,
-           (var_pop(b) * covar_pop(a, y) - covar_pop(a, b) * covar_pop(b, y)) / determinant AS per_a,
-           (var_pop(a) * covar_pop(b, y) - covar_pop(a, b) * covar_pop(a, y)) / determinant AS per_b,
+           (var_pop(b) * covar_pop(a, y) - covar_pop(a, b) * covar_pop(b, y))
+               / determinant AS per_a,
+           (var_pop(a) * covar_pop(b, y) - covar_pop(a, b) * covar_pop(a, y))
+               / determinant AS per_b,
            avg(y) - per_a * avg(a) - per_b * avg(b) AS intercept
     FROM trips GROUP BY fleet_id HAVING count(*) >= 10
 )

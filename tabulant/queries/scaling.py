@@ -41,9 +41,9 @@ def scaling_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time the home price regression, from raw CSV on, with 1, 2, 4 and 8 cores."""
     return run_scaling_test(
         read_table(spark, data_dir, "homes_csv"),
-        lambda lines: infer_dataset(lines).table(),
         Job("linear_regression", _price_regression, {"store": new_store(spark)}),
         RunLog(spark, new_folder(spark, "run-log")),
+        load=lambda lines: infer_dataset(lines).table(),
     )
 
 

@@ -37,6 +37,10 @@ def series_by_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of different rides, fleets and promotion codes per month and year."""
-    estimates = {"unique_rides": "ride_id", "unique_fleets": "fleet_id", "unique_codes": "promo_code"}
+    estimates = {
+        "unique_rides": "ride_id",
+        "unique_fleets": "fleet_id",
+        "unique_codes": "promo_code",
+    }
     rides = read_table(spark, data_dir, "rides")
     return series.estimate_distinct_by_period(rides, "started_at", estimates)

@@ -1,4 +1,4 @@
-"""What the streams must have arrived at by their end, stated over the whole tables in DuckDB SQL."""
+"""What the streams must arrive at by their end, stated over the whole tables in DuckDB SQL."""
 
 from __future__ import annotations
 

@@ -7,8 +7,8 @@ where they lie, without regrouping by file, however uneven the files are.
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabulant.functions.columns import as_struct
-from tabulant.functions.delimited import BYTE_ORDER_MARK
-from tabulant.functions.parsing import fitting_types, narrowest_type, parse
+from tabulant.functions.columns import as_struct, column, once
+from tabulant.functions.delimited import ANY_FIELD, BYTE_ORDER_MARK
+from tabulant.functions.parsing import SURE_SHAPES, fitting_types, narrowest_type, parse
 
 LINE_KEY = ("file_id", "line_no")
 
+# Records read for a first guess at the types. The guess affects speed, never the schema.
+_GUESS_RECORDS = 200
+
 _MISCOUNTED = "_miscounted"
 _RFC_4180 = {
     "escape": '"',
@@ -30,66 +33,47 @@ _RFC_4180 = {
 }
 
 
-@dataclass(frozen=True)
-class CsvColumn:
-    """What one pass over all records found out about a column."""
-
-    name: str
-    data_type: str
-    null_count: int
-
-
 @dataclass(frozen=True)
 class CsvDataset:
-    """The lines of a dataset, with the schema that all its records fit."""
+    """The lines of a dataset, and for each column in order the type that all its values fit."""
 
     lines: DataFrame
-    columns: Sequence[CsvColumn]
-    num_rows: int
+    types: Mapping[str, str]
 
-    def table(self, keep: Sequence[str] = ()) -> DataFrame:
-        """The typed records, after the columns of the lines named in ``keep``.
+    def texts(self, keep: Sequence[str] = ()) -> DataFrame:
+        """The records' unquoted field texts, after the columns of the lines named in ``keep``.
 
         Empty and absent fields are null; surplus fields are ignored.
         """
-        texts = _field_texts(_record_lines(self.lines), len(self.columns))
-        return texts.select(
-            *keep,
-            *(
-                F.col(field).cast(column.data_type).alias(column.name)
-                for field, column in zip(_field_names(len(self.columns)), self.columns)
-            )
-        )
-
-    def first_records(self, count: int) -> list[tuple[str | None, ...]]:
-        """The field texts of the first records, by file and line."""
-        first = _record_lines(self.lines).orderBy(*LINE_KEY).limit(count)
-        fields = _field_names(len(self.columns))
-        rows = _field_texts(first, len(fields)).orderBy(*LINE_KEY).select(*fields).collect()
-        return [tuple(row) for row in rows]
+        fields = _field_names(len(self.types))
+        named = (F.col(field).alias(name) for field, name in zip(fields, self.types))
+        return _with_fields(_records(self.lines), len(fields)).select(*keep, *named)
+
+    def table(self, keep: Sequence[str] = ()) -> DataFrame:
+        """``texts`` as values of their columns' types."""
+        typed = {name: column(name).cast(data_type) for name, data_type in self.types.items()}
+        return self.texts(keep).withColumns(typed)
+
+    def head(self, count: int) -> CsvDataset:
+        """The first records by file and line, chosen before anything is parsed."""
+        return replace(self, lines=_records(self.lines).orderBy(*LINE_KEY).limit(count))
 
 
 def infer_dataset(lines: DataFrame) -> CsvDataset:
-    """Give each column the narrowest type that all its values fit; one misfit widens it."""
-    names = _header(lines)
+    """Give each column the narrowest type that all its values fit; one misfit widens it.
+
+    A few records give a guess. Every line is then tested against one pattern of records that are
+    sure to fit the guess, and only the other lines are parsed and typed field by field.
+    """
+    names, records = _header(lines), _records(lines)
     if not names:
-        return CsvDataset(lines, [], 0)
-    cells = _field_texts(_record_lines(lines), len(names)).selectExpr(
-        f"posexplode(array({', '.join(_field_names(len(names)))})) AS (position, text)"
-    )
-    per_column = cells.groupBy("position").agg(
-        F.count("*").alias("num_rows"),
-        F.count("text").alias("filled"),
-        F.bit_and(fitting_types(F.col("text"))).alias("types"),
-    )
-    found = sorted(per_column.collect())
-    if not found:
-        return CsvDataset(lines, [CsvColumn(name, "string", 0) for name in names], 0)
-    columns = [
-        CsvColumn(name, narrowest_type(row.types), row.num_rows - row.filled)
-        for name, row in zip(names, found)
-    ]
-    return CsvDataset(lines, columns, found[0].num_rows)
+        return CsvDataset(lines, {})
+    width = len(names)
+    first = _cell_types(records, width).take(_GUESS_RECORDS * width)
+    doubtful = records.where(~F.col("line_text").rlike(_sure_record(_column_types(first), width)))
+    rest = _cell_types(doubtful, width).groupBy("position").agg(F.bit_and("types")).collect()
+    found = _column_types([*first, *rest])
+    return CsvDataset(lines, {name: found.get(i, "string") for i, name in enumerate(names)})
 
 
 def parse_declared(lines: DataFrame, schema: StructType | str) -> DataFrame:
@@ -108,7 +92,7 @@ def parse_declared(lines: DataFrame, schema: StructType | str) -> DataFrame:
     misfit = reduce(or_, (F.expr(f"{f} IS NOT NULL AND {f}_value IS NULL") for f in fields))
     reason = F.when(F.col(_MISCOUNTED).isNotNull(), "field_count").when(misfit, "bad_value")
     judged = (
-        _field_texts(_record_lines(lines), len(fields))
+        _with_fields(_records(lines), len(fields))
         .withColumns(values)
         .withColumn("reject_reason", reason)
     )
@@ -122,10 +106,10 @@ def parse_declared(lines: DataFrame, schema: StructType | str) -> DataFrame:
 
 
 def _header(lines: DataFrame) -> list[str]:
-    """Column names, made unique by position where they are empty or differ only in case."""
+    """Column names, made unique by position where they are empty or taken in any case."""
     line = lines.where(F.col("line_no") == 1).select("line_text").first()
     written = next(csv.reader([line[0].removeprefix(BYTE_ORDER_MARK)])) if line else []
-    names, taken = [], {""}
+    names, taken = [], {"", *LINE_KEY}
     for position, name in enumerate(written, start=1):
         while name.lower() in taken:
             name = f"{name}_{position}"
@@ -134,7 +118,7 @@ def _header(lines: DataFrame) -> list[str]:
     return names
 
 
-def _record_lines(lines: DataFrame) -> DataFrame:
+def _records(lines: DataFrame) -> DataFrame:
     return lines.where("line_no != 1 AND line_text != ''")
 
 
@@ -142,9 +126,37 @@ def _field_names(width: int) -> list[str]:
     return [f"field_{position}" for position in range(width)]
 
 
-def _field_texts(lines: DataFrame, width: int) -> DataFrame:
+def _with_fields(lines: DataFrame, width: int) -> DataFrame:
     """Each line with its first ``width`` fields as text columns."""
     schema = ", ".join(f"{name} string" for name in [*_field_names(width), _MISCOUNTED])
-    # As a generator's output the line is parsed once; a projection would be copied into every
-    # later filter on a field.
-    return lines.select("*", F.inline(F.array(F.from_csv("line_text", schema, _RFC_4180))))
+    parsed = lines.withColumn("_record", once(F.from_csv("line_text", schema, _RFC_4180)))
+    return parsed.select(*lines.columns, "_record.*")
+
+
+def _cell_types(records: DataFrame, width: int) -> DataFrame:
+    """The ``position`` of every field that isn't null, and the ``types`` it fits."""
+    cells = _with_fields(records, width).selectExpr(
+        f"posexplode(array({', '.join(_field_names(width))})) AS (position, text)"
+    )
+    types = fitting_types(F.col("text")).alias("types")
+    return cells.where("text IS NOT NULL").select("position", types)
+
+
+def _column_types(cell_types: Iterable[tuple[int, int]]) -> dict[int, str]:
+    """The narrowest type of each position that has any value."""
+    shared: dict[int, int] = {}
+    for position, types in cell_types:
+        shared[position] = shared.get(position, types) & types
+    return {position: narrowest_type(types) for position, types in shared.items()}
+
+
+def _sure_record(types: Mapping[int, str], width: int) -> str:
+    """The pattern of records that can't widen any of ``types`` or fill a column without one."""
+
+    def field(position: int) -> str:
+        shape = SURE_SHAPES.get(types.get(position), "")
+        text = ANY_FIELD if types.get(position) == "string" else f'{shape}|"(?:{shape})?"|'
+        end = "," if position < width - 1 else r"\z"
+        return f"(?>(?:{text}){end})"
+
+    return r"\A" + "".join(map(field, range(width)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabulant.functions import delimited
-from tabulant.functions.columns import as_struct
+from tabulant.functions.columns import as_struct, once
 from tabulant.functions.delimited import by_separator
 from tabulant.functions.parsing import PLAIN_DECIMAL, parse
 
@@ -26,11 +26,7 @@ def cut_into_records(files: DataFrame, may_be_tab: Column | None = None) -> Data
     return (
         files.withColumn("_text", delimited.without_byte_order_mark(F.col("body")))
         .withColumn("is_tab", has_tab if may_be_tab is None else may_be_tab & has_tab)
-        # As a generator's output the text is cut once, whatever is filtered on afterwards.
-        .withColumn(
-            "_all_records",
-            F.explode(F.array(by_separator(is_tab, delimited.records, F.col("_text")))),
-        )
+        .withColumn("_all_records", once(by_separator(is_tab, delimited.records, F.col("_text"))))
         .withColumns(
             {
                 "header": by_separator(is_tab, delimited.fields, F.get(everything, 0)),
@@ -69,7 +65,8 @@ def parse_delimited_files(
         .withColumn("_fields", by_separator(F.col("is_tab"), delimited.fields, F.col("_record")))
     )
 
-    def value(position: int, data_type: str) -> Column:
+    def value(position: int) -> Column:
+        data_type = struct[position].dataType.simpleString()
         text = F.expr(f"nullif(get(_fields, _places[{position}]), '')")
         return parse(text, data_type, PLAIN_DECIMAL if data_type == "double" else None)
 
@@ -77,5 +74,5 @@ def parse_delimited_files(
         *keep,
         (F.col("_index") + 1).alias("record_no"),
         F.when(F.col("is_tab"), "tab").otherwise("comma").alias("separator"),
-        *(value(i, field.dataType.simpleString()).alias(field.name) for i, field in enumerate(struct)),
+        *(value(position).alias(name) for position, name in enumerate(struct.names)),
     )

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from tabulant.functions.columns import as_struct, quoted
+from tabulant.functions.columns import as_struct, once, quoted
 from tabulant.functions.delimited import without_byte_order_mark
 from tabulant.functions.parsing import parse
 from tabulant.kernels import json_fields
 from tabulant.kernels.json_fields import KIND_BITS
+from tabulant.sources.tables import on_all_cores
 from tabulant.workspace import materialize
 
 _STRICT_JSON = {
@@ -37,8 +38,7 @@ def with_objects(files: DataFrame, object_type: str, body: Column | None = None)
                  AND forall(get(_parsed.documents, 0), element -> element IS NOT NULL)
                 THEN get(_parsed.documents, 0) END"""
     )
-    # As a generator's output the body is parsed once, whatever is filtered on afterwards.
-    parsed = F.explode(F.array(F.from_json(envelope, schema, _STRICT_JSON)))
+    parsed = once(F.from_json(envelope, schema, _STRICT_JSON))
     return files.withColumn("_parsed", parsed).withColumn("objects", objects).drop("_parsed")
 
 
@@ -73,7 +73,7 @@ def infer_json_fields(files: DataFrame) -> DataFrame:
     tallies are shuffled.
     """
     bodies = files.select(without_byte_order_mark(F.col("body")).alias("body"))
-    tallies = bodies.mapInArrow(json_fields.tally, json_fields.TALLY_SCHEMA)
+    tallies = on_all_cores(bodies).mapInArrow(json_fields.tally, json_fields.TALLY_SCHEMA)
     paths = materialize(
         tallies.groupBy("field_path").agg(
             F.bit_or("kinds").alias("kinds"),

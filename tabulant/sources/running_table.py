@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,8 @@ class RunningTable:
         self._spark = spark
         self._path = str(path).rstrip("/")
         self._commits = Folder(spark, f"{self._path}/commits")
-        self._section = F.lit(0) if section is None else F.coalesce(section, F.lit(0))
+        self._is_divided = section is not None
+        self._section = F.zeroifnull(section) if self._is_divided else F.lit(0)
 
     def exists(self) -> bool:
         """Whether any batch has been merged yet."""
@@ -57,20 +58,33 @@ class RunningTable:
         previous = self._last_commit() or {"version": 0, "sections": {}}
         version = previous["version"] + 1
         folder = f"data/{version}-{uuid.uuid4().hex}"
-        with persisted(rows):
-            touched = [str(row[0]) for row in rows.select(self._section).distinct().collect()]
-            stored = [section for section in touched if section in previous["sections"]]
-            merged = combine(self._read(previous, stored), rows) if stored else rows
-            writer = merged.withColumn(_SECTION, self._section).write.partitionBy(_SECTION)
-            writer.parquet(f"{self._path}/{folder}")
+        if not previous["sections"]:
+            written = self._write(rows, folder)
+        else:
+            with persisted(rows):
+                stored = self._read(previous, self._touched(rows, previous["sections"]))
+                written = self._write(combine(stored, rows), folder)
         commit = {
             "version": version,
             "schema": rows.schema.jsonValue(),
-            "sections": previous["sections"] | dict.fromkeys(touched, folder),
+            "sections": previous["sections"] | dict.fromkeys(written, folder),
         }
         self._commits.write_text(f"{version:012d}_batch_{batch_id:d}.json", json.dumps(commit))
         return True
 
+    def _touched(self, rows: DataFrame, stored: Collection[str]) -> list[str]:
+        """The stored sections that ``rows`` belong in."""
+        if not self._is_divided:
+            return list(stored)
+        found = (str(section) for (section,) in rows.select(self._section).distinct().collect())
+        return [section for section in found if section in stored]
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write ``rows`` below a new folder and return the sections that it now holds."""
+        target = Folder(self._spark, f"{self._path}/{folder}")
+        rows.withColumn(_SECTION, self._section).write.partitionBy(_SECTION).parquet(target.path)
+        return [name.partition("=")[2] for name in target.names(f"{_SECTION}=*")]
+
     def _last_commit(self) -> dict | None:
         names = self._commits.names("*_batch_*.json")
         return json.loads(self._commits.read_text(names[-1])) if names else None

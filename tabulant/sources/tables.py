@@ -28,6 +28,16 @@ def stream_table(
     )
 
 
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to process, if they lie in fewer files than there are cores.
+
+    A Parquet row group is read by one task, and one of them can hold many thousands of documents.
+    A table in enough files, as any large one is, is not shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 0 < len(df.inputFiles()) < cores else df
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a new Parquet table and return the stored rows. ``path`` must not exist."""
     df.write.partitionBy(*partition_by).parquet(path)

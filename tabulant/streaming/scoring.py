@@ -35,7 +35,8 @@ def score_and_track_errors(
     first time only, so that every row is scored by the same model whatever happens to history.
     """
     feature_set = FeatureSet(tuple(choose_features(history, features, label)))
-    model = _lasting_model(history, ResultStore(rows.sparkSession, folder), feature_set, label, settings)
+    store = ResultStore(rows.sparkSession, folder)
+    model = _lasting_model(history, store, feature_set, label, settings)
     scored = model.predict(_usable(rows, feature_set, label)).drop(FEATURES, LABEL)
     months = with_period(append(scored, folder, "scored"), date_column, "monthly")
     errors = regression_metrics(months, label, by=["year", "month"])

@@ -18,7 +18,8 @@ from tabulant.sources.tables import small_table
 
 def start_appending(rows: DataFrame, folder: str, name: str) -> StreamingQuery:
     """Start appending ``rows`` to the Parquet table ``name`` in ``folder``."""
-    return _start(rows.writeStream.format("parquet").option("path", f"{folder}/{name}"), folder, name)
+    writer = rows.writeStream.format("parquet").option("path", f"{folder}/{name}")
+    return _start(writer, folder, name)
 
 
 def append(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -30,7 +31,7 @@ def append(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def keep_current(
     aggregate: DataFrame, folder: str, name: str, keys: Sequence[str], section: Column | None = None
 ) -> DataFrame:
-    """Upsert the groups that changed in a streaming aggregate into table ``name``, and return it."""
+    """Upsert the changed groups of a streaming aggregate into the table ``name``; return it."""
     return merge_batches(aggregate, folder, name, lambda batch: batch, replacing(keys), section)
 
 

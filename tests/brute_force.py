@@ -71,9 +71,9 @@ def padded(record, width):
 
 def home_texts(duck):
     """The home listings' field texts by column, in file and line order."""
-    lines = duck.sql("SELECT line_no, line_text FROM homes_csv ORDER BY file_id, line_no").fetchall()
-    header = lines[0][1].split(",")
-    records = csv.reader(text for number, text in lines if number != 1 and text)
+    lines = duck.sql("FROM homes_csv ORDER BY file_id, line_no").fetchall()
+    header = lines[0][-1].split(",")
+    records = csv.reader(text for _, number, text in lines if number != 1 and text)
     return dict(zip(header, zip(*(padded(record, len(header)) for record in records))))
 
 
@@ -155,4 +155,5 @@ def silhouette_scores(points, groups):
     )
     inner = (sums * member).sum(axis=1) / np.maximum(sizes[own] - 1, 1)
     outer = np.where(member == 1, np.inf, sums / sizes).min(axis=1)
-    return np.where(sizes[own] > 1, (outer - inner) / np.maximum(np.maximum(inner, outer), 1e-300), 0)
+    scores = (outer - inner) / np.maximum(np.maximum(inner, outer), 1e-300)
+    return np.where(sizes[own] > 1, scores, 0)

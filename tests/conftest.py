@@ -12,6 +12,8 @@ from tabulant.sources.tables import small_table
 
 pytest.register_assert_rewrite("tests.support")
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,6 +23,9 @@ def spark():
         .config("spark.driver.memory", "3g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Small jobs are mostly start-up, so skip call-site capture and the slower compiler.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         # A zone with daylight saving, so that any accidental conversion shows.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

@@ -36,15 +36,17 @@ def test_kmeans_job(spark, data_dir, duck):
     centers = [row.center for row in sorted(result.collect())]
     own, _ = brute_force.nearest(scaled, centers)
     score = brute_force.silhouette_scores(scaled, own).mean()
-    assert_rows(result, [(c, centers[c], int((own == c).sum()), len(homes), score) for c in range(5)])
+    expected = [(c, centers[c], int((own == c).sum()), len(homes), score) for c in range(5)]
+    assert_rows(result, expected)
     assert brute_force.gain_of_recentering(scaled, centers) <= 0.05
 
 
 def test_kmeans_assignments(spark, data_dir, rides, points):
     result = clustering.kmeans_assignments(spark, data_dir)
-    centers = [row.center for row in sorted(result.select("cluster", "center").distinct().collect())]
+    centers = [row.center for row in sorted(result["cluster", "center"].distinct().collect())]
     own, distances = brute_force.nearest(points, centers)
-    expected = zip(rides.ride_id, points.tolist(), own.tolist(), (centers[c] for c in own), distances)
+    own_centers = (centers[c] for c in own)
+    expected = zip(rides.ride_id, points.tolist(), own.tolist(), own_centers, distances)
     assert_rows(result, expected)
     assert len(centers) == 5
     assert brute_force.gain_of_recentering(points, centers) <= 0.05

@@ -16,7 +16,7 @@ from tests.support import assert_rows, by_key
 def test_statistics_report(spark, data_dir, duck):
     texts = brute_force.home_texts(duck)
     types = {name: brute_force.infer_type(column) for name, column in texts.items()}
-    values = {name: [brute_force.parse(text, types[name]) for text in texts[name]] for name in texts}
+    values = {name: [brute_force.parse(t, types[name]) for t in texts[name]] for name in texts}
     numeric = [name for name in texts if types[name] in ("int", "bigint", "double")]
     size = len(texts["home_id"])
     exact = {
@@ -63,7 +63,8 @@ def test_table_info(spark, data_dir, duck):
         shape = len(columns[0]), len(columns), len(columns[0]) * len(columns)
         kinds = Counter(_kind(column.type) for column in columns)
         has_nulls, size = any(column.null_count for column in columns), sum(map(volume, columns))
-        expected.append((name, *shape, kinds["numeric"], kinds["string"], has_nulls, size, size / 2**20))
+        counts = kinds["numeric"], kinds["string"]
+        expected.append((name, *shape, *counts, has_nulls, size, size / 2**20))
     assert_rows(profiling.table_info(spark, data_dir), expected)
 
 
@@ -87,7 +88,8 @@ def test_sampled_missing_values_are_near_the_whole_tables(spark, data_dir, duck)
     sampled = by_key(profiling.missing_values_sampled(spark, data_dir), "column_name")
     assert sorted(sampled) == sorted(duck.sql("FROM rides").columns)
     for name, row in sampled.items():
-        size, nulls = duck.sql(f"SELECT count(*), count(*) - count({name}) FROM rides").fetchall()[0]
+        counts = duck.sql(f"SELECT count(*), count(*) - count({name}) FROM rides")
+        size, nulls = counts.fetchall()[0]
         assert row.sample_rows == min(size, 1_000)
         assert row.null_percentage == pytest.approx(100 * nulls / size, abs=8 if nulls else 0)
 
@@ -105,7 +107,8 @@ def test_estimated_distinct_counts_are_near_the_exact_ones(spark, data_dir, duck
 def test_estimated_top_values_keep_their_error_bound(spark, data_dir, duck):
     rows = sorted(profiling.top_values_approx(spark, data_dir).collect())
     for name in ("promo_code", "pickup_zone"):
-        truth = Counter(v for (v,) in duck.sql(f"SELECT {name} FROM rides").fetchall() if v is not None)
+        values = duck.sql(f"SELECT {name} FROM rides WHERE {name} IS NOT NULL").fetchall()
+        truth = Counter(value for (value,) in values)
         listed, error = [row for row in rows if row.column_name == name], truth.total() / 1_000
         assert [row.rank for row in listed] == list(range(1, 11))
         assert listed == sorted(listed, key=lambda row: (-row.estimate, row.value))

@@ -23,7 +23,8 @@ def r2_of_distance_line(x, y, test_x, test_y):
 
 def test_linear_regression_job(spark, data_dir, duck):
     texts, names = brute_force.home_texts(duck), regression.PRICE_FEATURES
-    columns = [[brute_force.parse(t, "double") for t in texts[n]] for n in ("home_id", *names, "price")]
+    used = ("home_id", *names, "price")
+    columns = [[brute_force.parse(text, "double") for text in texts[name]] for name in used]
     matrix = np.array(columns, dtype=float).T
     x, y, test_x, test_y = sides(matrix[np.isfinite(matrix).all(axis=1)])
     coefficients, intercept = brute_force.elastic_net(x, y)
@@ -44,7 +45,8 @@ def test_wide_elastic_net_reaches_the_minimum(spark, data_dir, duck):
     coefficients, shared = np.array([rows[name].coefficient for name in names]), rows["m001"]
     least = brute_force.elastic_net_loss(x, y, *brute_force.elastic_net(x, y))
     assert brute_force.elastic_net_loss(x, y, coefficients, shared.intercept) <= 1.001 * least
-    assert [rows[name].weight for name in names] == pytest.approx(coefficients * x.std(axis=0, ddof=1))
+    weights = coefficients * x.std(axis=0, ddof=1)
+    assert [rows[name].weight for name in names] == pytest.approx(weights)
     by_weight = sorted(names, key=lambda name: (-abs(rows[name].weight), name))
     assert [rows[name].rank for name in by_weight] == list(range(1, 101))
     rmse = brute_force.errors(test_x @ coefficients + shared.intercept, test_y)[0]
@@ -57,8 +59,8 @@ def test_linear_scoring(spark, data_dir, duck):
     columns = ("ride_id", *TRIP_FEATURES, "value_index")
     x, y, *_ = sides(brute_force.finite_matrix(duck, rides, (*columns, "fare")))
     coefficients, intercept = brute_force.elastic_net(x, y)
-    expected = []
-    for ride_id, *values, fare in duck.sql(f"SELECT {', '.join(columns)}, fare FROM {rides}").fetchall():
+    rows, expected = duck.sql(f"SELECT {', '.join(columns)}, fare FROM {rides}").fetchall(), []
+    for ride_id, *values, fare in rows:
         if np.isfinite(vector := np.array(values, dtype=float)).all():
             side = "train" if brute_force.trains([ride_id])[0] else "test"
             split = side if fare is not None and np.isfinite(fare) else "unlabeled"
@@ -71,7 +73,8 @@ def test_random_forest_job(spark, data_dir, duck):
     matrix = brute_force.finite_matrix(duck, rides, ("ride_id", *regression.FARE_FEATURES, "fare"))
     x, y, test_x, test_y = sides(matrix)
     rows = regression.random_forest_job(spark, data_dir).orderBy("position").collect()
-    assert [row.feature for row in rows] == [*regression.FARE_FEATURES, "vehicle_class", "pickup_zone"]
+    names = [*regression.FARE_FEATURES, "vehicle_class", "pickup_zone"]
+    assert [row.feature for row in rows] == names
     assert min(row.importance for row in rows) >= 0
     assert sum(row.importance for row in rows) == pytest.approx(1)
     (total,) = duck.sql("SELECT count(*) FROM rides").fetchall()[0]
@@ -92,8 +95,8 @@ def test_forest_scoring(spark, data_dir, duck):
 
 
 def test_model_comparison(spark, data_dir, duck):
-    matrix = brute_force.finite_matrix(duck, "rides", ("ride_id", *regression.FARE_FEATURES, "fare"))
-    x, y, test_x, test_y = sides(matrix)
+    columns = ("ride_id", *regression.FARE_FEATURES, "fare")
+    x, y, test_x, test_y = sides(brute_force.finite_matrix(duck, "rides", columns))
     rows = by_key(regression.model_comparison(spark, data_dir), "model")
     of_mean = (*brute_force.errors(y.mean(), test_y), len(y), len(test_y))
     assert rows["mean"][2:] == pytest.approx(of_mean)

@@ -53,6 +53,6 @@ def _close(actual, expected, tolerance: float) -> bool:
         same_length = len(actual) == len(expected)
         return same_length and all(_close(a, e, tolerance) for a, e in zip(actual, expected))
     if isinstance(actual, float) and isinstance(expected, float):
-        both_nan = math.isnan(actual) and math.isnan(expected)
-        return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance / 100)
+        is_near = math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance / 100)
+        return is_near or (math.isnan(actual) and math.isnan(expected))
     return actual == expected
