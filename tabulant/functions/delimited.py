@@ -74,5 +74,8 @@ def _raw_fields(record: Column, separator: str) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Anything after the closing quote is kept as it is."""
+    parts = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
+    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

@@ -4,22 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulant.functions.columns import once
 from tabulant.functions.numbers import double_sql, sum_sql
 
-POINT = "point"
+POINT, DISTANCES = "point", "_distances"
 
 
-def squared_distances(centers: Sequence[Sequence[float]]) -> Column:
-    """The array of squared Euclidean distances from ``point`` to each center.
+def with_distances(points: DataFrame, centers: Sequence[Sequence[float]]) -> DataFrame:
+    """Add ``DISTANCES``, the squared Euclidean distance from ``point`` to each center.
 
-    The sums are written out, since Spark compiles arithmetic but interprets array lambdas.
+    The sums are written out, since Spark compiles arithmetic but interprets array lambdas. They
+    use coordinates that can't be null, or the checks would make the code too long to compile.
     """
+    width = len(centers[0]) if centers else 0
+    coordinates = {f"_x{i}": F.expr(f"coalesce({POINT}[{i}], 0D)") for i in range(width)}
 
     def to(center: Sequence[float]) -> str:
-        gaps = [f"({POINT}[{i}] - {double_sql(value)})" for i, value in enumerate(center)]
+        gaps = [f"({name} - {double_sql(value)})" for name, value in zip(coordinates, center)]
         return sum_sql([f"{gap} * {gap}" for gap in gaps])
 
-    return F.expr(f"array({', '.join(map(to, centers))})").cast("array<double>")
+    distances = F.expr(f"array({', '.join(map(to, centers))})").cast("array<double>")
+    return points.withColumns(coordinates).withColumn(DISTANCES, once(distances)).drop(*coordinates)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, FloatType, IntegralType, StructField, VariantType
+from pyspark.sql.types import FloatType, IntegralType, StructField
 
 from tabulant.functions.columns import column, quoted, require_columns
 from tabulant.functions.numbers import rounded_ratio
@@ -82,12 +82,16 @@ def distinct_sketch(value: Column) -> Column:
 
 def _slot(field: StructField) -> tuple[str, str]:
     """The slot a column shares with others of its kind, and its value in that slot as SQL."""
-    for narrow, wide in ((IntegralType, "bigint"), (FloatType, "double"), (VariantType, "string")):
+    for narrow, wide in ((IntegralType, "bigint"), (FloatType, "double")):
         if isinstance(field.dataType, narrow):
             return wide, f"CAST({quoted(field.name)} AS {wide})"
+    # Spark can't group by a value with a variant anywhere in it.
+    if '"variant"' in field.dataType.json():
+        return "string", f"to_json({quoted(field.name)})"
     return field.dataType.simpleString(), quoted(field.name)
 
 
 def _hashable(field: StructField) -> Column:
-    is_plain = isinstance(field.dataType, AtomicType) and field.dataType != VariantType()
-    return column(field.name) if is_plain else F.to_json(column(field.name))
+    """Nested values as text, since Spark's hash refuses maps and skips the nulls in arrays."""
+    is_nested = field.dataType.typeName() in ("array", "map", "struct", "variant")
+    return F.to_json(column(field.name)) if is_nested else column(field.name)

@@ -10,8 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulant.functions.columns import column, constant, once
-from tabulant.functions.geometry import POINT, squared_distances
+from tabulant.functions.columns import column, constant
+from tabulant.functions.geometry import DISTANCES, POINT, with_distances
 from tabulant.functions.numbers import finite
 from tabulant.operators.features import FEATURES, Spread, fit_features, measure_spread
 from tabulant.operators.silhouette import silhouette
@@ -67,13 +67,13 @@ def fit_centers(
 
 def assign(points: Points, centers: Centers) -> DataFrame:
     """Add each row's nearest ``cluster``, its ``center`` and the ``squared_distance`` to it."""
-    least = F.array_min("_distances")
+    least = F.array_min(DISTANCES)
     return (
-        points.rows.withColumn("_distances", once(squared_distances(centers)))
-        .withColumn("cluster", F.array_position("_distances", least).cast("int") - 1)
+        with_distances(points.rows, centers)
+        .withColumn("cluster", F.array_position(DISTANCES, least).cast("int") - 1)
         .transform(_with_center, centers)
         .withColumn("squared_distance", least)
-        .drop("_distances")
+        .drop(DISTANCES)
     )
 
 

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabulant.functions.columns import column, constant, once
-from tabulant.functions.geometry import POINT, squared_distances
+from tabulant.functions.columns import column, constant
+from tabulant.functions.geometry import DISTANCES, POINT, with_distances
 from tabulant.functions.numbers import double_sql, sum_sql
 from tabulant.kernels.centers import as_matrix, nearest_other
 from tabulant.operators.joins import lookup_join
@@ -73,14 +73,17 @@ def _against_few_groups(members: DataFrame, groups: Sequence[Row]) -> DataFrame:
     """Add ``size`` of and distance ``to_own`` group, and ``outer``, that to the nearest other."""
     keys, own = F.array(*(F.lit(group.key) for group in groups), F.col("key")), F.col("own")
     spreads = [group.spread for group in groups]
-    others = (f"if(own = {i}, NULL, gaps[{i}] + {double_sql(s)})" for i, s in enumerate(spreads))
+    others = (
+        f"if(own = {i}, NULL, {DISTANCES}[{i}] + {double_sql(spread)})"
+        for i, spread in enumerate(spreads)
+    )
     return (
-        members.withColumn("gaps", once(squared_distances([group.mean for group in groups])))
+        with_distances(members, [group.mean for group in groups])
         .withColumn("own", F.array_position(keys, F.col("key")).cast("int") - 1)
         .withColumns(
             {
                 "size": constant([group.size for group in groups], "array<bigint>")[own],
-                "to_own": F.col("gaps")[own] + constant(spreads, "array<double>")[own],
+                "to_own": F.col(DISTANCES)[own] + constant(spreads, "array<double>")[own],
                 "outer": F.expr(f"array_min(array({', '.join(['double(NULL)', *others])}))"),
             }
         )
@@ -107,8 +110,8 @@ def _against_many_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
 def _nearest_in_page(members: DataFrame, page: Sequence[Row]) -> Column:
     shared = members.sparkSession.sparkContext.broadcast([np.array(part) for part in zip(*page)])
 
-    @F.arrow_udf("double", F.ArrowUDFType.SCALAR)
-    def nearest(points, own):
+    @F.arrow_udf("double")
+    def nearest(points: pa.Array, own: pa.Array) -> pa.Array:
         return pa.array(nearest_other(as_matrix(points), own.to_numpy(), *shared.value))
 
     return nearest(POINT, "id")

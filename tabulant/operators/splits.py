@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulant.functions.columns import column, constant
+from tabulant.functions.columns import column, constant, require_columns
 from tabulant.workspace import materialize
 
 SPLIT, TRAIN, TEST = "split", "train", "test"
@@ -15,26 +15,20 @@ TRAIN_PERCENT = 80
 SEED = 42
 
 
-def side_by_key(
-    key: str | Sequence[str], train_percent: int = TRAIN_PERCENT, seed: int = SEED
-) -> Column:
-    """A row's side from the MD5 of ``<seed>:<key>``; null without a key.
+def split_by_key(
+    df: DataFrame, key: str | Sequence[str], train_percent: int = TRAIN_PERCENT, seed: int = SEED
+) -> DataFrame:
+    """Add ``split``, from the MD5 of ``<seed>:<key>``; null without a key.
 
     It is the same on every run and in any engine, however the table is ordered or divided, and
     copies of a row can't leak from training into the test.
     """
-    names = [key] if isinstance(key, str) else key
+    names = require_columns(df, [key] if isinstance(key, str) else key)
     parts = [part for name in names for part in (F.lit(":"), column(name).cast("string"))]
     digest = F.md5(F.concat(F.lit(str(seed)), *parts))
     bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100
-    return F.elt((bucket < train_percent).cast("int") + 1, F.lit(TEST), F.lit(TRAIN))
-
-
-def split_by_key(
-    df: DataFrame, key: str | Sequence[str], train_percent: int = TRAIN_PERCENT, seed: int = SEED
-) -> DataFrame:
-    """Add ``split`` by ``side_by_key``."""
-    return df.withColumn(SPLIT, side_by_key(key, train_percent, seed))
+    side = F.elt((bucket < train_percent).cast("int") + 1, F.lit(TEST), F.lit(TRAIN))
+    return df.withColumn(SPLIT, side)
 
 
 def split_at_random(

@@ -1,0 +1,15 @@
+"""The timed scaling test, on the sample tables."""
+
+import pytest
+
+from tabulant.queries import scaling
+from tests.support import by_key
+
+
+def test_scaling_test_run(spark, data_dir):
+    runs = by_key(scaling.scaling_test_run(spark, data_dir), "num_cores")
+    assert {cores: run.error for cores, run in runs.items()} == dict.fromkeys((1, 2, 4, 8))
+    for cores, run in runs.items():
+        speedup = runs[1].execution_time / (run.load_time + run.run_time)
+        assert run.speedup == pytest.approx(speedup, abs=1e-3)
+        assert run.efficiency == pytest.approx(100 * speedup / cores, abs=1e-2)

@@ -2,8 +2,11 @@
 
 import math
 import re
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+NAN, INF = math.nan, math.inf
 
 
 def rows_of(df: DataFrame) -> list[tuple]:
@@ -39,6 +42,24 @@ def count_shuffles(df: DataFrame) -> int:
     return len(re.findall(r"\bExchange ", physical_plan(df)))
 
 
+def largest_method(df: DataFrame) -> int:
+    """The bytecode size of the largest generated method. The JVM compiles none above 8,000."""
+    code = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _order(value):
     if isinstance(value, (list, tuple)):
         exact_first = sorted(value, key=lambda item: isinstance(item, float))
