@@ -64,10 +64,12 @@ class _Request(NamedTuple):
     dataset: str
     format: str | None
     schema: str | None
+    multi_line: bool
     results: str
 
     def load(self) -> DataFrame:
-        return load_dataset(self.spark, self.dataset, self.format, self.schema)
+        options = {"multiLine": True} if self.multi_line else {}
+        return load_dataset(self.spark, self.dataset, self.format, self.schema, **options)
 
     def store(self) -> ResultStore:
         return ResultStore(self.spark, self.results)
@@ -178,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("dataset", help="a file, folder or glob")
     shared.add_argument("--format", choices=FORMATS, help="default: by the dataset's suffix")
     shared.add_argument("--schema", help="column names and types as DDL; default: inferred")
+    shared.add_argument("--multi-line", action="store_true", help="quoted fields may span lines")
     shared.add_argument("--results", default="results", help="the folder of saved results")
     shared.add_argument("--output", help="also write the whole table to this new Parquet folder")
     parser = argparse.ArgumentParser(prog="tabulant", description="Profile and model tables.")

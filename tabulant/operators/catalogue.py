@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulant.functions.numbers import finite
-from tabulant.operators.cells import POSITION, VALUE, per_column, to_cells
+from tabulant.operators.cells import POSITION, VALUE, per_column, side_by_side, to_cells
 from tabulant.operators.distinct import count_distinct
 from tabulant.operators.overview import column_types
 from tabulant.operators.summary import MOMENTS, summarize
@@ -23,14 +23,14 @@ def profile_columns(df: DataFrame) -> DataFrame:
     """
     distinct = count_distinct(df).select("column_name", "num_rows", "null_count", "unique_values")
     summary = summarize(df).select("column_name", *MOMENTS)
-    return _side_by_side(column_types(df), distinct, summary)
+    return side_by_side(column_types(df), distinct, summary)
 
 
 def profile_measures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``summarize`` of numeric columns, with the exact ``unique_values`` among the finite ones."""
     values = to_cells(df, columns, "double").select(POSITION, finite(F.col(VALUE)).alias(VALUE))
     distinct = per_column(values.distinct(), columns, {"unique_values": F.count(VALUE)})
-    return _side_by_side(summarize(df, columns), distinct)
+    return side_by_side(summarize(df, columns), distinct)
 
 
 def for_each_table(
@@ -41,10 +41,3 @@ def for_each_table(
         analysis(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()
     )
     return reduce(DataFrame.unionByName, parts)
-
-
-def _side_by_side(joined: DataFrame, *others: DataFrame) -> DataFrame:
-    """Join results of one row per column, whose size the schema bounds."""
-    for other in others:
-        joined = joined.join(F.broadcast(other), "column_name", "left")
-    return joined

@@ -57,3 +57,10 @@ def per_column(
             .fillna(0, list(counts))
         )
     return found.select(*groups, column_name(names), *aggregates)
+
+
+def side_by_side(joined: DataFrame, *others: DataFrame) -> DataFrame:
+    """Join results of one row per ``column_name``, whose size the schema bounds."""
+    for other in others:
+        joined = joined.join(F.broadcast(other), "column_name", "left")
+    return joined

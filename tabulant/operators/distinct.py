@@ -56,28 +56,46 @@ def count_distinct(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 
 def estimate_distinct(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Estimated non-null ``unique_values`` and ``uniqueness_ratio``; only sketches are shuffled."""
+    """Estimated non-null ``unique_values`` and ``uniqueness_ratio`` per column."""
+    ratio = rounded_ratio(F.col("unique_values"), F.col("num_rows"), RATIO_DECIMALS)
+    return (
+        sketch_columns(df, columns)
+        .select("column_name", "num_rows", F.hll_sketch_estimate("sketch").alias("unique_values"))
+        .withColumn("uniqueness_ratio", ratio)
+    )
+
+
+def sketch_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``num_rows`` and a mergeable ``sketch`` of each column's values; only those are shuffled."""
     names = df.columns if columns is None else require_columns(df, columns)
-    values = (_hashable(df.schema[name]) for name in names)
-    sketches = {f"sketch_{i}": distinct_sketch(value) for i, value in enumerate(values)}
-    groups = df.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.count("*").alias("num_rows"), *(sketch.alias(name) for name, sketch in sketches.items())
+    hashed = df.select(*(fingerprint(df, name).alias(f"c{i}") for i, name in enumerate(names)))
+    groups = hashed.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.count("*").alias("num_rows"), *(sketch_of(c).alias(c) for c in hashed.columns)
     )
-    estimates = ", ".join(f"hll_sketch_estimate(hll_union_agg({name}))" for name in sketches)
-    ratio = rounded_ratio(F.col("unique_values"), F.col("num_rows"), RATIO_DECIMALS)
+    merged = ", ".join(f"hll_union_agg({c})" for c in hashed.columns)
     return (
-        groups.selectExpr("zeroifnull(sum(num_rows)) AS num_rows", f"array({estimates}) AS found")
-        .selectExpr("num_rows", f"posexplode(found) AS ({POSITION}, unique_values)")
-        .select(column_name(names), "num_rows", "unique_values", ratio.alias("uniqueness_ratio"))
+        groups.selectExpr("zeroifnull(sum(num_rows)) AS num_rows", f"array({merged}) AS sketches")
+        .selectExpr("num_rows", f"posexplode(sketches) AS ({POSITION}, sketch)")
+        .select(column_name(names), "num_rows", "sketch")
     )
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate: a mergeable sketch of the non-null values.
+def fingerprint(df: DataFrame, name: str) -> Column:
+    """A 64-bit hash of each value of column ``name``, whatever its type; null for null.
 
-    Hashing first lets it take any plain type, and makes empty text a value like any other.
+    Nested values are hashed as text, since Spark's hash refuses maps and skips nulls in arrays.
     """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_PRECISION)
+    is_nested = df.schema[name].dataType.typeName() in ("array", "map", "struct", "variant")
+    value = f"to_json({quoted(name)})" if is_nested else quoted(name)
+    return F.expr(f"CASE WHEN {quoted(name)} IS NOT NULL THEN xxhash64({value}) END")
+
+
+def sketch_of(fingerprints: str) -> Column:
+    """Aggregate: a sketch of a column that already holds each ``fingerprint``.
+
+    Spark interprets a sketch's argument, so hashing it beforehand nearly halves the time.
+    """
+    return F.hll_sketch_agg(column(fingerprints), _SKETCH_PRECISION)
 
 
 def _slot(field: StructField) -> tuple[str, str]:
@@ -89,9 +107,3 @@ def _slot(field: StructField) -> tuple[str, str]:
     if '"variant"' in field.dataType.json():
         return "string", f"to_json({quoted(field.name)})"
     return field.dataType.simpleString(), quoted(field.name)
-
-
-def _hashable(field: StructField) -> Column:
-    """Nested values as text, since Spark's hash refuses maps and skips the nulls in arrays."""
-    is_nested = field.dataType.typeName() in ("array", "map", "struct", "variant")
-    return F.to_json(column(field.name)) if is_nested else column(field.name)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulant.functions.columns import column
+from tabulant.workspace import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 1024**2
@@ -52,7 +53,7 @@ def salted_join(
     hot = _hot_key_hashes(rows if keys_like is None else keys_like, key)
     if not hot:
         return rows.join(lookup, key, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     salts = F.when(F.xxhash64(column(key)).isin(hot), 4 * partitions).otherwise(1)
     spread = F.spark_partition_id() if spread_by is None else F.hash(spread_by)
     salted = rows.withColumn("_salt", F.pmod(spread, salts))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabulant.functions.columns import column, require_columns
 from tabulant.functions.dates import day_of
 from tabulant.functions.numbers import finite
-from tabulant.operators.distinct import distinct_sketch
+from tabulant.operators.distinct import fingerprint, sketch_of
 
 # The calendar parts that identify each kind of period.
 PERIOD_PARTS = {
@@ -67,7 +67,9 @@ def roll_up_all_periods(
     The rows are read and reduced to days once; months and years are added up from the days.
     """
     days = roll_up(df, date_column, value_column, "daily", by)
-    return _totals(_coarser(days, list(PERIOD_PARTS), by), F.sum("total"), F.sum("count"))
+    longer = _totals(_coarser(days, ("monthly", "yearly"), by), F.sum("total"), F.sum("count"))
+    daily = days.select(*map(column, by), F.lit("daily").alias("period"), *days.columns[len(by) :])
+    return daily.unionByName(longer, allowMissingColumns=True)
 
 
 def merge_series(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -106,12 +108,10 @@ def estimate_distinct_by_period(
     """
     finest = max(periods, key=lambda period: len(parts_of(period)))
     sketches = (
-        with_period(df, date_column, finest)
+        df.withColumns({name: fingerprint(df, source) for name, source in estimates.items()})
+        .transform(with_period, date_column, finest)
         .groupBy(*parts_of(finest))
-        .agg(
-            F.count("*").alias("num_rows"),
-            *(distinct_sketch(column(source)).alias(name) for name, source in estimates.items()),
-        )
+        .agg(F.count("*").alias("num_rows"), *(sketch_of(name).alias(name) for name in estimates))
     )
     return _coarser(sketches, periods).agg(
         F.sum("num_rows").alias("num_rows"),

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tabulant.functions.columns import column, numeric_columns, require_columns
 from tabulant.functions.numbers import finite, round_half_even, sample_std
-from tabulant.operators.cells import VALUE, per_column, to_cells
+from tabulant.operators.cells import VALUE, per_column, side_by_side, to_cells
 from tabulant.operators.correlation import CORRELATION_DECIMALS
-from tabulant.operators.distinct import distinct_sketch
+from tabulant.operators.distinct import sketch_columns
 
 MOMENTS = ("min", "max", "mean", "std")
 
@@ -66,10 +66,9 @@ def moments(value: Column) -> dict[str, Column]:
 
 def mergeable_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """A summary of each column's finite values in a form that ``merge_summaries`` can pool."""
-    names, usable = _chosen(df, columns), F.col("_usable")
-    cells = to_cells(df, names, "double").withColumn("_usable", finite(F.col(VALUE)))
-    counts = {"num_rows": F.count("*"), "finite_count": F.count(usable)}
-    return per_column(cells, names, counts, moments(usable) | {"sketch": distinct_sketch(usable)})
+    usable = df.select(*(finite(column(n).cast("double")).alias(n) for n in _chosen(df, columns)))
+    described = describe(usable).withColumnRenamed("count", "finite_count")
+    return side_by_side(sketch_columns(usable), described)
 
 
 def merge_summaries(first: DataFrame, second: DataFrame) -> DataFrame:

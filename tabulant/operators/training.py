@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulant.functions.columns import column, numeric_columns
+from tabulant.functions.columns import column, numeric_columns, once
 from tabulant.functions.numbers import finite
 from tabulant.operators.features import FEATURES, LABEL, PREDICTION, FeatureSet, fit_features
 from tabulant.operators.metrics import ERRORS, error_aggregates
@@ -96,7 +96,7 @@ def prepare_examples(
         .when(F.col(LABEL).isNull(), UNLABELED)
         .otherwise(F.coalesce(SPLIT, F.lit(SKIPPED)))
     )
-    return Examples(feature_set, label, rows.withColumn(SPLIT, side))
+    return Examples(feature_set, label, rows.withColumn(SPLIT, once(side)))
 
 
 def evaluate(examples: Examples, *regressors: Regressor) -> list[Evaluation]:

@@ -17,6 +17,7 @@ from tabulant.operators.summary import moments
 from tabulant.operators.validation import MIN_COLUMNS, MIN_ROWS
 from tabulant.sources.delimited_files import cut_into_records
 from tabulant.sources.json_files import with_objects
+from tabulant.workspace import shuffle_partitions
 
 # Suffixes that may be uploaded, those among them that can be loaded, and the size limit.
 ALLOWED_SUFFIXES = ("csv", "json", "txt", "pdf", "xlsx", "xls")
@@ -92,7 +93,8 @@ def profile_csv_uploads(gated: DataFrame) -> DataFrame:
     bounds what one of them can weigh.
     """
     is_csv = (F.col("outcome") == PASSED) & (F.col("suffix") == "csv")
-    bodies = gated.where(is_csv).select("upload_id", "body").repartition("upload_id")
+    tasks = shuffle_partitions(gated.sparkSession)
+    bodies = gated.where(is_csv).select("upload_id", "body").repartition(tasks, "upload_id")
     files = cut_into_records(bodies, may_be_tab=F.lit(False))
     is_acceptable = (
         (F.size("header") >= MIN_COLUMNS) & (F.size("records") >= MIN_ROWS) & _is_well_formed()

@@ -10,9 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulant.functions.columns import type_name
+from tabulant.functions.columns import numeric_columns, type_name
 from tabulant.operators.correlation import correlate
-from tabulant.operators.distinct import count_distinct, estimate_distinct
+from tabulant.operators.distinct import count_distinct, estimate_distinct, fingerprint
 from tabulant.operators.missing import count_missing
 from tabulant.operators.storage import REPORT_SUFFIX
 from tabulant.operators.summary import MOMENTS, describe
@@ -58,21 +58,27 @@ def report_statistics(
 
 
 def compute_figures(df: DataFrame, exact_rows: int = EXACT_DISTINCT_ROWS) -> list[Figure]:
-    """All figures of the report. Their number depends on the columns alone."""
-    with persisted(df):
-        num_rows, num_columns = df.count(), len(df.columns)
+    """All figures of the report. Their number depends on the columns alone.
+
+    The dataset is read once, into a cache that holds its numbers but only hashes of everything
+    else. Those are all that gaps and estimates need, however long the texts are.
+    """
+    numeric = numeric_columns(df)
+    hashes = {name: fingerprint(df, name) for name in df.columns if name not in numeric}
+    with persisted(df.withColumns(hashes)) as slim:
+        num_rows, num_columns = slim.count(), len(df.columns)
         require_shape(num_rows, num_columns)
         if num_rows <= exact_rows:
             unique = count_distinct(df).withColumn("unique_values", F.col("unique_with_null"))
         else:
-            unique = estimate_distinct(df)
-        pairs = correlate(df, also_nulls_as_zero=True).select(
+            unique = estimate_distinct(slim)
+        pairs = correlate(slim, numeric, also_nulls_as_zero=True).select(
             F.concat_ws("_vs_", "column_x", "column_y").alias("column_name"),
             F.col("correlation_nulls_as_zero").alias("pearson"),
         )
         sections = [
-            _section("missing", count_missing(df), ("null_count", "null_percentage")),
-            _section("numeric", describe(df), MOMENTS),
+            _section("missing", count_missing(slim), ("null_count", "null_percentage")),
+            _section("numeric", describe(slim, numeric), MOMENTS),
             _section("correlation", pairs, ("pearson",)),
             _section(_UNIQUE, unique, ("unique_values", "uniqueness_ratio")),
         ]
