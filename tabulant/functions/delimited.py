@@ -17,7 +17,7 @@ BYTE_ORDER_MARK = "\ufeff"
 
 _INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
 # One well-formed field of a comma-separated record.
-ANY_FIELD = f'"{_INSIDE_QUOTES}"|[^,"]*+'
+ANY_FIELD = f'[^,"]*+|"{_INSIDE_QUOTES}"'
 
 
 def without_byte_order_mark(text: Column) -> Column:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabulant.functions.columns import constant, type_name
+
 _INTEGER = r"[+-]?\d++"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 
@@ -75,3 +77,10 @@ def fitting_types(text: Column) -> Column:
 def narrowest_type(types: int) -> str:
     """The first type in a bit set from ``fitting_types``; string if there is none."""
     return next((name for name, bit in _TYPE_BITS.items() if bit & types), "string")
+
+
+def common_type(text: Column) -> Column:
+    """Aggregate: the name of the narrowest type that all non-null texts fit."""
+    names = [type_name(narrowest_type(types)) for types in range(1 << len(_TYPE_BITS))]
+    shared = F.bit_and(F.when(text.isNotNull(), fitting_types(text)))
+    return constant(names, "array<string>")[F.zeroifnull(shared)]

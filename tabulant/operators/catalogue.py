@@ -30,7 +30,7 @@ def profile_measures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``summarize`` of numeric columns, with the exact ``unique_values`` among the finite ones."""
     values = to_cells(df, columns, "double").select(POSITION, finite(F.col(VALUE)).alias(VALUE))
     distinct = per_column(values.distinct(), columns, {"unique_values": F.count(VALUE)})
-    return side_by_side(summarize(df, columns), distinct)
+    return side_by_side(summarize(df, columns), distinct).fillna(0, "unique_values")
 
 
 def for_each_table(

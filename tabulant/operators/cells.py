@@ -1,12 +1,13 @@
 """A table seen as one row per cell, so that one small aggregate profiles any number of columns.
 
 Cells are folded into partial aggregates as they are made and are not shuffled themselves. An
-aggregate per column and statistic would outgrow what the JVM compiles, and run many times slower.
+aggregate per column and statistic would outgrow what the JVM compiles, and run much slower.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,14 @@ from pyspark.sql import functions as F
 from tabulant.functions.columns import column, constant, quoted
 
 POSITION, VALUE = "_position", "_value"
+# Not null in the rows of the table itself; count it rather than all rows.
+REAL = "_real"
+
+
+def with_blank_row(df: DataFrame) -> DataFrame:
+    """Mark the rows as ``REAL`` and add one of nulls, so that even an empty table has totals."""
+    blank = df.sparkSession.range(1, numPartitions=1).select()
+    return df.withColumn(REAL, F.lit(True)).unionByName(blank, allowMissingColumns=True)
 
 
 def to_cells(
@@ -35,32 +44,20 @@ def column_name(names: Sequence[str]) -> Column:
 def per_column(
     cells: DataFrame,
     names: Sequence[str],
-    counts: Mapping[str, Column],
-    measures: Mapping[str, Column] | None = None,
+    aggregates: Mapping[str, Column],
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Aggregate cells to one row per group of ``by`` and ``column_name``.
-
-    Without groups, every column gets its row even if the table is empty: ``counts`` are then 0 and
-    ``measures`` null.
-    """
-    aggregates = {**counts, **(measures or {})}
+    """Aggregate cells to one row per group of ``by`` and ``column_name``."""
     groups = [column(name) for name in by]
-    found = cells.groupBy(*groups, POSITION).agg(
-        *(aggregate.alias(name) for name, aggregate in aggregates.items())
+    return (
+        cells.groupBy(*groups, POSITION)
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .select(*groups, column_name(names), *aggregates)
     )
-    if not groups and not cells.isStreaming:
-        positions = cells.sparkSession.range(0, len(names), numPartitions=1)
-        found = (
-            positions.select(F.col("id").cast("int").alias(POSITION))
-            .join(F.broadcast(found), POSITION, "left")
-            .fillna(0, list(counts))
-        )
-    return found.select(*groups, column_name(names), *aggregates)
-
-
-def side_by_side(joined: DataFrame, *others: DataFrame) -> DataFrame:
-    """Join results of one row per ``column_name``, whose size the schema bounds."""
-    for other in others:
-        joined = joined.join(F.broadcast(other), "column_name", "left")
-    return joined
+
+
+def side_by_side(*results: DataFrame) -> DataFrame:
+    """Put results of one row per ``column_name``, each with its own figures, into one table."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), results)
+    figures = (F.max(name).alias(name) for name in stacked.columns if name != "column_name")
+    return stacked.groupBy("column_name").agg(*figures)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import FloatType, IntegralType, StructField
 
 from tabulant.functions.columns import column, quoted, require_columns
 from tabulant.functions.numbers import rounded_ratio
-from tabulant.operators.cells import POSITION, column_name, per_column
+from tabulant.operators.cells import POSITION, REAL, VALUE, column_name, per_column, with_blank_row
 
 RATIO_DECIMALS = 4
 
@@ -22,36 +23,26 @@ _MERGE_GROUPS = 256
 
 
 def count_distinct(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Exact distinct counts of all ``columns``, nested ones too, in one scan.
+    """Exact distinct counts of all ``columns``, nested ones too, reading each column once.
 
     ``unique_values`` ignores null; ``unique_with_null`` and ``uniqueness_ratio`` count it as a
-    value. All NaNs are one value and 0.0 equals -0.0. Values keep their type rather than become
-    text, and columns of one type share a slot so that shuffled rows stay narrow. Each task sends
-    a value once, however often it holds it.
+    value. All NaNs are one value and 0.0 equals -0.0. Columns of one type are counted together
+    and values keep that type, so keys stay narrow. Each task sends a value once, however often it
+    holds it.
     """
-    slots = defaultdict(dict)
-    for name in df.columns if columns is None else require_columns(df, columns):
-        slot_type, value = _slot(df.schema[name])
-        slots[slot_type][name] = value
-    names, arrays, picks = [], [], []
-    for number, members in enumerate(slots.values()):
-        arrays.append(f"array({', '.join(members.values())}) AS slot_{number}")
-        picks.append(f"get(slot_{number}, {POSITION} - {len(names)}) AS slot_{number}")
-        names.extend(members)
-    cells = (
-        df.selectExpr(*arrays)
-        .selectExpr("*", f"explode(sequence(0, {len(names) - 1})) AS {POSITION}")
-        .selectExpr(POSITION, *picks)
-    )
-    is_null = F.expr(" AND ".join(f"slot_{number} IS NULL" for number in range(len(slots))))
+    names = df.columns if columns is None else require_columns(df, columns)
+    cells_by_type = defaultdict(list)
+    for position, name in enumerate(names):
+        data_type, value = _comparable(df.schema[name])
+        cells_by_type[data_type].append(f"{position}, {value}")
+    values = reduce(DataFrame.union, (_count_values(df, cells) for cells in cells_by_type.values()))
     counts = {
         "num_rows": F.sum("count"),
-        "null_count": F.sum(F.when(is_null, F.col("count"))),
-        "unique_values": F.count_if(~is_null),
-        "unique_with_null": F.count("*"),
+        "null_count": F.sum(F.when(F.col("is_null"), F.col("count"))),
+        "unique_values": F.count_if(~F.col("is_null")),
+        "unique_with_null": F.count_if(F.col("count") > 0),
     }
     ratio = rounded_ratio(F.col("unique_with_null"), F.col("num_rows"), RATIO_DECIMALS)
-    values = cells.groupBy(*cells.columns).count()
     return per_column(values, names, counts).withColumn("uniqueness_ratio", ratio)
 
 
@@ -98,8 +89,15 @@ def sketch_of(fingerprints: str) -> Column:
     return F.hll_sketch_agg(column(fingerprints), _SKETCH_PRECISION)
 
 
-def _slot(field: StructField) -> tuple[str, str]:
-    """The slot a column shares with others of its kind, and its value in that slot as SQL."""
+def _count_values(df: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """One row per distinct value of ``cells``, given as SQL pairs of position and value."""
+    stack = f"stack({len(cells)}, {', '.join(cells)}) AS ({POSITION}, {VALUE})"
+    values = with_blank_row(df).selectExpr(REAL, stack).groupBy(POSITION, VALUE)
+    return values.agg(F.isnull(VALUE).alias("is_null"), F.count(REAL).alias("count")).drop(VALUE)
+
+
+def _comparable(field: StructField) -> tuple[str, str]:
+    """The type that a column is counted as, and its value in that type as SQL."""
     for narrow, wide in ((IntegralType, "bigint"), (FloatType, "double")):
         if isinstance(field.dataType, narrow):
             return wide, f"CAST({quoted(field.name)} AS {wide})"

@@ -17,7 +17,7 @@ from tabulant.functions.columns import (
     require_columns,
     text_columns,
 )
-from tabulant.functions.numbers import balanced_sql, double_sql, sample_std
+from tabulant.functions.numbers import balanced_sql, double_sql, is_finite_sql, sample_std
 from tabulant.functions.parsing import parse
 from tabulant.operators.text_index import TextIndex, fit_text_index
 
@@ -62,7 +62,7 @@ class FeatureSet:
     def _expressions(self) -> tuple[Column, Column]:
         """Whether a row of ``_with_codes`` is complete, and the array of its features."""
         values = [f"double({quoted(self._codes.get(name, name))})" for name in self.names]
-        is_complete = balanced_sql("AND", [f"abs({value}) < double('inf')" for value in values])
+        is_complete = balanced_sql("AND", [is_finite_sql(value) for value in values])
         return F.expr(is_complete), F.expr(f"array({', '.join(values)})")
 
 

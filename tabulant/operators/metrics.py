@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabulant.functions.columns import column
 from tabulant.functions.numbers import finite
-from tabulant.sources.tables import small_table
+from tabulant.operators.cells import with_blank_row
 
 ERRORS = ("rmse", "mae", "r2")
 
@@ -29,12 +29,9 @@ def regression_metrics(
 
 def metrics_by_class(df: DataFrame, label: str, prediction: str, category: str) -> DataFrame:
     """``regression_metrics`` per ``category`` (``scope`` class) and overall (``scope`` all)."""
-    pairs = _finite_pairs(df, label, prediction, [category])
-    # A row of nulls counts for nothing, but gives even an empty table its overall row.
-    blank = small_table(df.sparkSession, [{}], pairs.schema.toNullable())
     scope = F.when(F.grouping_id() == 1, "all").otherwise("class").alias("scope")
     return (
-        pairs.union(blank)
+        with_blank_row(_finite_pairs(df, label, prediction, [category]))
         .rollup(column(category))
         .agg(scope, *error_aggregates(F.col(_ACTUAL), F.col(_PREDICTED)))
         .where("scope = 'all' OR samples > 0")

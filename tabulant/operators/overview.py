@@ -92,6 +92,9 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
     """Bytes in one value, nested contents included; null or 0 for a null."""
     if width := _WIDTHS.get(data_type.typeName()):
         return F.when(value.isNotNull(), width)
+    # Unlike the general case, this one is compiled, and so is the rest of its aggregate.
+    if data_type.simpleString() == "array<string>":
+        return F.octet_length(F.concat_ws("", value))
     if isinstance(data_type, ArrayType):
         sizes = F.transform(value, lambda item: _value_bytes(item, data_type.elementType))
         return _array_sum(sizes)

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulant.functions.columns import column, numeric_columns, require_columns
-from tabulant.functions.numbers import finite, round_half_even, sample_std
-from tabulant.operators.cells import VALUE, per_column, side_by_side, to_cells
+from tabulant.functions.columns import column, numeric_columns, quoted, require_columns
+from tabulant.functions.numbers import finite, is_finite_sql, round_half_even, sample_std
+from tabulant.operators.cells import REAL, VALUE, per_column, side_by_side, to_cells, with_blank_row
 from tabulant.operators.correlation import CORRELATION_DECIMALS
 from tabulant.operators.distinct import sketch_columns
 
@@ -23,8 +23,8 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     ``columns`` defaults to all numeric ones.
     """
     names = _chosen(df, columns)
-    cells, value = to_cells(df, names, "double"), F.col(VALUE)
-    return per_column(cells, names, {"count": F.count(value)}, moments(value))
+    cells = to_cells(with_blank_row(df), names, "double")
+    return per_column(cells, names, {"count": F.count(VALUE), **moments(F.col(VALUE))})
 
 
 def summarize(
@@ -40,7 +40,8 @@ def summarize(
     one partially aggregated pass, so group sizes don't matter, statistics that the caller doesn't
     select are not computed, and ``df`` may be a stream.
     """
-    names, keep = _chosen(df, columns), list(by)
+    names, keep = _chosen(df, columns), [*by, REAL]
+    df = df.withColumn(REAL, F.lit(True)) if by or df.isStreaming else with_blank_row(df)
     raw, usable = F.col(VALUE), F.col("_usable")
     measures = moments(usable)
     if correlate_with is not None:
@@ -48,15 +49,15 @@ def summarize(
         keep.append("_target")
         measures["correlation"] = _pearson(usable, F.col("_target"))
     counts = {
-        "num_rows": F.count("*"),
-        "null_count": F.count("*") - F.count(raw),
+        "num_rows": F.count(REAL),
+        "null_count": F.count(REAL) - F.count(raw),
         "nan_count": F.count_if(F.isnan(raw)),
         "infinite_count": F.count_if(F.abs(raw) == math.inf),
-        "missing_count": F.count("*") - F.count(usable),
+        "missing_count": F.count(REAL) - F.count(usable),
         "finite_count": F.count(usable),
     }
     cells = to_cells(df, names, "double", keep).withColumn("_usable", finite(raw))
-    return per_column(cells, names, counts, measures, by)
+    return per_column(cells, names, counts | measures, by)
 
 
 def moments(value: Column) -> dict[str, Column]:
@@ -66,7 +67,8 @@ def moments(value: Column) -> dict[str, Column]:
 
 def mergeable_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """A summary of each column's finite values in a form that ``merge_summaries`` can pool."""
-    usable = df.select(*(finite(column(n).cast("double")).alias(n) for n in _chosen(df, columns)))
+    names = map(quoted, _chosen(df, columns))
+    usable = df.selectExpr(*(f"if({is_finite_sql(n)}, double({n}), NULL) AS {n}" for n in names))
     described = describe(usable).withColumnRenamed("count", "finite_count")
     return side_by_side(sketch_columns(usable), described)
 

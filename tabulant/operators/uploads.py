@@ -1,4 +1,4 @@
-"""Checking, measuring and profiling offered files, each a small dataset with its own schema.
+"""Checking, loading and validating offered files, each a small dataset with its own schema.
 
 An upload has ``upload_id``, ``file_name``, ``size_bytes``, ``uploaded_at`` and its text ``body``.
 """
@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 
 from tabulant.functions import delimited
 from tabulant.functions.dates import stamp
-from tabulant.functions.delimited import COMMA, by_separator
+from tabulant.functions.delimited import by_separator
 from tabulant.functions.files import suffix_of
-from tabulant.functions.parsing import PLAIN_DECIMAL, parse
-from tabulant.operators.summary import moments
 from tabulant.operators.validation import MIN_COLUMNS, MIN_ROWS
 from tabulant.sources.delimited_files import cut_into_records
 from tabulant.sources.json_files import with_objects
-from tabulant.workspace import shuffle_partitions
 
 # Suffixes that may be uploaded, those among them that can be loaded, and the size limit.
 ALLOWED_SUFFIXES = ("csv", "json", "txt", "pdf", "xlsx", "xls")
@@ -48,11 +45,20 @@ def gate(uploads: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
 
 
 def inspect(gated: DataFrame) -> DataFrame:
-    """Load what passed the ``gate`` by its format; add ``verdict``, ``num_rows``, ``num_columns``.
+    """The report on ``load_uploads``: each upload's verdict, stored name and size as a table."""
+    return load_uploads(gated).select(
+        "upload_id", "suffix", "verdict", "stored_name", "num_rows", "num_columns"
+    )
+
+
+def load_uploads(gated: DataFrame) -> DataFrame:
+    """Load what passed the ``gate`` by its format, and give every upload a ``verdict``.
 
     The verdict is the gate's rejection, or else the first of ``unsupported``, ``unreadable``,
-    ``empty``, ``too_few_rows``, ``too_few_columns`` and ``accepted`` that applies. Every file is
-    judged within its own row: nothing is shuffled, and no file's damage affects another.
+    ``empty``, ``too_few_rows``, ``too_few_columns`` and ``accepted`` that applies. A readable file
+    gets ``num_rows``, ``num_columns``, its column ``names``, and its JSON ``objects`` or delimited
+    ``records``. This happens within the file's own row: nothing is shuffled, and no file's damage
+    affects another.
     """
     passed, suffix = F.col("outcome") == PASSED, F.col("suffix")
     json_body = F.when(passed & (suffix == "json"), F.col("body"))
@@ -61,66 +67,22 @@ def inspect(gated: DataFrame) -> DataFrame:
         with_objects(gated, "map<string, string>", json_body).withColumn("body", delimited_body),
         may_be_tab=suffix == "txt",
     )
-    json_columns = F.size(F.array_distinct(F.flatten(F.transform("objects", F.map_keys))))
-    shape = F.when(F.col("objects").isNotNull(), F.array(F.size("objects"), json_columns)).when(
-        _is_well_formed(), F.array(F.size("records"), F.size("header"))
-    )
-    rows, columns = F.col("_shape")[0].cast("bigint"), F.col("_shape")[1]
+    json_keys = F.array_distinct(F.flatten(F.transform("objects", F.map_keys)))
+    is_readable = F.col("names").isNotNull()
+    rows = F.when(is_readable, F.coalesce(F.array_size("objects"), F.array_size("records")))
+    columns = F.array_size("names")
     verdict = (
         F.when(~passed, F.col("outcome"))
         .when(~suffix.isin(*LOADABLE_SUFFIXES), "unsupported")
-        .when(rows.isNull(), "unreadable")
+        .when(~is_readable, "unreadable")
         .when((rows == 0) | (columns == 0), "empty")
         .when(rows < MIN_ROWS, "too_few_rows")
         .when(columns < MIN_COLUMNS, "too_few_columns")
         .otherwise(ACCEPTED)
     )
-    return loaded.withColumn("_shape", shape).select(
-        "upload_id",
-        "suffix",
-        verdict.alias("verdict"),
-        "stored_name",
-        rows.alias("num_rows"),
-        columns.alias("num_columns"),
-    )
-
-
-def profile_csv_uploads(gated: DataFrame) -> DataFrame:
-    """One row per column of every acceptable CSV upload: gaps, distinct texts and moments.
-
-    A column ``is_numeric`` if it has values and all are plain decimals; only then has it moments.
-    Files are shuffled whole, which moves a fraction of the bytes that their cells would; the gate
-    bounds what one of them can weigh.
-    """
-    is_csv = (F.col("outcome") == PASSED) & (F.col("suffix") == "csv")
-    tasks = shuffle_partitions(gated.sparkSession)
-    bodies = gated.where(is_csv).select("upload_id", "body").repartition(tasks, "upload_id")
-    files = cut_into_records(bodies, may_be_tab=F.lit(False))
-    is_acceptable = (
-        (F.size("header") >= MIN_COLUMNS) & (F.size("records") >= MIN_ROWS) & _is_well_formed()
-    )
-    records = files.select(
-        "upload_id", "header", F.explode(F.when(is_acceptable, F.col("records"))).alias("record")
-    )
-    cells = (
-        records.withColumn("text", delimited.fields(F.col("record"), COMMA))
-        .select("upload_id", F.posexplode(F.arrays_zip("header", "text")))
-        .selectExpr(
-            "upload_id",
-            "pos + 1 AS position",
-            "col.header AS column_name",
-            "nullif(col.text, '') AS text",
-        )
-        .withColumn("number", parse(F.col("text"), "double", PLAIN_DECIMAL))
-    )
-    is_numeric = (F.count("text") > 0) & (F.count("number") == F.count("text"))
-    measures = moments(F.col("number"))
-    return cells.groupBy("upload_id", "position", "column_name").agg(
-        F.count("*").alias("num_rows"),
-        (F.count("*") - F.count("text")).alias("null_count"),
-        F.count_distinct("text").alias("unique_values"),
-        is_numeric.alias("is_numeric"),
-        *(F.when(is_numeric, value).alias(name) for name, value in measures.items()),
+    names = F.coalesce(json_keys, F.when(_is_well_formed(), F.col("header")))
+    return loaded.withColumn("names", names).withColumns(
+        {"verdict": verdict, "num_rows": rows.cast("bigint"), "num_columns": columns}
     )
 
 

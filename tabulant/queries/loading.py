@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulant.operators.uploads import gate, profile_csv_uploads
+from tabulant.operators.upload_columns import preview_uploads, profile_uploads
+from tabulant.operators.uploads import gate
 from tabulant.plans import ingest
 from tabulant.plans.preview import preview_csv
 from tabulant.queries.datasets import HOMES_SCHEMA, LEDGER_SCHEMA, WEATHER_SCHEMA, read_homes
@@ -19,9 +20,14 @@ def upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.take_in_uploads(uploads, new_folder(spark, "intake"))
 
 
+def upload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Types, gaps and first ten values of every accepted CSV, text or JSON upload."""
+    return preview_uploads(gate(read_table(spark, data_dir, "uploads")))
+
+
 def upload_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of every acceptable CSV upload, each by its own header."""
-    return profile_csv_uploads(gate(read_table(spark, data_dir, "uploads")))
+    """Profile every column of every accepted CSV upload, each by its own header."""
+    return profile_uploads(gate(read_table(spark, data_dir, "uploads")).where("suffix = 'csv'"))
 
 
 def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,12 +151,15 @@ def _column_types(cell_types: Iterable[tuple[int, int]]) -> dict[int, str]:
 
 
 def _sure_record(types: Mapping[int, str], width: int) -> str:
-    """The pattern of records that can't widen any of ``types`` or fill a column without one."""
+    """The pattern of records that can't widen any of ``types`` or fill a column without one.
+
+    It ends before any last text columns, which are the longest and can't widen.
+    """
 
     def field(position: int) -> str:
         shape = SURE_SHAPES.get(types.get(position), "")
         text = ANY_FIELD if types.get(position) == "string" else f'{shape}|"(?:{shape})?"|'
-        end = "," if position < width - 1 else r"\z"
-        return f"(?>(?:{text}){end})"
+        return rf"(?>(?:{text})(?:,|\z))"
 
-    return r"\A" + "".join(map(field, range(width)))
+    last = max((i for i in range(width) if types.get(i) != "string"), default=-1)
+    return r"\A" + "".join(map(field, range(last + 1)))

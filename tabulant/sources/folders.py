@@ -36,6 +36,11 @@ class Folder:
         found = self._file_system.globStatus(self._child(pattern))
         return sorted(status.getPath().getName() for status in found or ())
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others from the JVM."""
+        found = self._file_system.globStatus(self._child(pattern))
+        return found[-1].getPath().getName() if found else None
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._file_system.exists(self._child(name))

@@ -18,6 +18,7 @@ from tabulant.workspace import persisted
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _SECTION = "_section"
+_NO_COMMIT = {"version": 0, "sections": {}}
 
 
 class RunningTable:
@@ -55,7 +56,7 @@ class RunningTable:
         """Replace the touched sections by ``combine(stored, rows)``; False for a known batch."""
         if self.has_batch(batch_id):
             return False
-        previous = self._last_commit() or {"version": 0, "sections": {}}
+        previous = self._last_commit() or _NO_COMMIT
         version = previous["version"] + 1
         folder = f"data/{version}-{uuid.uuid4().hex}"
         if not previous["sections"]:
@@ -72,6 +73,12 @@ class RunningTable:
         self._commits.write_text(f"{version:012d}_batch_{batch_id:d}.json", json.dumps(commit))
         return True
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no current row lies in. Their owner may remove them between batches."""
+        current = set((self._last_commit() or _NO_COMMIT)["sections"].values())
+        written = (f"data/{name}" for name in Folder(self._spark, f"{self._path}/data").names())
+        return [f"{self._path}/{folder}" for folder in written if folder not in current]
+
     def _touched(self, rows: DataFrame, stored: Collection[str]) -> list[str]:
         """The stored sections that ``rows`` belong in."""
         if not self._is_divided:
@@ -86,8 +93,8 @@ class RunningTable:
         return [name.partition("=")[2] for name in target.names(f"{_SECTION}=*")]
 
     def _last_commit(self) -> dict | None:
-        names = self._commits.names("*_batch_*.json")
-        return json.loads(self._commits.read_text(names[-1])) if names else None
+        name = self._commits.last_name("*_batch_*.json")
+        return json.loads(self._commits.read_text(name)) if name else None
 
     def _read(self, commit: dict, sections: list[str]) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])

@@ -1,6 +1,7 @@
 """What the file loaders must return, worked out with Python's own CSV and JSON parsers."""
 
 import csv
+import json
 from collections import defaultdict
 
 from tests import brute_force as plain
@@ -27,19 +28,18 @@ def intake(uploads):
         yield upload_id, suffix, verdict, stored, *(shape or (None, None))
 
 
+def upload_previews(uploads):
+    for *column, texts in _upload_columns(uploads):
+        yield *column, plain.infer_type(texts), len(texts), None in texts, texts[:10]
+
+
 def upload_profiles(uploads):
-    for (*_, body), (upload_id, suffix, verdict, *_) in zip(uploads, intake(uploads)):
-        if (suffix, verdict) != ("csv", "accepted"):
-            continue
-        header, *records = plain.read_delimited(body, ",")
-        columns = zip(*(plain.padded(record, len(header)) for record in records))
-        for position, (name, texts) in enumerate(zip(header, columns), start=1):
-            values = [text for text in texts if text]
-            numbers = [plain.parse(text, "decimal") for text in values]
-            is_numeric = bool(values) and None not in numbers
-            counts = len(texts), len(texts) - len(values), len(set(values))
-            moments = plain.moments(numbers if is_numeric else [])
-            yield upload_id, position, name, *counts, is_numeric, *moments
+    for *column, texts in _upload_columns(uploads):
+        values = [text for text in texts if text]
+        numbers = [plain.parse(text, "decimal") for text in values]
+        is_numeric = bool(values) and None not in numbers
+        counts = len(texts), len(texts) - len(values), len(set(values))
+        yield *column, *counts, is_numeric, *plain.moments(numbers if is_numeric else [])
 
 
 def declared(lines, types):
@@ -115,6 +115,26 @@ def _json_type(values):
     return names.get(kinds.pop(), "string") if len(kinds) == 1 else "string"
 
 
+def _upload_columns(uploads):
+    def as_text(value):
+        if value is None or isinstance(value, str):
+            return value
+        return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+    for (*_, body), (upload_id, suffix, verdict, *_) in zip(uploads, intake(uploads)):
+        if verdict != "accepted":
+            continue
+        if suffix == "json":
+            objects = plain.read_objects(body)
+            header = list(dict.fromkeys(key for record in objects for key in record))
+            records = [[as_text(record.get(key)) for key in header] for record in objects]
+        else:
+            header, *records = plain.read_delimited(body, "," if suffix == "csv" else None)
+        columns = zip(*(plain.padded(record, len(header)) for record in records))
+        for position, (name, texts) in enumerate(zip(header, columns), start=1):
+            yield upload_id, position, name, texts
+
+
 def _shape(suffix, body):
     if not (body or "").removeprefix("\ufeff").strip():
         return None

@@ -66,8 +66,12 @@ def test_a_basket_of_unbounded_items_keeps_only_the_frequent_ones(table, monkeyp
 
 @pytest.mark.parametrize(
     ("limit", "value"),
-    [("MAX_CANDIDATES", 999), ("_CANDIDATES_PER_PASS", 1), ("MAX_CANDIDATES", 30), ("MAX_CANDIDATES", 2)],
-    ids=["one pass", "pass per size", "too many candidates", "too many items"],
+    [
+        pytest.param("MAX_CANDIDATES", 999, id="one pass"),
+        pytest.param("_CANDIDATES_PER_PASS", 1, id="pass per size"),
+        pytest.param("MAX_CANDIDATES", 30, id="too many candidates"),
+        pytest.param("MAX_CANDIDATES", 2, id="too many items"),
+    ],
 )
 def test_all_frequent_itemsets_are_found(bought, monkeypatch, limit, value):
     monkeypatch.setattr(itemsets, limit, value)

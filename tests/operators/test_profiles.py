@@ -51,7 +51,8 @@ def test_a_sample_has_its_exact_size_and_ignores_where_rows_lie(spark):
     sampled = by_key(missing.sample_missing(ordered), "column_name")
     assert sampled["id"][1:] == (1_000, 0, 0.0)
     assert sampled["late"].null_percentage == pytest.approx(25, abs=5)
-    assert_rows(missing.sample_missing(ordered.limit(3)), [("late", 3, 3, 100.0), ("id", 3, 0, 0.0)])
+    of_few = missing.sample_missing(ordered.limit(3))
+    assert_rows(of_few, [("late", 3, 3, 100.0), ("id", 3, 0, 0.0)])
 
 
 def test_describe_shows_nan_and_summarize_sets_it_aside(awkward):
@@ -78,8 +79,8 @@ def test_groups_are_correlated_over_their_own_complete_pairs(table):
 def test_exact_and_estimated_distinct_values_agree_on_few(awkward):
     expected = list(zip(awkward.columns, [3, 3, 1, 1, 1, 3, 2]))
     exact = distinct.count_distinct(awkward).where("unique_with_null = unique_values + 1")
-    assert_rows(exact.select("column_name", "unique_values"), expected)
-    assert_rows(distinct.estimate_distinct(awkward).select("column_name", "unique_values"), expected)
+    for counts in (exact, distinct.estimate_distinct(awkward)):
+        assert_rows(counts.select("column_name", "unique_values"), expected)
 
 
 def test_table_info_counts_nested_contents(awkward):
@@ -87,6 +88,11 @@ def test_table_info_counts_nested_contents(awkward):
     assert_rows(overview.table_info(awkward), [(6, 7, 42, 3, 1, True, volume, volume / 2**20)])
 
 
+def test_columns_are_counted_by_type(table):
+    df = table("a int, b int, c timestamp, d timestamp_ntz, e array<int>", [])
+    assert_rows(overview.type_distribution(df), [("int", 2), ("timestamp", 2), ("array<int>", 1)])
+
+
 def test_every_column_of_an_empty_table_is_reported(table):
     empty, undefined = table("x int, y double, t string", []), (None,) * 4
     profile = catalogue.profile_columns(empty).drop("position", "data_type", "kind")
@@ -119,7 +125,9 @@ def test_shares_are_of_all_rows_of_the_group(table):
 
 def test_estimated_top_values_fill_their_list_when_sketches_overflow(spark):
     df = spark.range(30_000).selectExpr(
-        "string(id) AS single", "if(id % 3 = 0, 'hot', string(id)) AS skewed", "string(NULL) AS none"
+        "string(id) AS single",
+        "if(id % 3 = 0, 'hot', string(id)) AS skewed",
+        "string(NULL) AS none",
     )
     rows = sorted(frequency.estimate_top_values(df, error=0.05).collect())
     assert [row[:2] for row in rows] == [(c, r) for c in ("single", "skewed") for r in range(1, 11)]

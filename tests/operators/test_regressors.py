@@ -34,9 +34,10 @@ def examples_of(table, x, y, odd_rows=()):
 def test_the_elastic_net_is_that_of_mllib_and_skips_odd_rows(table, data):
     examples, trains = examples_of(table, *data, ODD_ROWS), brute_force.trains(range(SIZE))
     (result,) = evaluate(examples, ElasticNet())
-    training = examples.rows.where("split = 'train'").withColumn(FEATURES, array_to_vector(FEATURES))
+    training = examples.rows.where("split = 'train'").coalesce(1)
     settings = LinearRegression(labelCol=LABEL, regParam=0.01, elasticNetParam=0.8, tol=1e-14)
-    of_mllib = settings.setSolver("l-bfgs").fit(training.coalesce(1))
+    settings.setSolver("l-bfgs")
+    of_mllib = settings.fit(training.withColumn(FEATURES, array_to_vector(FEATURES)))
     assert result.model.coefficients == pytest.approx(of_mllib.coefficients.toArray(), rel=1e-4)
     assert result.model.coefficients[2] == 0
     assert tuple(result.counts.values()) == (trains.sum(), SIZE - trains.sum(), 3)

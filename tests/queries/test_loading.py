@@ -14,8 +14,14 @@ def test_upload_intake(spark, data_dir, duck):
     assert_rows(loading.upload_intake(spark, data_dir), expected)
 
 
+def test_upload_preview(spark, data_dir, duck):
+    expected = expected_loads.upload_previews(duck.sql("FROM uploads").fetchall())
+    assert_rows(loading.upload_preview(spark, data_dir), expected)
+
+
 def test_upload_column_profile(spark, data_dir, duck):
-    expected = expected_loads.upload_profiles(duck.sql("FROM uploads").fetchall())
+    uploads = duck.sql("FROM uploads WHERE file_name ILIKE '%.csv'").fetchall()
+    expected = expected_loads.upload_profiles(uploads)
     assert_rows(loading.upload_column_profile(spark, data_dir), expected)
 
 

@@ -1,9 +1,11 @@
-"""A made-up log of timed runs, with a test for every verdict."""
+"""Schemas that several tests share, and a made-up log of runs with a test for every verdict."""
 
 from datetime import datetime
 
 from tests.support import NAN
 
+UPLOADS = """upload_id bigint, file_name string, size_bytes bigint, uploaded_at timestamp_ntz,
+             body string"""
 RUN_LOG = """run_id bigint, job string, started_at timestamp_ntz, test_id bigint,
              configuration string, num_cores int, load_time double, run_time double, error string"""
 

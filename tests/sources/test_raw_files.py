@@ -1,20 +1,20 @@
-"""Whole files stored one per row, against Python's parsers. All bodies are made up for the tests."""
+"""Whole files in rows, against Python's parsers. All bodies are made up for the tests."""
 
 import json
 import random
 from datetime import datetime
 
-from tabulant.operators.uploads import MAX_UPLOAD_BYTES, gate, profile_csv_uploads
+from tabulant.operators.upload_columns import preview_uploads, profile_uploads
+from tabulant.operators.uploads import MAX_UPLOAD_BYTES, gate
 from tabulant.plans import ingest
 from tabulant.queries.datasets import LEDGER_SCHEMA, WEATHER_SCHEMA
 from tabulant.sources.delimited_files import parse_delimited_files
 from tabulant.sources.json_files import infer_json_fields
 from tests import brute_force, expected_loads
+from tests.samples import UPLOADS
 from tests.support import assert_rows, count_shuffles
 
 FILES = "file_id bigint, body string"
-UPLOADS = """upload_id bigint, file_name string, size_bytes bigint, uploaded_at timestamp_ntz,
-             body string"""
 
 JSON_BODIES = [
     *(None, "", " ", "[]", "[{}]", "{}", "null", "[1]", "[null]", "[[{}]]", '[{}, "a"]'),
@@ -102,9 +102,9 @@ def test_every_upload_gets_a_verdict_and_those_that_pass_are_kept(spark, table,
     assert_rows(spark.read.parquet(f"{folder}/kept").select("stored_name", "body"), kept)
 
 
-def test_each_acceptable_upload_is_profiled_by_its_own_header(table):
-    expected = list(expected_loads.upload_profiles(offered()))
-    profiles = profile_csv_uploads(gate(table(UPLOADS, offered())))
-    assert len(expected) == 8
-    assert count_shuffles(profiles) == 1
-    assert_rows(profiles, expected)
+def test_each_accepted_upload_is_previewed_and_profiled_by_its_own_columns(table):
+    uploads = offered()
+    gated, profiles = gate(table(UPLOADS, uploads)), list(expected_loads.upload_profiles(uploads))
+    assert len(profiles) == 12
+    assert_rows(profile_uploads(gated), profiles)
+    assert_rows(preview_uploads(gated), expected_loads.upload_previews(uploads))

@@ -1,6 +1,7 @@
 """Datasets in files, saved results, folders and tables that batches are merged into."""
 
 import json
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -98,4 +99,7 @@ def test_a_stop_before_the_commit_leaves_the_earlier_state(spark, table, tmp_pat
         stored.merge(2, table("key int", [(2,)]), upsert)
     assert_rows(stored.read(), [(1,)])
     stored.merge(2, table("key int", [(2,)]), upsert)
+    assert len(stored.superseded_folders()) == 2
+    for folder in stored.superseded_folders():
+        shutil.rmtree(folder)
     assert_rows(stored.read(), [(1,), (2,)])

@@ -39,7 +39,7 @@ def physical_plan(df: DataFrame) -> str:
 
 
 def count_shuffles(df: DataFrame) -> int:
-    return len(re.findall(r"\bExchange ", physical_plan(df)))
+    return len(re.findall(r"(?:^|- )Exchange ", physical_plan(df)))
 
 
 def largest_method(df: DataFrame) -> int:

@@ -42,7 +42,7 @@ def test_sizes_choose_their_unit_before_rounding(table):
 
 
 def test_suffix_and_stem_split_at_the_last_dot(table):
-    expected = [("a.b.CSV", "csv", "a.b"), ("csv", None, "csv"), (".txt", "txt", ""), ("a.", "", "a")]
+    expected = [("a.b.CSV", "csv", "a.b"), ("csv", None, "csv"), (".gz", "gz", ""), ("a.", "", "a")]
     names, name = table("name string", [row[:1] for row in expected]), F.col("name")
     assert_rows(names.select(name, suffix_of(name), stem_of(name)), expected)
 
@@ -83,4 +83,5 @@ def test_parsing_is_as_strict_as_python(table, data_type):
 def test_the_sure_days_are_exactly_those_of_a_common_year():
     for month, day in product(range(20), range(40)):
         text = f"2023-{month:02d}-{day:02d}"
-        assert bool(re.fullmatch(SURE_SHAPES["date"], text)) == bool(brute_force.parse(text, "date"))
+        is_real = brute_force.parse(text, "date") is not None
+        assert bool(re.fullmatch(SURE_SHAPES["date"], text)) == is_real

@@ -13,7 +13,7 @@ from tabulant.streaming.rollups import keep_profile, keep_series
 from tabulant.streaming.scaling import keep_scaling_summary
 from tabulant.streaming.scoring import score_and_track_errors
 from tabulant.streaming.top_items import keep_top_items
-from tests.samples import RUN_LOG, RUNS
+from tests.samples import RUN_LOG, RUNS, UPLOADS
 from tests.support import INF, NAN, assert_rows
 
 
@@ -34,10 +34,11 @@ def run(spark, table, tmp_path, folder):
                 path.unlink()
 
     def deliver(job, schema, *deliveries):
-        (tmp_path / "rows.parquet").mkdir()
+        inbox = tmp_path / "rows.parquet"
+        inbox.mkdir()
         for number, rows in enumerate(deliveries):
             forget_last_commits()
-            pq.write_table(table(schema, rows).toArrow(), tmp_path / "rows.parquet" / f"{number}.pq")
+            pq.write_table(table(schema, rows).toArrow(), inbox / f"{number}.parquet")
             result = job(stream_table(spark, str(tmp_path), "rows"), str(folder))
         return result
 
@@ -77,8 +78,11 @@ def test_a_profile_keeps_groups_that_a_batch_does_not_touch(run):
 
 
 def test_an_item_can_reach_the_top_late(run):
+    def keep(rows, folder):
+        return keep_top_items(baskets_from_column(rows, "text"), folder, "shop", top=1, sections=4)
+
     top = run(
-        lambda rows, folder: keep_top_items(baskets_from_column(rows, "text"), folder, "shop", 1, 4),
+        keep,
         "shop int, text string",
         [(1, "a,z"), (1, "a,a"), (None, "c, b"), (2, ""), (1, None)],
         [(1, "z"), (1, "z")],
@@ -96,7 +100,7 @@ def test_each_upload_is_routed_once(spark, run, folder):
     at = datetime(2024, 1, 1, 23, 30)
     counts = run(
         route_uploads,
-        "upload_id int, file_name string, size_bytes bigint, uploaded_at timestamp_ntz, body string",
+        UPLOADS,
         [(1, "a.CSV", 1, at, ""), (2, "csv", 2, at, None)],
         [(3, "a.CSV", 4, at, ""), (4, "a.pdf", 2**40, at, None)],
     )
@@ -117,7 +121,7 @@ def test_each_file_is_loaded_once(spark, run, folder):
     assert spark.read.parquet(f"{folder}/records").count() == 3
 
 
-def test_a_restart_scores_with_the_first_model_though_history_has_changed(spark, table, run, folder):
+def test_a_restart_keeps_the_first_model_though_history_has_changed(spark, table, run, folder):
     schema, slopes, day = "day date, x double, y double", iter([2.0, -50.0]), date(2024, 1, 1)
 
     def score(rows, folder):
