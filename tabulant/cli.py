@@ -67,6 +67,10 @@ class _Request(NamedTuple):
     multi_line: bool
     results: str
 
+    @property
+    def name(self) -> str:
+        return PurePosixPath(self.dataset).stem
+
     def load(self) -> DataFrame:
         options = {"multiLine": True} if self.multi_line else {}
         return load_dataset(self.spark, self.dataset, self.format, self.schema, **options)
@@ -109,11 +113,13 @@ def _plain(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def _statistics(request: _Request) -> DataFrame:
-    return _saving(report_statistics)(request, dataset_name=PurePosixPath(request.dataset).stem)
+    return _saving(report_statistics)(request, dataset_name=request.name)
 
 
 def _analyze(request: _Request, stop_after: str = STAGES[-1], **choices) -> DataFrame:
-    return analyze(request.spark, request.load, Choices(**choices), request.results, stop_after)
+    return analyze(
+        request.spark, request.load, Choices(**choices), request.results, stop_after, request.name
+    )
 
 
 def _scaling_test(

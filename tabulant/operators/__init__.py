@@ -1 +1,12 @@
-"""Analyses that take DataFrames and give DataFrames or fitted models."""
+"""Operators: functions of DataFrames that name no files and save no results.
+
+Datasets     ``validation``, ``overview``, ``uploads``, ``upload_columns``
+Profiles     ``missing``, ``summary``, ``distinct``, ``frequency``, ``correlation``, ``catalogue``
+Features     ``text_index``, ``features``, ``splits``
+Regression   ``training``, ``linear``, ``forest``, ``metrics``, ``grouped_regression``
+Clustering   ``kmeans``, ``lloyd``, ``silhouette``
+Baskets      ``baskets``, ``itemsets``, ``rules``
+Over time    ``series``
+The service  ``scaling``, ``storage``
+Shared       ``cells``, ``ranking``, ``joins``
+"""

@@ -49,8 +49,8 @@ class ElasticNet:
 
     The objective is that of MLlib's ``LinearRegression`` with ``regParam=strength`` and
     ``elasticNetParam=l1_share``. It depends on the rows only through their covariances, so one
-    pass suffices. MLlib needs a second one, and on correlated features is still short of the
-    minimum after 50 iterations.
+    pass suffices. MLlib needs a second one, loses accuracy on a feature whose mean dwarfs its
+    spread, and on correlated features can still be short of the minimum after 50 iterations.
     """
 
     strength: float = 0.01

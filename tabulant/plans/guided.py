@@ -55,20 +55,22 @@ def analyze(
     choices: Choices,
     results_folder: str,
     stop_after: str = STAGES[-1],
+    dataset_name: str = _DATASET,
 ) -> DataFrame:
     """Run the ``STAGES`` that have no result in ``results_folder`` yet, up to ``stop_after``.
 
     ``load`` is called once, by the first stage, which stores the typed table for all later stages
     and starts. Each stage saves its result before the next begins. The returned table has one row
     per stage: ``status`` (``done``, ``failed``, ``skipped`` after a failure or ``pending`` after a
-    stop), ``rows_used``, ``executions`` over all starts, and a model's ``score``.
+    stop), ``rows_used``, completed ``executions`` over all starts, and a model's ``score``.
     """
     if stop_after not in STAGES:
         raise ValueError(f"Unknown stage {stop_after!r}; use {', '.join(STAGES)}")
     require_k(choices.k)
     store = ResultStore(spark, results_folder)
+    stages = _Analysis(spark, load, choices, store, dataset_name).stages()
     rows, halted = [], None
-    for stage_no, (name, stage) in enumerate(_Analysis(spark, load, choices, store).stages(), 1):
+    for stage_no, (name, stage) in enumerate(stages, start=1):
         row = dict(stage_no=stage_no, stage=name, status=halted, rows_used=0, executions=0)
         if not halted:
             if not store.names(stage.base):
@@ -99,6 +101,7 @@ class _Analysis:
     load: Callable[[], DataFrame]
     choices: Choices
     store: ResultStore
+    dataset_name: str
 
     def stages(self) -> list[tuple[str, _Stage]]:
         choices, store = self.choices, self.store
@@ -107,8 +110,8 @@ class _Analysis:
             _PREVIEW_BASE, self._preview, lambda saved: {"rows_used": saved["num_rows"]}
         )
         statistics = _Stage(
-            _DATASET + REPORT_SUFFIX,
-            lambda: report_statistics(self._table(), store, _DATASET),
+            self.dataset_name + REPORT_SUFFIX,
+            lambda: report_statistics(self._table(), store, self.dataset_name),
             lambda saved: {"rows_used": saved["size"]["table"]["num_rows"]},
         )
         regression = _Stage(

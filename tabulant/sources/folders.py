@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabulant.functions.files import size_text
 from tabulant.kernels import files
-from tabulant.sources.tables import small_table
+from tabulant.sources.tables import on_all_cores, small_table
 
 
 class Folder:
@@ -80,7 +80,7 @@ def write_files(df: DataFrame, folder: str, name: Column, body: Column) -> int:
     contents = df.where(body.isNotNull()).select(
         name.alias("name"), body.cast("binary").alias("body")
     )
-    written = contents.mapInArrow(partial(files.write, target.uri()), "files bigint")
+    written = on_all_cores(contents).mapInArrow(partial(files.write, target.uri()), "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
 
 

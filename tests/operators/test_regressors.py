@@ -55,6 +55,12 @@ def test_constant_and_repeated_features_still_reach_the_minimum(table, data):
     assert model.coefficients[2] == 0
 
 
+def test_a_feature_with_a_huge_mean_keeps_its_coefficient(table, data):
+    x, y = data
+    near, far = (examples_of(table, x + shift, y).fit(ElasticNet()) for shift in (0, [7e9, 0, 0]))
+    assert far.coefficients == pytest.approx(near.coefficients, rel=1e-5)
+
+
 def test_rows_without_a_label_are_scored_too(table, data):
     examples = examples_of(table, data[0], np.full(SIZE, 7.0), ODD_ROWS)
     scored = examples.score(examples.fit(ElasticNet()))
