@@ -7,6 +7,7 @@ Options that aren't given are left out of the call, so the library's defaults ap
 from __future__ import annotations
 
 import argparse
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import PurePosixPath
@@ -54,6 +55,7 @@ _OPTIONS = {
     "max-bytes": {"type": int, "help": "the largest upload that is kept"},
     "as-of": {"required": True, "type": datetime.fromisoformat, "help": "when ages are taken"},
     "days": {"type": int, "help": "how long files are retained"},
+    "name": {"required": True, "help": "its module and name, such as profiling.numeric_stats"},
 }
 
 
@@ -138,6 +140,14 @@ def _scaling_test(
     return run_scaling_test(request.load(), job, RunLog(request.spark, log), cores)
 
 
+def _query(request: _Request, name: str) -> DataFrame:
+    try:
+        query = pkgutil.resolve_name(f"tabulant.queries.{name}")
+    except AttributeError:
+        raise ValueError(f"Unknown query: {name}") from None
+    return query(request.spark, request.dataset)
+
+
 _COMMANDS = {
     "preview": _Command("size, types, gaps and first values", _plain(preview_table)),
     "statistics": _Command("save a report on all columns", _statistics),
@@ -178,6 +188,7 @@ _COMMANDS = {
         _plain(write_removal_list),
         ["folder", "as-of", "days"],
     ),
+    "query": _Command("run a standing query on the folder of its tables", _query, ["name"]),
 }
 
 

@@ -61,8 +61,12 @@ def fit_centers(
     if not points.spread.count:
         return []
     vectors = points.rows.select(array_to_vector(POINT).alias(FEATURES))
-    model = KMeans(k=k, maxIter=max_iterations, tol=tolerance, seed=seed).fit(vectors)
-    return [center.tolist() for center in model.clusterCenters()]
+    settings = KMeans(k=k, maxIter=max_iterations, tol=tolerance, seed=seed)
+    centers = settings.fit(vectors).clusterCenters()
+    if len(centers) < k:
+        # One far outlier can use up a whole seeding step, of which MLlib takes just two.
+        centers = settings.setInitSteps(k).fit(vectors).clusterCenters()
+    return [center.tolist() for center in centers]
 
 
 def assign(points: Points, centers: Centers) -> DataFrame:

@@ -13,7 +13,11 @@ HOME_CHOICES = Choices("price", ("area_m2", "rooms", "built_year"), order_by=LIN
 
 
 def guided_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Analyse the home listings in two sittings: up to their statistics, then on to the models."""
+    """Analyse the home listings in two sittings: up to their statistics, then on to the models.
+
+    One row per stage, with its status, the rows it used and a model's score. The second sitting
+    finds the first one's results and runs only what is left, so every stage is executed once.
+    """
 
     def load() -> DataFrame:
         return read_homes(spark, data_dir).table(keep=LINE_KEY)

@@ -18,29 +18,45 @@ BRAND_CONFIDENCE = 0.1
 
 
 def association_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From comma-separated purchases to association rules and a saved summary."""
+    """From comma-separated purchases to association rules and a saved summary.
+
+    One row per rule that holds in 5% of the purchases with 30% confidence. A lift above 1 means
+    that the goods are bought together more often than by chance.
+    """
     purchases = read_table(spark, data_dir, "baskets")
     return run_association_rules(purchases, new_store(spark), "item_text").table
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sets of goods in at least 5% of the purchases, ranked by frequency."""
+    """All sets of goods in at least 5% of the purchases, ranked by frequency.
+
+    One row per set, of any size. Rules are derived from these.
+    """
     return mine_itemsets(_purchases(spark, data_dir)).ranked()
 
 
 def itemset_support_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many itemsets and rules each minimum support gives, to help choose one."""
+    """How many itemsets and rules each minimum support gives, to help choose one.
+
+    One row per threshold and itemset size.
+    """
     return rules.sweep_support(_purchases(spark, data_dir), SUPPORT_PERCENTS)
 
 
 def rules_from_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules between the shelves that shoppers looked at."""
+    """Rules between the shelves that shoppers looked at.
+
+    One row per rule. The shelves are already arrays, and their names are taken as they are.
+    """
     visits = baskets_from_column(read_table(spark, data_dir, "baskets"), "viewed")
     return rules.as_text(_mine_rules(visits))
 
 
 def rules_from_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules between the brands that are ordered together."""
+    """Rules between the brands that are ordered together.
+
+    One row per rule. Each order's lines are first gathered into a basket of brands.
+    """
     parts = read_table(spark, data_dir, "part").selectExpr("p_partkey AS l_partkey", "p_brand")
     lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey")
     branded = salted_join(lines, parts, "l_partkey", "inner")
@@ -49,13 +65,19 @@ def rules_from_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchase with the goods that the mined rules suggest for it."""
+    """Every purchase with the goods that the mined rules suggest for it.
+
+    Only goods that the purchase lacks are suggested, and suggestions trigger no further rules.
+    """
     purchases = _purchases(spark, data_dir).select("basket_id", ITEMS)
     return rules.suggest(purchases, _mine_rules(purchases))
 
 
 def rule_strength_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rules of all time measured year by year, to see which grow or fade."""
+    """The rules of all time measured year by year, to see which grow or fade.
+
+    One row per rule and year, also for a year in which the rule never held.
+    """
     purchases = _purchases(spark, data_dir)
     return rules.as_text(rules.strength_by_year(purchases, _mine_rules(purchases), "bought_at"))
 

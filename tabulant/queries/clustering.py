@@ -19,13 +19,19 @@ KNOWN_TRIPS = ((2, 5, 10), (5, 15, 50), (10, 25, 100), (20, 35, 200), (40, 45, 4
 
 
 def kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the raw home listings to five saved clusters with sizes and silhouette."""
+    """From the raw home listings to five saved clusters with sizes and silhouette.
+
+    One row per cluster of similar homes, by area, age and distance from the centre.
+    """
     homes = as_numbers(read_homes(spark, data_dir).table(), HOME_FEATURES)
     return run_kmeans(homes, new_store(spark), HOME_FEATURES).table
 
 
 def kmeans_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the rides by their trips and label every one."""
+    """Cluster the rides by their trips and label every one.
+
+    One row per complete ride. A large ``squared_distance`` marks a trip that is like no other.
+    """
     trips = _trips(spark, data_dir)
     return kmeans.assign(trips, kmeans.fit_centers(trips)).select(
         "ride_id", POINT, "cluster", "center", "squared_distance"
@@ -33,12 +39,18 @@ def kmeans_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try 2 to 10 clusters of trips and mark the number with the best silhouette."""
+    """Try 2 to 10 clusters of trips and mark the number with the best silhouette.
+
+    One row per number of clusters, with its centers and total squared distance.
+    """
     return lloyd.sweep_k(_trips(spark, data_dir))
 
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refine the known kinds of trip on current rides, so that they keep their numbers."""
+    """Refine the known kinds of trip on current rides, so that they keep their numbers.
+
+    One row per kind. Reports that refer to a cluster by number stay valid from run to run.
+    """
     return lloyd.refine_centers(_trips(spark, data_dir), KNOWN_TRIPS).selectExpr(
         "cluster",
         "center[0] AS center_distance",
@@ -50,14 +62,20 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silhouette_of_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well vehicle classes separate the trips."""
+    """How well vehicle classes separate the trips.
+
+    One row per class. A score near 1 means that its trips are unlike those of any other class.
+    """
     classified = read_table(spark, data_dir, "rides").where("vehicle_class IS NOT NULL")
     trips = kmeans.prepare_points(classified, TRIP_FEATURES)
     return silhouette(trips.rows, "vehicle_class", len(TRIP_FEATURES))
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the trips and describe each cluster in plain units and by its usual vehicle."""
+    """Cluster the trips and describe each cluster in plain units and by its usual vehicle.
+
+    One row per cluster. Scaled centers mean little to a reader; kilometres and fares do.
+    """
     trips, measures = _trips(spark, data_dir), [*TRIP_FEATURES, "fare"]
     return kmeans.describe_clusters(trips, kmeans.fit_centers(trips), measures, "vehicle_class")
 

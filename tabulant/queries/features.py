@@ -26,12 +26,18 @@ SCALED_FEATURES = ("distance_km", "climb_m", "odometer_m", "tariff_no")
 
 
 def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the values of the rides' categories by falling frequency."""
+    """Number the values of the rides' categories by falling frequency.
+
+    One row per column and value. These numbers stand for the texts in feature vectors.
+    """
     return fit_text_index(read_table(spark, data_dir, "rides"), RIDE_CATEGORIES).codes
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One vector per complete ride; feature order and the dropped rows' number are saved."""
+    """One vector per complete ride; feature order and the dropped rows' number are saved.
+
+    Categories appear as their ``string_index``, so the rows can be handed to any model.
+    """
     assembled = assemble(read_table(spark, data_dir, "rides"), MIXED_FEATURES)
     report = {"features": assembled.feature_names, "dropped_rows": assembled.dropped_rows}
     new_store(spark).save("feature_vectors", report)
@@ -39,19 +45,28 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four ride features of very different magnitudes, scaled to unit deviation."""
+    """Four ride features of very different magnitudes, scaled to unit deviation.
+
+    One row per complete ride. Unscaled, the odometer alone would decide every distance.
+    """
     scaled = standardize(read_table(spark, data_dir, "rides"), SCALED_FEATURES)
     return scaled.select("ride_id", *(f"{name}_scaled" for name in SCALED_FEATURES))
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the meter readings 80/20 at random."""
+    """Split the meter readings 80/20 at random.
+
+    One row per reading, with its side and that side's size. It is for tables without a usable key.
+    """
     readings = read_table(spark, data_dir, "readings").select("reading_id", "kwh", "received_at")
     return with_side_sizes(split_at_random(readings))
 
 
 def keyed_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the rides 80/20 by id and compare the two sides' measures."""
+    """Split the rides 80/20 by id and compare the two sides' measures.
+
+    One row per side and measure. Test errors are only trustworthy if the sides look alike.
+    """
     rides = split_by_key(read_table(spark, data_dir, "rides"), "ride_id")
     return summarize(rides, RIDE_MEASURES, by=[SPLIT]).select(
         SPLIT, "column_name", "num_rows", "finite_count", "mean", "std"

@@ -15,44 +15,74 @@ from tabulant.workspace import new_folder
 
 
 def upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the uploads of allowed suffix and size, and give every upload a verdict."""
+    """Keep the uploads of allowed suffix and size, and give every upload a verdict.
+
+    One row per upload, so that each user can be told why a file was turned down. The kept files and
+    the report are written as tables.
+    """
     uploads = read_table(spark, data_dir, "uploads")
     return ingest.take_in_uploads(uploads, new_folder(spark, "intake"))
 
 
 def upload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Types, gaps and first ten values of every accepted CSV, text or JSON upload."""
+    """Types, gaps and first ten values of every accepted CSV, text or JSON upload.
+
+    One row per upload and column: what its owner sees before choosing an analysis.
+    """
     return preview_uploads(gate(read_table(spark, data_dir, "uploads")))
 
 
 def upload_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of every accepted CSV upload, each by its own header."""
+    """Profile every column of every accepted CSV upload, each by its own header.
+
+    One row per upload and column position, with gaps, distinct texts and, for columns of plain
+    decimals, moments. One job for all files avoids a Spark job for each small one.
+    """
     return profile_uploads(gate(read_table(spark, data_dir, "uploads")).where("suffix = 'csv'"))
 
 
 def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, inferred types, gaps and first ten records of the home listings."""
+    """Size, inferred types, gaps and first ten records of the home listings.
+
+    One row per column. Types come from all records, so a single stray word shows up here as a text
+    column and not later as a failed job.
+    """
     return preview_csv(read_homes(spark, data_dir))
 
 
 def csv_declared_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the home listings with their declared schema, quarantining lines that don't fit."""
+    """Load the home listings with their declared schema, quarantining lines that don't fit.
+
+    One row per record, typed or with the reason for its rejection. A declared schema keeps the
+    table's types stable whatever arrives.
+    """
     lines = read_table(spark, data_dir, "homes_csv")
     return ingest.load_declared_csv(lines, HOMES_SCHEMA, new_folder(spark, "homes"))
 
 
 def json_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the weather files into one typed table, listing those that can't be read."""
+    """Load the weather files into one typed table, listing those that can't be read.
+
+    One row per observation, numbered within its file. An odd value is null and costs neither its
+    record nor its file.
+    """
     files = read_table(spark, data_dir, "weather_json")
     return ingest.load_json_files(files, WEATHER_SCHEMA, new_folder(spark, "weather"))
 
 
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field in the weather records, with its type and how often it is missing."""
+    """Every field in the weather records, with its type and how often it is missing.
+
+    One row per dotted path. Run it to write or check the schema that ``json_load`` declares.
+    """
     return infer_json_fields(read_table(spark, data_dir, "weather_json"))
 
 
 def delimited_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the tab- or comma-separated ledger files into one typed table."""
+    """Load the tab- or comma-separated ledger files into one typed table.
+
+    One row per booking, numbered within its file. Each file may order its columns differently.
+    Files that give no booking are listed beside the table.
+    """
     files = read_table(spark, data_dir, "ledger_txt")
     return ingest.load_delimited_files(files, LEDGER_SCHEMA, new_folder(spark, "ledger"))

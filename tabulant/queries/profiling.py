@@ -26,79 +26,125 @@ FLEET_MEASURES = (*TRIP_FEATURES, "temperature_c", "tip")
 
 
 def statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the raw home listings to a saved report on all their columns."""
+    """From the raw home listings to a saved report on all their columns.
+
+    One row per figure: size, types, gaps, moments, correlations and distinct counts. It is the
+    first thing to read before modelling a dataset.
+    """
     return report_statistics(read_homes(spark, data_dir).table(), new_store(spark), "homes").table
 
 
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, kinds of columns and data volume of each loaded dataset."""
+    """Size, kinds of columns and data volume of each loaded dataset.
+
+    One row per dataset. The volume is that of the values themselves, for sizing memory.
+    """
     tables = {name: read_table(spark, data_dir, name) for name in LOADED_DATASETS}
     return catalogue.for_each_table(tables, overview.table_info)
 
 
 def multi_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One catalogue of the columns of the warehouse tables."""
+    """One catalogue of the columns of the warehouse tables.
+
+    One row per table and column, with nulls, exact distinct values and the moments of numbers.
+    """
     tables = {name: read_table(spark, data_dir, name) for name in WAREHOUSE_TABLES}
     return catalogue.for_each_table(tables, catalogue.profile_columns).drop("data_type")
 
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls and NaNs in every column of the rides."""
+    """Nulls and NaNs in every column of the rides.
+
+    One row per column. The two are counted apart, since a NaN usually means a failed calculation
+    and a null an absent value.
+    """
     return missing.count_missing(read_table(spark, data_dir, "rides")).drop("rank", "num_rows")
 
 
 def missing_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The board check columns that have nulls, worst first."""
+    """The board check columns that have nulls, worst first.
+
+    One row per such column. Models skip incomplete rows, so the top of this list costs most data.
+    """
     return missing.rank_missing(read_table(spark, data_dir, "board_checks"))
 
 
 def missing_values_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quick look at the rides' nulls, from a random sample of 1,000."""
+    """A quick look at the rides' nulls, from a random sample of 1,000.
+
+    One row per column. Every ride is equally likely to be drawn, wherever it is stored.
+    """
     return missing.sample_missing(read_table(spark, data_dir, "rides"))
 
 
 def numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Range, mean and spread of every numeric column of the rides, NaNs included."""
+    """Range, mean and spread of every numeric column of the rides, NaNs included.
+
+    One row per column. A NaN shows in the maximum, mean and spread, so it can't go unnoticed.
+    """
     return describe(read_table(spark, data_dir, "rides"))
 
 
 def unique_values_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact distinct counts of every column of the rides, nested ones too."""
+    """Exact distinct counts of every column of the rides, nested ones too.
+
+    One row per column. A ``uniqueness_ratio`` near 1 marks a key, one near 0 a category.
+    """
     counts = distinct.count_distinct(read_table(spark, data_dir, "rides"))
     return counts.drop("num_rows", "null_count")
 
 
 def unique_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct counts of the rides' plain columns."""
+    """Estimated distinct counts of the rides' plain columns.
+
+    One row per column, usually within a few percent. Unlike the exact count it shuffles no values.
+    """
     rides = read_table(spark, data_dir, "rides")
     plain = [field.name for field in rides.schema if isinstance(field.dataType, AtomicType)]
     return distinct.estimate_distinct(rides, plain)
 
 
 def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent values of every text column of the rides."""
+    """The ten most frequent values of every text column of the rides.
+
+    One row per column and rank. Null, empty text and variant spellings each count on their own,
+    which brings dirty categories to light.
+    """
     return frequency.top_values(read_table(spark, data_dir, "rides"))
 
 
 def top_values_by_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fleet's ten most frequent zones and promotion codes, with their shares."""
+    """Each fleet's ten most frequent zones and promotion codes, with their shares.
+
+    One row per fleet, column and rank. Shares make small and large fleets comparable.
+    """
     rides = read_table(spark, data_dir, "rides")
     return frequency.top_value_shares(rides, ["pickup_zone", "promo_code"], by=["fleet_id"])
 
 
 def top_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent promotion codes and zones, estimated in fixed memory."""
+    """The ten most frequent promotion codes and zones, estimated in fixed memory.
+
+    One row per column and rank, each count within 0.1% of the column's values. Most codes are used
+    once, so counting them all would mostly shuffle noise.
+    """
     rides = read_table(spark, data_dir, "rides")
     return frequency.estimate_top_values(rides, ["promo_code", "pickup_zone"])
 
 
 def correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlations of the ride measures, over complete pairs and with gaps taken as zero."""
+    """Correlations of the ride measures, over complete pairs and with gaps taken as zero.
+
+    One row per pair. Where the two figures differ, the gaps themselves carry information.
+    """
     return correlate(read_table(spark, data_dir, "rides"), RIDE_MEASURES, also_nulls_as_zero=True)
 
 
 def wide_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps by kind, distinct values and moments of all 121 board measures."""
+    """Gaps by kind, distinct values and moments of all 121 board measures.
+
+    One row per measure. It shows which probes are dead, stuck or out of range.
+    """
     boards = read_table(spark, data_dir, "board_checks")
     return catalogue.profile_measures(boards, BOARD_MEASURES).select(
         "column_name",
@@ -112,12 +158,18 @@ def wide_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlations of all 7,260 pairs of board measures, each over its own complete rows."""
+    """Correlations of all 7,260 pairs of board measures, each over its own complete rows.
+
+    One row per pair, to find probes that repeat each other or follow a board's life.
+    """
     return correlate(read_table(spark, data_dir, "board_checks"), BOARD_MEASURES)
 
 
 def profile_by_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fleet's measures, with their correlation to the fare."""
+    """Each fleet's measures, with their correlation to the fare.
+
+    One row per fleet and measure, so that the largest fleet doesn't hide how the others differ.
+    """
     rides = read_table(spark, data_dir, "rides")
     profile = summarize(rides, FLEET_MEASURES, by=["fleet_id"], correlate_with="fare")
     return profile.select(
@@ -126,7 +178,10 @@ def profile_by_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps, range, mean and spread of each ride measure from month to month."""
+    """Gaps, range, mean and spread of each ride measure from month to month.
+
+    One row per month and measure, to spot drift or a source that stopped reporting.
+    """
     rides = with_period(read_table(spark, data_dir, "rides"), "started_at", "monthly")
     return summarize(rides, RIDE_MEASURES, by=["year", "month"]).select(
         "year", "month", "column_name", "num_rows", "missing_count", *MOMENTS

@@ -20,35 +20,51 @@ FARE_FEATURES = (*TRIP_FEATURES, "surge")
 
 
 def linear_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the raw home listings to a saved linear model of their price."""
+    """From the raw home listings to a saved linear model of their price.
+
+    One row per feature with its coefficient, beside the errors on the homes that were held out.
+    """
     homes = as_numbers(read_homes(spark, data_dir).table(), [*PRICE_FEATURES, "price"])
     outcome = run_linear_regression(homes, new_store(spark), "price", PRICE_FEATURES, "home_id")
     return outcome.table.drop("weight", "rank")
 
 
 def random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A saved forest for the fare, with the importance of its numeric and text features."""
+    """A saved forest for the fare, with the importance of its numeric and text features.
+
+    One row per feature, beside the errors on the rides that were held out.
+    """
     rides = read_table(spark, data_dir, "rides")
     features = (*FARE_FEATURES, "vehicle_class", "pickup_zone")
     return run_random_forest(rides, new_store(spark), "fare", features, "ride_id").table.drop("mae")
 
 
 def wide_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of a hundred probes predict a board's life, ranked by weight."""
+    """Which of a hundred probes predict a board's life, ranked by weight.
+
+    One row per probe. The penalty sets useless probes to 0, and weights are per standard deviation,
+    so that probes of different magnitudes compare.
+    """
     boards, store = read_table(spark, data_dir, "board_checks"), new_store(spark)
     outcome = run_linear_regression(boards, store, "life_years", BOARD_PROBES[:100], "board_id")
     return outcome.table.drop("mae", "r2", "skipped_rows")
 
 
 def linear_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the fare of every ride with complete features, also where it is missing."""
+    """Predict the fare of every ride with complete features, also where it is missing.
+
+    One row per such ride. Its ``split`` tells whether the model was trained on it.
+    """
     rides, features = read_table(spark, data_dir, "rides"), (*TRIP_FEATURES, "vehicle_class")
     examples = prepare_examples(rides, "fare", features, "ride_id", keep=["ride_id", "fare"])
     return examples.score(examples.fit(ElasticNet())).select("ride_id", SPLIT, "fare", PREDICTION)
 
 
 def forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A forest's predicted fare for every held-out ride."""
+    """A forest's predicted fare for every held-out ride.
+
+    One row per such ride, with its features and true fare, for studying where the forest errs.
+    """
     rides, keep = read_table(spark, data_dir, "rides"), ["ride_id", *TRIP_FEATURES, "fare"]
     examples = prepare_examples(rides, "fare", TRIP_FEATURES, "ride_id", keep)
     with examples.cached() as cached:
@@ -57,20 +73,30 @@ def forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A constant guess, a linear model and a forest for the fare, on the same held-out rides."""
+    """A constant guess, a linear model and a forest for the fare, on the same held-out rides.
+
+    One row per model, ranked by error. The guess shows how much the features explain at all.
+    """
     rides = read_table(spark, data_dir, "rides")
     regressors = {"mean": MeanGuess(), "linear": ElasticNet(), "forest": RandomForest()}
     return compare_regressors(prepare_examples(rides, "fare", FARE_FEATURES, "ride_id"), regressors)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well quoted durations held, overall and per vehicle class."""
+    """How well quoted durations held, overall and per vehicle class.
+
+    The quote is treated as a prediction of the real duration, and measured as a model would be.
+    """
     rides = read_table(spark, data_dir, "rides")
     return metrics_by_class(rides, "duration_min", "quoted_min", "vehicle_class")
 
 
 def regression_per_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fleet's own tariff: its fare as a line in distance and duration."""
+    """Each fleet's own tariff: its fare as a line in distance and duration.
+
+    One row per fleet with at least ten complete rides. The line is null where the rides can't tell
+    the two features apart.
+    """
     rides = read_table(spark, data_dir, "rides")
     return fit_per_group(rides, "fleet_id", ["distance_km", "duration_min"], "fare").selectExpr(
         "fleet_id",

@@ -18,27 +18,43 @@ from tabulant.workspace import new_folder
 
 
 def scaling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time, speedup and efficiency of every valid run against its test's baseline."""
+    """Time, speedup and efficiency of every valid run against its test's baseline.
+
+    One row per run. The baseline is the test's valid run with the fewest cores.
+    """
     return scaling.valid_runs(scaling.measure_runs(read_table(spark, data_dir, "run_log")))
 
 
 def scaling_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A saved report per test: baseline, best speedup and efficiency, and a verdict."""
+    """A saved report per test: baseline, best speedup and efficiency, and a verdict.
+
+    One row per test, also if all its runs failed. It tells whether more cores are worth paying for.
+    """
     return report_scaling(read_table(spark, data_dir, "run_log"), new_store(spark)).table
 
 
 def scaling_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each test judged by model time alone, on the stricter thresholds."""
+    """Each test judged by model time alone, on the stricter thresholds.
+
+    One row per test with valid runs. Leaving out the loading shows how the model itself scales.
+    """
     return overview_scaling(read_table(spark, data_dir, "run_log"), new_store(spark)).table
 
 
 def scaling_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures, time and speedup of each job and configuration from month to month."""
+    """Failures, time and speedup of each job and configuration from month to month.
+
+    Use it to notice when a job starts to fail more often or to scale worse.
+    """
     return scaling.monthly_history(scaling.measure_runs(read_table(spark, data_dir, "run_log")))
 
 
 def scaling_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time the home price regression, from raw CSV on, with 1, 2, 4 and 8 cores."""
+    """Time the home price regression, from raw CSV on, with 1, 2, 4 and 8 cores.
+
+    One row per core count, with load and run time, speedup and efficiency. The runs are logged in
+    the form that the reports above read.
+    """
     return run_scaling_test(
         read_table(spark, data_dir, "homes_csv"),
         Job("linear_regression", _price_regression, {"store": new_store(spark)}),

@@ -11,32 +11,49 @@ from tabulant.sources.tables import read_table
 
 
 def time_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Energy per month from hand-typed dates, in order, saved as a result."""
+    """Energy per month from hand-typed dates, in order, saved as a result.
+
+    One row per month. Readings without a readable date come first as a period of their own, so the
+    totals account for all of them.
+    """
     readings = read_table(spark, data_dir, "readings")
     return run_time_series(readings, new_store(spark), "read_on", "kwh").table
 
 
 def series_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Energy per day from hand-typed dates, in calendar order."""
+    """Energy per day from hand-typed dates, in calendar order.
+
+    One row per day with readings, after one for those without a readable date.
+    """
     days = series.roll_up(read_table(spark, data_dir, "readings"), "read_on", "kwh", "daily")
     return series.in_calendar_order(days, "daily").drop("num_periods")
 
 
 def series_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order value per year."""
+    """Order value per year.
+
+    One row per year in order, over all orders whatever their status.
+    """
     orders = read_table(spark, data_dir, "orders")
     years = series.roll_up(orders, "o_orderdate", "o_totalprice", "yearly")
     return series.in_calendar_order(years, "yearly").drop("num_periods")
 
 
 def series_by_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fleet's fares per day, month and year."""
+    """Every fleet's fares per day, month and year.
+
+    One row per fleet and period of each length. All three come from one scan, so they always add
+    up.
+    """
     rides = read_table(spark, data_dir, "rides")
     return series.roll_up_all_periods(rides, "started_at", "fare", by=["fleet_id"])
 
 
 def series_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of different rides, fleets and promotion codes per month and year."""
+    """Estimated numbers of different rides, fleets and promotion codes per month and year.
+
+    One row per period. A fleet that is active every month still counts once in its year.
+    """
     estimates = {
         "unique_rides": "ride_id",
         "unique_fleets": "fleet_id",

@@ -21,33 +21,53 @@ FLEET_TOTALS_RUNS = (datetime(2024, 1, 1), datetime(2026, 1, 1))
 
 
 def upload_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored uploads, newest first, with readable sizes and the size check."""
+    """The stored uploads, newest first, with readable sizes and the size check.
+
+    One row per file directly in the uploads folder; ``position`` lets a reader page through them.
+    """
     return storage.list_uploads(read_table(spark, data_dir, "stored_files"))
 
 
 def result_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved JSON results, newest first, with the name each was saved under."""
+    """The saved JSON results, newest first, with the name each was saved under.
+
+    One row per JSON file directly in the results folder. ``base_name`` is null for a file that no
+    job saved.
+    """
     return storage.list_results(read_table(spark, data_dir, "stored_files"))
 
 
 def uploads_latest_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored upload with its newest statistics report, and whether it needs a new one."""
+    """Each stored upload with its newest statistics report, and whether it needs a new one.
+
+    One row per upload. Those with ``needs_report`` are the profiling backlog.
+    """
     return storage.match_reports(read_table(spark, data_dir, "stored_files"))
 
 
 def storage_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files and bytes per folder and day, with what retention would free."""
+    """Files and bytes per folder and day, with what retention would free.
+
+    Use it to see how fast storage grows and what a clean-up would gain.
+    """
     return storage.usage_by_day(read_table(spark, data_dir, "stored_files"), LISTED_AT)
 
 
 def retention_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the list of uploads and results older than seven days. Nothing is deleted."""
+    """Write the list of uploads and results older than seven days. Nothing is deleted.
+
+    One row per expired file, with its size and age when the listing was taken.
+    """
     listing = read_table(spark, data_dir, "stored_files")
     return write_removal_list(listing, new_folder(spark, "removal-list"), LISTED_AT)
 
 
 def result_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save each run of the fleet totals in one results folder, and read all runs back."""
+    """Save each run of the fleet totals in one results folder, and read all runs back.
+
+    One row per run and fleet. A run covers the rides received before it, so the history shows what
+    was known at each time.
+    """
     rides, store = read_table(spark, data_dir, "rides"), new_store(spark)
     runs = {run_ts: _fleet_totals(rides, run_ts) for run_ts in FLEET_TOTALS_RUNS}
     for run_ts, totals in runs.items():

@@ -54,6 +54,11 @@ def test_known_centers_keep_their_numbers_and_one_without_points_stays(blobs):
     assert_rows(refined, expected)
 
 
+def test_far_outliers_do_not_cost_clusters(table):
+    rows = [(x,) for x in [*[0.0] * 100, 1.0, 1e2, 1e4, 1e6]]
+    assert len(kmeans.fit_centers(kmeans.prepare_points(table("x double", rows).coalesce(2)))) == 5
+
+
 def test_identical_points_form_one_cluster_without_a_silhouette(table):
     points = kmeans.prepare_points(table(SCHEMA, [(1.0, 2.0, "a")] * 20).coalesce(1))
     summary = kmeans.summarize_clusters(points, kmeans.fit_centers(points, 3))

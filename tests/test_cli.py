@@ -5,6 +5,7 @@ import json
 import pytest
 
 from tabulant.cli import main
+from tests.samples import RUN_LOG, RUNS
 from tests.support import assert_rows
 
 
@@ -45,6 +46,13 @@ def test_the_log_of_a_scaling_test_can_be_reported_on(run, tmp_path):
     assert_rows(report.select("configurations_tested", "valid_results"), [(2, 2)])
 
 
+def test_a_standing_query_is_run_by_name(run, table, tmp_path):
+    table(RUN_LOG, RUNS).write.parquet(f"{tmp_path}/tables/run_log.parquet")
+    assert run("query --name scaling.scaling_metrics", "tables").count() == 13
+    with pytest.raises(SystemExit):
+        run("query --name scaling.absent", "tables")
+
+
 def test_a_refusal_is_one_line_and_an_exit_code(run, capsys):
     with pytest.raises(SystemExit) as stop:
         run("clustering --k 1")
