@@ -1,24 +1,36 @@
-"""Distances between an array column and fixed points."""
+"""Squared Euclidean distances between points, which are arrays of doubles."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulant.functions.columns import once
+from tabulant.functions.columns import constant, once
 from tabulant.functions.numbers import double_sql, sum_sql
 
 POINT, DISTANCES = "point", "_distances"
 
+# Sums with more terms than this, over all centers, would be too long for the JVM to compile.
+MAX_WRITTEN_TERMS = 60
+
+
+def distance_to(center: Column) -> Column:
+    """The squared distance from ``point`` to ``center``."""
+    squares = F.zip_with(POINT, center, lambda x, y: (x - y) * (x - y))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
 
 def with_distances(points: DataFrame, centers: Sequence[Sequence[float]]) -> DataFrame:
-    """Add ``DISTANCES``, the squared Euclidean distance from ``point`` to each center.
+    """Add ``DISTANCES``, the squared distance from ``point`` to each of the fixed ``centers``.
 
-    The sums are written out, since Spark compiles arithmetic but interprets array lambdas. They
-    use coordinates that can't be null, or the checks would make the code too long to compile.
+    Short sums are written out, since Spark compiles arithmetic but interprets array lambdas. They
+    use coordinates that can't be null, which saves most of their code.
     """
+    if sum(map(len, centers)) > MAX_WRITTEN_TERMS:
+        distances = F.transform(constant(centers, "array<array<double>>"), distance_to)
+        return points.withColumn(DISTANCES, once(distances))
     width = len(centers[0]) if centers else 0
     coordinates = {f"_x{i}": F.expr(f"coalesce({POINT}[{i}], 0D)") for i in range(width)}
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabulant.functions.columns import column, constant
-from tabulant.functions.geometry import DISTANCES, POINT, with_distances
+from tabulant.functions.geometry import DISTANCES, POINT, distance_to, with_distances
 from tabulant.functions.numbers import double_sql, sum_sql
 from tabulant.kernels.centers import as_matrix, nearest_other
 from tabulant.operators.joins import lookup_join
@@ -92,13 +92,12 @@ def _against_few_groups(members: DataFrame, groups: Sequence[Row]) -> DataFrame:
 
 def _against_many_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The same columns for any number of groups, holding one page of them at a time."""
-    gaps = F.zip_with(POINT, "mean", lambda x, mean: (x - mean) * (x - mean))
     measured = lookup_join(members, groups, "key", "inner").select(
         "key",
         "id",
         "size",
         POINT,
-        F.aggregate(gaps, F.col("spread"), lambda total, gap: total + gap).alias("to_own"),
+        (distance_to(F.col("mean")) + F.col("spread")).alias("to_own"),
         F.lit(None).cast("double").alias("outer"),
     )
     for page in batched(groups.select("id", "mean", "spread").toLocalIterator(), PAGE_GROUPS):

@@ -31,10 +31,14 @@ def test_clusters_are_described_in_original_units(blobs):
     assert_rows(described.drop("cluster", "center"), expected)
 
 
-def test_a_filter_on_the_cluster_stays_small_enough_to_compile(spark):
-    points = kmeans.prepare_points(spark.range(9).selectExpr("id", "id % 2 AS b", "id / 7 AS c"))
-    assigned = kmeans.assign(points, [[float(k)] * 3 for k in range(10)])
-    assert largest_method(assigned.where("cluster = 1")) < 8_000
+@pytest.mark.parametrize("width", [3, 6, 10, 30])
+def test_a_filter_on_the_cluster_stays_small_enough_to_compile(spark, width):
+    df = spark.range(10).selectExpr(*(f"id AS x{i}" for i in range(width)))
+    points = kmeans.prepare_points(df, df.columns)
+    centers = [points.spread.scale([9 - number] * width) for number in range(10)]
+    second = kmeans.assign(points, centers).where("cluster = 1")
+    assert largest_method(second) < 8_000
+    assert_rows(second.select("x0", "squared_distance"), [(8, 0.0)])
 
 
 def test_the_sweep_finds_the_natural_number_of_clusters(blobs):
