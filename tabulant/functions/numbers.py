@@ -41,11 +41,6 @@ def sample_std(value: Column) -> Column:
     return F.when(F.min(value) == F.max(value), std * 0.0).otherwise(std)
 
 
-def is_finite_sql(value: str) -> str:
-    """SQL for whether the SQL ``value`` is a finite number."""
-    return f"abs(double({value})) < double('inf')"
-
-
 def double_sql(value: float) -> str:
     """``value`` as SQL text that reads back as the very same double."""
     return f"double('{float(value)!r}')"

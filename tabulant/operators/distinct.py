@@ -47,27 +47,18 @@ def count_distinct(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 
 def estimate_distinct(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Estimated non-null ``unique_values`` and ``uniqueness_ratio`` per column."""
-    ratio = rounded_ratio(F.col("unique_values"), F.col("num_rows"), RATIO_DECIMALS)
-    return (
-        sketch_columns(df, columns)
-        .select("column_name", "num_rows", F.hll_sketch_estimate("sketch").alias("unique_values"))
-        .withColumn("uniqueness_ratio", ratio)
-    )
-
-
-def sketch_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``num_rows`` and a mergeable ``sketch`` of each column's values; only those are shuffled."""
+    """Estimated non-null ``unique_values`` and ``uniqueness_ratio``; only sketches are shuffled."""
     names = df.columns if columns is None else require_columns(df, columns)
     hashed = df.select(*(fingerprint(df, name).alias(f"c{i}") for i, name in enumerate(names)))
     groups = hashed.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.count("*").alias("num_rows"), *(sketch_of(c).alias(c) for c in hashed.columns)
     )
-    merged = ", ".join(f"hll_union_agg({c})" for c in hashed.columns)
+    estimates = ", ".join(f"hll_sketch_estimate(hll_union_agg({c}))" for c in hashed.columns)
+    ratio = rounded_ratio(F.col("unique_values"), F.col("num_rows"), RATIO_DECIMALS)
     return (
-        groups.selectExpr("zeroifnull(sum(num_rows)) AS num_rows", f"array({merged}) AS sketches")
-        .selectExpr("num_rows", f"posexplode(sketches) AS ({POSITION}, sketch)")
-        .select(column_name(names), "num_rows", "sketch")
+        groups.selectExpr("zeroifnull(sum(num_rows)) AS num_rows", f"array({estimates}) AS found")
+        .selectExpr("num_rows", f"posexplode(found) AS ({POSITION}, unique_values)")
+        .select(column_name(names), "num_rows", "unique_values", ratio.alias("uniqueness_ratio"))
     )
 
 

@@ -8,14 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulant.functions.columns import column, numeric_columns, quoted, require_columns
-from tabulant.functions.numbers import finite, is_finite_sql, round_half_even, sample_std
-from tabulant.operators.cells import REAL, VALUE, per_column, side_by_side, to_cells, with_blank_row
+from tabulant.functions.columns import column, numeric_columns, require_columns
+from tabulant.functions.numbers import finite, round_half_even, sample_std
+from tabulant.operators.cells import REAL, VALUE, per_column, to_cells, with_blank_row
 from tabulant.operators.correlation import CORRELATION_DECIMALS
-from tabulant.operators.distinct import sketch_columns
+from tabulant.operators.distinct import fingerprint, sketch_of
 
 MOMENTS = ("min", "max", "mean", "std")
 
+_USABLE = "_usable"
+
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``count`` and ``MOMENTS`` of the non-null values as they are, so one NaN shows in the mean.
@@ -40,9 +42,9 @@ def summarize(
     one partially aggregated pass, so group sizes don't matter, statistics that the caller doesn't
     select are not computed, and ``df`` may be a stream.
     """
-    names, keep = _chosen(df, columns), [*by, REAL]
+    names, keep = _chosen(df, columns), list(by)
     df = df.withColumn(REAL, F.lit(True)) if by or df.isStreaming else with_blank_row(df)
-    raw, usable = F.col(VALUE), F.col("_usable")
+    raw, usable = F.col(VALUE), F.col(_USABLE)
     measures = moments(usable)
     if correlate_with is not None:
         df = df.withColumn("_target", finite(column(correlate_with).cast("double")))
@@ -56,8 +58,7 @@ def summarize(
         "missing_count": F.count(REAL) - F.count(usable),
         "finite_count": F.count(usable),
     }
-    cells = to_cells(df, names, "double", keep).withColumn("_usable", finite(raw))
-    return per_column(cells, names, counts | measures, by)
+    return per_column(_number_cells(df, names, keep), names, counts | measures, by)
 
 
 def moments(value: Column) -> dict[str, Column]:
@@ -67,10 +68,11 @@ def moments(value: Column) -> dict[str, Column]:
 
 def mergeable_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """A summary of each column's finite values in a form that ``merge_summaries`` can pool."""
-    names = map(quoted, _chosen(df, columns))
-    usable = df.selectExpr(*(f"if({is_finite_sql(n)}, double({n}), NULL) AS {n}" for n in names))
-    described = describe(usable).withColumnRenamed("count", "finite_count")
-    return side_by_side(sketch_columns(usable), described)
+    names, usable = _chosen(df, columns), F.col(_USABLE)
+    cells = _number_cells(with_blank_row(df), names)
+    counts = {"num_rows": F.count(REAL), "finite_count": F.count(usable)}
+    aggregates = {**counts, **moments(usable), "sketch": sketch_of("_hash")}
+    return per_column(cells.withColumn("_hash", fingerprint(cells, _USABLE)), names, aggregates)
 
 
 def merge_summaries(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -112,6 +114,11 @@ def _chosen(df: DataFrame, columns: Sequence[str] | None) -> list[str]:
     return numeric_columns(df) if columns is None else require_columns(df, columns)
 
 
+def _number_cells(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Cells as doubles, with ``_USABLE`` holding those that are finite."""
+    return to_cells(df, names, "double", [*keep, REAL]).withColumn(_USABLE, finite(F.col(VALUE)))
+
+
 def _pearson(x: Column, y: Column) -> Column:
     """Aggregate: correlation over complete pairs; null, not an error, if a side is constant."""
     paired_x, paired_y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)

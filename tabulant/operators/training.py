@@ -45,6 +45,7 @@ class Examples:
 
     features: FeatureSet
     label: str
+    key: str | None
     rows: DataFrame
 
     @contextmanager
@@ -96,7 +97,7 @@ def prepare_examples(
         .when(F.col(LABEL).isNull(), UNLABELED)
         .otherwise(F.coalesce(SPLIT, F.lit(SKIPPED)))
     )
-    return Examples(feature_set, label, rows.withColumn(SPLIT, once(side)))
+    return Examples(feature_set, label, key, rows.withColumn(SPLIT, once(side)))
 
 
 def evaluate(examples: Examples, *regressors: Regressor) -> list[Evaluation]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabulant.functions.columns import type_name
-from tabulant.operators.features import as_numbers
+from tabulant.operators.features import as_numbers, choose_features
 from tabulant.operators.kmeans import DEFAULT_K, require_k
 from tabulant.operators.overview import head
 from tabulant.operators.storage import REPORT_SUFFIX
@@ -24,17 +24,16 @@ from tabulant.sources.tables import small_table, write_table
 
 STAGES = ("validate", "preview", "statistics", "regression", "clustering")
 
-_DATASET = "dataset"
-_VALIDATION_BASE = f"{_DATASET}_validation"
-_PREVIEW_BASE = f"{_DATASET}_preview"
+_SCHEMA = """stage_no int, stage string, status string, rows_used bigint, executions int,
+             score double"""
 
 
 @dataclass(frozen=True)
 class Choices:
     """What the user picks. Without ``features``, each model takes the first numeric columns.
 
-    ``key`` splits the regression's rows reproducibly. ``order_by`` names columns that give the
-    records' order for the preview and are not data themselves.
+    Label and features are read as numbers. ``key`` splits the regression's rows reproducibly.
+    ``order_by`` names columns that give the records' order for the preview and are not data.
     """
 
     label: str
@@ -43,10 +42,12 @@ class Choices:
     key: str | None = None
     order_by: Sequence[str] = ()
 
-    def as_document(self) -> dict:
-        """The choices as they read back from JSON."""
-        features = None if self.features is None else list(self.features)
-        return {**vars(self), "features": features, "order_by": list(self.order_by)}
+
+class _Progress(NamedTuple):
+    status: str
+    rows_used: int = 0
+    executions: int = 0
+    score: float | None = None
 
 
 def analyze(
@@ -55,120 +56,133 @@ def analyze(
     choices: Choices,
     results_folder: str,
     stop_after: str = STAGES[-1],
-    dataset_name: str = _DATASET,
+    dataset_name: str = "dataset",
 ) -> DataFrame:
-    """Run the ``STAGES`` that have no result in ``results_folder`` yet, up to ``stop_after``.
+    """Run the ``STAGES`` that have no result for these choices yet, up to ``stop_after``.
+
+    ``results_folder`` belongs to one dataset. ``load`` is called once, by the first stage, which
+    stores the typed table there for all later stages and starts. Each stage saves its result before
+    the next begins, so a restart loses nothing, and new choices only fit the models they affect.
 
-    ``load`` is called once, by the first stage, which stores the typed table for all later stages
-    and starts. Each stage saves its result before the next begins. The returned table has one row
-    per stage: ``status`` (``done``, ``failed``, ``skipped`` after a failure or ``pending`` after a
-    stop), ``rows_used``, completed ``executions`` over all starts, and a model's ``score``.
+    The returned table has one row per stage: ``status`` (``done``, ``failed``, ``skipped`` after a
+    failure or ``pending`` after a stop), ``rows_used``, completed ``executions`` over all starts,
+    and a model's ``score``: r2 on the test rows, or the silhouette.
     """
     if stop_after not in STAGES:
         raise ValueError(f"Unknown stage {stop_after!r}; use {', '.join(STAGES)}")
     require_k(choices.k)
-    store = ResultStore(spark, results_folder)
-    stages = _Analysis(spark, load, choices, store, dataset_name).stages()
+    analysis = _Analysis(spark, load, choices, ResultStore(spark, results_folder), dataset_name)
     rows, halted = [], None
-    for stage_no, (name, stage) in enumerate(stages, start=1):
-        row = dict(stage_no=stage_no, stage=name, status=halted, rows_used=0, executions=0)
-        if not halted:
-            if not store.names(stage.base):
-                stage.run()
-            saved = store.names(stage.base)
-            row |= {"status": "done", "executions": len(saved), **stage.read(store.load(saved[-1]))}
-            if row["status"] == "failed":
-                halted = "skipped"
-            elif name == stop_after:
-                halted = "pending"
-        rows.append(row)
-    schema = """stage_no int, stage string, status string, rows_used bigint, executions int,
-                score double"""
-    return small_table(spark, rows, schema)
-
-
-class _Stage(NamedTuple):
-    """The name a stage saves under, how to run it, and how to read its progress from the result."""
-
-    base: str
-    run: Callable[[], object]
-    read: Callable[[Mapping], dict]
+    for stage_no, stage in enumerate(STAGES, start=1):
+        progress = halted or getattr(analysis, stage)()
+        rows.append((stage_no, stage, *progress))
+        if progress.status == "failed":
+            halted = _Progress("skipped")
+        elif progress.status == "done" and stage == stop_after:
+            halted = _Progress("pending")
+    return small_table(spark, rows, _SCHEMA)
 
 
 @dataclass
 class _Analysis:
+    """One method for each of the ``STAGES``."""
+
     spark: SparkSession
     load: Callable[[], DataFrame]
     choices: Choices
     store: ResultStore
-    dataset_name: str
+    name: str
 
-    def stages(self) -> list[tuple[str, _Stage]]:
-        choices, store = self.choices, self.store
-        validate = _Stage(_VALIDATION_BASE, self._validate, self._read_validation)
-        preview = _Stage(
-            _PREVIEW_BASE, self._preview, lambda saved: {"rows_used": saved["num_rows"]}
-        )
-        statistics = _Stage(
-            self.dataset_name + REPORT_SUFFIX,
-            lambda: report_statistics(self._table(), store, self.dataset_name),
-            lambda saved: {"rows_used": saved["size"]["table"]["num_rows"]},
+    def validate(self) -> _Progress:
+        saved, executions = self._ensure(f"{self.name}_validation", self._store_and_validate)
+        return _Progress("failed" if saved["problem"] else "done", saved["num_rows"], executions)
+
+    def preview(self) -> _Progress:
+        saved, executions = self._ensure(f"{self.name}_preview", self._save_preview)
+        return _Progress("done", saved["num_rows"], executions)
+
+    def statistics(self) -> _Progress:
+        saved, executions = self._ensure(
+            self.name + REPORT_SUFFIX, lambda: report_statistics(self._data, self.store, self.name)
         )
-        regression = _Stage(
-            linear_base(choices.label),
-            lambda: run_linear_regression(
-                self._numbers(), store, choices.label, choices.features, choices.key
-            ),
-            lambda saved: {
-                "rows_used": saved["training_samples"] + saved["test_samples"],
-                "score": saved["metrics"]["r2"],
-            },
+        return _Progress("done", saved["size"]["table"]["num_rows"], executions)
+
+    def regression(self) -> _Progress:
+        label, key = self.choices.label, self.choices.key
+        features = choose_features(self._numbers, self.choices.features, label)
+        saved, executions = self._ensure(
+            linear_base(label),
+            lambda: run_linear_regression(self._numbers, self.store, label, features, key),
+            features=features,
+            split_key=key,
         )
-        clustering = _Stage(
+        rows_used = saved["training_samples"] + saved["test_samples"]
+        return _Progress("done", rows_used, executions, saved["metrics"]["r2"])
+
+    def clustering(self) -> _Progress:
+        features, k = choose_features(self._numbers, self.choices.features), self.choices.k
+        saved, executions = self._ensure(
             CLUSTERING_BASE,
-            lambda: run_kmeans(self._numbers(), store, choices.features, choices.k),
-            lambda saved: {"rows_used": saved["total_samples"], "score": saved["silhouette"]},
+            lambda: run_kmeans(self._numbers, self.store, features, k),
+            features=features,
+            k=k,
         )
-        return list(zip(STAGES, (validate, preview, statistics, regression, clustering)))
+        return _Progress("done", saved["total_samples"], executions, saved["silhouette"])
+
+    def _ensure(self, base: str, run: Callable[[], object], **made_with) -> tuple[dict, int]:
+        """The newest result of ``base`` with those entries, and how many there are.
 
-    def _validate(self) -> None:
-        copy = f"{_DATASET}-{uuid.uuid4().hex}.parquet"
+        If there is none, ``run`` has to save one.
+        """
+
+        def matching() -> list[dict]:
+            documents = map(self.store.load, self.store.names(base))
+            return [saved for saved in documents if made_with.items() <= saved.items()]
+
+        if not matching():
+            run()
+        found = matching()
+        return found[-1], len(found)
+
+    def _store_and_validate(self) -> None:
+        if not self.store.is_empty():
+            raise ValueError(f"{self.store.path} holds other results; choose a new folder")
+        copy = f"dataset-{uuid.uuid4().hex}.parquet"
         stored = write_table(self.load(), f"{self.store.path}/{copy}")
         num_rows, num_columns = stored.count(), len(stored.columns) - len(self.choices.order_by)
         validation = {
             "problem": shape_problem(num_rows, num_columns),
             "num_rows": num_rows,
             "num_columns": num_columns,
-            "choices": self.choices.as_document(),
             "table": copy,
             "schema": stored.schema.jsonValue(),
+            "order_by": self.choices.order_by,
         }
-        self.store.save(_VALIDATION_BASE, validation)
-
-    def _read_validation(self, saved: Mapping) -> dict:
-        if saved["choices"] != self.choices.as_document():
-            raise ValueError(f"{self.store.path} holds an analysis with other choices")
-        return {"status": "failed" if saved["problem"] else "done", "rows_used": saved["num_rows"]}
+        self.store.save(f"{self.name}_validation", validation)
 
-    def _preview(self) -> None:
-        first = head(self._stored(), order_by=self.choices.order_by).drop(*self.choices.order_by)
+    def _save_preview(self) -> None:
+        order_by = self._validation["order_by"]
+        first = head(self._stored, order_by=order_by).drop(*order_by)
         preview = {
             "num_rows": self._validation["num_rows"],
             "types": {name: type_name(data_type) for name, data_type in first.dtypes},
             "first_records": [row.asDict(recursive=True) for row in first.collect()],
         }
-        self.store.save(_PREVIEW_BASE, preview)
+        self.store.save(f"{self.name}_preview", preview)
 
     @cached_property
     def _validation(self) -> dict:
-        return self.store.load(self.store.names(_VALIDATION_BASE)[-1])
+        return self.store.load(self.store.names(f"{self.name}_validation")[-1])
 
+    @cached_property
     def _stored(self) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(self._validation["schema"]))
         return reader.parquet(f"{self.store.path}/{self._validation['table']}")
 
-    def _table(self) -> DataFrame:
-        return self._stored().drop(*self.choices.order_by)
+    @cached_property
+    def _data(self) -> DataFrame:
+        return self._stored.drop(*self._validation["order_by"])
 
+    @cached_property
     def _numbers(self) -> DataFrame:
-        return as_numbers(self._table(), [self.choices.label, *(self.choices.features or ())])
+        return as_numbers(self._data, [self.choices.label, *(self.choices.features or ())])

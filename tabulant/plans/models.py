@@ -128,6 +128,7 @@ def _summary(kind: str, examples: Examples, settings, result: Evaluation) -> dic
         "model": kind,
         "features": examples.features.names,
         "label": examples.label,
+        "split_key": examples.key,
         "settings": asdict(settings),
         "metrics": result.errors,
         **result.counts,

@@ -68,6 +68,10 @@ class ResultStore:
         exact = re.compile(STAMP_PATTERN + re.escape(_ending(base)))
         return [name for name in self._folder.names(f"*{_ending(base)}") if exact.fullmatch(name)]
 
+    def is_empty(self) -> bool:
+        """Whether no result of any job has been saved here."""
+        return self._folder.last_name(f"*{RESULT_ENDING}") is None
+
     def load(self, name: str) -> dict:
         """A summary saved by ``save``."""
         return json.loads(self._folder.read_text(name))

@@ -33,8 +33,22 @@ def test_an_analysis_goes_on_after_a_stop_and_after_a_crash(spark, tmp_path, mon
     assert progress(finished) == [("done", rows, 1) for rows in (50, 50, 50, 44, 49)]
     assert sorted(finished.collect())[3].score == pytest.approx(1, abs=1e-3)
     assert all(path.read_text() == text for path, text in before.items())
-    with pytest.raises(ValueError, match="other choices"):
-        analyze(spark, must_not_run, Choices("id"), folder)
+
+
+def test_new_choices_fit_only_the_models_that_they_affect(spark, tmp_path):
+    df = spark.range(30, numPartitions=1).selectExpr("id", "id % 7 AS y")
+    with pytest.raises(ValueError, match="Unknown columns"):
+        analyze(spark, lambda: df, Choices("y", ["typo"]), str(tmp_path))
+    for k in (2, 3, 2):
+        stages = analyze(spark, must_not_run, Choices("y", k=k), str(tmp_path))
+        assert progress(stages) == [("done", 30, 1)] * 5
+    assert len(list(tmp_path.glob("*_results.json"))) == 6
+
+
+def test_another_datasets_results_are_never_taken_for_ones_own(spark, store):
+    store.save("kmeans_clustering", {})
+    with pytest.raises(ValueError, match="other results"):
+        analyze(spark, must_not_run, Choices("id"), store.path)
 
 
 def test_an_invalid_dataset_ends_the_analysis(spark, tmp_path):
