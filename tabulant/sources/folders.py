@@ -28,7 +28,9 @@ class Folder:
         return self._file_system.makeQualified(self._root).toString()
 
     def create(self) -> None:
-        """Make the folder if it isn't there."""
+        """Make the folder, which must not exist yet."""
+        if self._file_system.exists(self._root):
+            raise FileExistsError(self.path)
         self._file_system.mkdirs(self._root)
 
     def names(self, pattern: str = "*") -> list[str]:
@@ -73,7 +75,8 @@ class Folder:
 def write_files(df: DataFrame, folder: str, name: Column, body: Column) -> int:
     """Write each row's ``body`` as a file called ``name``, from the executors; return their number.
 
-    Names must be unique. Rows without a body are skipped.
+    ``folder`` must be new and the names unique, so that nothing is replaced. Rows without a body
+    are skipped.
     """
     target = Folder(df.sparkSession, folder)
     target.create()

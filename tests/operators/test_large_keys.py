@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabulant.operators import joins
+from tabulant.operators import joins, scaling
 from tabulant.operators.ranking import number_rows
 from tests.support import assert_rows, physical_plan, session_settings
 
@@ -34,6 +34,23 @@ def test_hot_and_null_keys_are_spread_over_all_tasks(spark, skewed):
     assert max(task[1] for task in tasks) < SIZE / 4
 
 
+def test_one_huge_scaling_test_is_judged_exactly(spark):
+    log = spark.range(SIZE).selectExpr(
+        "id AS run_id",
+        "id % 3 AS test_id",
+        "int(id / 15000) + 1 AS num_cores",
+        "string(num_cores) AS configuration",
+        "double(NULL) AS load_time",
+        "12 / num_cores + if(id = 50000, 1, 0) AS run_time",
+        "string(NULL) AS error",
+    )
+    report = scaling.report_tests(scaling.measure_runs(log))
+    assert "_salt" in physical_plan(report)
+    figures = (SIZE // 3, SIZE // 3, 12.0, 4.0, "4", 100.0, "1", 2.5)
+    verdicts = enumerate(["excellent", "excellent", "poor"])
+    assert_rows(report, [(test_id, *figures, verdict) for test_id, verdict in verdicts])
+
+
 @pytest.mark.parametrize("limit", ["MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
 def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, skewed, monkeypatch, limit):
     lookup = spark.range(100).selectExpr("id AS key", "-id AS value")

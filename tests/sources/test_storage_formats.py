@@ -69,6 +69,8 @@ def test_written_files_are_listed_with_their_sizes(spark, table, tmp_path):
     files = table("name string, body string", [("é %20.json", "é"), ("empty", ""), ("no", None)])
     folder = tmp_path / "a folder"
     assert write_files(files, str(folder), F.col("name"), F.col("body")) == 2
+    with pytest.raises(FileExistsError):
+        write_files(files, str(folder), F.col("name"), F.lit("replaced"))
     (folder / "inner.json").mkdir()
     (folder / "_SUCCESS").touch()
     listed = list_files(spark, [str(folder), str(tmp_path / "absent")])
