@@ -23,14 +23,22 @@ def fits_broadcast(num_rows: int, num_bytes: int) -> bool:
     return num_rows <= MAX_BROADCAST_ROWS and num_bytes <= MAX_BROADCAST_BYTES
 
 
+def measures_small(df: DataFrame) -> bool:
+    """Whether ``df`` may be sent to every executor. It is read for this, so it should be stored."""
+    num_rows, num_bytes = df.agg(
+        F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    ).first()
+    return fits_broadcast(num_rows, num_bytes or 0)
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` for a join: broadcast if it measures small enough, else left to be shuffled."""
+    return F.broadcast(df) if measures_small(df) else df
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Broadcast ``lookup`` if it measures small enough, else join it with salted hot keys."""
-    num_rows, num_bytes = (
-        lookup.limit(MAX_BROADCAST_ROWS + 1)
-        .agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*")))))
-        .first()
-    )
-    if fits_broadcast(num_rows, num_bytes or 0):
+    if measures_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, how)
 
