@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MAX_BUCKETS = 100_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -41,6 +43,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_in_buckets(df: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but stored so that joining or grouping by ``key`` needs no shuffle.
+
+    Every task writes a file for each bucket that it has rows of, so it should see few keys.
+    """
+    spark, name = df.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    writer = df.write.format("parquet").options(path=new_folder(spark, "buckets"), compression="zstd")
+    writer.bucketBy(min(shuffle_partitions(spark), _MAX_BUCKETS), key).saveAsTable(name)
+    stored = spark.table(name)
+    # Only the catalog's entry goes. The files stay, and ``stored`` already knows their layout.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @contextmanager
 def persisted(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for a block of several passes. A cache the caller made is left in place."""
