@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulant.llm.documents import keyed_texts, limit_arrow_batches, whole_text, with_findings
@@ -23,6 +23,8 @@ from tabulant.llm.kernels.arrays import as_lists, gathered, runs
 from tabulant.operators.joins import lookup_join
 from tabulant.workspace import materialize, shuffle_partitions
 
+MAX_FILTER_BYTES = 64 * 1024**2
+
 _LINES_PER_SHARD = 8_000_000
 _HASH_BYTES_PER_MESSAGE = 16 * 1024**2
 
@@ -31,7 +33,7 @@ def drop_repeated_lines(
     docs: DataFrame,
     min_documents: int = 10,
     keep_first: bool = False,
-    max_filter_bytes: int = 128 * 1024**2,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """Take the lines found in ``min_documents`` documents or more out of every ``text``.
 
@@ -43,6 +45,31 @@ def drop_repeated_lines(
     stays null; a text that loses all its lines is empty. ``max_filter_bytes`` bounds the filter
     that is broadcast: a smaller one suspects more lines.
     """
+    dropped = _dropped_lines(docs, min_documents, keep_first, max_filter_bytes)
+    return with_findings(docs, dropped, _rewritten)
+
+
+def without_repeated_lines(
+    docs: DataFrame,
+    min_documents: int = 10,
+    keep_first: bool = False,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
+) -> DataFrame:
+    """Like ``drop_repeated_lines``, with the rows' own columns only."""
+    dropped = _dropped_lines(docs, min_documents, keep_first, max_filter_bytes)
+    return with_findings(docs, dropped, lambda found: F.struct(_rewritten(found).text.alias("text")))
+
+
+def _rewritten(dropped: Column) -> Column:
+    fields = "struct<text: {}, n_lines: long, n_dropped: long>"
+    rewrite = F.arrow_udf(_without_lines, fields.format("binary"))
+    return rewrite(F.col("text").cast("binary"), dropped).cast(fields.format("string"))
+
+
+def _dropped_lines(
+    docs: DataFrame, min_documents: int, keep_first: bool, max_filter_bytes: int
+) -> DataFrame:
+    """A stored table of (document, finding): the numbers of the lines that a document loses."""
     if min_documents < 2:
         raise ValueError("A line can only repeat in two documents or more")
     limit_arrow_batches(docs.sparkSession)
@@ -57,16 +84,11 @@ def drop_repeated_lines(
     if keep_first:
         later = F.slice(numbers, 2, F.size(numbers))
         numbers = F.when(F.col("document") == F.col("first"), later).otherwise(numbers)
-    dropped = (
+    return materialize(
         lookup_join(suspects, materialize(repeated), "key", "inner")
         .groupBy("document")
         .agg(F.flatten(F.collect_list(numbers)).alias("finding"))
     )
-    rewrite = F.arrow_udf(_without_lines, "struct<text: binary, n_lines: long, n_dropped: long>")
-    rewritten = with_findings(
-        docs, materialize(dropped), lambda found: rewrite(F.col("text").cast("binary"), found)
-    )
-    return rewritten.withColumn("text", F.col("text").cast("string"))
 
 
 def suspected_lines(docs: DataFrame, max_filter_bytes: int) -> DataFrame:

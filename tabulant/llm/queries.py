@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulant.llm import language, licenses, lines, quality, secrets, simhash
+from tabulant.llm import (
+    bpe,
+    contamination,
+    language,
+    licenses,
+    likelihood,
+    lines,
+    quality,
+    secrets,
+    simhash,
+    substrings,
+)
+from tabulant.llm.documents import text_bytes
+from tabulant.llm.vocabulary import ByteLevelVocabulary
 from tabulant.sources.tables import read_table
 
+BPE_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
+
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from three quarters of them.
@@ -45,8 +65,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when the lines of ten documents or more are dropped."""
     cleaned = lines.drop_repeated_lines(_documents(spark, data_dir), min_documents=10)
-    kept = F.coalesce("text", F.lit(""))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(kept, 256).alias("kept_sha256"))
+    digest = F.sha2(text_bytes(), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +83,19 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when all strings of 200 bytes that occur twice are removed."""
+    cut = substrings.remove_repeated_strings(_documents(spark, data_dir), min_bytes=200)
+    size = F.length(text_bytes()).cast("long")
+    return cut.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of every document's secrets. Counts and digest cover those in plain sight."""
 
@@ -82,6 +115,44 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_likelihoods(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's log10 probability, under models learned from four fifths of them."""
+    model = likelihood.PieceModel.from_sentencepiece(tokenizer_file(PIECE_FILE, tokenizer_dir))
+    return likelihood.score_documents(_documents(spark, data_dir), model, _in_fold(1, of=5))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of a document that repeats an item of the table ``benchmark``."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return contamination.find_contamination(_documents(spark, data_dir), benchmark)
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the text they decode to."""
+
+    @F.arrow_udf("string")
+    def digest(lists: pa.Array) -> pa.Array:
+        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+        return pa.array((hashlib.sha256(ids).hexdigest() for ids in packed), pa.string())
+
+    vocabulary = ByteLevelVocabulary(tokenizer_file(BPE_FILE, tokenizer_dir))
+    encoded = bpe.encode(_documents(spark, data_dir).select("doc_id", "text"), vocabulary)
+    encoded = encoded.withColumns(
+        {"n_tokens": F.size("token_ids").cast("long"), "ids_sha256": digest("token_ids")}
+    )
+    decoded = bpe.decode(encoded, vocabulary)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a vocabulary file; the folder defaults to the variable ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
