@@ -87,7 +87,7 @@ def _suspected_runs(texts: DataFrame, window: int) -> DataFrame:
                     **dict(zip(_KEY, batch["document"].take(found.row[order]).flatten())),
                     "anchor": found.anchor[order],
                     "salt": ranges(np.zeros_like(sizes), sizes).astype(np.int32),
-                    "recurs": sizes.repeat(sizes) > 1,
+                    "recurs": sizes.repeat(sizes) * found.copies[order] > 1,
                     **{name: getattr(found, name)[order].astype(np.int32) for name in numbers},
                 }
             )
