@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, StructType
 from tokenizers import Tokenizer
 
 from tabulant.functions.columns import column
-from tabulant.llm.documents import limit_arrow_batches, whole_text
+from tabulant.llm.documents import limit_arrow_batches, unused_name, whole_text
 from tabulant.llm.kernels.arrays import as_lists, flat_bytes, gathered, offsets_of
 from tabulant.llm.vocabulary import ByteLevelVocabulary
 from tabulant.operators.joins import MAX_BROADCAST_BYTES
@@ -33,6 +33,7 @@ BLOCK_WORDS = 8_000_000
 _BLOCKS_PER_TASK = 2**20
 _WORDS_PER_ROW = 50_000
 _TEXTS_AT_ONCE = 64
+_PARTS = "block long, first_slot int, words array<string>, slots binary, lengths array<int>"
 
 
 def encode(
@@ -47,9 +48,7 @@ def encode(
     limit_arrow_batches(docs.sparkSession)
     carried = _carried(docs, "text", "token_ids")
     split = docs.select(carried, vocabulary.words(whole_text()).alias("words"))
-    row_type = split.schema["row"].dataType
-    parts = StructType.fromDDL("block long, first_slot int, words array<string>, slots binary")
-    parts.add("lengths", ArrayType(parts["first_slot"].dataType)).add("rows", ArrayType(row_type))
+    parts = StructType.fromDDL(_PARTS).add("rows", ArrayType(split.schema["row"].dataType))
     blocks = materialize_in_buckets(
         split.mapInArrow(lambda batches: _blocks(batches, block_words), parts), "block"
     )
@@ -60,6 +59,7 @@ def encode(
     positions = blocks.where(F.col("slots").isNotNull()).select(
         F.col("block").alias("block"), "slots", "lengths", "rows"
     )
+    row_type = blocks.schema["rows"].dataType.elementType
     result = StructType().add("row", row_type).add("token_ids", slots.schema["ids"].dataType)
     encoded = positions.groupBy("block").cogroup(slots.groupBy("block")).applyInArrow(_fill, result)
     return _unpacked(encoded, "token_ids")
@@ -115,12 +115,16 @@ def decode(encoded: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
 
 
 def _carried(df: DataFrame, *replaced: str) -> Column:
-    """The columns that a step leaves alone, as the struct ``row``."""
-    return F.struct(*map(column, df.drop(*replaced).columns)).alias("row")
+    """The columns that a step leaves alone, as the struct ``row``.
+
+    A flag comes first, since a struct without fields can't be stored.
+    """
+    flag = F.lit(True).alias(unused_name(df, "present"))
+    return F.struct(flag, *map(column, df.drop(*replaced).columns)).alias("row")
 
 
 def _unpacked(df: DataFrame, *results: Column | str) -> DataFrame:
-    names = df.schema["row"].dataType.names
+    _, *names = df.schema["row"].dataType.names
     return df.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
