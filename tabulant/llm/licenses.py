@@ -178,7 +178,14 @@ def _verify(candidates: DataFrame, catalog: DataFrame, min_containment: float) -
     paired = lookup_join(candidates, catalog.select("template", "license", wanted), "template")
 
     def measure(shingles: Column, found: Column) -> Column:
-        first, last = (F.array_position(shingles, F.try_element_at(found, F.lit(i))) for i in (1, -1))
+        first, last_new = (
+            F.array_position(shingles, F.try_element_at(found, F.lit(i))).cast("int")
+            for i in (1, -1)
+        )
+        # A template may end in shingles that it had before.
+        after = F.slice(shingles, last_new + 1, F.size(shingles))
+        known = F.transform(after, lambda shingle: F.array_contains("wanted", shingle))
+        last = last_new + F.array_position(F.array_append(known, False), False).cast("int") - 1
         return F.struct(
             (F.size("wanted") - 2 * F.size(found)).alias("misfit"),
             (F.col("offset") + first - 1).alias("first_word"),
