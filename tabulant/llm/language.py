@@ -28,6 +28,8 @@ _COMPRESSION = {
     "hash_log": 18,
     "chain_log": 18,
 }
+# A long text would soon serve as its own dictionary, so it is compressed in stretches.
+_STRETCH_BYTES = 2048
 _ASCII_NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _TO_SPACES = bytes.maketrans(_ASCII_NON_LETTERS, b" " * len(_ASCII_NON_LETTERS))
 _VERDICT = "struct<language: string, best_language: string, margin: double>"
@@ -129,6 +131,7 @@ def _best_language(
     if not compressors or not any(map(str.isalpha, decoded)):
         return UNDETERMINED, 0.0
     data = _words(decoded)
-    sizes = [len(compressor.compress(data)) for compressor in compressors.values()]
+    stretches = [data[i : i + _STRETCH_BYTES] for i in range(0, len(data), _STRETCH_BYTES)]
+    sizes = [sum(map(len, map(each.compress, stretches))) for each in compressors.values()]
     smallest, *others = sorted(sizes)
     return list(compressors)[sizes.index(smallest)], 1 - smallest / min(others, default=np.inf)
