@@ -17,21 +17,22 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
 
 from tabulant.functions.columns import column
 from tabulant.llm.documents import limit_arrow_batches, unused_name, whole_text
-from tabulant.llm.kernels.arrays import as_lists, flat_bytes, gathered, offsets_of
+from tabulant.llm.kernels.arrays import as_lists, flat_bytes, gathered, offsets_of, runs
 from tabulant.llm.vocabulary import ByteLevelVocabulary
 from tabulant.operators.joins import MAX_BROADCAST_BYTES
 from tabulant.sources.tables import small_table
-from tabulant.workspace import materialize_in_buckets
+from tabulant.workspace import materialize_in_buckets, shuffle_partitions
 
 BLOCK_WORDS = 8_000_000
 
 _BLOCKS_PER_TASK = 2**20
 _WORDS_PER_ROW = 50_000
+_REPLY_BYTES_AT_ONCE = 8 * 1024**2
 _TEXTS_AT_ONCE = 64
 _PARTS = "block long, first_slot int, words array<string>, slots binary, lengths array<int>"
 
@@ -55,14 +56,12 @@ def encode(
 
     uses = blocks.select("block", "first_slot", F.posexplode("words").alias("offset", "word"))
     uses = uses.select("block", (F.col("first_slot") + F.col("offset")).alias("slot"), "word")
-    slots = uses.join(word_table(uses, vocabulary), "word").drop("word")
-    positions = blocks.where(F.col("slots").isNotNull()).select(
-        F.col("block").alias("block"), "slots", "lengths", "rows"
-    )
+    replies = word_table(uses, vocabulary).drop("word").mapInArrow(_replies, "block long, ids binary")
+    positions = blocks.where(F.col("slots").isNotNull()).select("block", "slots", "lengths", "rows")
     row_type = blocks.schema["rows"].dataType.elementType
-    result = StructType().add("row", row_type).add("token_ids", slots.schema["ids"].dataType)
-    encoded = positions.groupBy("block").cogroup(slots.groupBy("block")).applyInArrow(_fill, result)
-    return _unpacked(encoded, "token_ids")
+    result = StructType().add("row", row_type).add("token_ids", ArrayType(IntegerType()))
+    by_block = positions.groupBy("block").cogroup(replies.groupBy("block"))
+    return _unpacked(by_block.applyInArrow(_fill, result), "token_ids")
 
 
 def encode_verified(docs: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
@@ -78,9 +77,12 @@ def encode_verified(docs: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFra
     )
 
 
-def word_table(words: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
-    """(word, ids) for each distinct value of ``word``."""
-    definition = words.sparkSession.sparkContext.broadcast(vocabulary.definition)
+def word_table(uses: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
+    """Each distinct ``word`` with its ``ids``, and the ``places`` (block, slot) that use it.
+
+    So that no list grows without bound, every 65,536 tasks' blocks have rows of their own.
+    """
+    definition = uses.sparkSession.sparkContext.broadcast(vocabulary.definition)
 
     @F.arrow_udf("array<int>")
     def merge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -91,7 +93,13 @@ def word_table(words: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
             found = (tokenizer.encode(word, add_special_tokens=False) for word in batch.to_pylist())
             yield pa.array((encoding.ids for encoding in found), pa.list_(pa.int32()))
 
-    return words.select("word").distinct().withColumn("ids", merge("word"))
+    key = ("word", F.expr(f"block div {_BLOCKS_PER_TASK * 2**16}"))
+    return (
+        uses.repartition(shuffle_partitions(uses.sparkSession), *key)
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct("block", "slot")).alias("places"))
+        .select("word", merge("word").alias("ids"), "places")
+    )
 
 
 def decode(encoded: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
@@ -165,10 +173,10 @@ def _one_list(values: pa.Array) -> pa.Array:
     return as_lists(values, [len(values)])
 
 
-def _compressed(slots: np.ndarray) -> bytes:
+def _compressed(numbers: np.ndarray) -> bytes:
     """Bytes of equal significance are put together, as the high ones are nearly all zero."""
     settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7)
-    planes = slots.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
     return zstandard.ZstdCompressor(compression_params=settings).compress(planes.tobytes())
 
 
@@ -177,9 +185,32 @@ def _expanded(compressed: bytes) -> np.ndarray:
     return planes.T.ravel().view("<u4")
 
 
-def _fill(positions: pa.Table, slots: pa.Table) -> pa.Table:
+def _replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block, one packed message with the ids of all its words among some of the table's."""
+    for table in gathered(batches, _REPLY_BYTES_AT_ONCE):
+        places, ids = table["places"].combine_chunks(), table["ids"].combine_chunks()
+        blocks, slots = (field.to_numpy() for field in pc.list_flatten(places).flatten())
+        order, words = np.lexsort((slots, blocks)), pc.list_parent_indices(places).to_numpy()
+        starts, _ = runs(blocks[order])
+        messages = [_pack(slots[own], ids.take(words[own])) for own in np.split(order, starts[1:])]
+        yield pa.record_batch({"block": blocks[order[starts]], "ids": messages})
+
+
+def _pack(slots: np.ndarray, ids: pa.ListArray) -> bytes:
+    parts = [len(slots)], np.diff(slots, prepend=0), np.diff(ids.offsets), ids.values
+    return _compressed(np.concatenate(parts))
+
+
+def _unpack(message: bytes) -> tuple[np.ndarray, pa.ListArray]:
+    numbers = _expanded(message).astype(np.int32)
+    steps, lengths, ids = np.split(numbers[1:], [numbers[0], 2 * numbers[0]])
+    return steps.cumsum(), as_lists(ids, lengths)
+
+
+def _fill(positions: pa.Table, replies: pa.Table) -> pa.Table:
     """The rows of one block, with the ids of the word at each of their positions."""
-    ids = slots.sort_by("slot")["ids"].combine_chunks()
+    slots, ids = zip(*map(_unpack, [*replies["ids"].to_pylist(), _compressed(np.zeros(1))]))
+    ids = pa.concat_arrays(ids).take(np.argsort(np.concatenate(slots)))
     filled = []
     for part, lengths, rows in zip(positions["slots"], positions["lengths"], positions["rows"]):
         found = ids.take(_expanded(part.as_py()))

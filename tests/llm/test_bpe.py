@@ -58,9 +58,10 @@ def test_every_character_is_split_as_the_library_does(documents, vocabulary, lib
 
 
 def test_each_distinct_word_is_encoded_once(table, vocabulary, library):
-    words = table("word string", [(" the",)] * 50 + [(" tokenization",)])
-    expected = [(word, ids_of(library, word)) for word in (" the", " tokenization")]
-    assert_rows(bpe.word_table(words, vocabulary), expected)
+    rows = [*((block, 0, " the") for block in range(50)), (0, 1, " tokenization")]
+    words = bpe.word_table(table("block long, slot int, word string", rows), vocabulary)
+    expected = [(word, ids_of(library, word), n) for word, n in ((" the", 50), (" tokenization", 1))]
+    assert_rows(words.selectExpr("word", "ids", "size(places)"), expected)
 
 
 def test_any_ids_decode_as_in_the_library(table, vocabulary, library):
