@@ -26,13 +26,15 @@ from tabulant.llm.kernels.arrays import as_lists, flat_bytes, gathered, offsets_
 from tabulant.llm.vocabulary import ByteLevelVocabulary
 from tabulant.operators.joins import MAX_BROADCAST_BYTES
 from tabulant.sources.tables import small_table
-from tabulant.workspace import materialize_in_buckets, shuffle_partitions
+from tabulant.workspace import materialize, materialize_in_buckets, shuffle_partitions
 
 BLOCK_WORDS = 8_000_000
 
 _BLOCKS_PER_TASK = 2**20
 _WORDS_PER_ROW = 50_000
 _REPLY_BYTES_AT_ONCE = 8 * 1024**2
+# Each row costs far more on its way to Python than a lookup does, so a row holds several ids.
+_IDS_PER_ROW = 8
 _TEXTS_AT_ONCE = 64
 _PARTS = "block long, first_slot int, words array<string>, slots binary, lengths array<int>"
 
@@ -111,13 +113,21 @@ def decode(encoded: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
     pieces = list(vocabulary.pieces())
     if sum(len(piece) + 4 for _, piece in pieces) > MAX_BROADCAST_BYTES:
         raise ValueError("The vocabulary is too large to be sent to every executor")
-    pieces = small_table(encoded.sparkSession, pieces, "id int, piece binary")
-    # Zipping pads with nulls, so only a row's first token carries its other columns. The broadcast
-    # join keeps the tokens in order, and they are gathered again without a shuffle.
+    pieces = materialize(small_table(encoded.sparkSession, pieces, "id int, piece binary"))
+    ids = F.col("token_ids")
+    groups = F.transform(
+        F.sequence(F.lit(0), F.zeroifnull(F.array_size(ids)), F.lit(_IDS_PER_ROW)),
+        lambda first: F.array(*(F.get(ids, first + i) for i in range(_IDS_PER_ROW))),
+    )
+    # Zipping pads with nulls, so only a row's first ids carry its other columns. Broadcast joins
+    # keep the ids in order, and their pieces are gathered again without a shuffle.
     rows = F.array(_carried(encoded, "text", "token_ids"))
-    ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
-    tokens = encoded.select(F.inline(F.arrays_zip(rows, ids)).alias("row", "id"))
-    joined = tokens.join(F.broadcast(pieces), "id", "left").select("row", "piece")
+    joined = encoded.select(F.inline(F.arrays_zip(rows, groups)).alias("row", "ids"))
+    for i in range(_IDS_PER_ROW):
+        known = F.broadcast(pieces.toDF(f"id_{i}", f"piece_{i}"))
+        joined = joined.join(known, F.col("ids")[i] == F.col(f"id_{i}"), "left")
+    found = (F.coalesce(f"piece_{i}", F.lit(b"")) for i in range(_IDS_PER_ROW))
+    joined = joined.select("row", F.concat(*found).alias("piece"))
     result = StructType().add("row", joined.schema["row"].dataType).add("text", "string")
     return _unpacked(joined.mapInArrow(_texts, result), "text")
 
