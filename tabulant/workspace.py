@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_BUCKETS = 100_000
 
 
@@ -37,10 +38,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give one of the session's settings that value for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder; every later use sees the same rows."""
+    """Compute ``df`` once into the shared folder; every later use sees the same rows.
+
+    Nothing can need the shuffles that led there again, so Spark frees their files at once.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    with setting(df.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+        return df.select("*").checkpoint()
 
 
 def materialize_in_buckets(df: DataFrame, key: str) -> DataFrame:
