@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -154,17 +155,19 @@ def _judgement(profiles: Sequence[LanguageProfile], rules: QualityRules) -> Colu
     text = whole_text()
     word_bins = 1 + max((len(profile.common_words) for profile in profiles), default=0)
 
-    def measure(words: Column) -> Column:
+    def measure(words: Column, classes: Column) -> Column:
+        length, blanks, unclassed = _sum(classes), classes[1], classes[_NUM_CLASSES - 1]
+        symbols = F.regexp_count(text, F.lit(f"[{_SYMBOLS}]"))
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(f"[{_SYMBOLS}]")),
+            "word_chars": length - blanks,
+            "n_symbols": F.when(unclassed > 0, symbols).otherwise(0),
             "n_dup_lines": _duplicate_lines(text),
             "n_repeat_words": _repeated_words(words),
         }
         distances = {
             "class_distance": F.when(
-                F.length(text) >= max(rules.min_histogram_chars, 1), _class_distance(text, profiles)
+                length >= max(rules.min_histogram_chars, 1), _class_distance(classes, profiles)
             ),
             "word_distance": F.when(
                 F.size(words) >= max(rules.min_histogram_words, 1), _word_distance(words, profiles)
@@ -190,7 +193,8 @@ def _judgement(profiles: Sequence[LanguageProfile], rules: QualityRules) -> Colu
         )
         return found.withField("base_failed", failed).withField("kept", kept)
 
-    return bind(bind(_words(text), measure), decide)
+    measured = bind(_words(text), lambda words: bind(_class_counts(text), partial(measure, words)))
+    return bind(measured, decide)
 
 
 def _words(text: Column) -> Column:
@@ -205,16 +209,17 @@ def _duplicate_lines(text: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Windows are first sorted by a cheap hash; those that share it are compared as text."""
 
-    def with_twin(values: Column, same: Callable[[Column, Column], Column]) -> Column:
-        def keep(ordered: Column) -> Column:
-            return F.filter(
-                ordered, lambda x, i: same(x, F.get(ordered, i - 1)) | same(x, F.get(ordered, i + 1))
-            )
+    def twins(values: Column, same: Callable[[Column, Column], Column]) -> Column:
+        def pair(one: Column, following: Column) -> Column:
+            return F.when(same(one, following), F.array(one, following)).otherwise(F.array())
 
-        return bind(F.sort_array(values), keep)
+        def pairs(ordered: Column) -> Column:
+            return F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), pair)
+
+        return F.flatten(bind(F.sort_array(values), pairs))
 
     def tag(first: Column, start: Column) -> Column:
-        hashed = F.xxhash64(first, words[start + 2], words[start + REPEAT_WINDOW - 1])
+        hashed = F.xxhash64(F.concat(first, words[start + 2], words[start + (REPEAT_WINDOW - 1)]))
         return F.shiftleft(hashed, 32).bitwiseOR(start)
 
     def window(tagged: Column) -> Column:
@@ -229,39 +234,43 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     tags = F.transform(F.slice(words, 1, F.size(words) - REPEAT_WINDOW + 1), tag)
-    suspects = with_twin(tags, lambda a, b: F.shiftright(a, 32) == F.shiftright(b, 32))
-    repeated = with_twin(F.transform(suspects, window), lambda a, b: a.phrase == b.phrase)
-    covered = bind(F.sort_array(repeated.start), cover)
+    suspects = F.array_distinct(twins(tags, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0))
+    repeated = twins(F.transform(suspects, window), lambda a, b: a.phrase == b.phrase)
+    covered = bind(F.sort_array(F.array_distinct(repeated.start)), cover)
     return F.when(F.size(words) > REPEAT_WINDOW, covered).otherwise(0)
 
 
 def _class_counts(text: Column) -> Column:
-    """Characters per class. Spaces and a-z are taken out first, so later patterns see few."""
-
-    def count(rest: Column, spaces: Column) -> Column:
-        classes = (_PLAIN_LETTERS, WHITESPACE, *_MARKED_CLASSES)
-        unwanted = [*(f"[^{members}]+" for members in classes), f"[{''.join(classes)}]+"]
-        letters, blanks, *others = (F.length(F.regexp_replace(rest, p, "")) for p in unwanted)
-        return F.array(F.length(text) - F.length(rest) - spaces + letters, spaces + blanks, *others)
+    """Characters per class. Each pattern takes its class out, so that the next sees fewer."""
+
+    def lengths(rest: Column, classes: Sequence[str]) -> Column:
+        if not classes:
+            return F.array(F.length(rest))
+        without = F.regexp_replace(rest, f"[{classes[0]}]+", "")
+        later = bind(without, lambda left: lengths(left, classes[1:]))
+        return F.concat(F.array(F.length(rest)), later)
+
+    def differences(left: Column) -> Column:
+        common, letters, blanks, *marked = (left[i] - left[i + 1] for i in range(_NUM_CLASSES))
+        return bind(
+            F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))),
+            lambda spaces: F.array(
+                common - spaces + letters, spaces + blanks, *marked, left[_NUM_CLASSES]
+            ),
+        )
 
-    return bind(
-        F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))),
-        lambda spaces: bind(F.regexp_replace(text, "[a-z ]+", ""), lambda rest: count(rest, spaces)),
-    )
+    # Spaces and a-z go first and together, as they make long runs and so few matches.
+    return bind(lengths(text, ("a-z ", _PLAIN_LETTERS, WHITESPACE, *_MARKED_CLASSES)), differences)
 
 
-def _class_distance(text: Column, profiles: Sequence[LanguageProfile]) -> Column:
-    return bind(
-        _class_counts(text),
-        lambda counts: _nearest(
-            profiles, lambda profile: _jensen_shannon(counts, profile.class_shares)
-        ),
-    )
+def _class_distance(counts: Column, profiles: Sequence[LanguageProfile]) -> Column:
+    return _nearest(profiles, lambda profile: _jensen_shannon(counts, profile.class_shares))
 
 
 def _word_distance(words: Column, profiles: Sequence[LanguageProfile]) -> Column:
     vocabulary = sorted({word for profile in profiles for word in profile.common_words})
-    common = F.filter(F.transform(words, lambda word: F.lower(word)), lambda w: w.isin(vocabulary))
+    common = F.filter(words, lambda word: F.lower(word).isin(vocabulary))
+    common = F.transform(common, lambda word: F.lower(word))
 
     def distance(found: Column, profile: Column) -> Column:
         counts = F.transform(
