@@ -8,9 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulant.functions.columns import constant
 from tabulant.operators.features import FEATURES, LABEL, PREDICTION, FeatureSet
 from tabulant.operators.splits import SEED
 
@@ -19,18 +20,20 @@ _VECTOR = "_vector"
 
 @dataclass(frozen=True)
 class ForestModel:
-    """``importances`` are each feature's share of the variance that the trees removed."""
+    """``importances`` are each feature's share of the variance that the trees removed.
+
+    ``known_codes`` lists, by position of a text feature, the values that training saw.
+    """
 
     trees: RandomForestRegressionModel | None
     importances: tuple[float, ...]
+    known_codes: Mapping[int, Sequence[int]]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The mean of the trees' values."""
         if self.trees is None:
             return rows.withColumn(PREDICTION, F.lit(None).cast("double"))
-        # MLlib fails on a null vector, so rows without features get a stand-in that is ignored.
-        stand_in = F.array_repeat(F.lit(0.0), len(self.importances))
-        vector = array_to_vector(F.coalesce(FEATURES, stand_in))
+        vector = _vector(len(self.importances), self.known_codes)
         scored = self.trees.transform(rows.withColumn(_VECTOR, vector)).drop(_VECTOR)
         return scored.withColumn(PREDICTION, F.when(F.col(FEATURES).isNotNull(), F.col(PREDICTION)))
 
@@ -39,42 +42,65 @@ class ForestModel:
 class RandomForest:
     """A forest of regression trees.
 
-    A text feature is split as a set of categories, with as many bins as it has values. One with
-    more values than ``max_categories``, or than there are training rows, is split by its frequency
-    rank instead, as a number.
+    A text feature is always split as a set of categories, with a bin for each value in the training
+    rows. Every task keeps totals for all bins, so a feature with more than ``max_categories``
+    values is refused with ``ValueError``.
     """
 
     num_trees: int = 10
     max_depth: int = 4
     bins: int = 32
     seed: int = SEED
-    max_categories: int = 4096
+    max_categories: int = 100_000
 
     def fit(self, training: DataFrame, features: FeatureSet) -> ForestModel:
-        """Grow the trees level by level. MLlib reads ``training`` three times, so cache it."""
-        most_bins = len(training.select().take(self.max_categories))
-        if not most_bins:
-            return ForestModel(None, (0.0,) * len(features.names))
-        categories = {name: n for name, n in features.category_counts.items() if n <= most_bins}
-        metadata = _attributes(features.names, categories)
-        vector = array_to_vector(FEATURES).alias(_VECTOR, metadata=metadata)
+        """Grow the trees level by level. ``training`` is read four times, so cache it."""
+        for name, count in features.category_counts.items():
+            if count > self.max_categories:
+                raise ValueError(
+                    f"{name} has {count} values; a forest takes {self.max_categories} at most"
+                )
+        width, texts = len(features.names), [*map(features.names.index, features.category_counts)]
+        codes = (F.sort_array(F.collect_set(F.col(FEATURES)[i].cast("int"))) for i in texts)
+        num_rows, *seen = training.agg(F.count("*"), *codes).first()
+        known = dict(zip(texts, seen, strict=True))
+        if not num_rows:
+            return ForestModel(None, (0.0,) * width, known)
+        vector = _vector(width, known).alias(_VECTOR, metadata=_attributes(width, known))
         trees = RandomForestRegressor(
             featuresCol=_VECTOR,
             labelCol=LABEL,
             numTrees=self.num_trees,
             maxDepth=self.max_depth,
-            maxBins=max([self.bins, *categories.values()]),
+            maxBins=max([self.bins, *map(len, seen)]),
             seed=self.seed,
         ).fit(training.select(vector, LABEL))
-        return ForestModel(trees, tuple(trees.featureImportances.toArray().tolist()))
+        return ForestModel(trees, tuple(trees.featureImportances.toArray().tolist()), known)
+
+
+def _vector(width: int, known_codes: Mapping[int, Sequence[int]]) -> Column:
+    """``features`` with the known categories renumbered from 0, and all others as the next number.
+
+    MLlib fails on a null vector, so rows without features get a stand-in.
+    """
+
+    def element(position: int) -> Column:
+        value, codes = F.col(FEATURES)[position], known_codes.get(position)
+        if not codes:
+            return F.zeroifnull(value)
+        numbers = {code: number for number, code in enumerate(codes)}
+        by_code = constant([numbers.get(code) for code in range(codes[-1] + 1)], "array<double>")
+        return F.coalesce(F.get(by_code, value.cast("int")), F.lit(float(len(codes))))
+
+    return array_to_vector(F.array(*map(element, range(width))))
 
 
-def _attributes(names: Sequence[str], categories: Mapping[str, int]) -> dict:
+def _attributes(width: int, known_codes: Mapping[int, Sequence[int]]) -> dict:
     """Column metadata that tells MLlib which vector elements are categories, and of how many."""
     kinds = defaultdict(list)
-    for position, name in enumerate(names):
-        if name in categories:
-            kinds["nominal"].append({"idx": position, "num_vals": categories[name]})
+    for position in range(width):
+        if position in known_codes:
+            kinds["nominal"].append({"idx": position, "num_vals": len(known_codes[position])})
         else:
             kinds["numeric"].append({"idx": position})
-    return {"ml_attr": {"attrs": kinds, "num_attrs": len(names)}}
+    return {"ml_attr": {"attrs": kinds, "num_attrs": width}}

@@ -11,6 +11,8 @@ from contextlib import AbstractContextManager
 from functools import partial
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from tabulant.functions.geometry import POINT
@@ -20,9 +22,8 @@ from tabulant.operators.splits import SEED
 from tabulant.sources.tables import small_table
 from tabulant.workspace import persisted
 
-# Starting centers are picked among about this many points, each the best of this many tries.
-_SEED_POINTS = 10_000
-_SEED_TRIES = 8
+# The starts of all models are merged from this many times as many groups as the largest has.
+_OVERSAMPLING = 4
 
 
 def refine_centers(
@@ -64,7 +65,9 @@ def sweep_k(
     if points.spread.count:
         seeds = _seeds(points, max(ks), seed)
         with _packed(points) as blocks:
-            models, _ = _iterate(blocks, [seeds[:k] for k in sorted(ks)], max_iterations, tolerance)
+            (totals,) = _cluster_totals(blocks, [seeds])
+            starts = [_merged(totals[:, 0], _means(seeds, totals), k) for k in sorted(ks)]
+            models, _ = _iterate(blocks, starts, max_iterations, tolerance)
             for row, centers, quality in zip(rows, models, _quality(blocks, models)):
                 row.update(centers=centers.tolist(), **quality)
     if scored := [row for row in rows if "silhouette" in row]:
@@ -128,20 +131,22 @@ def _means(centers: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, totals[:, 2:] / np.maximum(sizes, 1), centers)
 
 
-def _seeds(points: Points, count: int, seed: int) -> np.ndarray:
-    """Up to ``count`` different centers by greedy k-means++; the first ``k`` start model ``k``."""
-    column = points.rows.select(POINT)
-    fraction = min(1.0, _SEED_POINTS / points.spread.count)
-    drawn = [tuple(row[0]) for row in column.sample(fraction, seed).collect()]
-    if fraction < 1 and len(set(drawn)) < count:
-        drawn += [tuple(row[0]) for row in column.distinct().take(count)]
-    sample, random = np.array(drawn), np.random.default_rng(seed)
-    chosen = [sample[random.integers(len(sample))]]
-    gaps = ((sample - chosen[0]) ** 2).sum(axis=1)
-    while len(chosen) < count and gaps.any():
-        tries = sample[random.choice(len(sample), _SEED_TRIES, p=gaps / gaps.sum())]
-        outcomes = np.minimum(gaps, ((sample - tries[:, None]) ** 2).sum(axis=2))
-        best = outcomes.sum(axis=1).argmin()
-        chosen.append(tries[best])
-        gaps = outcomes[best]
-    return np.array(chosen)
+def _seeds(points: Points, max_k: int, seed: int) -> np.ndarray:
+    """Centers that MLlib's k-means|| draws from all points, in a step for every cluster needed."""
+    settings = KMeans(k=_OVERSAMPLING * max_k, initSteps=max_k, maxIter=0, seed=seed)
+    vectors = points.rows.select(array_to_vector(POINT).alias(settings.getFeaturesCol()))
+    return np.array(settings.fit(vectors).clusterCenters())
+
+
+def _merged(sizes: np.ndarray, means: np.ndarray, count: int) -> np.ndarray:
+    """Ward's method: merge the two groups whose union adds least cost, until ``count`` are left."""
+    sizes, means = sizes[sizes > 0], means[sizes > 0]
+    while len(sizes) > count:
+        gaps = ((means[:, None] - means) ** 2).sum(axis=2)
+        costs = gaps * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
+        np.fill_diagonal(costs, np.inf)
+        pair = list(np.unravel_index(costs.argmin(), costs.shape))
+        mean, size = np.average(means[pair], axis=0, weights=sizes[pair]), sizes[pair].sum()
+        means = np.vstack([np.delete(means, pair, axis=0), mean])
+        sizes = np.append(np.delete(sizes, pair), size)
+    return means

@@ -91,3 +91,11 @@ def test_silhouettes_equal_those_from_all_pairs(table, monkeypatch, inline_group
     ]
     df = table("kind string, point array<double>", rows).coalesce(2)
     assert_rows(silhouettes.silhouette(df, "kind", 2), expected)
+
+
+def test_the_sweep_finds_a_tiny_far_group_among_a_million_points(spark):
+    df = spark.range(1_000_000, numPartitions=4).selectExpr(
+        *(f"if(id % 100000 = 7, 1e4, randn({seed})) AS x{seed}" for seed in (1, 9))
+    )
+    two = by_key(lloyd.sweep_k(kmeans.prepare_points(df), [2, 3], max_iterations=2), "k")[2]
+    assert two.is_best and two.silhouette > 0.999

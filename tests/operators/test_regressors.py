@@ -80,17 +80,28 @@ def test_without_training_rows_every_measure_is_null(table):
         assert tuple(result.counts.values()) == (0, 0, 3)
 
 
-@pytest.mark.parametrize(("max_categories", "least_r2"), [(4_096, 0.95), (10, -1)])
-def test_a_forest_splits_on_more_categories_than_it_has_bins(spark, max_categories, least_r2):
-    df = spark.range(1_000, numPartitions=2).selectExpr(
-        "id", "string(id % 50) AS zone", "id % 2 * 10 AS y"
+@pytest.mark.parametrize("zones", [50, 5_000])
+def test_a_forest_splits_on_more_categories_than_it_has_bins(spark, zones):
+    df = spark.range(10 * zones, numPartitions=2).selectExpr(
+        "id", f"string(id % {zones}) AS zone", "id % 2 * 10 AS y"
     )
-    examples = prepare_examples(df, "y", ["zone"], "id")
-    (result,) = evaluate(examples, RandomForest(max_categories=max_categories))
-    assert result.errors["r2"] > least_r2
+    (result,) = evaluate(prepare_examples(df, "y", ["zone"], "id"), RandomForest())
+    assert result.errors["r2"] > 0.95
     assert result.model.importances == (1.0,)
 
 
+def test_a_forest_takes_more_categories_than_training_rows_up_to_its_limit(spark):
+    df = spark.range(400, numPartitions=2).selectExpr(
+        "id", "string(if(id < 100, id % 4, id)) AS zone", "if(id < 100, id % 2, NULL) AS y"
+    )
+    examples = prepare_examples(df, "y", ["zone"], "id")
+    (result,) = evaluate(examples, RandomForest())
+    assert result.errors["r2"] > 0.95
+    assert examples.score(result.model).where("prediction BETWEEN 0 AND 1").count() == 400
+    with pytest.raises(ValueError, match="zone has 304 values"):
+        examples.fit(RandomForest(max_categories=300))
+
+
 def test_metrics_keep_zeros_and_tell_the_null_class_from_the_total(table):
     rows = [(None, 1.0, 1.0), (None, 3.0, 3.0), ("flat", 2.0, 4.0), ("gone", NAN, 1.0)]
     df = table("kind string, y double, guess double", rows)
