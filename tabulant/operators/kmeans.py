@@ -83,7 +83,7 @@ def assign(points: Points, centers: Centers) -> DataFrame:
 
 def summarize_clusters(points: Points, centers: Centers) -> DataFrame:
     """Per non-empty cluster: ``center`` and ``size``, with the clustering's ``silhouette``."""
-    scores = silhouette(assign(points, centers), "cluster", len(points.feature_names))
+    scores = silhouette(assign(points, centers), "cluster", len(points.feature_names), len(centers))
     return _with_center(scores, centers).select(
         "cluster",
         "center",

@@ -6,11 +6,13 @@ group's spread. So two passes suffice and points are never compared with each ot
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -26,14 +28,19 @@ MAX_INLINE_GROUPS = 32
 PAGE_GROUPS = 20_000
 
 
-def silhouette(points: DataFrame, group: str, width: int) -> DataFrame:
+def silhouette(
+    points: DataFrame, group: str, width: int, max_groups: float = math.inf
+) -> DataFrame:
     """Per non-null ``group``: ``size``, its points' mean ``silhouette``, ``overall_silhouette``.
 
     ``points`` has a ``point`` of ``width`` elements. A point alone in its group scores 0. Both
-    scores are null with fewer than two groups.
+    scores are null with fewer than two groups. If the caller knows of a small ``max_groups``, the
+    groups' totals are not stored in between.
     """
+    is_small = max_groups <= MAX_INLINE_GROUPS
     members = points.select(column(group).alias("key"), POINT).where("key IS NOT NULL")
-    groups = materialize(_describe_groups(members, width))
+    groups = _describe_groups(members, width)
+    groups = groups if is_small else materialize(groups)
     few = groups.take(MAX_INLINE_GROUPS + 1)
     if len(few) <= MAX_INLINE_GROUPS:
         measured = _against_few_groups(members, few)
@@ -43,14 +50,17 @@ def silhouette(points: DataFrame, group: str, width: int) -> DataFrame:
     inner = F.col("to_own") * size / (size - 1)
     score = F.when((size > 1) & (inner != outer), (outer - inner) / F.greatest(inner, outer))
     total = F.sum(score.otherwise(0.0)) if len(few) > 1 else F.lit(None).cast("double")
-    scores = materialize(
-        measured.groupBy("key").agg(F.count("*").alias("size"), total.alias("total"))
-    )
+    scores = measured.groupBy("key").agg(F.count("*").alias("size"), total.alias("total"))
+    if is_small:
+        scores, overall = scores.coalesce(1), F.expr("sum(total) OVER () / sum(size) OVER ()")
+    else:
+        scores = materialize(scores)
+        overall = scores.agg(F.sum("total") / F.sum("size")).scalar()
     return scores.select(
         F.col("key").alias(group),
         "size",
         (F.col("total") / size).alias("silhouette"),
-        scores.agg(F.sum("total") / F.sum("size")).scalar().alias("overall_silhouette"),
+        overall.alias("overall_silhouette"),
     )
 
 
@@ -101,14 +111,14 @@ def _against_many_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("outer"),
     )
     for page in batched(groups.select("id", "mean", "spread").toLocalIterator(), PAGE_GROUPS):
-        nearest = _nearest_in_page(members, page)
-        measured = materialize(measured.withColumn("outer", F.least("outer", nearest)))
+        shared = members.sparkSession.sparkContext.broadcast([*map(np.array, zip(*page))])
+        nearest = F.least("outer", _nearest_in_page(shared))
+        measured = materialize(measured.withColumn("outer", nearest))
+        shared.unpersist()
     return measured
 
 
-def _nearest_in_page(members: DataFrame, page: Sequence[Row]) -> Column:
-    shared = members.sparkSession.sparkContext.broadcast([np.array(part) for part in zip(*page)])
-
+def _nearest_in_page(shared: Broadcast) -> Column:
     @F.arrow_udf("double")
     def nearest(points: pa.Array, own: pa.Array) -> pa.Array:
         return pa.array(nearest_other(as_matrix(points), own.to_numpy(), *shared.value))
