@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, even if ``use`` reads it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def as_struct(schema: StructType | str) -> StructType:
     """A schema given as a type or as DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

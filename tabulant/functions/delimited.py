@@ -27,7 +27,7 @@ def without_byte_order_mark(text: Column) -> Column:
 
 def header_has_tab(text: Column) -> Column:
     """Whether the first line that isn't empty holds a tab."""
-    return text.rlike(r"\A(?:\r?\n)*+[^\t\n]*+\t")
+    return text.rlike(rf"\A{BYTE_ORDER_MARK}?+(?:\r?\n)*+[^\t\n]*+\t")
 
 
 def by_separator(is_tab: Column, cut: Callable[[Column, str], Column], text: Column) -> Column:
@@ -48,6 +48,17 @@ def records(text: Column, separator: str) -> Column:
     return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(record))).otherwise(lines)
 
 
+def chunks(text: Column, separator: str, num_records: int) -> Column:
+    """``text`` cut between records: first its header, then ``num_records`` records at a time.
+
+    A leading byte-order mark is dropped, and an unclosed quote takes the rest into its chunk.
+    """
+    quoted = rf'(?:(?<![^{separator}\n])|(?<=\A{BYTE_ORDER_MARK}))"{_INSIDE_QUOTES}"?+'
+    record = rf'(?:\r?\n)*+(?:[^"\n]++|{quoted}|")++\n?+'
+    chunk = rf"(?<=\A{BYTE_ORDER_MARK}?){record}|(?:{record}){{1,{num_records}}}+"
+    return F.regexp_extract_all(text, F.lit(rf"\G(?:\A{BYTE_ORDER_MARK})?+({chunk})"))
+
+
 def has_open_quote(record: Column, separator: str) -> Column:
     """Whether ``record`` ends inside a quoted field."""
     closed = f'(?:"{_INSIDE_QUOTES}"|(?!"))[^{separator}]*+{separator}'

@@ -14,6 +14,16 @@ def suffix_of(file_name: Column) -> Column:
     return F.when(file_name.contains("."), F.lower(F.substring_index(file_name, ".", -1)))
 
 
+def unescaped(uri: Column) -> Column:
+    """A file's URI with its percent escapes undone."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def name_in_uri(uri: Column) -> Column:
+    """The file name at the end of a URI."""
+    return unescaped(F.substring_index(uri, "/", -1))
+
+
 def stem_of(file_name: Column) -> Column:
     """The name up to its last dot, or all of it without one."""
     return F.regexp_replace(file_name, r"\.[^.]*+\z", "")

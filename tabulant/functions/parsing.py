@@ -38,7 +38,7 @@ SURE_SHAPES = SHAPES | {
     "timestamp_ntz": _SURE_DAY + r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
 }
 
-_TYPE_BITS = {name: 1 << place for place, name in enumerate(SHAPES)}
+TYPE_BITS = {name: 1 << place for place, name in enumerate(SHAPES)}
 
 
 def has_shape(text: Column, shape: str) -> Column:
@@ -57,7 +57,7 @@ def parse(text: Column, data_type: str, shape: str | None = None) -> Column:
 
 def fitting_types(text: Column) -> Column:
     """The types that ``text`` fits, as a bit set; ``bit_and`` gives those a whole column fits."""
-    bits = _TYPE_BITS
+    bits = TYPE_BITS
     whole = text.try_cast("bigint")
     integer_types = (
         F.when(whole.between(-(2**31), 2**31 - 1), bits["int"] | bits["bigint"] | bits["double"])
@@ -76,11 +76,11 @@ def fitting_types(text: Column) -> Column:
 
 def narrowest_type(types: int) -> str:
     """The first type in a bit set from ``fitting_types``; string if there is none."""
-    return next((name for name, bit in _TYPE_BITS.items() if bit & types), "string")
+    return next((name for name, bit in TYPE_BITS.items() if bit & types), "string")
 
 
 def common_type(text: Column) -> Column:
     """Aggregate: the name of the narrowest type that all non-null texts fit."""
-    names = [type_name(narrowest_type(types)) for types in range(1 << len(_TYPE_BITS))]
+    names = [type_name(narrowest_type(types)) for types in range(1 << len(TYPE_BITS))]
     shared = F.bit_and(F.when(text.isNotNull(), fitting_types(text)))
     return constant(names, "array<string>")[F.zeroifnull(shared)]

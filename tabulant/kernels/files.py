@@ -4,13 +4,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 
-_ENTRIES_PER_BATCH = 10_000
-
 
 def write(folder_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write ``(name, body)`` rows as files. A repeated task leaves the same complete files."""
@@ -26,22 +23,18 @@ def write(folder_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.record_batch({"files": [batch.num_rows]})
 
 
-def list_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The visible files directly in each ``folder``."""
+def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``path`` with its file's length and time in microseconds."""
     for batch in batches:
-        for folder_uri in batch["folder"].to_pylist():
-            file_system, folder = _open(folder_uri)
-            entries = file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-            visible = (e for e in entries if e.is_file and not e.base_name.startswith((".", "_")))
-            for page in batched(visible, _ENTRIES_PER_BATCH):
-                yield pa.record_batch(
-                    {
-                        "file_name": [entry.base_name for entry in page],
-                        "file_path": [f"{folder_uri}/{entry.base_name}" for entry in page],
-                        "size_bytes": [entry.size for entry in page],
-                        "micros": [entry.mtime_ns // 1000 for entry in page],
-                    }
-                )
+        opened = map(_open, batch["path"].to_pylist())
+        entries = [file_system.get_file_info(path) for file_system, path in opened]
+        yield pa.record_batch(
+            {
+                "path": batch["path"],
+                "length": [entry.size for entry in entries],
+                "micros": [entry.mtime_ns // 1000 for entry in entries],
+            }
+        )
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:

@@ -2,82 +2,96 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulant.functions import delimited
+from tabulant.functions import delimited, json_text
 from tabulant.functions.parsing import PLAIN_DECIMAL, common_type, parse
 from tabulant.operators.overview import PREVIEW_ROWS
 from tabulant.operators.summary import moments
-from tabulant.operators.uploads import ACCEPTED, PASSED, load_uploads
+from tabulant.operators.uploads import CHUNK_RECORDS, PASSED, cut_uploads, open_chunks
+from tabulant.operators.validation import MIN_COLUMNS, MIN_ROWS
 from tabulant.workspace import shuffle_partitions
 
 _COLUMN_KEY = ("upload_id", "position", "column_name")
 
 
-def preview_uploads(gated: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
+def preview_uploads(
+    gated: DataFrame, count: int = PREVIEW_ROWS, chunk_records: int = CHUNK_RECORDS
+) -> DataFrame:
     """Per column of every accepted upload: its type, whether it has gaps, and its first values."""
-    text = F.col("text")
-    early = F.collect_list(F.when(F.col("row") < count, F.struct("row", text)))
-    return (
-        _cells(gated)
-        .groupBy(*_COLUMN_KEY)
-        .agg(
-            common_type(text).alias("data_type"),
-            F.count("*").alias("num_rows"),
-            F.bool_or(text.isNull()).alias("has_nulls"),
-            F.sort_array(early).text.alias("first_values"),
-        )
+    early = F.collect_list(F.when(F.col("row") < count, F.struct("row", "text")))
+    measures = {"data_type": common_type(F.col("text")), "early": F.map_from_entries(early)}
+    rows = F.sequence(F.lit(0), F.least("num_rows", F.lit(count)) - 1)
+    return _per_column(_cells(gated, chunk_records), measures).select(
+        *_COLUMN_KEY,
+        "data_type",
+        "num_rows",
+        (F.col("null_count") > 0).alias("has_nulls"),
+        F.transform(rows, lambda row: F.col("early")[row]).alias("first_values"),
     )
 
 
-def profile_uploads(gated: DataFrame) -> DataFrame:
+def profile_uploads(gated: DataFrame, chunk_records: int = CHUNK_RECORDS) -> DataFrame:
     """Per column of every accepted upload: gaps, distinct texts and moments.
 
     A column ``is_numeric`` if it has values and all are plain decimals; only then has it moments.
     """
     is_numeric = (F.count("text") > 0) & (F.count("number") == F.count("text"))
-    measures = moments(F.col("number"))
-    return (
-        _cells(gated)
-        .withColumn("number", parse(F.col("text"), "double", PLAIN_DECIMAL))
-        .groupBy(*_COLUMN_KEY)
-        .agg(
-            F.count("*").alias("num_rows"),
-            (F.count("*") - F.count("text")).alias("null_count"),
-            F.count_distinct("text").alias("unique_values"),
-            is_numeric.alias("is_numeric"),
-            *(F.when(is_numeric, value).alias(name) for name, value in measures.items()),
-        )
-    )
+    measures = {"unique_values": F.count_distinct("text"), "is_numeric": is_numeric}
+    measures |= {name: F.when(is_numeric, each) for name, each in moments(F.col("number")).items()}
+    number = parse(F.col("text"), "double", PLAIN_DECIMAL)
+    cells = _cells(gated, chunk_records).withColumn("number", number)
+    return _per_column(cells, measures).select(*_COLUMN_KEY, "num_rows", "null_count", *measures)
 
 
-def _cells(gated: DataFrame) -> DataFrame:
-    """Every cell's ``row`` from 0 and its ``text``, which is null where empty or absent.
+def _cells(gated: DataFrame, chunk_records: int) -> DataFrame:
+    """Every cell's ``row`` and ``place`` from 0 and its ``text``, null where empty or absent.
 
-    Files are shuffled whole, which moves a fraction of the bytes that their cells would and leaves
-    nothing to shuffle afterwards. The gate bounds what one of them can weigh.
+    Chunks are dealt out before they become cells, so that a large file keeps all tasks busy.
     """
     passed = gated.where(F.col("outcome") == PASSED)
-    files = load_uploads(passed.repartition(shuffle_partitions(gated.sparkSession), "upload_id"))
-    entries = F.arrays_zip(
-        F.coalesce("records", F.array()).alias("record"),
-        F.coalesce("objects", F.array()).alias("object"),
-    )
-    accepted = F.when(F.col("verdict") == ACCEPTED, entries)
+    chunks = cut_uploads(passed.select("upload_id", "suffix", "outcome", "body"), chunk_records)
+    chunk_no = F.expr(f"first_row div {chunk_records}")
+    dealt = chunks.repartition(shuffle_partitions(gated.sparkSession), "upload_id", chunk_no)
     texts = F.coalesce(
-        delimited.by_separator(F.col("is_tab"), delimited.fields, F.col("entry.record")),
-        F.transform("names", lambda name: F.col("entry.object")[name]),
+        F.transform("members.value", json_text.shown),
+        delimited.by_separator(F.col("is_tab"), delimited.fields, F.col("record")),
+    )
+    kept = ("upload_id", "suffix", "well_formed", "rows_at_least")
+    return (
+        open_chunks(dealt)
+        .withColumn("rows_at_least", F.expr("coalesce(num_objects, first_row + size(records))"))
+        .select("*", F.posexplode("records").alias("index", "record"))
+        .withColumns({"texts": texts, "row": F.col("first_row") + F.col("index")})
+        .select(*kept, "row", F.posexplode(F.arrays_zip("names", "texts")).alias("place", "cell"))
+        .selectExpr(*kept, "row", "place", "cell.names column_name", "nullif(cell.texts, '') text")
+    )
+
+
+def _per_column(cells: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+    """The ``measures`` of each column of the uploads that turn out to be accepted.
+
+    A delimited file's columns go by place, and a JSON file's by name, in order of first appearance.
+    """
+    upload = Window.partitionBy("upload_id")
+    slot = F.when(F.col("suffix") != "json", F.col("place"))
+    columns = cells.groupBy("upload_id", slot.alias("slot"), "column_name").agg(
+        F.min(F.shiftleft("row", 32) + F.col("place")).alias("first_seen"),
+        F.bool_and("well_formed").alias("well_formed"),
+        F.max("rows_at_least").alias("num_rows"),
+        F.count("text").alias("filled"),
+        *(measure.alias(name) for name, measure in measures.items()),
     )
+    whole_file = {
+        "position": F.row_number().over(upload.orderBy("first_seen")),
+        "num_rows": F.max("num_rows").over(upload),
+        "fit": F.bool_and("well_formed").over(upload) & (F.count("*").over(upload) >= MIN_COLUMNS),
+    }
     return (
-        files.select("upload_id", "names", "is_tab", F.posexplode(accepted).alias("row", "entry"))
-        .withColumn("texts", texts)
-        .select("upload_id", "row", F.posexplode(F.arrays_zip("names", "texts")))
-        .selectExpr(
-            "upload_id",
-            "pos + 1 AS position",
-            "col.names AS column_name",
-            "row",
-            "nullif(col.texts, '') AS text",
-        )
+        columns.withColumns(whole_file)
+        .where(F.col("fit") & (F.col("num_rows") >= MIN_ROWS))
+        .withColumn("null_count", F.col("num_rows") - F.col("filled"))
     )

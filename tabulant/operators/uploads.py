@@ -5,22 +5,26 @@ An upload has ``upload_id``, ``file_name``, ``size_bytes``, ``uploaded_at`` and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulant.functions import delimited
+from tabulant.functions import delimited, json_text
+from tabulant.functions.columns import bind, column, once
 from tabulant.functions.dates import stamp
 from tabulant.functions.delimited import by_separator
 from tabulant.functions.files import suffix_of
 from tabulant.operators.validation import MIN_COLUMNS, MIN_ROWS
-from tabulant.sources.delimited_files import cut_into_records
-from tabulant.sources.json_files import with_objects
 
 # Suffixes that may be uploaded, those among them that can be loaded, and the size limit.
 ALLOWED_SUFFIXES = ("csv", "json", "txt", "pdf", "xlsx", "xls")
 LOADABLE_SUFFIXES = ("csv", "json", "txt")
 MAX_UPLOAD_BYTES = 500 * 1024 * 1024
 
+CHUNK_RECORDS = 10_000
+PART_CHARS = 256 * 1024
+
 PASSED, ACCEPTED = "passed", "accepted"
 
 
@@ -44,55 +48,105 @@ def gate(uploads: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
     )
 
 
-def inspect(gated: DataFrame) -> DataFrame:
-    """The report on ``load_uploads``: each upload's verdict, stored name and size as a table."""
-    return load_uploads(gated).select(
-        "upload_id", "suffix", "verdict", "stored_name", "num_rows", "num_columns"
-    )
-
-
-def load_uploads(gated: DataFrame) -> DataFrame:
+def inspect(gated: DataFrame, chunk_records: int = CHUNK_RECORDS) -> DataFrame:
     """Load what passed the ``gate`` by its format, and give every upload a ``verdict``.
 
     The verdict is the gate's rejection, or else the first of ``unsupported``, ``unreadable``,
     ``empty``, ``too_few_rows``, ``too_few_columns`` and ``accepted`` that applies. A readable file
-    gets ``num_rows``, ``num_columns``, its column ``names``, and its JSON ``objects`` or delimited
-    ``records``. This happens within the file's own row: nothing is shuffled, and no file's damage
-    affects another.
+    gets ``num_rows`` and ``num_columns``. Only each chunk's counts are shuffled, and no file's
+    damage affects another.
     """
-    passed, suffix = F.col("outcome") == PASSED, F.col("suffix")
-    json_body = F.when(passed & (suffix == "json"), F.col("body"))
-    delimited_body = F.when(passed & suffix.isin("csv", "txt"), F.col("body"))
-    loaded = cut_into_records(
-        with_objects(gated, "map<string, string>", json_body).withColumn("body", delimited_body),
-        may_be_tab=suffix == "txt",
+    key, suffix = ("upload_id", "suffix", "outcome", "stored_name"), F.col("suffix")
+    chunks = open_chunks(cut_uploads(gated.select(*key, "body"), chunk_records))
+    has_text = F.bool_or(F.col("chunk").rlike(rf"[^\s{delimited.BYTE_ORDER_MARK}]"))
+    is_readable = F.max("num_objects").isNotNull() | (has_text & F.bool_and("well_formed"))
+    json_keys = F.array_distinct(F.flatten(F.collect_set("members.key")))
+    width = F.when(suffix == "json", F.size(json_keys)).otherwise(F.max(F.array_size("names")))
+    files = chunks.groupBy(*key).agg(
+        F.when(is_readable, F.zeroifnull(F.sum(F.array_size("records")))).alias("num_rows"),
+        F.when(is_readable, width).alias("num_columns"),
     )
-    json_keys = F.array_distinct(F.flatten(F.transform("objects", F.map_keys)))
-    is_readable = F.col("names").isNotNull()
-    rows = F.when(is_readable, F.coalesce(F.array_size("objects"), F.array_size("records")))
-    columns = F.array_size("names")
+    rows, columns = F.col("num_rows"), F.col("num_columns")
     verdict = (
-        F.when(~passed, F.col("outcome"))
+        F.when(F.col("outcome") != PASSED, F.col("outcome"))
         .when(~suffix.isin(*LOADABLE_SUFFIXES), "unsupported")
-        .when(~is_readable, "unreadable")
+        .when(rows.isNull(), "unreadable")
         .when((rows == 0) | (columns == 0), "empty")
         .when(rows < MIN_ROWS, "too_few_rows")
         .when(columns < MIN_COLUMNS, "too_few_columns")
         .otherwise(ACCEPTED)
     )
-    names = F.coalesce(json_keys, F.when(_is_well_formed(), F.col("header")))
-    return loaded.withColumn("names", names).withColumns(
-        {"verdict": verdict, "num_rows": rows.cast("bigint"), "num_columns": columns}
+    return files.select("upload_id", suffix, verdict.alias("verdict"), "stored_name", rows, columns)
+
+
+def in_parts(uploads: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
+    """Each ``body`` in rows of ``part_chars`` characters at most, in the order of ``part_no``."""
+    parts = F.regexp_extract_all("body", F.lit(rf"(?s)\A\z|.{{1,{part_chars}}}+"), 0)
+    others = [name for name in uploads.columns if name != "body"]
+    return uploads.select(*map(column, others), F.posexplode_outer(parts).alias("part_no", "body"))
+
+
+def cut_uploads(gated: DataFrame, chunk_records: int) -> DataFrame:
+    """Replace each loadable ``body`` by rows of one ``chunk``; other uploads keep a row without.
+
+    A delimited file's chunks are its ``header`` and then ``chunk_records`` records each. A JSON
+    file's are its ``num_objects`` objects. ``first_row`` is the number of records before a chunk.
+    This is the only step that sees a whole file, so it should directly follow the scan.
+    """
+    suffix, body, is_tab = F.col("suffix"), F.col("body"), F.col("is_tab")
+    passed, is_json = F.col("outcome") == PASSED, suffix == "json"
+    cut = partial(delimited.chunks, num_records=chunk_records)
+    pieces = F.when(passed & suffix.isin("csv", "txt"), by_separator(is_tab, cut, body)).when(
+        passed & is_json, F.array(delimited.without_byte_order_mark(body))
+    )
+    others = [column(name) for name in gated.columns if name != "body"]
+    header = F.when(~is_json, F.get("pieces", 0))
+    first_row = F.greatest(F.col("piece_no") - 1, F.lit(0)).cast("bigint") * chunk_records
+    return (
+        gated.withColumn("is_tab", (suffix == "txt") & delimited.header_has_tab(body))
+        .select(*others, is_tab, once(pieces).alias("pieces"))
+        .select(*others, is_tab, once(header).alias("header"), "pieces")
+        .select(*others, is_tab, "header", F.posexplode_outer("pieces").alias("piece_no", "piece"))
+        .withColumn("objects", once(json_text.objects(F.when(is_json, F.col("piece")))))
+        .withColumns(
+            {"num_objects": F.array_size("objects"), "piece": F.when(~is_json, F.col("piece"))}
+        )
+        .select("*", F.posexplode_outer("objects").alias("object_no", "object"))
+        .select(
+            *others,
+            is_tab,
+            "header",
+            "num_objects",
+            (~is_json & (F.col("piece_no") == 0)).alias("is_header"),
+            F.coalesce("object_no", first_row).alias("first_row"),
+            F.coalesce("object", "piece").alias("chunk"),
+        )
     )
 
 
-def _is_well_formed() -> Column:
-    """A delimited text that isn't blank, closes its quotes and has no record beyond its header."""
-    widths = F.transform(
-        "records", lambda record: by_separator(F.col("is_tab"), delimited.field_count, record)
+def open_chunks(chunks: DataFrame) -> DataFrame:
+    """Add each chunk's ``records``, column ``names`` and, for a JSON object, its ``members``.
+
+    A chunk is ``well_formed`` if it closes its quotes and has no record beyond its header.
+    """
+    is_json, is_tab, chunk = F.col("suffix") == "json", F.col("is_tab"), F.col("chunk")
+    lines = F.col("lines")
+    header = F.get(by_separator(is_tab, delimited.records, F.col("header")), 0)
+    widths = F.transform(lines, lambda line: by_separator(is_tab, delimited.field_count, line))
+    open_quote = by_separator(is_tab, delimited.has_open_quote, F.try_element_at(lines, F.lit(-1)))
+    parsed = F.struct(
+        json_text.members(F.when(is_json, chunk)).alias("members"),
+        F.when(~is_json, by_separator(is_tab, delimited.records, chunk)).alias("lines"),
+        bind(header, lambda line: by_separator(is_tab, delimited.fields, line)).alias("fields"),
+    )
+    records = F.when(is_json, F.array_compact(F.array(chunk))).when(~F.col("is_header"), lines)
+    results = F.struct(
+        records.alias("records"),
+        F.coalesce("members.key", "fields").alias("names"),
+        (is_json | (~open_quote & (F.array_max(widths) <= F.size("fields")))).alias("well_formed"),
     )
     return (
-        F.col("body").rlike(rf"[^\s{delimited.BYTE_ORDER_MARK}]")
-        & ~F.col("open_quote")
-        & (F.zeroifnull(F.array_max(widths)) <= F.size("header"))
+        chunks.select("*", F.inline(F.array(parsed)))
+        .select("*", F.inline(F.array(results)))
+        .drop("lines", "fields")
     )

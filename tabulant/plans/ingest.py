@@ -5,14 +5,17 @@ Each job writes new Parquet tables below ``folder`` and returns rows read back f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabulant.operators.uploads import MAX_UPLOAD_BYTES, PASSED, gate, inspect
+from tabulant.operators.uploads import MAX_UPLOAD_BYTES, PASSED, gate, in_parts, inspect
 from tabulant.sources.csv_lines import parse_declared
 from tabulant.sources.delimited_files import parse_delimited_files
-from tabulant.sources.json_files import parse_json_files
+from tabulant.sources.file_sets import open_files
+from tabulant.sources.json_files import detect_layouts, json_cells, parse_json_files
 from tabulant.sources.tables import on_all_cores, write_table
 
 _STATUS = "status"
@@ -21,11 +24,13 @@ _STATUS = "status"
 def take_in_uploads(
     uploads: DataFrame, folder: str, max_bytes: int = MAX_UPLOAD_BYTES
 ) -> DataFrame:
-    """Store the uploads that pass the gate in ``kept``, and all verdicts in ``report``."""
-    gated, passed = gate(uploads, max_bytes), F.col("outcome") == PASSED
-    kept = write_table(on_all_cores(gated.where(passed)), f"{folder}/kept")
-    turned_away = gated.where(~passed).withColumn("body", F.lit(None).cast("string"))
-    return write_table(inspect(kept.unionByName(turned_away)), f"{folder}/report")
+    """Store the uploads that pass the gate in ``kept``, and all verdicts in ``report``.
+
+    A long body is kept as several rows, to be joined in the order of ``part_no``.
+    """
+    gated = gate(uploads, max_bytes)
+    write_table(in_parts(gated.where(F.col("outcome") == PASSED)), f"{folder}/kept")
+    return write_table(inspect(gated), f"{folder}/report")
 
 
 def load_declared_csv(lines: DataFrame, schema: StructType | str, folder: str) -> DataFrame:
@@ -65,5 +70,38 @@ def load_delimited_files(files: DataFrame, schema: StructType | str, folder: str
     return _loaded(write_table(records, folder, [_STATUS]))
 
 
+def load_json_tables(files: DataFrame, folder: str) -> DataFrame:
+    """Every value of JSON files of unknown schema and layout, each file typed on its own.
+
+    The values are written to ``cells``, and the unreadable files with their reason to ``refused``.
+    """
+    layouts = detect_layouts(on_all_cores(files.select("file_id", "body")), "file_id")
+    write_table(layouts.select("file_id", "problem").dropna(), f"{folder}/refused")
+    return write_table(json_cells(layouts, "file_id"), f"{folder}/cells")
+
+
+def load_folder(
+    spark: SparkSession, path: str, folder: str, types: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The records of all CSV, text and JSON files below ``path``, each with its ``file_name``.
+
+    ``types`` chooses columns and what to convert them to; the default is all, as inferred. The
+    table is written to ``records``, and the unreadable files with their reason to ``refused``.
+    """
+    files = open_files(spark, path)
+    write_table(files.refused(), f"{folder}/refused")
+    return write_table(files.table(types or files.infer_types(), "file_name"), f"{folder}/records")
+
+
+def describe_folder(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Type, gaps and volume of every column of the files below ``path``.
+
+    They are written to ``columns``, and the unreadable files with their reason to ``refused``.
+    """
+    files = open_files(spark, path)
+    write_table(files.refused(), f"{folder}/refused")
+    return write_table(files.describe(), f"{folder}/columns")
+
+
 def _loaded(stored: DataFrame) -> DataFrame:
     return stored.where(F.col(_STATUS) == "loaded").drop(_STATUS)

@@ -14,18 +14,18 @@ from tabulant.functions.delimited import by_separator
 from tabulant.functions.parsing import PLAIN_DECIMAL, parse
 
 
-def cut_into_records(files: DataFrame, may_be_tab: Column | None = None) -> DataFrame:
+def cut_into_records(files: DataFrame) -> DataFrame:
     """Cut each ``body`` into a header and records.
 
     Adds ``is_tab``, ``header`` (the column names), ``records`` (the text of each record after the
     header) and ``open_quote`` (whether the text ends inside a quoted field). A file is
-    tab-separated if its header holds a tab, unless ``may_be_tab`` is false for it.
+    tab-separated if its header holds a tab.
     """
     has_tab = delimited.header_has_tab(F.col("_text"))
     is_tab, everything = F.col("is_tab"), F.col("_all_records")
     return (
         files.withColumn("_text", delimited.without_byte_order_mark(F.col("body")))
-        .withColumn("is_tab", has_tab if may_be_tab is None else may_be_tab & has_tab)
+        .withColumn("is_tab", has_tab)
         .withColumn("_all_records", once(by_separator(is_tab, delimited.records, F.col("_text"))))
         .withColumns(
             {

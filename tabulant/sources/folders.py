@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulant.functions.files import size_text
+from tabulant.functions.files import size_text, unescaped
 from tabulant.kernels import files
 from tabulant.sources.tables import on_all_cores, small_table
+from tabulant.workspace import shared_folder
 
 
 class Folder:
@@ -27,6 +28,10 @@ class Folder:
         """The absolute location, with the scheme of the file system that holds it."""
         return self._file_system.makeQualified(self._root).toString()
 
+    def exists(self) -> bool:
+        """Whether anything lies at the path, which may be a glob."""
+        return bool(self._file_system.globStatus(self._root))
+
     def create(self) -> None:
         """Make the folder, which must not exist yet."""
         if self._file_system.exists(self._root):
@@ -79,6 +84,7 @@ def write_files(df: DataFrame, folder: str, name: Column, body: Column) -> int:
     are skipped.
     """
     target = Folder(df.sparkSession, folder)
+    _require_shared(df.sparkSession, target.uri())
     target.create()
     contents = df.where(body.isNotNull()).select(
         name.alias("name"), body.cast("binary").alias("body")
@@ -90,17 +96,49 @@ def write_files(df: DataFrame, folder: str, name: Column, body: Column) -> int:
 def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """Name, path, size and time of the files directly in ``folders``, without opening any.
 
-    Executors do the listing, each folder in a task of its own. Spark's ``binaryFile`` source would
-    leave out empty files. Names that start with a dot or underscore are bookkeeping and skipped.
+    This is a scan of Spark's own file index, divided among tasks like any other. That scan passes
+    over empty files, so tasks look those up. Names that start with a dot or underscore are
+    bookkeeping and skipped.
     """
-    uris = small_table(spark, [(Folder(spark, path).uri(),) for path in folders], "folder string")
-    entries = uris.mapInArrow(
-        files.list_entries, "file_name string, file_path string, size_bytes bigint, micros bigint"
+    uris = [each.uri() for each in (Folder(spark, path) for path in folders) if each.exists()]
+    for uri in uris:
+        _require_shared(spark, uri)
+    scan = spark.read.load(uris, "binaryFile", recursiveFileLookup=True)
+    filled = scan.selectExpr("path", "length", "unix_micros(modificationTime) AS micros")
+    paths = small_table(spark, zip(scan.inputFiles()), "uri string")
+    paths = paths.select(unescaped(F.col("uri")).alias("path"))
+    empty = paths.join(filled, "path", "left_anti").mapInArrow(files.look_up, filled.schema)
+    return (
+        filled.union(empty)
+        .where(F.regexp_replace("path", "/[^/]*$", "").isin(uris))
+        .select(
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("path").alias("file_path"),
+            F.col("length").alias("size_bytes"),
+            size_text(F.col("length")).alias("size_text"),
+            F.timestamp_micros("micros").alias("modified_at"),
+        )
     )
-    return entries.select(
-        "file_name",
-        "file_path",
-        "size_bytes",
-        size_text(F.col("size_bytes")).alias("size_text"),
-        F.timestamp_micros("micros").alias("modified_at"),
+
+
+def file_signature(spark: SparkSession, path: str) -> dict[str, int]:
+    """The number and total size of the files at or below ``path``, and a digest of their listing.
+
+    It changes with any file's name, size or time, and no file is opened for it.
+    """
+    if not Folder(spark, path).exists():
+        raise ValueError(f"No such file or folder: {path}")
+    listing = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
+    totals = listing.selectExpr(
+        "count(*) AS files",
+        "sum(length) AS bytes",
+        "bit_xor(xxhash64(path, length, modificationTime)) AS digest",
     )
+    return totals.first().asDict()
+
+
+def _require_shared(spark: SparkSession, uri: str) -> None:
+    """On a cluster, a local path differs from machine to machine, outside the shared folder."""
+    if uri.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        if not f"{uri}/".startswith(Folder(spark, shared_folder(spark)).uri() + "/"):
+            raise ValueError(f"{uri} is not known to be shared by all executors")

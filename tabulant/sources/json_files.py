@@ -1,45 +1,23 @@
-"""JSON files stored one per row. A file is readable if it is one array of objects and no more."""
+"""JSON files stored one per row, as their ``body``. A repeated key's last value counts."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from tabulant.functions.columns import as_struct, once, quoted
+from tabulant.functions import json_text
+from tabulant.functions.columns import as_struct, bind, once
 from tabulant.functions.delimited import without_byte_order_mark
 from tabulant.functions.parsing import parse
-from tabulant.kernels import json_fields
-from tabulant.kernels.json_fields import KIND_BITS
+from tabulant.operators.joins import lookup_join
 from tabulant.sources.tables import on_all_cores
 from tabulant.workspace import materialize
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damaged",
-}
-
-
-def with_objects(files: DataFrame, object_type: str, body: Column | None = None) -> DataFrame:
-    """Add ``objects``, the file's array with elements of ``object_type``; null if unreadable."""
-    # Spark's parser stops after the first value. Inside an envelope it has to read to the end of
-    # the body, so that anything after the array is noticed.
-    envelope = F.concat(
-        F.lit('{"documents": ['),
-        without_byte_order_mark(F.col("body") if body is None else body),
-        F.lit('], "complete": true}'),
-    )
-    schema = f"documents array<array<{object_type}>>, complete boolean, damaged string"
-    objects = F.expr(
-        """CASE WHEN _parsed.complete AND _parsed.damaged IS NULL AND size(_parsed.documents) = 1
-                 AND forall(get(_parsed.documents, 0), element -> element IS NOT NULL)
-                THEN get(_parsed.documents, 0) END"""
-    )
-    parsed = once(F.from_json(envelope, schema, _STRICT_JSON))
-    return files.withColumn("_parsed", parsed).withColumn("objects", objects).drop("_parsed")
+NO_TABLE = "Not an array of objects, an object of columns or one object per line"
 
 
 def parse_json_files(
@@ -47,76 +25,182 @@ def parse_json_files(
 ) -> DataFrame:
     """One typed row per object, with ``keep``, ``readable`` and ``record_no``.
 
-    Nested objects of ``schema`` are flattened to ``<outer>_<inner>`` columns. A value of the wrong
-    kind, such as ``"12"`` for a number, is null and leaves the rest of its record alone. A file
-    without records gives one row with a null ``record_no``, so that it can be accounted for.
+    A file is readable if it is one array of objects and no more. Nested objects of ``schema`` are
+    flattened to ``<outer>_<inner>`` columns. A value of the wrong kind, such as ``"12"`` for a
+    number, is null and leaves the rest of its record alone. A file without records gives one row
+    with a null ``record_no``, so that it can be accounted for.
     """
     struct = as_struct(schema)
-    untyped = ", ".join(f"{quoted(name)}: variant" for name in struct.names)
     records = (
-        with_objects(files, f"struct<{untyped}>")
-        .withColumn("readable", F.col("objects").isNotNull())
-        .select(*keep, "readable", F.posexplode_outer("objects").alias("_index", "_object"))
+        files.withColumn("_objects", once(json_text.objects(_document())))
+        .withColumn("readable", F.col("_objects").isNotNull())
+        .select(*keep, "readable", F.posexplode_outer("_objects").alias("_index", "_object"))
+        .withColumn("_record", once(_typed(F.col("_object"), struct)))
     )
-    values = [
-        flat
-        for field in struct
-        for flat in _flattened(F.col("_object")[field.name], field.name, field.dataType)
-    ]
+    values = (flat for f in struct for flat in _flattened(F.col("_record"), f.name, f.name, struct))
     return records.select(*keep, "readable", (F.col("_index") + 1).alias("record_no"), *values)
 
 
 def infer_json_fields(files: DataFrame) -> DataFrame:
     """One row per dotted ``field_path`` in any record: its type and how often it is missing.
 
-    Objects are entered to any depth, arrays are not. Each task tallies its own files, so only
-    tallies are shuffled.
+    Only files that are one array of objects count. Objects are entered to any depth, arrays are
+    not. Each level is one aggregate, which passes on tallies and the distinct objects below it.
     """
-    bodies = files.select(without_byte_order_mark(F.col("body")).alias("body"))
-    tallies = on_all_cores(bodies).mapInArrow(json_fields.tally, json_fields.TALLY_SCHEMA)
-    paths = materialize(
-        tallies.groupBy("field_path").agg(
-            F.bit_or("kinds").alias("kinds"),
+    value, rows = F.col("value"), F.col("rows")
+    # Keys with dots can spell one path twice in a record. Only such records need telling apart.
+    record = F.when(value.rlike(r'\.(?:[^"\\.]|\\.)*+":'), F.md5(value))
+    level = (
+        on_all_cores(files.select("body"))
+        .select(F.explode(json_text.objects(_document())).alias("value"))
+        .select(F.array().cast("array<string>").alias("path"), record.alias("record"), value)
+        .withColumn("rows", F.lit(1))
+    )
+    # A member without a key counts the records themselves.
+    children, tallies = F.array_append(json_text.members(value), F.lit(None)), []
+    while not tallies or not level.isEmpty():
+        cells = level.select("path", "record", rows, F.explode(children).alias("member"))
+        inner = F.col("member.value")
+        groups = cells.groupBy(
+            F.array_append("path", F.col("member.key")).alias("path"),
+            "record",
+            json_text.kind(inner).alias("kind"),
+            F.when(inner.startswith("{"), inner).alias("value"),
+        )
+        tallies.append(materialize(groups.agg(F.sum(rows).alias("rows"))))
+        level, children = tallies[-1].where(value.isNotNull()), json_text.members(value)
+
+    def records_with(count: Column) -> Column:
+        return F.when(F.col("record").isNull(), F.sum(count)).otherwise(F.max(count))
+
+    is_field = F.col("path")[0].isNotNull()
+    num_rows = F.lit(tallies[0].where(~is_field).agg(F.sum(rows)).first()[0]).cast("bigint")
+    return (
+        reduce(DataFrame.union, tallies)
+        .where(is_field)
+        .groupBy(F.array_join("path", ".").alias("field_path"), "record")
+        .agg(
+            F.bit_or("kind").alias("kinds"),
+            records_with(rows).alias("present"),
+            records_with(F.when(F.col("kind") != 0, rows).otherwise(0)).alias("filled"),
+        )
+        .groupBy("field_path")
+        .agg(
+            json_text.type_of(F.bit_or("kinds")).alias("data_type"),
             F.sum("present").alias("present_count"),
-            F.sum("filled").alias("filled"),
+            (num_rows - F.sum("filled")).alias("null_count"),
+            num_rows.alias("num_rows"),
         )
     )
-    records = paths.where(F.col("field_path").isNull()).first()
-    num_rows = F.lit(records.present_count if records else 0).cast("bigint")
-    data_type = F.when(F.col("kinds") == KIND_BITS["bigint"] | KIND_BITS["double"], "double")
-    for name, bit in KIND_BITS.items():
-        data_type = data_type.when(F.col("kinds") == bit, name)
-    return paths.where(F.col("field_path").isNotNull()).select(
-        "field_path",
-        data_type.otherwise("string").alias("data_type"),
-        "present_count",
-        (num_rows - F.col("filled")).alias("null_count"),
-        num_rows.alias("num_rows"),
+
+
+def detect_layouts(files: DataFrame, key: str) -> DataFrame:
+    """A stored table of each file's ``key`` and its ``objects``, ``columns`` or ``problem``.
+
+    The first layout that fits counts: one array of objects; one object of columns, each an object
+    from row labels to values; one object per line.
+    """
+    document = _document()
+    columns = bind(
+        json_text.members(json_text.whole(json_text.marked(document), "string")),
+        lambda found: F.when(json_text.all_objects(found.value).isNotNull(), found),
+    )
+    lines = F.filter(F.split(document, "\n"), lambda line: line.rlike(r"[^ \t\r]"))
+    per_line = F.transform(lines, lambda line: json_text.whole(json_text.marked(line), "string"))
+    opens_object = document.rlike(r"\A\s*+\{")
+    objects = F.when(~opens_object, json_text.objects(document)).when(
+        F.col("columns").isNull(), json_text.all_objects(per_line)
     )
+    unfit = F.col("objects").isNull() & F.col("columns").isNull()
+    return materialize(
+        files.select(key, "body", once(F.when(opens_object, columns)).alias("columns"))
+        .select(key, "columns", once(objects).alias("objects"))
+        .withColumn("problem", F.when(unfit, NO_TABLE))
+    )
+
 
+def json_records(layouts: DataFrame, key: str) -> DataFrame:
+    """One row per record of ``detect_layouts``: ``key``, ``row_label``, ``names`` and ``values``.
 
-def _flattened(value: Column, name: str, data_type: DataType) -> Iterator[Column]:
-    if not isinstance(data_type, StructType):
-        yield _typed(value, data_type).alias(name)
+    Records without a label of their own are labelled by their position from 0.
+    """
+    listed = (
+        layouts.select(key, F.posexplode("objects"))
+        .withColumn("members", once(json_text.members(F.col("col"))))
+        .selectExpr(key, "string(pos) row_label", "members.key names", "members.value values")
+    )
+    cells = (
+        layouts.select(key, F.col("columns.key").alias("names"), F.posexplode("columns.value"))
+        .select(
+            key,
+            "names",
+            F.col("pos").alias("place"),
+            F.posexplode(json_text.written_members(F.col("col"))),
+        )
+        .groupBy(key, "names", F.col("col.key").alias("row_label"))
+        .agg(F.expr("sort_array(collect_list(struct(pos, place, col.value)), false) AS cells"))
+    )
+    values = "transform(names, (_, i) -> get(cells, int(array_position(cells.place, i)) - 1).value)"
+    return listed.union(cells.selectExpr(key, "row_label", "names", values))
+
+
+def json_cells(layouts: DataFrame, key: str) -> DataFrame:
+    """Every file as a table of its own: one row per label and column, absent values too.
+
+    ``data_type`` is the column's within its file. Strings never become numbers or dates.
+    """
+    records = materialize(json_records(layouts, key))
+    columns = (
+        records.select(key, F.inline(F.arrays_zip("names", "values")))
+        .groupBy(key, F.col("names").alias("column_name"))
+        .agg(json_text.type_of(F.bit_or(json_text.kind(F.col("values")))).alias("data_type"))
+    )
+    value = F.col("value")
+    return (
+        lookup_join(records, materialize(columns), key, "inner")
+        .withColumn("value", F.expr("get(values, int(array_position(names, column_name)) - 1)"))
+        .select(
+            key,
+            "row_label",
+            "column_name",
+            "data_type",
+            json_text.string(value).alias("string_value"),
+            json_text.number(value).alias("number_value"),
+            json_text.shown(value).alias("shown"),
+        )
+    )
+
+
+def _document() -> Column:
+    return without_byte_order_mark(F.col("body"))
+
+
+def _flattened(parent: Column, field: str, name: str, struct: StructType) -> Iterator[Column]:
+    inner = struct[field].dataType
+    if not isinstance(inner, StructType):
+        yield parent[field].alias(name)
         return
-    for field in data_type:
-        inner = F.try_variant_get(value, f'$["{field.name}"]', "variant")
-        yield from _flattened(inner, f"{name}_{field.name}", field.dataType)
+    for child in inner.names:
+        yield from _flattened(parent[field], child, f"{name}_{child}", inner)
 
 
 def _typed(value: Column, data_type: DataType) -> Column:
-    """A variant as ``data_type``, only if JSON wrote it as that kind of value."""
-    if isinstance(data_type, ArrayType):
-        elements = value.try_cast("array<variant>")
-        all_fit = F.forall(
-            elements,
-            lambda item: F.is_variant_null(item) | _typed(item, data_type.elementType).isNotNull(),
+    """A value as ``data_type``, only if JSON wrote it as that kind of value."""
+    if isinstance(data_type, StructType):
+        return bind(
+            json_text.picked(value, data_type.names),
+            lambda found: F.struct(
+                *(_typed(found[i], f.dataType).alias(f.name) for i, f in enumerate(data_type))
+            ),
         )
-        return F.when(all_fit, value.try_cast(data_type))
-    name, kind = data_type.simpleString(), F.schema_of_variant(value)
+    if isinstance(data_type, ArrayType):
+
+        def if_all_fit(items: Column) -> Column:
+            typed = F.transform(items, lambda item: _typed(item, data_type.elementType))
+            return F.when(F.size(F.array_compact(typed)) == F.size(F.array_compact(items)), typed)
+
+        return bind(json_text.elements(value), if_all_fit)
+    name = data_type.simpleString()
     if name == "double":
-        is_number = F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-        return F.when(is_number, value.try_cast(name))
-    if name in ("int", "bigint", "boolean"):
-        return F.when(kind == ("BOOLEAN" if name == "boolean" else "BIGINT"), value.try_cast(name))
-    return parse(F.when(kind == "STRING", value.cast("string")), name)
+        return json_text.number(value)
+    return parse(value if name in ("int", "bigint", "boolean") else json_text.string(value), name)

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+import warnings
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tabulant.functions.delimited import COMMA, TAB
+from tabulant.functions.columns import as_struct
+from tabulant.sources.file_sets import TEXT_FORMATS, FileSet, open_files
+from tabulant.sources.folders import Folder
+
+FORMATS = (*TEXT_FORMATS, "jsonl", "parquet")
+
+_DAMAGED = "_corrupt_record"
+
 
-FORMATS = ("csv", "json", "jsonl", "txt", "parquet")
+class UnreadableDataset(ValueError):
+    """No table can be read at a path. The message says why, in one line."""
 
 
 def load_dataset(
@@ -16,40 +25,47 @@ def load_dataset(
     path: str,
     file_format: str | None = None,
     schema: StructType | str | None = None,
-    **options,
 ) -> DataFrame:
     """Read a file, folder or glob as one table.
 
-    The format is the path's suffix, in any case, unless ``file_format`` names it. ``json`` files
-    each hold one array of objects and ``jsonl`` files one object per line. ``txt`` is
-    tab-separated if its header holds a tab, else comma-separated. Without a ``schema`` the types
-    are inferred in an extra pass. ``options`` go to Spark's reader: ``samplingRatio`` infers from
-    part of the rows, and ``multiLine`` allows line breaks in quoted fields at the price of one
-    task per file.
+    The format is ``file_format``, else the path's suffix in any case, else each file's own.
+    ``open_files`` describes ``csv``, ``txt`` and ``json``; ``jsonl`` is one object per line in
+    files of any size. Columns are united by name. A ``schema`` picks columns by name and types
+    them; without one the types are inferred from all records.
+
+    Unreadable files are left out with a warning. If they are all there is, or if there is nothing
+    at the path, ``UnreadableDataset`` is raised.
     """
-    path = str(path)
-    file_format = (file_format or _suffix(path)).lower()
-    if file_format not in FORMATS:
-        raise ValueError(f"Unsupported file format: .{file_format}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    if file_format == "parquet":
-        return reader.options(**options).parquet(path)
-    if file_format in ("json", "jsonl"):
-        return reader.option("multiLine", file_format == "json").options(**options).json(path)
-    separator = _separator(spark, path) if file_format == "txt" else COMMA
-    return _delimited(reader, separator, infer=schema is None).options(**options).csv(path)
+    path, suffix = str(path), _suffix(str(path))
+    file_format = (file_format or (suffix if suffix in FORMATS else "")).lower()
+    location = Folder(spark, path)
+    if file_format not in FORMATS and (file_format or not location.exists()):
+        raise UnreadableDataset(f"Unsupported file format: .{file_format or suffix}")
+    if not location.exists():
+        raise UnreadableDataset(f"No such file or folder: {path}")
+    if file_format in ("parquet", "jsonl"):
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        table = reader.parquet(path) if file_format == "parquet" else reader.json(path)
+        if file_format == "jsonl" and _DAMAGED in table.columns:
+            raise UnreadableDataset(f"Not every line of {path} is a JSON object")
+        return table
+
+    files = open_files(spark, path, file_format)
+    _report_refusals(files)
+    if schema is None:
+        return files.table(files.infer_types())
+    return files.table({field.name: field.dataType.simpleString() for field in as_struct(schema)})
 
 
 def _suffix(path: str) -> str:
     _, dot, suffix = path.rstrip("/").rpartition("/")[2].rpartition(".")
-    return suffix if dot else ""
-
-
-def _separator(spark: SparkSession, path: str) -> str:
-    header = spark.read.text(path).where(F.col("value") != "").first()
-    return TAB if header and TAB in header.value else COMMA
+    return suffix.lower() if dot else ""
 
 
-def _delimited(reader: DataFrameReader, separator: str, infer: bool) -> DataFrameReader:
-    """RFC 4180: a quote is escaped by doubling it, not by Spark's default backslash."""
-    return reader.options(header=True, sep=separator, escape='"', inferSchema=infer)
+def _report_refusals(files: FileSet) -> None:
+    num_files, num_refused = files.files.selectExpr("count(*)", "count(problem)").first()
+    if num_refused:
+        reason = "Cannot read {}: {}".format(*files.refused().orderBy("file_name").first())
+        if num_refused == num_files:
+            raise UnreadableDataset(reason)
+        warnings.warn(f"Left out {num_refused} of {num_files} files. {reason}", stacklevel=3)

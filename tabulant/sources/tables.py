@@ -12,9 +12,14 @@ from pyspark.sql.types import StructType
 from tabulant.functions.columns import as_struct
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where the table ``name`` lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` in ``data_dir``, be it one file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def stream_table(

@@ -39,6 +39,29 @@ def read_objects(body):
     return document if is_table else None
 
 
+def read_json_table(body):
+    """(column names, records by row label) of a JSON text in any layout, or None if it has none."""
+
+    def load(text):
+        try:
+            return json.loads(text, parse_constant=int)
+        except ValueError:
+            return None
+
+    text = (body or "").removeprefix("\ufeff")
+    document = load(text)
+    if isinstance(document, dict) and all(isinstance(c, dict) for c in document.values()):
+        labels = dict.fromkeys(label for column in document.values() for label in column)
+        return list(document), {x: {name: c.get(x) for name, c in document.items()} for x in labels}
+    objects = read_objects(text)
+    if objects is None:
+        objects = [load(line) for line in text.split("\n") if line.strip()] or [None]
+    if not all(isinstance(each, dict) for each in objects):
+        return None
+    names = dict.fromkeys(name for each in objects for name in each)
+    return list(names), {str(position): each for position, each in enumerate(objects)}
+
+
 def parse(text, data_type):
     """A field's value, or None if it is empty or doesn't fit."""
     shape, convert = {

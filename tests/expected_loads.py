@@ -105,6 +105,55 @@ def json_fields(files):
         yield path, _json_type(filled), len(values), len(records) - len(filled), len(records)
 
 
+def json_tables(files):
+    for file_id, body in files:
+        names, records = plain.read_json_table(body) or ([], {})
+        for name in names:
+            values = {label: record.get(name) for label, record in records.items()}
+            data_type = _json_type([value for value in values.values() if value is not None])
+            for label, value in values.items():
+                text = value if isinstance(value, str) else None
+                number = float(value) if type(value) in (int, float) else None
+                yield file_id, label, name, data_type, text, number, _as_text(value)
+
+
+def file_records(name, body):
+    """(column names, records as texts by name) of a real file, or None if it is refused."""
+    suffix = name.rpartition(".")[2].lower()
+    if suffix == "json" and (found := plain.read_json_table(body)):
+        names, records = found
+        return names, [{key: _as_text(v) or None for key, v in r.items()} for r in records.values()]
+    if suffix not in ("csv", "txt"):
+        return None
+    if (records := plain.read_delimited(body, "," if suffix == "csv" else None)) is None:
+        return None
+    header, *records = records or [[]]
+    names, written = [], [field or f"Unnamed: {i}" for i, field in enumerate(header)]
+    for field in written:
+        options = (f"{field}.{n}" for n in range(1, 99) if f"{field}.{n}" not in written + names)
+        names.append(next(options) if field in names else field)
+    return names, [dict(zip(names, plain.padded(record, len(names)))) for record in records]
+
+
+def file_columns(files):
+    loaded = [found for name, body in files if (found := file_records(name, body))]
+    records = [record for _, own in loaded for record in own]
+    widths, rows = {"boolean": 1, "int": 4, "date": 4}, []
+    for name in {name for names, _ in loaded for name in names}:
+        values = [record[name] for record in records if record.get(name)]
+        data_type, gaps = plain.infer_type(values), len(records) - len(values)
+        size = widths.get(data_type, 8) * len(values)
+        size = len("".join(values).encode()) if data_type == "string" else size
+        rows.append((name, data_type, sum(name in n for n, _ in loaded), len(records), gaps, size))
+    return [(*row, sum(each[-1] for each in rows) / 2**20) for row in rows]
+
+
+def _as_text(value):
+    if value is None or isinstance(value, str):
+        return value
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+
 def _json_type(values):
     kinds = {type(value) for value in values}
     if kinds == {int} and all(-(2**63) <= value < 2**63 for value in values):
@@ -116,18 +165,13 @@ def _json_type(values):
 
 
 def _upload_columns(uploads):
-    def as_text(value):
-        if value is None or isinstance(value, str):
-            return value
-        return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-
     for (*_, body), (upload_id, suffix, verdict, *_) in zip(uploads, intake(uploads)):
         if verdict != "accepted":
             continue
         if suffix == "json":
             objects = plain.read_objects(body)
             header = list(dict.fromkeys(key for record in objects for key in record))
-            records = [[as_text(record.get(key)) for key in header] for record in objects]
+            records = [[_as_text(record.get(key)) for key in header] for record in objects]
         else:
             header, *records = plain.read_delimited(body, "," if suffix == "csv" else None)
         columns = zip(*(plain.padded(record, len(header)) for record in records))

@@ -5,7 +5,7 @@ import random
 from datetime import datetime
 
 from tabulant.operators.upload_columns import preview_uploads, profile_uploads
-from tabulant.operators.uploads import MAX_UPLOAD_BYTES, gate
+from tabulant.operators.uploads import MAX_UPLOAD_BYTES, gate, in_parts, inspect
 from tabulant.plans import ingest
 from tabulant.queries.datasets import LEDGER_SCHEMA, WEATHER_SCHEMA
 from tabulant.sources.delimited_files import parse_delimited_files
@@ -25,6 +25,18 @@ JSON_BODIES = [
     '[{"temp_c": 1e2, "rain_mm": 12345678901234567890123, "wind": null, "flags": [], "ok": true}]',
     '[{"temp_c": 0.1234567890123456789, "big": 9223372036854775808, "never": null, "": 1}]',
     json.dumps([{"observed_on": "2024-02-29", "wind": {"speed": 3}}] * 2, indent=2),
+    *('[{"station":"a"}]], "x": [1', '[{"station":"b"}]], "complete": true} junk', '[{}], "x": 1'),
+    *('[{}]}}', '[{}], "": [{}]', '["{}"]', '[{"a": "\\"}]', '[{"a": "\t"}]', '[{"a": 01}]'),
+    '[{"station":"e","wind":{"speed":3,"x":{"k":1,"k":2}}},{"station":"e2"}]',
+    '[{"station": "first", "station": "\'last\\"", "wind": {"speed": 1, "speed": null}}]',
+    '[{"wind": {"speed": 1}, "wind": 2, "flags": ["{", "[1]", "\'"], "temp_c": -0.0}]',
+    "[" + '{"deep": ' * 12 + "1" + "}" * 12 + "]",
+]
+LAYOUT_BODIES = [
+    '{"a": {"0": 1, "x": 2.5, "0": 3}, "b": {"y": "1", "x": null}, "c": {}}',
+    '{"a": {"gone": 1}, "a": {"0": [1, "s"]}, "A": {"0": {"k": "v\\"\\\\"}}}',
+    '{"a": 1, "b": ""}\r\n\n{"a": true}\n{}\n',
+    *('{"a": 1}', '{"a": {}}', '{\n"a": 1}', '{"a": 1} {"a": 2}', '{"a": {"0": 1}} x', '{}\n[{}]'),
 ]
 LEDGER_BODIES = [
     *(None, "", "account", "account,memo\r\n", 'account,memo\na,"open\nb,c'),
@@ -64,6 +76,13 @@ def offered():
     return [*uploads, (-1, "huge.csv", MAX_UPLOAD_BYTES + 1, at, bodies["ok.CSV"])]
 
 
+def shown_values(cells):
+    """What each cell shows, as a value. A nested object may be shown with its repeated keys."""
+    return {
+        tuple(cell[:3]): json.loads(cell[-1]) if cell[-1] != cell[4] else cell[-1] for cell in cells
+    }
+
+
 def test_json_files_load_or_are_listed_as_unreadable(spark, table, tmp_path):
     files, folder = list(enumerate(JSON_BODIES)), str(tmp_path / "weather")
     loaded = ingest.load_json_files(table(FILES, files), WEATHER_SCHEMA, folder)
@@ -78,6 +97,22 @@ def test_json_fields_are_found_at_any_depth(table):
     assert_rows(infer_json_fields(table(FILES, files[:4])), [])
 
 
+def test_a_path_that_dotted_keys_spell_twice_counts_once_per_record(table):
+    body = json.dumps([{"a.b": 1, "a": {"b": None}}] * 2 + [{"a": {"b": 2}}])
+    expected = [("a", "struct", 3, 0, 3), ("a.b", "bigint", 3, 0, 3)]
+    assert_rows(infer_json_fields(table(FILES, [(1, body)])), expected)
+
+
+def test_json_files_of_any_layout_become_tables_or_are_refused(spark, table, tmp_path):
+    files = list(enumerate(JSON_BODIES + LAYOUT_BODIES))
+    cells = ingest.load_json_tables(table(FILES, files), str(tmp_path))
+    expected = list(expected_loads.json_tables(files))
+    assert_rows(cells.drop("shown"), [row[:-1] for row in expected])
+    assert shown_values(cells.collect()) == shown_values(expected)
+    refused = [(i,) for i, body in files if brute_force.read_json_table(body) is None]
+    assert_rows(spark.read.parquet(f"{tmp_path}/refused").select("file_id"), refused)
+
+
 def test_delimited_files_load_or_are_listed_as_without_rows(spark, table, tmp_path):
     files, folder = list(enumerate(LEDGER_BODIES)), str(tmp_path / "ledger")
     loaded = ingest.load_delimited_files(table(FILES, files), LEDGER_SCHEMA, folder)
@@ -108,3 +143,20 @@ def test_each_accepted_upload_is_previewed_and_profiled_by_its_own_columns(table
     assert len(profiles) == 12
     assert_rows(profile_uploads(gated), profiles)
     assert_rows(preview_uploads(gated), expected_loads.upload_previews(uploads))
+
+
+def test_quoted_line_breaks_on_chunk_borders_change_nothing(table):
+    broken = '\ufeff"a\nb",c\r\n\n' + '"x\n",""""\n\r\n1,"\r\n\n"\n5" disk,"""\n"\n' * 4
+    bodies = [broken, *(text + "\n1,2" * 10 for text in scrambled("a,b\n", 200))]
+    at = datetime(2024, 1, 1)
+    uploads = offered() + [(1000 + i, "a.txt", 1, at, body) for i, body in enumerate(bodies)]
+    uploads.append((2000, "a.json", 1, at, json.dumps([{"b": 1}, {"a": "x", "b": 2}] + [{}] * 9)))
+    gated = gate(table(UPLOADS, uploads))
+    assert_rows(inspect(gated, chunk_records=1), expected_loads.intake(uploads))
+    assert_rows(preview_uploads(gated, chunk_records=2), expected_loads.upload_previews(uploads))
+
+
+def test_the_kept_parts_add_up_to_the_body(table):
+    parts = in_parts(table(FILES, [(1, "a\U0001f600\r\nb"), (2, ""), (3, None)]), 2)
+    expected = [(1, 0, "a\U0001f600"), (1, 1, "\r\n"), (1, 2, "b"), (2, 0, ""), (3, None, None)]
+    assert_rows(parts, expected)
