@@ -7,9 +7,11 @@ Options that aren't given are left out of the call, so the library's defaults ap
 from __future__ import annotations
 
 import argparse
+import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import PurePosixPath
 from typing import NamedTuple
 
@@ -17,15 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabulant.operators.frequency import top_values
 from tabulant.operators.series import PERIOD_PARTS
-from tabulant.plans.baskets import run_association_rules
+from tabulant.operators.validation import validated
+from tabulant.plans.file_jobs import run_model_job
 from tabulant.plans.guided import STAGES, Choices, analyze
-from tabulant.plans.ingest import take_in_uploads
-from tabulant.plans.models import run_kmeans, run_linear_regression, run_random_forest
+from tabulant.plans.ingest import describe_folder, load_folder, take_in_uploads
 from tabulant.plans.outcome import Outcome
 from tabulant.plans.preview import preview_table
 from tabulant.plans.retention import write_removal_list
-from tabulant.plans.scaling import CORE_COUNTS, report_scaling, run_scaling_test
-from tabulant.plans.series import run_time_series
+from tabulant.plans.scaling import report_scaling
 from tabulant.plans.statistics import report_statistics
 from tabulant.plans.timing import Job, RunLog
 from tabulant.sources.readers import FORMATS, load_dataset
@@ -49,7 +50,7 @@ _OPTIONS = {
     "period": {"choices": PERIOD_PARTS},
     "stop-after": {"choices": STAGES},
     "predict": {"help": "time a linear regression of this column; default: time k-means"},
-    "cores": {"type": int, "nargs": "+", "help": "the core counts to try"},
+    "test-id": {"required": True, "type": int, "help": "shared by the runs of one scaling test"},
     "log": {"required": True, "help": "the Parquet table that the runs are appended to"},
     "folder": {"required": True, "help": "a new folder to write to"},
     "max-bytes": {"type": int, "help": "the largest upload that is kept"},
@@ -66,7 +67,6 @@ class _Request(NamedTuple):
     dataset: str
     format: str | None
     schema: str | None
-    multi_line: bool
     results: str
 
     @property
@@ -74,8 +74,7 @@ class _Request(NamedTuple):
         return PurePosixPath(self.dataset).stem
 
     def load(self) -> DataFrame:
-        options = {"multiLine": True} if self.multi_line else {}
-        return load_dataset(self.spark, self.dataset, self.format, self.schema, **options)
+        return load_dataset(self.spark, self.dataset, self.format, self.schema)
 
     def store(self) -> ResultStore:
         return ResultStore(self.spark, self.results)
@@ -101,9 +100,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     (write_table(table, output) if output else table).show(SHOWN_ROWS, truncate=60)
 
 
-def _saving(job: Callable[..., Outcome]) -> Callable[..., DataFrame]:
+def _saving(job: Callable[..., Outcome], validate: bool = True) -> Callable[..., DataFrame]:
     def run(request: _Request, **options) -> DataFrame:
-        outcome = job(request.load(), request.store(), **options)
+        dataset = validated(request.load()) if validate else request.load()
+        outcome = job(dataset, request.store(), **options)
         print(f"Saved {request.results}/{outcome.name}")
         return outcome.table
 
@@ -114,30 +114,31 @@ def _plain(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return lambda request, **options: job(request.load(), **options)
 
 
+def _on_path(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    return lambda request, **options: job(request.spark, request.dataset, **options)
+
+
+def _model(job: str) -> Callable[..., DataFrame]:
+    return _saving(partial(run_model_job, job=job))
+
+
 def _statistics(request: _Request) -> DataFrame:
     return _saving(report_statistics)(request, dataset_name=request.name)
 
 
 def _analyze(request: _Request, stop_after: str = STAGES[-1], **choices) -> DataFrame:
-    return analyze(
-        request.spark, request.load, Choices(**choices), request.results, stop_after, request.name
-    )
+    spark, source, chosen = request.spark, request.dataset, Choices(**choices)
+    return analyze(spark, source, chosen, request.results, stop_after, request.name, request.load)
 
 
-def _scaling_test(
-    request: _Request,
-    log: str,
-    predict: str | None = None,
-    features: Sequence[str] | None = None,
-    cores: Sequence[int] = CORE_COUNTS,
+def _timed_run(
+    request: _Request, log: str, test_id: int, predict: str | None = None, **choices
 ) -> DataFrame:
-    def fit(df: DataFrame) -> DataFrame:
-        if predict:
-            return run_linear_regression(df, request.store(), predict, features).table
-        return run_kmeans(df, request.store(), features).table
-
-    job = Job("linear_regression" if predict else "kmeans", fit)
-    return run_scaling_test(request.load(), job, RunLog(request.spark, log), cores)
+    name, label = ("regression", {"label": predict}) if predict else ("clustering", {})
+    job = Job(name, lambda df: run_model_job(df, request.store(), name, **label, **choices).table)
+    runs = RunLog(request.spark, log)
+    runs.time(lambda: validated(request.load()), job, test_id)
+    return runs.read(test_id)
 
 
 def _query(request: _Request, name: str) -> DataFrame:
@@ -145,28 +146,32 @@ def _query(request: _Request, name: str) -> DataFrame:
         query = pkgutil.resolve_name(f"tabulant.queries.{name}")
     except AttributeError:
         raise ValueError(f"Unknown query: {name}") from None
-    return query(request.spark, request.dataset)
+    writes = "folder" in inspect.signature(query).parameters
+    folder = {"folder": f"{request.results}/{name}"} if writes else {}
+    return query(request.spark, request.dataset, **folder)
 
 
 _COMMANDS = {
-    "preview": _Command("size, types, gaps and first values", _plain(preview_table)),
+    "preview": _Command("size, volume, types, gaps and first values", _plain(preview_table)),
+    "columns": _Command("unite the columns of many files", _on_path(describe_folder), ["folder"]),
+    "load": _Command("make one typed table of many files", _on_path(load_folder), ["folder"]),
     "statistics": _Command("save a report on all columns", _statistics),
     "top-values": _Command("the most frequent values", _plain(top_values), ["columns"]),
     "regression": _Command(
-        "fit and test a linear model", _saving(run_linear_regression), ["label", "features", "key"]
+        "fit and test a linear model", _model("regression"), ["label", "features", "key"]
     ),
     "forest": _Command(
-        "fit and test a random forest", _saving(run_random_forest), ["label", "features", "key"]
+        "fit and test a random forest", _model("forest"), ["label", "features", "key"]
     ),
-    "clustering": _Command("find and score clusters", _saving(run_kmeans), ["features", "k"]),
+    "clustering": _Command("find and score clusters", _model("clustering"), ["features", "k"]),
     "rules": _Command(
         "mine association rules",
-        _saving(run_association_rules),
+        _model("rules"),
         ["source", "separator", "min-support", "min-confidence"],
     ),
     "series": _Command(
         "roll a column up by day, month or year",
-        _saving(run_time_series),
+        _model("series"),
         ["date-column", "value-column", "period"],
     ),
     "analyze": _Command(
@@ -174,12 +179,14 @@ _COMMANDS = {
         _analyze,
         ["label", "features", "key", "k", "stop-after"],
     ),
-    "scaling-test": _Command(
-        "time a model job at several core counts",
-        _scaling_test,
-        ["log", "predict", "features", "cores"],
+    "timed-run": _Command(
+        "time a model job on this application's cores, as one run of a scaling test",
+        _timed_run,
+        ["log", "test-id", "predict", "features"],
+    ),
+    "scaling-report": _Command(
+        "judge the tests in a run log", _saving(report_scaling, validate=False)
     ),
-    "scaling-report": _Command("judge the tests in a run log", _saving(report_scaling)),
     "intake": _Command(
         "check and keep a table of uploads", _plain(take_in_uploads), ["folder", "max-bytes"]
     ),
@@ -197,7 +204,6 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("dataset", help="a file, folder or glob")
     shared.add_argument("--format", choices=FORMATS, help="default: by the dataset's suffix")
     shared.add_argument("--schema", help="column names and types as DDL; default: inferred")
-    shared.add_argument("--multi-line", action="store_true", help="quoted fields may span lines")
     shared.add_argument("--results", default="results", help="the folder of saved results")
     shared.add_argument("--output", help="also write the whole table to this new Parquet folder")
     parser = argparse.ArgumentParser(prog="tabulant", description="Profile and model tables.")

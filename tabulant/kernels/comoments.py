@@ -9,12 +9,15 @@ import numpy as np
 import pyarrow as pa
 
 SCHEMA = (
-    "x int, y int, gaps_as_zero boolean, rows double,"
+    "x int, y int, gaps_as_zero boolean, scale_x int, scale_y int, rows double,"
     " mean_x double, mean_y double, squares_x double, squares_y double, products double"
 )
 
 # Squared deviations this small against the sums they were taken from may be rounding noise.
 _CANCELLATION = 1e-7
+# Each column is scaled so that its largest value has this binary exponent. Scaling by a power of
+# two is exact, and this one leaves room both for sums of squares and for far smaller values.
+_TOP_EXPONENT = 400
 
 
 class CoMoments(NamedTuple):
@@ -31,8 +34,13 @@ def accumulate(
 ) -> Iterator[pa.RecordBatch]:
     """One partition's co-moments per pair, once for each way of treating gaps."""
     totals: dict[bool, CoMoments] = {}
+    largest, scales = np.finfo(float).smallest_subnormal, None
     for batch in batches:
         values = np.vstack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        largest = np.maximum(largest, np.abs(values).max(1, initial=0, where=np.isfinite(values)))
+        before, scales = scales, np.frexp(largest)[1] - _TOP_EXPONENT
+        totals = {rule: _rescaled(total, before - scales) for rule, total in totals.items()}
+        values = np.ldexp(values, -scales[:, None])
         for as_zero in gap_rules:
             part = _of_block(np.where(np.isfinite(values), values, 0.0) if as_zero else values)
             totals[as_zero] = _pooled(totals[as_zero], part) if as_zero in totals else part
@@ -43,6 +51,8 @@ def accumulate(
                 "x": x.astype(np.int32),
                 "y": y.astype(np.int32),
                 "gaps_as_zero": np.full(len(x), as_zero),
+                "scale_x": scales[x],
+                "scale_y": scales[y],
                 "rows": total.rows[x, y],
                 "mean_x": total.means[x, y],
                 "mean_y": total.means[y, x],
@@ -75,6 +85,16 @@ def _of_block(values: np.ndarray) -> CoMoments:
     return block
 
 
+def _rescaled(moments: CoMoments, shifts: np.ndarray) -> CoMoments:
+    own = shifts[:, None]
+    return CoMoments(
+        moments.rows,
+        np.ldexp(moments.means, own),
+        np.ldexp(moments.squares, 2 * own),
+        np.ldexp(moments.products, own + own.T),
+    )
+
+
 def _pooled(a: CoMoments, b: CoMoments) -> CoMoments:
     """The pairwise update of Chan, Golub and LeVeque, which never subtracts large sums."""
     rows = a.rows + b.rows

@@ -9,14 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from tabulant.functions.columns import column, require_columns
-from tabulant.operators.joins import lookup_join
-from tabulant.workspace import materialize
 
 ITEMS = "items"
 
-# With no more different items than this, even the largest basket is a small row.
-MAX_BASKET_ITEMS = 100_000
-
 
 def baskets_from_column(df: DataFrame, source: str, separator: str = ",") -> DataFrame:
     """Every row with a non-null ``source`` is a basket, also an empty or repeated one.
@@ -37,22 +32,11 @@ def baskets_from_column(df: DataFrame, source: str, separator: str = ",") -> Dat
     return baskets.withColumn(ITEMS, F.sort_array(F.array_distinct(items)))
 
 
-def baskets_from_rows(
-    lines: DataFrame, basket: str, item: str, min_support: float, stock: DataFrame | None = None
-) -> DataFrame:
-    """One basket per ``basket`` key of a table with one row per item; null items are dropped.
+def baskets_from_rows(lines: DataFrame, basket: str, item: str) -> DataFrame:
+    """One basket per non-null ``basket`` key of a table with one row per item.
 
-    If there are so many different items that one basket could grow without bound, those below
-    ``min_support`` are left out first. They can't be part of any frequent itemset, and every
-    basket still counts. ``stock`` is a smaller table in which to count the different items.
+    Null items are left out, so a basket may be empty. Where one basket may have a great many
+    different items, ``blank_rare_items`` bounds them first.
     """
-    pairs = lines.select(column(basket), column(item).cast("string").alias("_item")).dropna()
-    (known,) = (lines if stock is None else stock).agg(F.count_distinct(column(item))).first()
-    kept = F.col("_item")
-    if known > MAX_BASKET_ITEMS:
-        pairs = materialize(pairs.distinct())
-        num_baskets = pairs.select(column(basket)).distinct().count()
-        common = pairs.groupBy("_item").agg((F.count("*") / num_baskets).alias("_support"))
-        pairs = lookup_join(pairs, common.where(F.col("_support") >= min_support), "_item")
-        kept = F.when(F.col("_support").isNotNull(), kept)
-    return pairs.groupBy(column(basket)).agg(F.sort_array(F.collect_set(kept)).alias(ITEMS))
+    items = F.sort_array(F.collect_set(column(item).cast("string")))
+    return lines.where(column(basket).isNotNull()).groupBy(column(basket)).agg(items.alias(ITEMS))

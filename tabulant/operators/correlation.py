@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,6 +29,15 @@ def correlate(
     outputs = {False: "correlation"}
     if also_nulls_as_zero:
         outputs[True] = "correlation_nulls_as_zero"
+    return _correlations(df, names, outputs)
+
+
+def correlate_with_zeros(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each pair's ``correlation`` over all rows, with gaps taken as 0."""
+    return _correlations(df, list(columns), {True: "correlation"}).drop("pair_count")
+
+
+def _correlations(df: DataFrame, names: list[str], outputs: Mapping[bool, str]) -> DataFrame:
     ratio = F.try_divide("products", F.sqrt("squares_x") * F.sqrt("squares_y"))
     r, as_zero = round_half_even(ratio, CORRELATION_DECIMALS), F.col("gaps_as_zero")
     labels = constant(names, "array<string>")
@@ -50,7 +59,9 @@ def co_moments(
     """Rows, means, and centered squares and products for each pair ``x < y`` of SQL ``values``.
 
     Each task reduces its rows to one such row per pair with matrix products, which stays fast for
-    thousands of pairs, and only those are shuffled. The squares of a constant are exactly 0.
+    thousands of pairs, and only those are shuffled. The squares of a constant are exactly 0. So
+    that no square overflows or vanishes, values count in units of 2 to the ``scale_x`` or
+    ``scale_y``.
     """
     if len(values) < 2:
         return small_table(df.sparkSession, [], comoments.SCHEMA)
@@ -77,10 +88,15 @@ def _pool(parts: DataFrame) -> DataFrame:
         weighted = F.sum(rows * mean).over(pair) / F.sum(rows).over(pair)
         return F.when(least == F.max(mean).over(pair), least).otherwise(weighted)
 
+    scales = {f"scale_{axis}": F.max(f"scale_{axis}").over(pair) for axis in "xy"}
+    by_x, by_y = (F.pow(2, F.col(name) - largest) for name, largest in scales.items())
+    factors = {"mean_x": by_x, "mean_y": by_y, "products": by_x * by_y}
+    factors |= {"squares_x": by_x * by_x, "squares_y": by_y * by_y}
+    parts = parts.withColumns(scales | {name: F.col(name) * by for name, by in factors.items()})
     gap_x, gap_y = F.col("mean_x") - F.col("joint_x"), F.col("mean_y") - F.col("joint_y")
     return (
         parts.withColumns({"joint_x": joint(F.col("mean_x")), "joint_y": joint(F.col("mean_y"))})
-        .groupBy(*key)
+        .groupBy(*key, *scales)
         .agg(
             F.sum(rows).alias("rows"),
             F.max("joint_x").alias("mean_x"),

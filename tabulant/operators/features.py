@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -153,3 +154,15 @@ def as_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Parse those ``columns`` that are text, so a stray word costs its row and not the column."""
     texts = [name for name in text_columns(df) if name in columns]
     return df.withColumns({name: parse(column(name), "double") for name in texts})
+
+
+def as_numbers_where_meant(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``as_numbers`` for the text ``columns`` in which most values are numbers.
+
+    The others stay text, and a model takes them as categories.
+    """
+    texts = [name for name in text_columns(df) if name in columns]
+    if not texts:
+        return df
+    tests = (2 * F.count(parse(column(name), "double")) > F.count(column(name)) for name in texts)
+    return as_numbers(df, list(compress(texts, df.agg(*tests).first())))

@@ -20,8 +20,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulant.functions.columns import column
 from tabulant.kernels import supports
 from tabulant.operators.baskets import ITEMS
+from tabulant.operators.joins import lookup_join
 from tabulant.operators.ranking import number_rows
 from tabulant.sources.tables import small_table
 from tabulant.workspace import materialize, persisted
@@ -62,6 +64,20 @@ def min_count(min_support: float, num_baskets: int) -> int:
     return max(1, math.ceil(Fraction(str(min_support)) * num_baskets))
 
 
+def blank_rare_items(lines: DataFrame, basket: str, item: str, min_support: float) -> DataFrame:
+    """The distinct (basket, item) rows, with null for every item below ``min_support``.
+
+    Such items can't be part of a frequent itemset, and every basket still counts. So mining gives
+    the same result, while no basket can hold more than the frequent items.
+    """
+    key, value = column(basket), column(item)
+    pairs = materialize(lines.where(key.isNotNull()).select(key, value).distinct())
+    least = min_count(min_support, pairs.select(key).distinct().count())
+    frequent = pairs.groupBy(value).agg(F.count("*").alias("_freq")).where(F.col("_freq") >= least)
+    kept = F.when(F.col("_freq").isNotNull(), value).alias(item)
+    return lookup_join(pairs, materialize(frequent), item).select(key, kept)
+
+
 def mine_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> Itemsets:
     """The itemsets that at least ``min_support`` of the baskets contain."""
     with persisted(baskets.select(ITEMS)) as cached:

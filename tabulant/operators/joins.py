@@ -49,16 +49,14 @@ def salted_join(
     key: str,
     how: str = "left",
     spread_by: Column | None = None,
-    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join on ``key`` that spreads the rows of each hot key over all tasks.
 
     Only the lookup rows of hot keys are repeated. Hot rows are spread by ``spread_by``, such as a
     row id, or else by the partition they come from. Hot keys are spotted in a sample of ``rows``,
-    or of ``keys_like`` where that is cheaper to read; the sample affects the layout, never the
-    result.
+    which affects the layout and never the result.
     """
-    hot = _hot_key_hashes(rows if keys_like is None else keys_like, key)
+    hot = _hot_key_hashes(rows, key)
     if not hot:
         return rows.join(lookup, key, how)
     partitions = shuffle_partitions(rows.sparkSession)

@@ -108,7 +108,8 @@ def _covariance(training: DataFrame, width: int) -> tuple[int, np.ndarray, np.nd
     count, means, sums = 0, np.zeros(width + 1), np.zeros((width + 1, width + 1))
     for pair in co_moments(training, values).where("rows > 0").collect():
         x, y, count = pair.x, pair.y, int(pair.rows)
-        means[x], means[y] = pair.mean_x, pair.mean_y
-        sums[x, x], sums[y, y] = pair.squares_x, pair.squares_y
-        sums[x, y] = sums[y, x] = pair.products
+        scales = np.array([pair.scale_x, pair.scale_y])
+        means[x], means[y] = np.ldexp([pair.mean_x, pair.mean_y], scales)
+        sums[x, x], sums[y, y] = np.ldexp([pair.squares_x, pair.squares_y], 2 * scales)
+        sums[x, y] = sums[y, x] = np.ldexp(pair.products, scales.sum())
     return count, means, sums / max(count, 1)

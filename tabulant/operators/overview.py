@@ -47,11 +47,6 @@ def column_types(df: DataFrame) -> DataFrame:
     return small_table(df.sparkSession, rows, schema)
 
 
-def type_distribution(df: DataFrame) -> DataFrame:
-    """How many columns have each ``data_type``."""
-    return column_types(df).groupBy("data_type").agg(F.count("*").alias("column_count"))
-
-
 def head(df: DataFrame, count: int = PREVIEW_ROWS, order_by: Sequence[str] = ()) -> DataFrame:
     """The first rows along ``order_by``, or as they are stored without it."""
     return (df.orderBy(*map(column, order_by)) if order_by else df).limit(count)
@@ -62,6 +57,21 @@ def table_info(df: DataFrame) -> DataFrame:
 
     ``data_bytes`` counts what the non-null values hold, not what any file format or cache needs.
     """
+    num_columns = len(df.columns)
+    return measure_table(df).select(
+        "num_rows",
+        F.lit(num_columns).alias("num_columns"),
+        (F.col("num_rows") * num_columns).alias("total_cells"),
+        F.lit(len(numeric_columns(df))).alias("numeric_columns"),
+        F.lit(len(text_columns(df))).alias("string_columns"),
+        F.exists("filled", lambda count: count < F.col("num_rows")).alias("has_nulls"),
+        "data_bytes",
+        "memory_mb",
+    )
+
+
+def measure_table(df: DataFrame) -> DataFrame:
+    """One row: ``num_rows``, each column's non-null count in ``filled``, and the data volume."""
     widths = [_WIDTHS.get(field.dataType.typeName(), 0) for field in df.schema]
     varying = [
         F.sum(_value_bytes(column(field.name), field.dataType))
@@ -76,16 +86,7 @@ def table_info(df: DataFrame) -> DataFrame:
     )
     fixed = F.zip_with("filled", constant(widths, "array<bigint>"), lambda count, w: count * w)
     data_bytes = _array_sum(F.concat(fixed, "varying"))
-    return totals.select(
-        "num_rows",
-        F.lit(len(widths)).alias("num_columns"),
-        (F.col("num_rows") * len(widths)).alias("total_cells"),
-        F.lit(len(numeric_columns(df))).alias("numeric_columns"),
-        F.lit(len(text_columns(df))).alias("string_columns"),
-        F.exists("filled", lambda count: count < F.col("num_rows")).alias("has_nulls"),
-        data_bytes.alias("data_bytes"),
-        (data_bytes / 1024**2).alias("memory_mb"),
-    )
+    return totals.withColumns({"data_bytes": data_bytes, "memory_mb": data_bytes / 1024**2})
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tabulant.functions.numbers import finite, round_half_even
 from tabulant.operators.joins import salted_join
 from tabulant.operators.series import with_period
+from tabulant.workspace import materialize
 
 
 class Thresholds(NamedTuple):
@@ -46,16 +47,16 @@ def measure_runs(log: DataFrame, include_load: bool = True) -> DataFrame:
     """Every run once, with its ``execution_time`` and its test's ``baseline_time``.
 
     Valid runs get ``exact_speedup``, and the rounded ``speedup`` and ``efficiency`` (percent of
-    ideal; 0 without positive cores).
+    ideal; 0 without positive cores). The log is read once, and stored without its repeated rows.
     """
     time, cores, ratio = F.col("execution_time"), F.col("num_cores"), F.col("exact_speedup")
-    timed = log.withColumn("execution_time", execution_time(include_load))
+    timed = materialize(log.distinct().withColumn("execution_time", execution_time(include_load)))
+    # As one number, a run's place lets the baselines be found by hashing instead of sorting.
+    place = F.expr(f"num_cores * {2**64} + run_id")
     baselines = timed.groupBy("test_id").agg(
-        F.min_by(time, F.when(time.isNotNull(), _place())).alias("baseline_time")
-    )
-    runs = salted_join(
-        timed.dropDuplicates(["run_id"]), baselines, "test_id", "left", F.col("run_id"), log
+        F.min_by(time, F.when(time.isNotNull(), place)).alias("baseline_time")
     )
+    runs = salted_join(timed, baselines, "test_id", "left", F.col("run_id"))
     efficiency = F.when(cores > 0, round_half_even(100 * ratio / cores, EFFICIENCY_DECIMALS))
     return runs.withColumn("exact_speedup", F.col("baseline_time") / time).withColumns(
         {

@@ -14,6 +14,7 @@ MIN_COLUMNS = 2
 EMPTY = "Dataset is empty"
 TOO_FEW_ROWS = "Dataset too small (minimum 10 rows required)"
 TOO_FEW_COLUMNS = "Dataset must have at least 2 columns"
+VERDICTS = {EMPTY: "empty", TOO_FEW_ROWS: "too_few_rows", TOO_FEW_COLUMNS: "too_few_columns"}
 
 
 class InvalidDataset(ValueError):
@@ -35,6 +36,13 @@ def find_problem(df: DataFrame) -> str | None:
     return shape_problem(len(df.select().take(MIN_ROWS)), len(df.columns))
 
 
+def validated(df: DataFrame) -> DataFrame:
+    """``df`` itself, unless it has a ``shape_problem``, which is raised as ``InvalidDataset``."""
+    if problem := find_problem(df):
+        raise InvalidDataset(problem)
+    return df
+
+
 def require_shape(num_rows: int, num_columns: int) -> None:
     """Raise ``InvalidDataset`` if there is a ``shape_problem``."""
     if problem := shape_problem(num_rows, num_columns):

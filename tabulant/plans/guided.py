@@ -5,20 +5,22 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabulant.functions.columns import type_name
-from tabulant.operators.features import as_numbers, choose_features
+from tabulant.operators.features import as_numbers_where_meant, choose_features
 from tabulant.operators.kmeans import DEFAULT_K, require_k
 from tabulant.operators.overview import head
 from tabulant.operators.storage import REPORT_SUFFIX
 from tabulant.operators.validation import shape_problem
 from tabulant.plans.models import CLUSTERING_BASE, linear_base, run_kmeans, run_linear_regression
 from tabulant.plans.statistics import report_statistics
+from tabulant.sources.folders import file_signature
+from tabulant.sources.readers import load_dataset
 from tabulant.sources.results import ResultStore
 from tabulant.sources.tables import small_table, write_table
 
@@ -32,7 +34,8 @@ _SCHEMA = """stage_no int, stage string, status string, rows_used bigint, execut
 class Choices:
     """What the user picks. Without ``features``, each model takes the first numeric columns.
 
-    Label and features are read as numbers. ``key`` splits the regression's rows reproducibly.
+    A text column is read as numbers if most of its values are numbers. Any other is a category,
+    which may be a feature but not the label. ``key`` splits the regression's rows reproducibly.
     ``order_by`` names columns that give the records' order for the preview and are not data.
     """
 
@@ -52,17 +55,20 @@ class _Progress(NamedTuple):
 
 def analyze(
     spark: SparkSession,
-    load: Callable[[], DataFrame],
+    source: str,
     choices: Choices,
     results_folder: str,
     stop_after: str = STAGES[-1],
     dataset_name: str = "dataset",
+    load: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Run the ``STAGES`` that have no result for these choices yet, up to ``stop_after``.
 
-    ``results_folder`` belongs to one dataset. ``load`` is called once, by the first stage, which
-    stores the typed table there for all later stages and starts. Each stage saves its result before
-    the next begins, so a restart loses nothing, and new choices only fit the models they affect.
+    The files at ``source`` are loaded once, by ``load`` or else by their suffix, and the first
+    stage stores the typed table in ``results_folder`` for all later stages and starts. That folder
+    then belongs to those files: other or changed ones raise ``ValueError``. Each stage saves its
+    result before the next begins, so a restart loses nothing, and new choices only fit the models
+    they affect.
 
     The returned table has one row per stage: ``status`` (``done``, ``failed``, ``skipped`` after a
     failure or ``pending`` after a stop), ``rows_used``, completed ``executions`` over all starts,
@@ -71,7 +77,8 @@ def analyze(
     if stop_after not in STAGES:
         raise ValueError(f"Unknown stage {stop_after!r}; use {', '.join(STAGES)}")
     require_k(choices.k)
-    analysis = _Analysis(spark, load, choices, ResultStore(spark, results_folder), dataset_name)
+    load, store = load or partial(load_dataset, spark, source), ResultStore(spark, results_folder)
+    analysis = _Analysis(spark, file_signature(spark, source), load, choices, store, dataset_name)
     rows, halted = [], None
     for stage_no, stage in enumerate(STAGES, start=1):
         progress = halted or getattr(analysis, stage)()
@@ -88,6 +95,7 @@ class _Analysis:
     """One method for each of the ``STAGES``."""
 
     spark: SparkSession
+    signature: dict[str, int]
     load: Callable[[], DataFrame]
     choices: Choices
     store: ResultStore
@@ -95,6 +103,8 @@ class _Analysis:
 
     def validate(self) -> _Progress:
         saved, executions = self._ensure(f"{self.name}_validation", self._store_and_validate)
+        if saved.get("source") != self.signature:
+            raise ValueError(f"{self.store.path} holds results of other files; choose a new folder")
         return _Progress("failed" if saved["problem"] else "done", saved["num_rows"], executions)
 
     def preview(self) -> _Progress:
@@ -154,6 +164,7 @@ class _Analysis:
             "problem": shape_problem(num_rows, num_columns),
             "num_rows": num_rows,
             "num_columns": num_columns,
+            "source": self.signature,
             "table": copy,
             "schema": stored.schema.jsonValue(),
             "order_by": self.choices.order_by,
@@ -185,4 +196,5 @@ class _Analysis:
 
     @cached_property
     def _numbers(self) -> DataFrame:
-        return as_numbers(self._data, [self.choices.label, *(self.choices.features or ())])
+        chosen = [self.choices.label, *(self.choices.features or ())]
+        return as_numbers_where_meant(self._data, chosen)

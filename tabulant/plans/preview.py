@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabulant.functions.columns import column, quoted, type_name
-from tabulant.operators.overview import PREVIEW_ROWS, head
+from tabulant.operators.overview import PREVIEW_ROWS, head, measure_table
 from tabulant.operators.validation import require_shape
 from tabulant.sources.csv_lines import LINE_KEY, CsvDataset
 from tabulant.sources.tables import small_table
@@ -17,23 +18,31 @@ _SCHEMA = """column_name string, position int, data_type string, num_rows bigint
 
 
 def preview_table(df: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
-    """Per column: its type, whether it has gaps, and its first values as text."""
+    """Per column: its type, whether it has gaps, and its first values as text.
+
+    ``num_rows`` and ``memory_mb``, the volume of all values, describe the whole table.
+    """
     first = head(df, count).select(*(column(name).cast("string") for name in df.columns))
-    return _preview(df, dict(df.dtypes), first)
+    totals = measure_table(df).first()
+    preview = _preview(totals.num_rows, totals.filled, dict(df.dtypes), first)
+    return preview.withColumn("memory_mb", F.lit(totals.memory_mb))
 
 
 def preview_csv(dataset: CsvDataset, count: int = PREVIEW_ROWS) -> DataFrame:
-    """``preview_table`` of CSV lines, with the first values by file and line, as written."""
+    """Per column of CSV lines: type, gaps, and the first values by file and line, as written."""
     first = dataset.head(count).texts(keep=LINE_KEY).orderBy(*LINE_KEY).drop(*LINE_KEY)
-    return _preview(dataset.texts(), dataset.types, first)
+    counts = (f"count({quoted(name)})" for name in dataset.types)
+    num_rows, *filled = dataset.texts().selectExpr("count(*)", *counts).first()
+    return _preview(num_rows, filled, dataset.types, first)
 
 
-def _preview(df: DataFrame, types: Mapping[str, str], first: DataFrame) -> DataFrame:
-    num_rows, *filled = df.selectExpr("count(*)", *(f"count({quoted(n)})" for n in types)).first()
+def _preview(
+    num_rows: int, filled: Sequence[int], types: Mapping[str, str], first: DataFrame
+) -> DataFrame:
     require_shape(num_rows, len(types))
     columns = zip(types.items(), filled, zip(*first.collect()))
     rows = [
         (name, position, type_name(data_type), num_rows, present < num_rows, list(values))
         for position, ((name, data_type), present, values) in enumerate(columns, start=1)
     ]
-    return small_table(df.sparkSession, rows, _SCHEMA)
+    return small_table(first.sparkSession, rows, _SCHEMA)

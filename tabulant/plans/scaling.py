@@ -1,9 +1,7 @@
-"""Scaling tests: running one, and saving reports on a log of many."""
+"""Saved reports on a log of scaling tests."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 
 from tabulant.operators.scaling import (
@@ -16,18 +14,15 @@ from tabulant.operators.scaling import (
     valid_runs,
 )
 from tabulant.plans.outcome import Outcome
-from tabulant.plans.timing import Job, RunLog, measure, new_id
 from tabulant.sources.results import ResultStore
 from tabulant.workspace import materialize
 
-CORE_COUNTS = (1, 2, 4, 8)
-
 
 def report_scaling(
     log: DataFrame, store: ResultStore, thresholds: Thresholds = STANDARD
 ) -> Outcome:
     """Report on every test by load plus run time; its raw runs and their metrics are saved too."""
-    runs = materialize(measure_runs(log))
+    runs = measure_runs(log)
     tests = materialize(report_tests(runs, thresholds))
     summary = {"timed": "load and run", "thresholds": thresholds._asdict()}
     name = store.save_tables("scaling_report", summary, {"tests": tests, "runs": runs})
@@ -38,40 +33,7 @@ def overview_scaling(
     log: DataFrame, store: ResultStore, thresholds: Thresholds = STRICT
 ) -> Outcome:
     """Judge every test by run time alone, and save the metrics of its valid runs."""
-    runs = materialize(valid_runs(measure_runs(log, include_load=False)))
+    runs = valid_runs(measure_runs(log, include_load=False))
     summary = {"timed": "run", "thresholds": thresholds._asdict()}
     name = store.save_tables("scaling_overview", summary, {"runs": runs})
     return Outcome(overview_tests(runs, thresholds), summary, name)
-
-
-def run_scaling_test(
-    source: DataFrame,
-    job: Job,
-    log: RunLog,
-    core_counts: Sequence[int] = CORE_COUNTS,
-    load: Callable[[DataFrame], DataFrame] = lambda source: source,
-) -> DataFrame:
-    """Time ``job`` on all of ``load(source)`` at each core count; one row per run, with speedup.
-
-    A session can't hand cores back, so a run is held to ``n`` cores by streaming the source through
-    ``n`` tasks. An untimed run goes first, so that the baseline doesn't pay for warming up. To test
-    a cluster, time the job in applications of different sizes into one ``RunLog`` instead.
-    """
-    most = max(core_counts)
-    parts = most * max(4, len(source.inputFiles()))
-    even = materialize(source.repartition(parts))
-    measure(lambda: load(even.coalesce(most)), job)
-    test_id = new_id()
-    for job_no, cores in enumerate(core_counts, start=1):
-        log.time(lambda n=cores: load(even.coalesce(n)), job, test_id, job_no, cores)
-    return measure_runs(log.read(test_id)).select(
-        "job",
-        "configuration",
-        "num_cores",
-        "load_time",
-        "run_time",
-        "execution_time",
-        "speedup",
-        "efficiency",
-        "error",
-    )

@@ -3,29 +3,32 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulant.functions.columns import numeric_columns, type_name
-from tabulant.operators.correlation import correlate
-from tabulant.operators.distinct import count_distinct, estimate_distinct, fingerprint
-from tabulant.operators.missing import count_missing
+from tabulant.functions.columns import numeric_columns, quoted, type_name
+from tabulant.functions.numbers import rounded_ratio
+from tabulant.operators.cells import POSITION, per_column
+from tabulant.operators.correlation import correlate_with_zeros
+from tabulant.operators.distinct import RATIO_DECIMALS, count_distinct, fingerprint, sketch_of
 from tabulant.operators.storage import REPORT_SUFFIX
-from tabulant.operators.summary import MOMENTS, describe
+from tabulant.operators.summary import MOMENTS, moments
 from tabulant.operators.validation import require_shape
 from tabulant.plans.outcome import Outcome, Stopwatch, conclude
 from tabulant.sources.results import ResultStore
 from tabulant.sources.tables import small_table
-from tabulant.workspace import persisted
 
-# Distinct values are counted exactly up to this many rows, and estimated above.
-EXACT_DISTINCT_ROWS = 10_000
-
-_UNIQUE = "unique"
+_ROWS, _UNIQUE = "rows", "unique"
+_METRICS = {
+    _ROWS: ("num_rows",),
+    "missing": ("null_count", "null_percentage"),
+    "numeric": MOMENTS,
+    "correlation": ("pearson",),
+    _UNIQUE: ("unique_values", "uniqueness_ratio"),
+}
 
 
 class Figure(NamedTuple):
@@ -38,63 +41,84 @@ class Figure(NamedTuple):
 
 
 def report_statistics(
-    df: DataFrame, store: ResultStore, dataset_name: str, exact_rows: int = EXACT_DISTINCT_ROWS
+    df: DataFrame, store: ResultStore, dataset_name: str, exact_rows: int = 0
 ) -> Outcome:
     """Compute and save size, types, missing values, moments, correlations and distinct counts.
 
-    The table has one row per ``section``, ``subject`` and ``metric``. Distinct counts may be
-    approximate and go in ``estimate``, all else in ``value``. Correlations take nulls as 0. Nothing
+    The table has one row per ``section``, ``subject`` and ``metric``. Distinct counts go in
+    ``estimate``, all else in ``value``. They are estimates that ignore null, whatever the size.
+    Only a caller who sets ``exact_rows`` gets exact counts, null included, for datasets up to that
+    size; the saved report says which it was in ``is_approx``. Correlations take nulls as 0. Nothing
     about one column, such as being empty or constant, affects the figures of another.
     """
     clock = Stopwatch()
-    figures = compute_figures(df, exact_rows)
+    figures, is_approx = compute_figures(df, exact_rows)
     rows = [
         {**figure._asdict(), "estimate" if figure.section == _UNIQUE else "value": figure.number}
         for figure in figures
     ]
     schema = "section string, subject string, metric string, value double, estimate double"
     table = small_table(df.sparkSession, rows, schema)
-    return conclude(store, dataset_name + REPORT_SUFFIX, table, _nested(figures), clock)
-
-
-def compute_figures(df: DataFrame, exact_rows: int = EXACT_DISTINCT_ROWS) -> list[Figure]:
-    """All figures of the report. Their number depends on the columns alone.
-
-    The dataset is read once, into a cache that holds its numbers but only hashes of everything
-    else. Those are all that gaps and estimates need, however long the texts are.
-    """
-    numeric = numeric_columns(df)
-    hashes = {name: fingerprint(df, name) for name in df.columns if name not in numeric}
-    with persisted(df.withColumns(hashes)) as slim:
-        num_rows, num_columns = slim.count(), len(df.columns)
-        require_shape(num_rows, num_columns)
-        if num_rows <= exact_rows:
-            unique = count_distinct(df).withColumn("unique_values", F.col("unique_with_null"))
-        else:
-            unique = estimate_distinct(slim)
-        pairs = correlate(slim, numeric, also_nulls_as_zero=True).select(
-            F.concat_ws("_vs_", "column_x", "column_y").alias("column_name"),
-            F.col("correlation_nulls_as_zero").alias("pearson"),
-        )
-        sections = [
-            _section("missing", count_missing(slim), ("null_count", "null_percentage")),
-            _section("numeric", describe(slim, numeric), MOMENTS),
-            _section("correlation", pairs, ("pearson",)),
-            _section(_UNIQUE, unique, ("unique_values", "uniqueness_ratio")),
-        ]
-        measured = reduce(DataFrame.union, sections).collect()
+    summary = {**_nested(figures), "is_approx": is_approx}
+    return conclude(store, dataset_name + REPORT_SUFFIX, table, summary, clock)
+
+
+def compute_figures(df: DataFrame, exact_rows: int = 0) -> tuple[list[Figure], bool]:
+    """All figures of the report, and whether its distinct counts are estimates."""
+    figures = [Figure(*row) for row in measure_columns(df).collect()] if df.columns else []
+    num_rows = int(next((figure.number for figure in figures if figure.section == _ROWS), 0))
+    num_columns, is_approx = len(df.columns), num_rows > exact_rows
+    require_shape(num_rows, num_columns)
+    replaced = (_ROWS,) if is_approx else (_ROWS, _UNIQUE)
+    measured = [figure for figure in figures if figure.section not in replaced]
+    if not is_approx:
+        exact = count_distinct(df).withColumn("unique_values", F.col("unique_with_null"))
+        measured += (Figure(*row) for row in _as_figures(exact, _UNIQUE).collect())
     size = {"num_rows": num_rows, "num_columns": num_columns, "total_cells": num_rows * num_columns}
     types = Counter(type_name(data_type) for _, data_type in df.dtypes)
     return [
         *(Figure("size", "table", metric, number) for metric, number in size.items()),
         *(Figure("types", name, "column_count", number) for name, number in types.items()),
-        *(Figure(*row) for row in measured),
-    ]
+        *measured,
+    ], is_approx
 
 
-def _section(name: str, per_column: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    numbers = ", ".join(f"'{metric}', double({metric})" for metric in metrics)
-    return per_column.selectExpr(f"'{name}'", "column_name", f"explode(map({numbers}))")
+def measure_columns(df: DataFrame) -> DataFrame:
+    """The figures that need the data, from two scans and without a cache.
+
+    One aggregate gives every column's gaps, moments and sketch, and one the correlations.
+    """
+    names, numeric = df.columns, numeric_columns(df)
+    hashes = (fingerprint(df, name).alias(f"hash_{i}") for i, name in enumerate(names))
+    numbers = (F.expr(f"double({quoted(n) if n in numeric else 'NULL'})") for n in names)
+    slim = df.select(*hashes, *(number.alias(f"number_{i}") for i, number in enumerate(numbers)))
+    triples = ", ".join(f"{i}, hash_{i}, number_{i}" for i in range(len(names)))
+    cells = slim.selectExpr(f"stack({len(names)}, {triples}) AS ({POSITION}, hash, number)")
+    rows, nulls = F.count("*"), F.count("*") - F.count("hash")
+    unique = F.hll_sketch_estimate(sketch_of("hash"))
+    measures = {
+        "num_rows": rows,
+        "null_count": nulls,
+        "null_percentage": rounded_ratio(nulls * 100, rows, 2),
+        "unique_values": unique,
+        "uniqueness_ratio": rounded_ratio(unique, rows, RATIO_DECIMALS),
+        **moments(F.col("number")),
+    }
+    columns = _as_figures(per_column(cells, names, measures), _ROWS, "missing", "numeric", _UNIQUE)
+    pairs = correlate_with_zeros(df, numeric).select(
+        F.concat_ws("_vs_", "column_x", "column_y").alias("column_name"),
+        F.col("correlation").alias("pearson"),
+    )
+    applies = (F.col("section") != "numeric") | F.col("column_name").isin(numeric)
+    return columns.where(applies).union(_as_figures(pairs, "correlation"))
+
+
+def _as_figures(per_subject: DataFrame, *sections: str) -> DataFrame:
+    cells = [f"'{name}', '{each}', double({each})" for name in sections for each in _METRICS[name]]
+    stack = f"stack({len(cells)}, {', '.join(cells)}) AS (section, metric, number)"
+    return per_subject.selectExpr("column_name", stack).select(
+        "section", "column_name", "metric", "number"
+    )
 
 
 def _nested(figures: Iterable[Figure]) -> dict:

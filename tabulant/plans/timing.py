@@ -42,20 +42,13 @@ class RunLog:
         runs = self._spark.read.schema(RUN_SCHEMA).parquet(self._path)
         return runs if test_id is None else runs.where(F.col("test_id") == test_id)
 
-    def time(
-        self,
-        load: Callable[[], DataFrame],
-        job: Job,
-        test_id: int,
-        job_no: int = 1,
-        cores: int | None = None,
-    ) -> None:
-        """Time ``load`` and then ``job``, and append the outcome.
-
-        A job that raises is logged with its error and without times, so that it can't pass for a
-        fast run. ``cores`` defaults to those of the session.
+    def time(self, load: Callable[[], DataFrame], job: Job, test_id: int, job_no: int = 1) -> None:
+        """Time ``load`` and then ``job`` on the session's cores, and append the outcome.
+
+        A scaling test is the same ``test_id`` timed in applications of different sizes. A job that
+        raises is logged with its error and without times, so that it can't pass for a fast run.
         """
-        cores = cores or self._spark.sparkContext.defaultParallelism
+        cores = self._spark.sparkContext.defaultParallelism
         record = {
             "run_id": new_id(),
             "test_id": test_id,
@@ -81,11 +74,13 @@ def new_id() -> int:
 def measure(load: Callable[[], DataFrame], job: Job) -> dict:
     """``load_time``, ``run_time`` and ``result_rows`` of one run."""
     clock = Stopwatch()
-    dataset = load()
-    load_time, clock = clock.seconds(), Stopwatch()
-    # Caching makes Spark compute every column of the result; a bare count would prune them.
-    with persisted(dataset.transform(job.function, **job.parameters)) as result:
-        return {"result_rows": result.count(), "load_time": load_time, "run_time": clock.seconds()}
+    # Caching makes Spark compute every column within its own span; a bare count would prune them.
+    with persisted(load()) as dataset:
+        dataset.count()
+        load_time, clock = clock.seconds(), Stopwatch()
+        with persisted(dataset.transform(job.function, **job.parameters)) as result:
+            result_rows = result.count()
+            return {"result_rows": result_rows, "load_time": load_time, "run_time": clock.seconds()}
 
 
 def time_jobs(load: Callable[[], DataFrame], jobs: Sequence[Job], log: RunLog) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tabulant.plans.guided import Choices, analyze
 from tabulant.queries.datasets import read_homes
 from tabulant.sources.csv_lines import LINE_KEY
+from tabulant.sources.tables import table_path
 from tabulant.workspace import new_folder
 
 HOME_CHOICES = Choices("price", ("area_m2", "rooms", "built_year"), order_by=LINE_KEY)
 
 
-def guided_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def guided_analysis(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Analyse the home listings in two sittings: up to their statistics, then on to the models.
 
     One row per stage, with its status, the rows it used and a model's score. The second sitting
@@ -22,6 +23,7 @@ def guided_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     def load() -> DataFrame:
         return read_homes(spark, data_dir).table(keep=LINE_KEY)
 
-    folder = new_folder(spark, "guided")
-    analyze(spark, load, HOME_CHOICES, folder, stop_after="statistics")
-    return analyze(spark, load, HOME_CHOICES, folder)
+    folder = folder or new_folder(spark, "guided")
+    source = table_path(data_dir, "homes_csv")
+    analyze(spark, source, HOME_CHOICES, folder, stop_after="statistics", load=load)
+    return analyze(spark, source, HOME_CHOICES, folder, load=load)

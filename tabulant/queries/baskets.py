@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabulant.operators import rules
 from tabulant.operators.baskets import ITEMS, baskets_from_column, baskets_from_rows
-from tabulant.operators.itemsets import mine_itemsets
+from tabulant.operators.itemsets import blank_rare_items, mine_itemsets
 from tabulant.operators.joins import salted_join
 from tabulant.plans.baskets import run_association_rules
-from tabulant.queries.datasets import new_store
+from tabulant.queries.datasets import results_store
 from tabulant.sources.tables import read_table
 
 SUPPORT_PERCENTS = (1, 2, 5, 10)
@@ -17,14 +17,16 @@ BRAND_SUPPORT = 0.02
 BRAND_CONFIDENCE = 0.1
 
 
-def association_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def association_rules_job(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """From comma-separated purchases to association rules and a saved summary.
 
     One row per rule that holds in 5% of the purchases with 30% confidence. A lift above 1 means
     that the goods are bought together more often than by chance.
     """
     purchases = read_table(spark, data_dir, "baskets")
-    return run_association_rules(purchases, new_store(spark), "item_text").table
+    return run_association_rules(purchases, results_store(spark, folder), "item_text").table
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +61,9 @@ def rules_from_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     parts = read_table(spark, data_dir, "part").selectExpr("p_partkey AS l_partkey", "p_brand")
     lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey")
-    branded = salted_join(lines, parts, "l_partkey", "inner")
-    orders = baskets_from_rows(branded, "l_orderkey", "p_brand", BRAND_SUPPORT, stock=parts)
+    branded = salted_join(lines, parts.dropna(), "l_partkey", "inner")
+    pruned = blank_rare_items(branded, "l_orderkey", "p_brand", BRAND_SUPPORT)
+    orders = baskets_from_rows(pruned, "l_orderkey", "p_brand")
     return rules.as_text(rules.derive_rules(mine_itemsets(orders, BRAND_SUPPORT), BRAND_CONFIDENCE))
 
 

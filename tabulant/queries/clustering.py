@@ -9,7 +9,7 @@ from tabulant.operators import kmeans, lloyd
 from tabulant.operators.features import as_numbers
 from tabulant.operators.silhouette import silhouette
 from tabulant.plans.models import run_kmeans
-from tabulant.queries.datasets import TRIP_FEATURES, new_store, read_homes
+from tabulant.queries.datasets import TRIP_FEATURES, results_store, read_homes
 from tabulant.sources.tables import read_table
 
 HOME_FEATURES = ("area_m2", "built_year", "centre_km")
@@ -18,13 +18,13 @@ HOME_FEATURES = ("area_m2", "built_year", "centre_km")
 KNOWN_TRIPS = ((2, 5, 10), (5, 15, 50), (10, 25, 100), (20, 35, 200), (40, 45, 400))
 
 
-def kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """From the raw home listings to five saved clusters with sizes and silhouette.
 
     One row per cluster of similar homes, by area, age and distance from the centre.
     """
     homes = as_numbers(read_homes(spark, data_dir).table(), HOME_FEATURES)
-    return run_kmeans(homes, new_store(spark), HOME_FEATURES).table
+    return run_kmeans(homes, results_store(spark, folder), HOME_FEATURES).table
 
 
 def kmeans_assignments(spark: SparkSession, data_dir: str) -> DataFrame:

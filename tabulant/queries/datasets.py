@@ -40,6 +40,6 @@ def read_homes(spark: SparkSession, data_dir: str) -> CsvDataset:
     return infer_dataset(read_table(spark, data_dir, "homes_csv"))
 
 
-def new_store(spark: SparkSession) -> ResultStore:
-    """A results folder of this run's own in the shared workspace."""
-    return ResultStore(spark, new_folder(spark, "results"))
+def results_store(spark: SparkSession, folder: str | None) -> ResultStore:
+    """The results in ``folder``, or else in a new folder of the shared workspace."""
+    return ResultStore(spark, folder or new_folder(spark, "results"))

@@ -8,7 +8,7 @@ from tabulant.operators.features import FEATURES, assemble, standardize
 from tabulant.operators.splits import SPLIT, split_at_random, split_by_key, with_side_sizes
 from tabulant.operators.summary import summarize
 from tabulant.operators.text_index import fit_text_index
-from tabulant.queries.datasets import RIDE_MEASURES, new_store
+from tabulant.queries.datasets import RIDE_MEASURES, results_store
 from tabulant.sources.tables import read_table
 
 RIDE_CATEGORIES = ("pickup_zone", "vehicle_class", "pay_method", "weather", "promo_code")
@@ -33,14 +33,14 @@ def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_text_index(read_table(spark, data_dir, "rides"), RIDE_CATEGORIES).codes
 
 
-def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_vectors(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """One vector per complete ride; feature order and the dropped rows' number are saved.
 
     Categories appear as their ``string_index``, so the rows can be handed to any model.
     """
     assembled = assemble(read_table(spark, data_dir, "rides"), MIXED_FEATURES)
     report = {"features": assembled.feature_names, "dropped_rows": assembled.dropped_rows}
-    new_store(spark).save("feature_vectors", report)
+    results_store(spark, folder).save("feature_vectors", report)
     return assembled.rows.select("ride_id", "fare", FEATURES)
 
 

@@ -14,14 +14,15 @@ from tabulant.sources.tables import read_table
 from tabulant.workspace import new_folder
 
 
-def upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_intake(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the uploads of allowed suffix and size, and give every upload a verdict.
 
     One row per upload, so that each user can be told why a file was turned down. The kept files and
     the report are written as tables.
     """
+    folder = folder or new_folder(spark, "intake")
     uploads = read_table(spark, data_dir, "uploads")
-    return ingest.take_in_uploads(uploads, new_folder(spark, "intake"))
+    return ingest.take_in_uploads(uploads, folder)
 
 
 def upload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,24 +51,26 @@ def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_csv(read_homes(spark, data_dir))
 
 
-def csv_declared_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_declared_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the home listings with their declared schema, quarantining lines that don't fit.
 
     One row per record, typed or with the reason for its rejection. A declared schema keeps the
     table's types stable whatever arrives.
     """
+    folder = folder or new_folder(spark, "homes")
     lines = read_table(spark, data_dir, "homes_csv")
-    return ingest.load_declared_csv(lines, HOMES_SCHEMA, new_folder(spark, "homes"))
+    return ingest.load_declared_csv(lines, HOMES_SCHEMA, folder)
 
 
-def json_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the weather files into one typed table, listing those that can't be read.
 
     One row per observation, numbered within its file. An odd value is null and costs neither its
     record nor its file.
     """
+    folder = folder or new_folder(spark, "weather")
     files = read_table(spark, data_dir, "weather_json")
-    return ingest.load_json_files(files, WEATHER_SCHEMA, new_folder(spark, "weather"))
+    return ingest.load_json_files(files, WEATHER_SCHEMA, folder)
 
 
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +81,23 @@ def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_json_fields(read_table(spark, data_dir, "weather_json"))
 
 
-def delimited_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_table_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load the repair tickets' JSON files, each as a table with its own columns and types.
+
+    One row per file, row label and column. Lists of records, objects of columns and JSON lines are
+    told apart by their content, and files that are none of these are listed with the reason.
+    """
+    folder = folder or new_folder(spark, "json-tables")
+    files = read_table(spark, data_dir, "repair_files").where("file_name ILIKE '%.json'")
+    return ingest.load_json_tables(files, folder)
+
+
+def delimited_text_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the tab- or comma-separated ledger files into one typed table.
 
     One row per booking, numbered within its file. Each file may order its columns differently.
     Files that give no booking are listed beside the table.
     """
+    folder = folder or new_folder(spark, "ledger")
     files = read_table(spark, data_dir, "ledger_txt")
-    return ingest.load_delimited_files(files, LEDGER_SCHEMA, new_folder(spark, "ledger"))
+    return ingest.load_delimited_files(files, LEDGER_SCHEMA, folder)

@@ -14,7 +14,7 @@ from tabulant.queries.datasets import (
     BOARD_PROBES,
     RIDE_MEASURES,
     TRIP_FEATURES,
-    new_store,
+    results_store,
     read_homes,
 )
 from tabulant.sources.tables import read_table
@@ -22,16 +22,19 @@ from tabulant.sources.tables import read_table
 LOADED_DATASETS = ("rides", "board_checks", "readings", "baskets")
 WAREHOUSE_TABLES = ("customer", "orders", "lineitem", "part", "events")
 BOARD_MEASURES = (*BOARD_PROBES, "life_years")
+EXACT_DISTINCT_ROWS = 10_000
 FLEET_MEASURES = (*TRIP_FEATURES, "temperature_c", "tip")
 
 
-def statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def statistics_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """From the raw home listings to a saved report on all their columns.
 
     One row per figure: size, types, gaps, moments, correlations and distinct counts. It is the
-    first thing to read before modelling a dataset.
+    first thing to read before modelling a dataset. Up to 10,000 listings, distinct counts are exact
+    and include null; above that they are estimates without it.
     """
-    return report_statistics(read_homes(spark, data_dir).table(), new_store(spark), "homes").table
+    homes, store = read_homes(spark, data_dir).table(), results_store(spark, folder)
+    return report_statistics(homes, store, "homes", EXACT_DISTINCT_ROWS).table
 
 
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:

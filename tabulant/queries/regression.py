@@ -12,40 +12,44 @@ from tabulant.operators.metrics import metrics_by_class
 from tabulant.operators.splits import SPLIT, TEST
 from tabulant.operators.training import compare_regressors, prepare_examples
 from tabulant.plans.models import run_linear_regression, run_random_forest
-from tabulant.queries.datasets import BOARD_PROBES, TRIP_FEATURES, new_store, read_homes
+from tabulant.queries.datasets import BOARD_PROBES, TRIP_FEATURES, results_store, read_homes
 from tabulant.sources.tables import read_table
 
 PRICE_FEATURES = ("area_m2", "rooms", "built_year", "centre_km")
 FARE_FEATURES = (*TRIP_FEATURES, "surge")
 
 
-def linear_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_regression_job(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """From the raw home listings to a saved linear model of their price.
 
     One row per feature with its coefficient, beside the errors on the homes that were held out.
     """
     homes = as_numbers(read_homes(spark, data_dir).table(), [*PRICE_FEATURES, "price"])
-    outcome = run_linear_regression(homes, new_store(spark), "price", PRICE_FEATURES, "home_id")
+    store = results_store(spark, folder)
+    outcome = run_linear_regression(homes, store, "price", PRICE_FEATURES, "home_id")
     return outcome.table.drop("weight", "rank")
 
 
-def random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A saved forest for the fare, with the importance of its numeric and text features.
 
     One row per feature, beside the errors on the rides that were held out.
     """
     rides = read_table(spark, data_dir, "rides")
     features = (*FARE_FEATURES, "vehicle_class", "pickup_zone")
-    return run_random_forest(rides, new_store(spark), "fare", features, "ride_id").table.drop("mae")
+    store = results_store(spark, folder)
+    return run_random_forest(rides, store, "fare", features, "ride_id").table.drop("mae")
 
 
-def wide_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_elastic_net(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Which of a hundred probes predict a board's life, ranked by weight.
 
     One row per probe. The penalty sets useless probes to 0, and weights are per standard deviation,
     so that probes of different magnitudes compare.
     """
-    boards, store = read_table(spark, data_dir, "board_checks"), new_store(spark)
+    boards, store = read_table(spark, data_dir, "board_checks"), results_store(spark, folder)
     outcome = run_linear_regression(boards, store, "life_years", BOARD_PROBES[:100], "board_id")
     return outcome.table.drop("mae", "r2", "skipped_rows")
 

@@ -5,16 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabulant.operators import scaling
-from tabulant.operators.features import as_numbers
-from tabulant.plans.models import run_linear_regression
-from tabulant.plans.scaling import overview_scaling, report_scaling, run_scaling_test
-from tabulant.plans.timing import Job, RunLog
-from tabulant.queries.datasets import new_store
-from tabulant.queries.regression import PRICE_FEATURES
-from tabulant.sources.csv_lines import infer_dataset
-from tabulant.sources.results import ResultStore
+from tabulant.plans.scaling import overview_scaling, report_scaling
+from tabulant.queries.datasets import results_store
 from tabulant.sources.tables import read_table
-from tabulant.workspace import new_folder
 
 
 def scaling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,20 +18,22 @@ def scaling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling.valid_runs(scaling.measure_runs(read_table(spark, data_dir, "run_log")))
 
 
-def scaling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaling_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A saved report per test: baseline, best speedup and efficiency, and a verdict.
 
     One row per test, also if all its runs failed. It tells whether more cores are worth paying for.
     """
-    return report_scaling(read_table(spark, data_dir, "run_log"), new_store(spark)).table
+    log = read_table(spark, data_dir, "run_log")
+    return report_scaling(log, results_store(spark, folder)).table
 
 
-def scaling_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaling_overview(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each test judged by model time alone, on the stricter thresholds.
 
     One row per test with valid runs. Leaving out the loading shows how the model itself scales.
     """
-    return overview_scaling(read_table(spark, data_dir, "run_log"), new_store(spark)).table
+    log = read_table(spark, data_dir, "run_log")
+    return overview_scaling(log, results_store(spark, folder)).table
 
 
 def scaling_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,22 +42,3 @@ def scaling_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Use it to notice when a job starts to fail more often or to scale worse.
     """
     return scaling.monthly_history(scaling.measure_runs(read_table(spark, data_dir, "run_log")))
-
-
-def scaling_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time the home price regression, from raw CSV on, with 1, 2, 4 and 8 cores.
-
-    One row per core count, with load and run time, speedup and efficiency. The runs are logged in
-    the form that the reports above read.
-    """
-    return run_scaling_test(
-        read_table(spark, data_dir, "homes_csv"),
-        Job("linear_regression", _price_regression, {"store": new_store(spark)}),
-        RunLog(spark, new_folder(spark, "run-log")),
-        load=lambda lines: infer_dataset(lines).table(),
-    )
-
-
-def _price_regression(homes: DataFrame, store: ResultStore) -> DataFrame:
-    numbers = as_numbers(homes, [*PRICE_FEATURES, "price"])
-    return run_linear_regression(numbers, store, "price", PRICE_FEATURES, "home_id").table

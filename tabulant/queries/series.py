@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabulant.operators import series
 from tabulant.plans.series import run_time_series
-from tabulant.queries.datasets import new_store
+from tabulant.queries.datasets import results_store
 from tabulant.sources.tables import read_table
 
 
-def time_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_series_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Energy per month from hand-typed dates, in order, saved as a result.
 
     One row per month. Readings without a readable date come first as a period of their own, so the
     totals account for all of them.
     """
     readings = read_table(spark, data_dir, "readings")
-    return run_time_series(readings, new_store(spark), "read_on", "kwh").table
+    return run_time_series(readings, results_store(spark, folder), "read_on", "kwh").table
 
 
 def series_daily(spark: SparkSession, data_dir: str) -> DataFrame:

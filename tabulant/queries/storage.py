@@ -11,7 +11,7 @@ from tabulant.functions.dates import wall_time
 from tabulant.functions.numbers import finite
 from tabulant.operators import storage
 from tabulant.plans.retention import write_removal_list
-from tabulant.queries.datasets import new_store
+from tabulant.queries.datasets import results_store
 from tabulant.sources.tables import read_table
 from tabulant.workspace import new_folder
 
@@ -53,22 +53,23 @@ def storage_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.usage_by_day(read_table(spark, data_dir, "stored_files"), LISTED_AT)
 
 
-def retention_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_cleanup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the list of uploads and results older than seven days. Nothing is deleted.
 
     One row per expired file, with its size and age when the listing was taken.
     """
+    folder = folder or new_folder(spark, "removal-list")
     listing = read_table(spark, data_dir, "stored_files")
-    return write_removal_list(listing, new_folder(spark, "removal-list"), LISTED_AT)
+    return write_removal_list(listing, folder, LISTED_AT)
 
 
-def result_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save each run of the fleet totals in one results folder, and read all runs back.
 
     One row per run and fleet. A run covers the rides received before it, so the history shows what
     was known at each time.
     """
-    rides, store = read_table(spark, data_dir, "rides"), new_store(spark)
+    rides, store = read_table(spark, data_dir, "rides"), results_store(spark, folder)
     runs = {run_ts: _fleet_totals(rides, run_ts) for run_ts in FLEET_TOTALS_RUNS}
     for run_ts, totals in runs.items():
         store.save_table("fleet_totals", totals, at=run_ts)

@@ -1,4 +1,8 @@
-"""The service's tables read as streams, each caught up to its end."""
+"""The service's tables read as streams, each caught up to its end.
+
+A query keeps its tables and progress in ``folder``. Given the same one again, it takes in only what
+has arrived since. Without one it starts afresh in the shared workspace.
+"""
 
 from __future__ import annotations
 
@@ -22,62 +26,71 @@ from tabulant.workspace import new_folder
 HISTORY_ENDS = datetime(2023, 1, 1)
 
 
-def stream_upload_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upload_gate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Route arriving uploads by suffix and size, and keep daily counts.
 
     One row per day and outcome. Passed and rejected uploads are appended to separate tables.
     """
-    return route_uploads(stream_table(spark, data_dir, "uploads"), new_folder(spark, "upload-gate"))
+    folder = folder or new_folder(spark, "upload-gate")
+    return route_uploads(stream_table(spark, data_dir, "uploads"), folder)
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load arriving ledger files and keep monthly totals per account.
 
     One row per account and month. Each file's bookings are appended to a typed table exactly once.
     """
-    files, folder = stream_table(spark, data_dir, "ledger_txt"), new_folder(spark, "ledger-ingest")
+    folder = folder or new_folder(spark, "ledger-ingest")
+    files = stream_table(spark, data_dir, "ledger_txt")
     return ingest_delimited_files(files, LEDGER_SCHEMA, folder, "booked_on", "amount", ["account"])
 
 
-def stream_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_series(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep fares per day current, however late rides are reported.
 
     One row per day, always equal to a roll-up of all rides so far.
     """
+    folder = folder or new_folder(spark, "daily-fares")
     rides = stream_table(spark, data_dir, "rides")
-    return keep_series(rides, new_folder(spark, "daily-fares"), "started_at", "fare")
+    return keep_series(rides, folder, "started_at", "fare")
 
 
-def stream_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_column_profile(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep a profile of every probe on every test bench.
 
     One row per bench and probe, so that a bench that drifts shows while boards are still on it.
     """
+    folder = folder or new_folder(spark, "bench-profile")
     boards = stream_table(spark, data_dir, "board_checks")
-    return keep_profile(boards, new_folder(spark, "bench-profile"), BOARD_PROBES, by=["bench"])
+    return keep_profile(boards, folder, BOARD_PROBES, by=["bench"])
 
 
-def stream_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_items(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each shop's ten most frequent goods current.
 
     One row per shop and rank, with exact counts over all purchases so far.
     """
     purchases = baskets_from_column(stream_table(spark, data_dir, "baskets"), "item_text")
-    folder = new_folder(spark, "top-goods")
+    folder = folder or new_folder(spark, "top-goods")
     return keep_top_items(purchases.select("shop_id", ITEMS), folder, "shop_id")
 
 
-def stream_scoring_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scoring_errors(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Predict arriving rides' fares from older rides, and follow the error by month.
 
     One row per month of arrival. The model never changes, so a rising error says when to refit it.
     """
+    folder = folder or new_folder(spark, "fare-scoring")
     is_history = F.col("received_at") < wall_time(HISTORY_ENDS)
     arriving = stream_table(spark, data_dir, "rides").where(~is_history)
     errors = score_and_track_errors(
         arriving.select("ride_id", "received_at", *TRIP_FEATURES, "fare"),
         read_table(spark, data_dir, "rides").where(is_history),
-        new_folder(spark, "fare-scoring"),
+        folder,
         TRIP_FEATURES,
         label="fare",
         date_column="received_at",
@@ -85,11 +98,14 @@ def stream_scoring_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.drop("r2")
 
 
-def stream_scaling_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scaling_summary(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep each scaling test's baseline and best speedup current.
 
     One row per test. A run counts once however often it arrives, and a late run with fewer cores
     becomes the baseline.
     """
+    folder = folder or new_folder(spark, "scaling-summary")
     log = stream_table(spark, data_dir, "run_log")
-    return keep_scaling_summary(log, new_folder(spark, "scaling-summary"))
+    return keep_scaling_summary(log, folder)

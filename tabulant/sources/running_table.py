@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,8 @@ from tabulant.workspace import persisted
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _SECTION = "_section"
-_NO_COMMIT = {"version": 0, "sections": {}}
+_VERSIONS = range(1, 2**31)
+_NO_COMMIT = {"version": 0, "batch": None, "sections": {}}
 
 
 class RunningTable:
@@ -39,11 +41,7 @@ class RunningTable:
 
     def exists(self) -> bool:
         """Whether any batch has been merged yet."""
-        return self._last_commit() is not None
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether that batch is already part of the table."""
-        return bool(self._commits.names(f"*_batch_{batch_id:d}.json"))
+        return self._commits.holds(_commit_name(1))
 
     def read(self) -> DataFrame:
         """The rows as of the last commit."""
@@ -54,9 +52,10 @@ class RunningTable:
 
     def merge(self, batch_id: int, rows: DataFrame, combine: Combine) -> bool:
         """Replace the touched sections by ``combine(stored, rows)``; False for a known batch."""
-        if self.has_batch(batch_id):
-            return False
         previous = self._last_commit() or _NO_COMMIT
+        # The last commit names its batch, and every earlier batch has left a marker.
+        if previous["batch"] == batch_id or self._commits.holds(_marker_name(batch_id)):
+            return False
         version = previous["version"] + 1
         folder = f"data/{version}-{uuid.uuid4().hex}"
         if not previous["sections"]:
@@ -67,10 +66,13 @@ class RunningTable:
                 written = self._write(combine(stored, rows), folder)
         commit = {
             "version": version,
+            "batch": batch_id,
             "schema": rows.schema.jsonValue(),
             "sections": previous["sections"] | dict.fromkeys(written, folder),
         }
-        self._commits.write_text(f"{version:012d}_batch_{batch_id:d}.json", json.dumps(commit))
+        if previous["version"] and not self._commits.holds(_marker_name(previous["batch"])):
+            self._commits.write_text(_marker_name(previous["batch"]), "")
+        self._commits.write_text(_commit_name(version), json.dumps(commit))
         return True
 
     def superseded_folders(self) -> list[str]:
@@ -93,8 +95,9 @@ class RunningTable:
         return [name.partition("=")[2] for name in target.names(f"{_SECTION}=*")]
 
     def _last_commit(self) -> dict | None:
-        name = self._commits.last_name("*_batch_*.json")
-        return json.loads(self._commits.read_text(name)) if name else None
+        """Versions have no gaps, so the last is found by bisection and not by listing them all."""
+        last = bisect_left(_VERSIONS, True, key=lambda n: not self._commits.holds(_commit_name(n)))
+        return json.loads(self._commits.read_text(_commit_name(last))) if last else None
 
     def _read(self, commit: dict, sections: list[str]) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])
@@ -112,3 +115,11 @@ def replacing(keys: Sequence[str]) -> Combine:
         return stored.join(rows, same_key, "left_anti").unionByName(rows)
 
     return combine
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
+def _marker_name(batch_id: int) -> str:
+    return f"batch_{batch_id:d}"

@@ -6,40 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulant.operators.scaling import execution_time
-from tabulant.streaming.sinks import merge_batches
-
-# Tests with neighbouring ids share a section, so a batch of recent tests rewrites few of them.
-_TESTS_PER_RANGE_BITS = 20
-_SECTIONS = 256
+from tabulant.streaming.sinks import accumulate, state_on_disk
 
 
 def keep_scaling_summary(log: DataFrame, folder: str) -> DataFrame:
-    """Merge new runs into the table ``tests``, with one current row per test, and return it."""
-    section = F.pmod(F.shiftright("test_id", _TESTS_PER_RANGE_BITS), _SECTIONS)
-    tests = merge_batches(
-        _first_arrivals(log),
-        folder,
-        "tests",
-        lambda runs: _pool(_as_tests(runs)),
-        lambda stored, new: _pool(stored.unionByName(new)),
-        section,
-    )
-    return tests.drop("baseline", "best")
-
+    """Add new runs to the table ``tests``, and return its one current row per test.
 
-def _first_arrivals(log: DataFrame) -> DataFrame:
-    """Each run in the micro-batch that first brings it.
-
-    Unlike ``dropDuplicates``, an aggregate folds copies together before the shuffle, so a flood of
-    one run's copies doesn't land on one task. The current time is fixed for each micro-batch, also
-    when it is replayed, and tells a new run from one that an earlier batch has seen.
+    Copies of a run may come any time apart, so every id is remembered, in RocksDB.
     """
-    runs = log.withColumns({"seconds": execution_time(), "seen": F.current_timestamp()})
-    return (
-        runs.groupBy("run_id", "test_id", "configuration", "num_cores", "seconds")
-        .agg((F.min("seen") == F.max("seen")).alias("is_new"))
-        .where("is_new")
-    )
+    seconds = execution_time().alias("seconds")
+    runs = log.select("run_id", "test_id", "configuration", "num_cores", seconds)
+    with state_on_disk(log.sparkSession):
+        tests = accumulate(_as_tests(runs.dropDuplicates(["run_id"])), folder, "tests", _pool)
+    return tests.drop("baseline", "best")
 
 
 def _as_tests(runs: DataFrame) -> DataFrame:

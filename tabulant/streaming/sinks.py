@@ -8,12 +8,18 @@ also after a crash. No watermark is set, since a row counts however late it come
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tabulant.sources.running_table import Combine, RunningTable, replacing
+from tabulant.sources.batch_log import BatchLog
+from tabulant.sources.running_table import RunningTable, replacing
 from tabulant.sources.tables import small_table
+from tabulant.workspace import setting
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_appending(rows: DataFrame, folder: str, name: str) -> StreamingQuery:
@@ -32,31 +38,40 @@ def keep_current(
     aggregate: DataFrame, folder: str, name: str, keys: Sequence[str], section: Column | None = None
 ) -> DataFrame:
     """Upsert the changed groups of a streaming aggregate into the table ``name``; return it."""
-    return merge_batches(aggregate, folder, name, lambda batch: batch, replacing(keys), section)
 
+    def table(spark: SparkSession) -> RunningTable:
+        return RunningTable(spark, f"{folder}/{name}", section)
+
+    def add(batch: DataFrame, batch_id: int) -> bool:
+        return table(batch.sparkSession).merge(batch_id, batch, replacing(keys))
+
+    _catch_up(aggregate, folder, name, add)
+    stored = table(aggregate.sparkSession)
+    return stored.read() if stored.exists() else _no_rows(aggregate)
 
-def merge_batches(
-    rows: DataFrame,
-    folder: str,
-    name: str,
-    reduce_batch: Callable[[DataFrame], DataFrame],
-    combine: Combine,
-    section: Column | None = None,
+
+def accumulate(
+    rows: DataFrame, folder: str, name: str, combine: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Merge ``reduce_batch`` of each micro-batch into the ``RunningTable`` ``name``; return it."""
+    """Append ``combine`` of each micro-batch to the ``BatchLog`` ``name``; return all combined.
 
-    def table(spark: SparkSession) -> RunningTable:
-        return RunningTable(spark, f"{folder}/{name}", section)
+    ``combine`` must accept its own result. A batch costs its own size, however large the table is.
+    """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if not table(batch.sparkSession).merge(batch_id, reduce_batch(batch), combine):
-            # A replayed batch must still run, or the stream's state would not advance with it.
-            batch.write.format("noop").mode("append").save()
+    def log(spark: SparkSession) -> BatchLog:
+        return BatchLog(spark, f"{folder}/{name}", combine)
 
-    finish(_start(rows.writeStream.outputMode("update").foreachBatch(merge), folder, name))
-    if (stored := table(rows.sparkSession)).exists():
-        return stored.read()
-    return reduce_batch(small_table(rows.sparkSession, [], rows.schema))
+    def add(batch: DataFrame, batch_id: int) -> bool:
+        return log(batch.sparkSession).append(batch_id, combine(batch))
+
+    _catch_up(rows, folder, name, add)
+    stored = log(rows.sparkSession)
+    return stored.read() if stored.exists() else combine(_no_rows(rows))
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams that first start within the block keep their state in RocksDB, off the heap."""
+    return setting(spark, _STATE_STORE_SETTING, _ROCKS_DB)
 
 
 def finish(*queries: StreamingQuery) -> None:
@@ -69,6 +84,21 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _catch_up(
+    rows: DataFrame, folder: str, name: str, add: Callable[[DataFrame, int], bool]
+) -> None:
+    def take(batch: DataFrame, batch_id: int) -> None:
+        if not add(batch, batch_id):
+            # A replayed batch must still run, or the stream's state would not advance with it.
+            batch.write.format("noop").mode("append").save()
+
+    finish(_start(rows.writeStream.outputMode("update").foreachBatch(take), folder, name))
+
+
+def _no_rows(stream: DataFrame) -> DataFrame:
+    return small_table(stream.sparkSession, [], stream.schema)
+
+
 def _start(writer: DataStreamWriter, folder: str, name: str) -> StreamingQuery:
     checkpoint = f"{folder}/checkpoints/{name}"
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

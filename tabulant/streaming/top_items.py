@@ -9,30 +9,24 @@ from tabulant.functions.columns import column
 from tabulant.operators.baskets import ITEMS
 from tabulant.operators.frequency import TOP_VALUES
 from tabulant.operators.ranking import top_per_group
-from tabulant.streaming.sinks import merge_batches
+from tabulant.streaming.sinks import accumulate
 
 
-def keep_top_items(
-    baskets: DataFrame, folder: str, group: str, top: int = TOP_VALUES, sections: int = 1
-) -> DataFrame:
+def keep_top_items(baskets: DataFrame, folder: str, group: str, top: int = TOP_VALUES) -> DataFrame:
     """Add new baskets to the table ``item_counts``; return each group's ``top`` items from it.
 
-    Every item keeps its exact count, since any may reach the top later. The counts live in the
-    table and not in the stream's state, so they needn't fit in memory. With more ``sections``, a
-    batch that touches few groups rewrites less; keep the number the same for one folder.
+    Every item keeps its exact count, since any may reach the top later. Each batch appends its own
+    counts to the table, so they needn't fit in memory and earlier ones aren't rewritten.
     """
     key = column(group)
 
-    def count_items(batch: DataFrame) -> DataFrame:
-        # A null item in every basket counts the baskets themselves.
-        item = F.explode(F.array_append(ITEMS, F.lit(None).cast("string"))).alias("item")
-        return batch.select(key, item).groupBy(key, "item").agg(F.count("*").alias("freq"))
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(key, "item").agg(F.sum("freq").alias("freq"))
 
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(key, "item").agg(F.sum("freq").alias("freq"))
-
-    section = F.pmod(F.hash(key), sections)
-    counts = merge_batches(baskets, folder, "item_counts", count_items, add_up, section)
+    # A null item in every basket counts the baskets themselves.
+    item = F.explode(F.array_append(ITEMS, F.lit(None).cast("string"))).alias("item")
+    sightings = baskets.select(key, item, F.lit(1).alias("freq"))
+    counts = accumulate(sightings, folder, "item_counts", add_up)
     leaders = top_per_group(counts, [group], [F.desc("freq"), F.asc_nulls_first("item")], top + 1)
     support = F.col("freq") / F.max("freq").over(Window.partitionBy(key))
     return leaders.select(

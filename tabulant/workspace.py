@@ -65,8 +65,8 @@ def materialize_in_buckets(df: DataFrame, key: str) -> DataFrame:
     Every task writes a file for each bucket that it has rows of, so it should see few keys.
     """
     spark, name = df.sparkSession, f"buckets_{uuid.uuid4().hex}"
-    writer = df.write.format("parquet").options(path=new_folder(spark, "buckets"), compression="zstd")
-    writer.bucketBy(min(shuffle_partitions(spark), _MAX_BUCKETS), key).saveAsTable(name)
+    writer = df.write.options(path=new_folder(spark, "buckets"), compression="zstd")
+    writer.bucketBy(min(shuffle_partitions(spark), _MAX_BUCKETS), key).saveAsTable(name, "parquet")
     stored = spark.table(name)
     # Only the catalog's entry goes. The files stay, and ``stored`` already knows their layout.
     spark.sql(f"DROP TABLE {name}")

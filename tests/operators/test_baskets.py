@@ -57,11 +57,14 @@ def test_text_is_cleaned_but_array_elements_are_taken_as_they_are(table):
     assert_rows(from_list, [(["", " b"],), ([],)])
 
 
-def test_a_basket_of_unbounded_items_keeps_only_the_frequent_ones(table, monkeypatch):
-    monkeypatch.setattr(baskets, "MAX_BASKET_ITEMS", 5)
-    lines = [*((1, str(n)) for n in range(50)), (2, "0"), (2, "0"), (3, "x"), (3, "x"), (4, None)]
-    orders = baskets.baskets_from_rows(table("id int, item string", lines), "id", "item", 0.5)
-    assert_rows(orders, [(1, ["0"]), (2, ["0"]), (3, [])])
+def test_baskets_keep_all_items_unless_the_rare_ones_were_blanked(table):
+    rows = [*((1, str(n)) for n in range(5)), (2, "0"), (2, "0"), (3, "x"), (3, "x"), (None, "x")]
+    lines = table("id int, item string", [*rows, (4, None)])
+    whole = baskets.baskets_from_rows(lines, "id", "item")
+    assert_rows(whole, [(1, list("01234")), (2, ["0"]), (3, ["x"]), (4, [])])
+    pruned = itemsets.blank_rare_items(lines, "id", "item", 0.5)
+    expected = [(1, ["0"]), (2, ["0"]), (3, []), (4, [])]
+    assert_rows(baskets.baskets_from_rows(pruned, "id", "item"), expected)
 
 
 @pytest.mark.parametrize(

@@ -88,9 +88,16 @@ def test_table_info_counts_nested_contents(awkward):
     assert_rows(overview.table_info(awkward), [(6, 7, 42, 3, 1, True, volume, volume / 2**20)])
 
 
-def test_columns_are_counted_by_type(table):
-    df = table("a int, b int, c timestamp, d timestamp_ntz, e array<int>", [])
-    assert_rows(overview.type_distribution(df), [("int", 2), ("timestamp", 2), ("array<int>", 1)])
+def test_timestamps_read_the_same_with_or_without_a_zone(table):
+    types = overview.column_types(table("a int, c timestamp, d timestamp_ntz, e array<int>", []))
+    assert_rows(types.select("data_type"), zip(["int", "timestamp", "timestamp", "array<int>"]))
+
+
+def test_correlations_hold_for_huge_and_tiny_values(spark):
+    df = spark.range(25_000, numPartitions=2).selectExpr(
+        "id * 1e160 AS huge", "id * -1e-170 AS tiny", "(id - 12500) * 1.4e304 AS extreme"
+    )
+    assert_rows(correlate(df).select("correlation"), [(-1.0,), (1.0,), (-1.0,)])
 
 
 def test_every_column_of_an_empty_table_is_reported(table):

@@ -10,6 +10,14 @@ from tests import brute_force
 from tests.support import NAN, assert_rows, rows_of
 
 
+@pytest.fixture
+def start(spark, tmp_path_factory):
+    """Starts an analysis whose source files never change, with a loader of the test's own."""
+    source = tmp_path_factory.mktemp("source")
+    (source / "rows").write_text("stands in for the data")
+    return lambda load, *given, **named: analyze(spark, str(source), *given, load=load, **named)
+
+
 def progress(stages):
     return [(row.status, row.rows_used, row.executions) for row in sorted(stages.collect())]
 
@@ -18,41 +26,52 @@ def must_not_run(*_):
     raise InterruptedError
 
 
-def test_an_analysis_goes_on_after_a_stop_and_after_a_crash(spark, tmp_path, monkeypatch):
+def test_an_analysis_goes_on_after_a_stop_and_after_a_crash(spark, start, tmp_path, monkeypatch):
     df = spark.range(50, numPartitions=2).selectExpr(
         "id", "if(id = 3, 'G', string(id % 9)) AS x", "nullif(2 * (id % 9), 16) AS y"
     )
     choices, folder = Choices("y", ["x"], k=2, key="id"), str(tmp_path)
-    stopped = analyze(spark, lambda: df, choices, folder, stop_after="preview")
+    stopped = start(lambda: df, choices, folder, stop_after="preview")
     assert progress(stopped) == [("done", 50, 1)] * 2 + [("pending", 0, 0)] * 3
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(guided, "run_linear_regression", must_not_run)
-        analyze(spark, must_not_run, choices, folder)
+        start(must_not_run, choices, folder)
     before = {path: path.read_text() for path in tmp_path.glob("*_results.json")}
-    finished = analyze(spark, must_not_run, choices, folder)
+    finished = start(must_not_run, choices, folder)
     assert progress(finished) == [("done", rows, 1) for rows in (50, 50, 50, 44, 49)]
     assert sorted(finished.collect())[3].score == pytest.approx(1, abs=1e-3)
     assert all(path.read_text() == text for path, text in before.items())
 
 
-def test_new_choices_fit_only_the_models_that_they_affect(spark, tmp_path):
+def test_new_choices_fit_only_the_models_that_they_affect(spark, start, tmp_path):
     df = spark.range(30, numPartitions=1).selectExpr("id", "id % 7 AS y")
     with pytest.raises(ValueError, match="Unknown columns"):
-        analyze(spark, lambda: df, Choices("y", ["typo"]), str(tmp_path))
+        start(lambda: df, Choices("y", ["typo"]), str(tmp_path))
     for k in (2, 3, 2):
-        stages = analyze(spark, must_not_run, Choices("y", k=k), str(tmp_path))
+        stages = start(must_not_run, Choices("y", k=k), str(tmp_path))
         assert progress(stages) == [("done", 30, 1)] * 5
     assert len(list(tmp_path.glob("*_results.json"))) == 6
 
 
-def test_another_datasets_results_are_never_taken_for_ones_own(spark, store):
+def test_another_datasets_results_are_never_taken_for_ones_own(start, store):
     store.save("kmeans_clustering", {})
     with pytest.raises(ValueError, match="other results"):
-        analyze(spark, must_not_run, Choices("id"), store.path)
+        start(must_not_run, Choices("id"), store.path)
+
+
+def test_a_category_is_indexed_and_a_changed_dataset_refused(spark, tmp_path):
+    source, folder = f"{tmp_path}/homes.parquet", f"{tmp_path}/results"
+    homes = spark.range(60, numPartitions=1).selectExpr("'d' || id % 2 AS district", "id % 2 AS y")
+    homes.write.parquet(source)
+    choices = Choices("y", ["district"], k=2)
+    assert progress(analyze(spark, source, choices, folder)) == [("done", 60, 1)] * 5
+    homes.write.mode("append").parquet(source)
+    with pytest.raises(ValueError, match="other files"):
+        analyze(spark, source, choices, folder)
 
 
-def test_an_invalid_dataset_ends_the_analysis(spark, tmp_path):
-    stages = analyze(spark, lambda: spark.range(20), Choices("id"), str(tmp_path))
+def test_an_invalid_dataset_ends_the_analysis(spark, start, tmp_path):
+    stages = start(lambda: spark.range(20), Choices("id"), str(tmp_path))
     assert progress(stages) == [("failed", 20, 1)] + [("skipped", 0, 0)] * 4
 
 

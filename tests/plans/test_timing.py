@@ -1,11 +1,11 @@
 """Timing the caller's jobs."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
-from tabulant.plans.scaling import run_scaling_test
-from tabulant.plans.timing import Job, RunLog, time_jobs
-from tests.support import assert_rows, by_key
+from tabulant.plans.timing import Job, RunLog, measure, time_jobs
 
 
 def test_a_job_that_fails_in_its_tasks_is_logged_and_the_next_one_runs(spark, tmp_path):
@@ -23,11 +23,9 @@ def test_a_job_that_fails_in_its_tasks_is_logged_and_the_next_one_runs(spark, tm
     assert log.read().count() == 3
 
 
-def test_a_scaling_test_gives_each_run_as_many_tasks_as_cores(spark, tmp_path):
-    log = RunLog(spark, str(tmp_path / "log"))
-    job = Job("tasks", lambda df: df.groupBy(F.spark_partition_id()).count())
-    runs = by_key(run_scaling_test(spark.range(1_000), job, log, (4, 1, 2)), "num_cores")
-    assert_rows(log.read().select("num_cores", "result_rows"), [(1, 1), (2, 2), (4, 4)])
-    assert (runs[1].speedup, runs[1].efficiency) == (1.0, 100.0)
-    speedup = runs[1].execution_time / runs[4].execution_time
-    assert runs[4].speedup == pytest.approx(speedup, abs=1e-3)
+def test_a_slow_load_shows_in_the_load_time(spark):
+    def load():
+        return spark.range(1, numPartitions=1).select(F.udf(lambda _: time.sleep(3))("id"))
+
+    times = measure(load, Job("nothing", lambda df: df))
+    assert times["load_time"] > 3 > times["run_time"]

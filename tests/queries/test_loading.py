@@ -51,3 +51,9 @@ def test_json_schema_inference(spark, data_dir, duck):
 def test_delimited_text_load(spark, data_dir, duck):
     files = duck.sql("SELECT file_id, body FROM ledger_txt").fetchall()
     assert_rows(loading.delimited_text_load(spark, data_dir), expected_loads.ledger(files))
+
+
+def test_json_table_load(spark, data_dir, duck):
+    files = duck.sql("SELECT file_id, body FROM repair_files WHERE file_name ILIKE '%.json'")
+    expected = expected_loads.json_tables(files.fetchall())
+    assert_rows(loading.json_table_load(spark, data_dir), expected)

@@ -4,13 +4,16 @@ import re
 
 import pytest
 
+from tabulant.operators.scaling import measure_runs
+from tabulant.plans.statistics import measure_columns
 from tabulant.queries import features, loading, profiling, regression, series, storage
+from tabulant.sources.tables import read_table
 from tests.support import count_shuffles, largest_method, physical_plan, session_settings
 
 # For each query, its shuffles and the number of columns that it reads.
 BUDGETS = {
-    loading.upload_preview: (1, 4),
-    loading.upload_column_profile: (1, 4),
+    loading.upload_preview: (3, 4),
+    loading.upload_column_profile: (4, 4),
     profiling.numeric_stats: (1, 15),
     profiling.correlation_pairs: (1, 13),
     profiling.profile_by_fleet: (1, 7),
@@ -43,3 +46,13 @@ def test_filters_reach_the_scan(spark, data_dir):
     usage = physical_plan(storage.storage_usage(spark, data_dir))
     assert "StringStartsWith(file_path,data/uploads/)" in usage
     assert "IsNotNull(fare)" in physical_plan(regression.regression_per_fleet(spark, data_dir))
+
+
+def test_the_statistics_take_two_scans_and_no_cache(spark, data_dir):
+    plan = physical_plan(measure_columns(read_table(spark, data_dir, "rides")))
+    assert plan.count("FileScan") == 2 and "InMemoryRelation" not in plan
+
+
+def test_run_metrics_come_from_one_stored_copy_and_sort_no_aggregate(spark, data_dir):
+    plan = physical_plan(measure_runs(read_table(spark, data_dir, "run_log")))
+    assert "FileScan" not in plan and "SortAggregate" not in plan

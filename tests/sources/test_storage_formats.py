@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tabulant.sources import batch_log
 from tabulant.sources.folders import Folder, list_files, write_files
 from tabulant.sources.readers import load_dataset
 from tabulant.sources.running_table import RunningTable, replacing
@@ -105,3 +106,14 @@ def test_a_stop_before_the_commit_leaves_the_earlier_state(spark, table, tmp_pat
     for folder in stored.superseded_folders():
         shutil.rmtree(folder)
     assert_rows(stored.read(), [(1,), (2,)])
+
+
+def test_a_batch_log_is_compacted_now_and_then(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "FAN_IN", 2)
+    log = batch_log.BatchLog(spark, str(tmp_path), lambda df: df.agg(F.sum("n").alias("n")))
+    batches = (0, 1, 1, 2, 3, 4, 5, 6, 3)
+    added = [log.append(number, table("n bigint", [(10**number,)])) for number in batches]
+    assert added.count(False) == 2 and len(log.superseded_folders()) == 8
+    for folder in log.superseded_folders():
+        shutil.rmtree(folder)
+    assert_rows(log.read(), [(1_111_111,)])

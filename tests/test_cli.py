@@ -1,6 +1,7 @@
 """The command line, on a small CSV file."""
 
 import json
+from itertools import count
 
 import pytest
 
@@ -14,19 +15,22 @@ def run(spark, tmp_path):
     """Runs a job with its options, and returns the table that it wrote."""
     records = (f"{n},{n % 5},{2 * (n % 5)},2024-0{n % 2 + 1}-01,a b" for n in range(40))
     (tmp_path / "sales.csv").write_text("\n".join(["id,size,price,day,goods", *records]))
+    numbers = count()
 
     def job(line, dataset="sales.csv"):
         name, *options = line.split()
-        folders = ["--results", f"{tmp_path}/results", "--output", f"{tmp_path}/{name}"]
+        output = f"{tmp_path}/output-{next(numbers)}"
+        folders = ["--results", f"{tmp_path}/results", "--output", output]
         main([name, f"{tmp_path}/{dataset}", *options, *folders])
-        return spark.read.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(output)
 
     return job
 
 
 def test_a_file_is_previewed_and_its_report_named_after_it(run, tmp_path):
     preview = run("preview").where("column_name = 'day'")
-    assert_rows(preview, [("day", 4, "date", 40, False, ["2024-01-01", "2024-02-01"] * 5)])
+    days, megabytes = ["2024-01-01", "2024-02-01"] * 5, 40 * (4 * 4 + 3) / 2**20
+    assert_rows(preview, [("day", 4, "date", 40, False, days, megabytes)])
     run("statistics")
     (report,) = tmp_path.glob("results/*_sales_statistics_results.json")
     assert json.loads(report.read_text())["size"]["table"]["total_cells"] == 200
@@ -41,9 +45,11 @@ def test_options_reach_their_jobs(run):
 
 
 def test_the_log_of_a_scaling_test_can_be_reported_on(run, tmp_path):
-    run(f"scaling-test --predict price --cores 1 2 --log {tmp_path}/runs.parquet")
+    options = f"--test-id 7 --log {tmp_path}/runs.parquet"
+    run(f"timed-run --predict price {options}")
+    run(f"timed-run {options}", "absent.csv")
     report = run("scaling-report", "runs.parquet")
-    assert_rows(report.select("configurations_tested", "valid_results"), [(2, 2)])
+    assert_rows(report.select("configurations_tested", "valid_results"), [(2, 1)])
 
 
 def test_a_standing_query_is_run_by_name(run, table, tmp_path):
@@ -58,3 +64,17 @@ def test_a_refusal_is_one_line_and_an_exit_code(run, capsys):
         run("clustering --k 1")
     assert stop.value.code == 1
     assert capsys.readouterr().err == "tabulant: k must be between 2 and 10, not 1\n"
+
+
+def test_a_model_job_refuses_a_dataset_that_is_too_small(run, tmp_path, capsys):
+    (tmp_path / "few.jsonl").write_text('{"id": 1, "goods": "a"}\n' * 3)
+    with pytest.raises(SystemExit):
+        run("rules --source goods", "few.jsonl")
+    assert capsys.readouterr().err == "tabulant: Dataset too small (minimum 10 rows required)\n"
+
+
+def test_a_standing_stream_query_goes_on_in_the_results_folder(run, table, tmp_path):
+    for runs in (RUNS[:3], RUNS[2:4]):
+        table(RUN_LOG, runs).write.mode("overwrite").parquet(f"{tmp_path}/tables/run_log.parquet")
+        summary = run("query --name streams.stream_scaling_summary", "tables")
+    assert_rows(summary, [(1, 4, 3, 10.0, 5.0, "b", 2.0)])

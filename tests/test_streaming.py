@@ -79,7 +79,7 @@ def test_a_profile_keeps_groups_that_a_batch_does_not_touch(run):
 
 def test_an_item_can_reach_the_top_late(run):
     def keep(rows, folder):
-        return keep_top_items(baskets_from_column(rows, "text"), folder, "shop", top=1, sections=4)
+        return keep_top_items(baskets_from_column(rows, "text"), folder, "shop", top=1)
 
     top = run(
         keep,
@@ -90,10 +90,20 @@ def test_an_item_can_reach_the_top_late(run):
     assert_rows(top, [(1, 1, "z", 3, 0.75), (None, 1, "b", 1, 1.0)])
 
 
-def test_runs_count_once_and_a_late_baseline_takes_over(run):
+def test_a_batch_of_one_basket_writes_only_its_own_counts(spark, run, folder):
+    def keep(rows, folder):
+        return keep_top_items(baskets_from_column(rows, "text"), folder, "shop")
+
+    run(keep, "shop int, text string", [(shop, "a,b") for shop in range(100)], [(1, "a")])
+    written = (spark.read.parquet(str(part)).count() for part in folder.glob("item_counts/data/*"))
+    assert sorted(written) == [2, 300]
+
+
+def test_runs_count_once_and_a_late_baseline_takes_over(run, folder):
     early, late, never_valid = RUNS[:3], RUNS[2:4], RUNS[10:13]
     summary = run(keep_scaling_summary, RUN_LOG, early * 2 + never_valid, late)
     assert_rows(summary, [(1, 4, 3, 10.0, 5.0, "b", 2.0), (4, 3, 0, None, None, None, None)])
+    assert "RocksDB" in (folder / "checkpoints/tests/offsets/1").read_text()
 
 
 def test_each_upload_is_routed_once(spark, run, folder):
