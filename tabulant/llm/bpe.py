@@ -58,7 +58,8 @@ def encode(
 
     uses = blocks.select("block", "first_slot", F.posexplode("words").alias("offset", "word"))
     uses = uses.select("block", (F.col("first_slot") + F.col("offset")).alias("slot"), "word")
-    replies = word_table(uses, vocabulary).drop("word").mapInArrow(_replies, "block long, ids binary")
+    table = word_table(uses, vocabulary)
+    replies = table.drop("word").mapInArrow(_replies, "block long, ids binary")
     positions = blocks.where(F.col("slots").isNotNull()).select("block", "slots", "lengths", "rows")
     row_type = blocks.schema["rows"].dataType.elementType
     result = StructType().add("row", row_type).add("token_ids", ArrayType(IntegerType()))
@@ -67,7 +68,7 @@ def encode(
 
 
 def encode_verified(docs: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
-    """Like ``encode``, with ``n_tokens`` and ``round_trips``: whether the ids decode to the text."""
+    """Like ``encode``, with ``n_tokens`` and ``round_trips``: do the ids decode to the text?"""
     digest = F.xxhash64(whole_text())
     carried = _carried(docs, "text", "token_ids", "n_tokens", "round_trips")
     encoded = encode(docs.select(carried, digest.alias("digest"), "text"), vocabulary)
@@ -156,7 +157,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.
 
     first_block = TaskContext.get().partitionId() * _BLOCKS_PER_TASK
     for block, table in enumerate(gathered(map(coded, batches), 4 * block_words), first_block):
-        parts = pa.chunked_array([part.values for part in table["words"].chunks]).unify_dictionaries()
+        parts = pa.chunked_array([part.values for part in table["words"].chunks])
+        parts = parts.unify_dictionaries()
         words = parts.chunk(0).dictionary
         uses = sum(np.bincount(part.indices, minlength=len(words)) for part in parts.chunks)
         # Frequent words get low slots, which compress best.
@@ -196,7 +198,7 @@ def _expanded(compressed: bytes) -> np.ndarray:
 
 
 def _replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block, one packed message with the ids of all its words among some of the table's."""
+    """For a stretch of the word table, one packed message per block with its slots' ids."""
     for table in gathered(batches, _REPLY_BYTES_AT_ONCE):
         places, ids = table["places"].combine_chunks(), table["ids"].combine_chunks()
         blocks, slots = (field.to_numpy() for field in pc.list_flatten(places).flatten())
@@ -219,7 +221,8 @@ def _unpack(message: bytes) -> tuple[np.ndarray, pa.ListArray]:
 
 def _fill(positions: pa.Table, replies: pa.Table) -> pa.Table:
     """The rows of one block, with the ids of the word at each of their positions."""
-    slots, ids = zip(*map(_unpack, [*replies["ids"].to_pylist(), _compressed(np.zeros(1))]))
+    no_words = [_compressed(np.zeros(1))]
+    slots, ids = zip(*map(_unpack, replies["ids"].to_pylist() or no_words), strict=True)
     ids = pa.concat_arrays(ids).take(np.argsort(np.concatenate(slots)))
     filled = []
     for part, lengths, rows in zip(positions["slots"], positions["lengths"], positions["rows"]):

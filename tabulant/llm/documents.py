@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulant.functions.columns import once
 from tabulant.operators.joins import broadcast_if_small
 
 WHITESPACE = r"\x20\x09-\x0D"
@@ -45,19 +46,10 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, even if ``use`` reads it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
-    """Add the fields of the struct ``result`` as columns, replacing columns of the same names.
-
-    The struct passes through a generator. That keeps Catalyst from copying its expression into
-    later filters, so it is computed once per row.
-    """
+    """Add the fields of the struct ``result``, computed once, in place of columns so named."""
     name = unused_name(docs, "result")
-    rows = docs.select("*", F.explode(F.array(result)).alias(name))
+    rows = docs.select("*", once(result).alias(name))
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 

@@ -69,7 +69,11 @@ class Lattice:
 
 
 def log_probabilities(
-    trie: Trie, scores: np.ndarray, data: np.ndarray, offsets: np.ndarray, block: int = BYTES_AT_ONCE
+    trie: Trie,
+    scores: np.ndarray,
+    data: np.ndarray,
+    offsets: np.ndarray,
+    block: int = BYTES_AT_ONCE,
 ) -> np.ndarray:
     """Each word's log probability, summed over all its segmentations.
 

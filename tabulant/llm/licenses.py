@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulant.llm.documents import bind, document_key, whole_text, with_fields, with_findings
+from tabulant.functions.columns import bind
+from tabulant.llm.documents import document_key, whole_text, with_fields, with_findings
 from tabulant.llm.license_templates import COMMON_TEMPLATES, Template
 from tabulant.operators.joins import lookup_join
 from tabulant.sources.tables import small_table

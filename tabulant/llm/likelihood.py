@@ -226,13 +226,14 @@ def _sum_over_words(texts: DataFrame, table: DataFrame, frequent_words: int) ->
             found, size = places >= 0, batch.num_rows
             values = (frequent[name].to_numpy()[places[found]] for name in _SUMS)
             sums = (np.bincount(rows[found], v, size).astype(float) for v in values)
+            rare = as_lists(words.filter(~found), np.bincount(rows[~found], minlength=size))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "held_out": batch["held_out"],
                     "n_words": np.bincount(rows, minlength=size),
                     **dict(zip(_SUMS, sums, strict=True)),
-                    "rare": as_lists(words.filter(~found), np.bincount(rows[~found], minlength=size)),
+                    "rare": rare,
                 }
             )
 

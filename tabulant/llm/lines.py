@@ -57,7 +57,7 @@ def without_repeated_lines(
 ) -> DataFrame:
     """Like ``drop_repeated_lines``, with the rows' own columns only."""
     dropped = _dropped_lines(docs, min_documents, keep_first, max_filter_bytes)
-    return with_findings(docs, dropped, lambda found: F.struct(_rewritten(found).text.alias("text")))
+    return with_findings(docs, dropped, lambda own: F.struct(_rewritten(own).text.alias("text")))
 
 
 def _rewritten(dropped: Column) -> Column:

@@ -14,7 +14,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulant.llm.documents import WHITESPACE, bind, unused_name, whole_text, with_fields
+from tabulant.functions.columns import bind
+from tabulant.llm.documents import WHITESPACE, unused_name, whole_text, with_fields
 
 REPEAT_WINDOW = 5
 

@@ -103,13 +103,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(found, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
         return F.array_join(spans, ",")
 
+    def counted(found: Column, kind: str) -> Column:
+        return F.size(F.filter(found, lambda secret: secret.kind == kind)).cast("long")
+
     plain = F.filter("secrets", lambda secret: F.size(secret.encodings) == 0)
     return secrets.scan_secrets(_documents(spark, data_dir)).select(
         "doc_id",
-        *(
-            (F.size(plain) - F.size(F.array_remove(plain.kind, kind))).cast("long").alias(f"n_{kind}")
-            for kind in ("assign", "access", "hex")
-        ),
+        *(counted(plain, kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
         F.sha2(listed(plain), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )

@@ -115,9 +115,8 @@ def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     limit_arrow_batches(docs.sparkSession)
     # Ranks order documents by id, with null ids last.
     rank = F.struct(F.col("doc_id").isNull().alias("anonymous"), document_key().alias("document"))
-    rows = materialize(
-        docs.select(rank.alias("rank"), fingerprint(text_bytes(), shingle_words).alias("fingerprint"))
-    )
+    simhash = fingerprint(text_bytes(), shingle_words)
+    rows = materialize(docs.select(rank.alias("rank"), simhash.alias("fingerprint")))
     distinct = materialize(
         rows.groupBy("fingerprint").agg(F.min("rank").alias("first"), F.count("*").alias("copies"))
     )

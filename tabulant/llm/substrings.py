@@ -78,7 +78,7 @@ def _suspected_runs(texts: DataFrame, window: int) -> DataFrame:
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = anchored_runs(*flat_bytes(batch["text"]), window)
-            # An anchor that recurs within the batch is salted, but for one row that tells the others.
+            # An anchor that recurs within the batch is salted, but for one row to meet the others.
             order = np.argsort(found.anchor, kind="stable")
             _, sizes = runs(found.anchor[order])
             numbers = ("start", "windows", "lead", "copies")

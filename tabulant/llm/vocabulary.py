@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 # The standard split of byte-level BPE, over classes of letters, numbers and white space.
 _SPLIT = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-# The ranges to which Unicode has added letters and numbers since the oldest Java that Spark runs on.
+# The ranges to which Unicode has added letters and numbers that an older Java does not know.
 _GROWING_RANGES = ((0x800, 0xD800), (0xE000, 0x10000), (0x10000, 0x20000), (0x20000, 0x40000))
 
 
@@ -84,4 +84,4 @@ def _check_supported(definition: dict) -> None:
         or not splitter.get("use_regex", True)
         or any(token[rule] for token in definition["added_tokens"] for rule in picky)
     ):
-        raise ValueError("Only byte-level BPE with the standard split and no normalizer is supported")
+        raise ValueError("The file must hold byte-level BPE with the usual split and no normalizer")

@@ -30,7 +30,8 @@ def test_query_equals_the_library(spark, data_dir, sample, library):
     def expected(doc_id, text):
         ids = ids_of(library, text)
         decoded = library.decode(ids, skip_special_tokens=False).encode()
-        digests = (hashlib.sha256(x).hexdigest() for x in (struct.pack(f"<{len(ids)}I", *ids), decoded))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed, decoded))
         return doc_id, len(ids), *digests
 
     rows = [expected(doc_id, doc["text"]) for doc_id, doc in sample.items()]
@@ -60,7 +61,7 @@ def test_every_character_is_split_as_the_library_does(documents, vocabulary, lib
 def test_each_distinct_word_is_encoded_once(table, vocabulary, library):
     rows = [*((block, 0, " the") for block in range(50)), (0, 1, " tokenization")]
     words = bpe.word_table(table("block long, slot int, word string", rows), vocabulary)
-    expected = [(word, ids_of(library, word), n) for word, n in ((" the", 50), (" tokenization", 1))]
+    expected = [(w, ids_of(library, w), n) for w, n in ((" the", 50), (" tokenization", 1))]
     assert_rows(words.selectExpr("word", "ids", "size(places)"), expected)
 
 

@@ -61,7 +61,9 @@ def test_scattered_shingles_are_no_match_but_a_last_line_is(documents):
     assert [rows[i].licenses for i in range(3)] == [[], ["CC-BY-4.0", reserved], [reserved]]
 
 
-@pytest.mark.parametrize("shingles, window, rows", [(1, 4, 1), (10, 4, 1), (22, 12, 2), (99, 12, 2)])
+@pytest.mark.parametrize(
+    ("shingles", "window", "rows"), [(1, 4, 1), (10, 4, 1), (22, 12, 2), (99, 12, 2)]
+)
 def test_bands_reach_the_collision_probability(shingles, window, rows):
     similarity = window_similarity(shingles, window, 0.8)
     banding = Banding.reaching(0.999, similarity, window, rows)

@@ -40,7 +40,8 @@ def close_pairs(values, distance=4):
 def clustered_fingerprints(count):
     chance = random.Random(0)
     centers = [chance.getrandbits(64) for _ in range(3)]
-    flips = (sum(1 << b for b in chance.sample(range(64), chance.randrange(7))) for _ in range(count))
+    bits = (chance.sample(range(64), chance.randrange(7)) for _ in range(count))
+    flips = (sum(1 << bit for bit in some) for some in bits)
     return sorted({(chance.choice(centers) ^ flip) - 2**63 for flip in flips})
 
 

@@ -58,7 +58,7 @@ def test_every_window_has_one_anchor_that_its_bytes_decide(texts, window):
             content, choice = texts[row][start + i :][:window], (anchor, lead - i % windows)
             assert anchors.setdefault(content, choice) == choice
             covered.append((row, start + i))
-    assert covered == [(r, i) for r, text in enumerate(texts) for i in range(len(text) - window + 1)]
+    assert covered == [(r, i) for r, t in enumerate(texts) for i in range(len(t) - window + 1)]
 
 
 def test_query_equals_brute_force(spark, data_dir, sample):
