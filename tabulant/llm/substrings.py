@@ -19,10 +19,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tabulant.functions.columns import bind
 from tabulant.llm.documents import keyed_texts, limit_arrow_batches, text_bytes, with_findings
 from tabulant.llm.kernels.anchors import anchor_bytes, anchored_runs
 from tabulant.llm.kernels.arrays import flat_bytes, offsets_of, ranges, runs, slices
@@ -103,15 +104,17 @@ def _suspected_runs(texts: DataFrame, window: int) -> DataFrame:
 
 def _pieces(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
     """The text of every suspected run, with its anchor as its bucket."""
-    pieces = F.transform(
-        "runs",
-        lambda run: F.struct(
+
+    def piece(text: Column, run: Column) -> Column:
+        return F.struct(
             run.anchor.alias("bucket"),
-            F.substring("text", run.start + 1, run.windows + window - 1).alias("piece"),
+            F.substring(text, run.start + 1, run.windows + window - 1).alias("piece"),
             *(run[name].alias(name) for name in ("lead", "copies", "start")),
-        ),
-    )
-    return texts.join(broadcast_if_small(suspects), "document").select("document.*", F.inline(pieces))
+        )
+
+    pieces = bind(F.col("text"), lambda text: F.transform("runs", lambda run: piece(text, run)))
+    suspected = texts.join(broadcast_if_small(suspects), "document")
+    return suspected.select("document.*", F.inline(pieces))
 
 
 def _bounded_buckets(pieces: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
