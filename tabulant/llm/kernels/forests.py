@@ -8,6 +8,9 @@ from tabulant.llm.kernels.arrays import runs
 
 # From this average bucket size on, sorting by blocks of bits costs less than it saves.
 _SORT_FROM_SIZE = 128
+# Smaller groups are all compared together, and those from this size on one by one.
+_FLOOD_FROM_SIZE = 128
+_COMPARISONS_AT_ONCE = 2**17
 
 
 class Forest:
@@ -62,10 +65,30 @@ def spanning_links(
         order = np.lexsort((shared, buckets))
         starts, sizes = runs(buckets[order], shared[order])
         values, members, ends = bits[order], numbers[order], (starts + sizes).repeat(sizes)
-        rows = np.arange(len(order))
-        for gap in range(1, sizes.max()):
+        large = sizes >= _FLOOD_FROM_SIZE
+        for start, size in zip(starts[large], sizes[large], strict=True):
+            own = members[start : start + size]
+            forest.unite(own, own[_flood(values[start : start + size], max_distance)])
+        (rows,) = (~large).repeat(sizes).nonzero()
+        for gap in range(1, sizes[~large].max(initial=0)):
             rows = rows[rows + gap < ends[rows]]
             close = rows[np.bitwise_count(values[rows] ^ values[rows + gap]) <= max_distance]
             forest.unite(members[close], members[close + gap])
     roots = nodes[forest.roots(np.arange(len(nodes)))]
     return nodes[nodes != roots], roots[nodes != roots]
+
+
+def _flood(values: np.ndarray, max_distance: int) -> np.ndarray:
+    """For each value, the first that it can reach. One that was reached is never sought again."""
+    firsts = np.arange(len(values))
+    rest = firsts.copy()
+    while len(rest):
+        first, frontier, rest, values = rest[0], values[:1], rest[1:], values[1:]
+        while len(frontier) and len(rest):
+            sources, frontier = np.split(frontier, [_COMPARISONS_AT_ONCE // len(rest) + 1])
+            close = (np.bitwise_count(sources[:, None] ^ values) <= max_distance).any(axis=0)
+            if close.any():
+                firsts[rest[close]] = first
+                frontier = np.concatenate([frontier, values[close]])
+                rest, values = rest[~close], values[~close]
+    return firsts
