@@ -88,3 +88,7 @@ def test_no_documents_no_other_columns_and_other_tokenizers(no_documents, docume
     assert_rows(bpe.decode(encoded, vocabulary), [("one two",)])
     with pytest.raises(ValueError, match="byte-level"):
         ByteLevelVocabulary(tokenizer_file("word_bpe_49k.json"))
+
+
+def test_a_block_without_any_word(documents, vocabulary):
+    assert_rows(bpe.encode(documents([None, ""]), vocabulary), [(0, []), (1, [])])

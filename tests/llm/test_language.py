@@ -57,3 +57,9 @@ def test_without_labels_nothing_is_determined(no_documents, documents):
     assert fit_dictionaries(no_documents) == {}
     assert identify_languages(no_documents, DICTIONARIES).count() == 0
     assert identify_languages(documents(["word"]), {}).first().best_language == "und"
+
+
+def test_one_letter_is_enough_to_learn_a_language(table):
+    docs = table("text string, lang string", [("a", "aa")])
+    row = identify_languages(docs, fit_dictionaries(docs)).first()
+    assert (row.language, row.margin) == ("aa", 1)

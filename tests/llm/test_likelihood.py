@@ -55,7 +55,7 @@ def test_a_vocabulary_file_gives_a_distribution():
 
 @pytest.mark.parametrize("frequent_words", [0, 2, 100])
 def test_a_document_has_the_marginal_probability_of_its_whole_lattice(documents, frequent_words):
-    texts = ["AB\taba  a", "a a\nbb éx", None, "ab a"]
+    texts = ["AB\taba  a", "a a\nbb\x0bé\x1cx\x85\x0c", None, "ab a"]
     result = score_documents(documents(texts), MODEL, adaptations=0, frequent_words=frequent_words)
     spelled = ("".join(f" {word}" for word in ascii_words(ascii_lower(text))) for text in texts)
     scores = (math.log10(probability(s.encode()) * math.exp(MODEL.end_score)) for s in spelled)

@@ -95,3 +95,10 @@ def test_awkward_rows(awkward):
 
 def test_no_documents(no_documents):
     assert judge_quality(no_documents, fit_profiles(no_documents)).count() == 0
+
+
+def test_a_corpus_without_labels_is_its_own_language(table):
+    docs = table(SCHEMA, [(i, prose(i, 100), None) for i in range(5)])
+    (profile,) = fit_profiles(docs)
+    assert profile.lang is None
+    assert judge_quality(docs, [profile]).where("kept AND word_distance > 0").count() == 5
