@@ -13,10 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabulant.functions.columns import bind
+from tabulant.functions.delimited import BYTE_ORDER_MARK
 from tabulant.functions.parsing import parse
 
 KIND_BITS = {"bigint": 1, "double": 2, "boolean": 4, "array": 8, "struct": 16, "string": 32}
 
+_CUT_DEPTH = 16
 _MARK = "'"
 _REST_OF_STRING = r'((?s)[^"\\]*+(?:\\.[^"\\]*+)*+"?+)'
 _STRICT = {
@@ -53,6 +55,26 @@ def objects(document: Column) -> Column:
     return all_objects(whole(marked(document), "array<string>"))
 
 
+def array_chunks(document: Column, num_objects: int) -> Column:
+    """An array's text cut after every ``num_objects`` objects, without parsing it.
+
+    Whatever can't be cut, being damaged or nested very deeply, stays in the last chunk. The text is
+    a valid array exactly if every ``closed_chunk`` is. A leading byte-order mark is dropped.
+    """
+    plain = r'[^"{}\[\]]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    content = f"(?:{plain})*+"
+    for _ in range(_CUT_DEPTH):
+        content = rf"(?:{plain}|[{{\[]{content}[}}\]])*+"
+    some = rf"(?:\s*+[\[,]\s*+\{{{content}\}}){{{num_objects}}}+\s*+(?=,\s*+\{{)"
+    return F.regexp_extract_all(document, F.lit(rf"(?s)\G(?:\A{BYTE_ORDER_MARK})?+({some}|.++)"))
+
+
+def closed_chunk(chunk: Column, is_first: Column, is_last: Column) -> Column:
+    """One of ``array_chunks`` as an array of its own."""
+    opened = F.when(is_first, chunk).otherwise(F.overlay(chunk, F.lit("["), 1))
+    return F.concat(opened, F.when(is_last, "").otherwise("]"))
+
+
 def all_objects(values: Column) -> Column:
     """An array of values if they are all objects, else null."""
     return bind(values, lambda found: F.when(F.forall(found, lambda v: v.startswith("{")), found))

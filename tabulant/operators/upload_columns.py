@@ -50,24 +50,27 @@ def profile_uploads(gated: DataFrame, chunk_records: int = CHUNK_RECORDS) -> Dat
 def _cells(gated: DataFrame, chunk_records: int) -> DataFrame:
     """Every cell's ``row`` and ``place`` from 0 and its ``text``, null where empty or absent.
 
-    Chunks are dealt out before they become cells, so that a large file keeps all tasks busy.
+    Chunks are dealt out before they become cells, so that a large file keeps all tasks busy. A
+    chunk or record without cells gives one without a name, so that it still counts.
     """
     passed = gated.where(F.col("outcome") == PASSED)
     chunks = cut_uploads(passed.select("upload_id", "suffix", "outcome", "body"), chunk_records)
     chunk_no = F.expr(f"first_row div {chunk_records}")
     dealt = chunks.repartition(shuffle_partitions(gated.sparkSession), "upload_id", chunk_no)
-    texts = F.coalesce(
-        F.transform("members.value", json_text.shown),
-        delimited.by_separator(F.col("is_tab"), delimited.fields, F.col("record")),
+    record = F.col("record")
+    fields = delimited.by_separator(F.col("is_tab"), delimited.fields, record)
+    members = F.transform(
+        json_text.members(record), lambda each: each.withField("value", json_text.shown(each.value))
     )
-    kept = ("upload_id", "suffix", "well_formed", "rows_at_least")
+    named = F.arrays_zip(F.col("names").alias("key"), fields.alias("value"))
+    cells = F.when(F.col("suffix") == "json", members).otherwise(named)
+    kept = ("upload_id", "suffix", "well_formed")
     return (
         open_chunks(dealt)
-        .withColumn("rows_at_least", F.expr("coalesce(num_objects, first_row + size(records))"))
-        .select("*", F.posexplode("records").alias("index", "record"))
-        .withColumns({"texts": texts, "row": F.col("first_row") + F.col("index")})
-        .select(*kept, "row", F.posexplode(F.arrays_zip("names", "texts")).alias("place", "cell"))
-        .selectExpr(*kept, "row", "place", "cell.names column_name", "nullif(cell.texts, '') text")
+        .select(*kept, "is_tab", "names", "first_row", F.posexplode_outer("records"))
+        .withColumns({"row": F.col("first_row") + F.col("pos"), "record": F.col("col")})
+        .select(*kept, "row", F.posexplode_outer(cells).alias("place", "cell"))
+        .selectExpr(*kept, "row", "place", "cell.key column_name", "nullif(cell.value, '') text")
     )
 
 
@@ -81,17 +84,19 @@ def _per_column(cells: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     columns = cells.groupBy("upload_id", slot.alias("slot"), "column_name").agg(
         F.min(F.shiftleft("row", 32) + F.col("place")).alias("first_seen"),
         F.bool_and("well_formed").alias("well_formed"),
-        F.max("rows_at_least").alias("num_rows"),
+        (F.max("row") + 1).alias("num_rows"),
         F.count("text").alias("filled"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
     whole_file = {
-        "position": F.row_number().over(upload.orderBy("first_seen")),
+        "position": F.row_number().over(upload.orderBy(F.asc_nulls_last("first_seen"))),
         "num_rows": F.max("num_rows").over(upload),
-        "fit": F.bool_and("well_formed").over(upload) & (F.count("*").over(upload) >= MIN_COLUMNS),
+        "num_columns": F.count("column_name").over(upload),
+        "well_formed": F.bool_and("well_formed").over(upload),
     }
     return (
         columns.withColumns(whole_file)
-        .where(F.col("fit") & (F.col("num_rows") >= MIN_ROWS))
+        .where(F.col("well_formed") & F.col("column_name").isNotNull())
+        .where((F.col("num_rows") >= MIN_ROWS) & (F.col("num_columns") >= MIN_COLUMNS))
         .withColumn("null_count", F.col("num_rows") - F.col("filled"))
     )

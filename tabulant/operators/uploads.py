@@ -59,8 +59,9 @@ def inspect(gated: DataFrame, chunk_records: int = CHUNK_RECORDS) -> DataFrame:
     key, suffix = ("upload_id", "suffix", "outcome", "stored_name"), F.col("suffix")
     chunks = open_chunks(cut_uploads(gated.select(*key, "body"), chunk_records))
     has_text = F.bool_or(F.col("chunk").rlike(rf"[^\s{delimited.BYTE_ORDER_MARK}]"))
-    is_readable = F.max("num_objects").isNotNull() | (has_text & F.bool_and("well_formed"))
-    json_keys = F.array_distinct(F.flatten(F.collect_set("members.key")))
+    is_readable = has_text & F.bool_and("well_formed")
+    keys = F.when(suffix == "json", F.flatten(F.transform("records", F.json_object_keys)))
+    json_keys = F.array_distinct(F.flatten(F.collect_set(F.array_distinct(keys))))
     width = F.when(suffix == "json", F.size(json_keys)).otherwise(F.max(F.array_size("names")))
     files = chunks.groupBy(*key).agg(
         F.when(is_readable, F.zeroifnull(F.sum(F.array_size("records")))).alias("num_rows"),
@@ -89,64 +90,58 @@ def in_parts(uploads: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
 def cut_uploads(gated: DataFrame, chunk_records: int) -> DataFrame:
     """Replace each loadable ``body`` by rows of one ``chunk``; other uploads keep a row without.
 
-    A delimited file's chunks are its ``header`` and then ``chunk_records`` records each. A JSON
-    file's are its ``num_objects`` objects. ``first_row`` is the number of records before a chunk.
-    This is the only step that sees a whole file, so it should directly follow the scan.
+    A chunk holds ``chunk_records`` records, of which ``first_row`` come before it; a delimited
+    file's first chunk is just its ``header``. This is the only step that sees a whole file, so it
+    should directly follow the scan.
     """
-    suffix, body, is_tab = F.col("suffix"), F.col("body"), F.col("is_tab")
-    passed, is_json = F.col("outcome") == PASSED, suffix == "json"
-    cut = partial(delimited.chunks, num_records=chunk_records)
-    pieces = F.when(passed & suffix.isin("csv", "txt"), by_separator(is_tab, cut, body)).when(
-        passed & is_json, F.array(delimited.without_byte_order_mark(body))
+    suffix, body, is_tab, number = F.col("suffix"), F.col("body"), F.col("is_tab"), F.col("pos")
+    is_json, cut = suffix == "json", partial(delimited.chunks, num_records=chunk_records)
+    pieces = (
+        F.when((F.col("outcome") != PASSED) | ~suffix.isin(*LOADABLE_SUFFIXES), None)
+        .when(is_json, json_text.array_chunks(body, chunk_records))
+        .otherwise(by_separator(is_tab, cut, body))
     )
-    others = [column(name) for name in gated.columns if name != "body"]
-    header = F.when(~is_json, F.get("pieces", 0))
-    first_row = F.greatest(F.col("piece_no") - 1, F.lit(0)).cast("bigint") * chunk_records
+    others = [*(column(name) for name in gated.columns if name != "body"), is_tab]
+    about = F.struct(
+        F.when(~is_json, F.get("pieces", 0)).alias("header"), F.array_size("pieces").alias("count")
+    )
+    as_array = json_text.closed_chunk(F.col("col"), number == 0, number == F.col("count") - 1)
+    chunks_before = F.when(is_json, number).otherwise(F.greatest(number - 1, F.lit(0)))
     return (
         gated.withColumn("is_tab", (suffix == "txt") & delimited.header_has_tab(body))
-        .select(*others, is_tab, once(pieces).alias("pieces"))
-        .select(*others, is_tab, once(header).alias("header"), "pieces")
-        .select(*others, is_tab, "header", F.posexplode_outer("pieces").alias("piece_no", "piece"))
-        .withColumn("objects", once(json_text.objects(F.when(is_json, F.col("piece")))))
-        .withColumns(
-            {"num_objects": F.array_size("objects"), "piece": F.when(~is_json, F.col("piece"))}
-        )
-        .select("*", F.posexplode_outer("objects").alias("object_no", "object"))
+        .select(*others, once(pieces).alias("pieces"))
+        .select(*others, F.inline(F.array(about)), "pieces")
+        .select(*others, "header", "count", F.posexplode_outer("pieces"))
         .select(
             *others,
-            is_tab,
             "header",
-            "num_objects",
-            (~is_json & (F.col("piece_no") == 0)).alias("is_header"),
-            F.coalesce("object_no", first_row).alias("first_row"),
-            F.coalesce("object", "piece").alias("chunk"),
+            (~is_json & (number == 0)).alias("is_header"),
+            (chunks_before.cast("bigint") * chunk_records).alias("first_row"),
+            F.when(is_json, as_array).otherwise(F.col("col")).alias("chunk"),
         )
     )
 
 
 def open_chunks(chunks: DataFrame) -> DataFrame:
-    """Add each chunk's ``records``, column ``names`` and, for a JSON object, its ``members``.
+    """Add each chunk's ``records``, whether it is ``well_formed``, and its header's ``names``.
 
-    A chunk is ``well_formed`` if it closes its quotes and has no record beyond its header.
+    JSON must be an array of objects. Delimited text must close its quotes and have no record that
+    is longer than its header.
     """
     is_json, is_tab, chunk = F.col("suffix") == "json", F.col("is_tab"), F.col("chunk")
-    lines = F.col("lines")
     header = F.get(by_separator(is_tab, delimited.records, F.col("header")), 0)
-    widths = F.transform(lines, lambda line: by_separator(is_tab, delimited.field_count, line))
-    open_quote = by_separator(is_tab, delimited.has_open_quote, F.try_element_at(lines, F.lit(-1)))
+    lines = by_separator(is_tab, delimited.records, chunk)
     parsed = F.struct(
-        json_text.members(F.when(is_json, chunk)).alias("members"),
-        F.when(~is_json, by_separator(is_tab, delimited.records, chunk)).alias("lines"),
-        bind(header, lambda line: by_separator(is_tab, delimited.fields, line)).alias("fields"),
+        F.when(is_json, json_text.objects(chunk)).otherwise(lines).alias("found"),
+        bind(header, lambda line: by_separator(is_tab, delimited.fields, line)).alias("names"),
     )
-    records = F.when(is_json, F.array_compact(F.array(chunk))).when(~F.col("is_header"), lines)
-    results = F.struct(
-        records.alias("records"),
-        F.coalesce("members.key", "fields").alias("names"),
-        (is_json | (~open_quote & (F.array_max(widths) <= F.size("fields")))).alias("well_formed"),
-    )
-    return (
-        chunks.select("*", F.inline(F.array(parsed)))
-        .select("*", F.inline(F.array(results)))
-        .drop("lines", "fields")
+    found = F.col("found")
+    widths = F.transform(found, lambda line: by_separator(is_tab, delimited.field_count, line))
+    open_quote = by_separator(is_tab, delimited.has_open_quote, F.try_element_at(found, F.lit(-1)))
+    fits_header = ~open_quote & (F.array_max(widths) <= F.size("names"))
+    judged = F.struct(
+        F.when(~F.col("is_header"), found).alias("records"),
+        F.when(is_json, found.isNotNull()).otherwise(fits_header).alias("well_formed"),
     )
+    opened = chunks.select("*", F.inline(F.array(parsed)))
+    return opened.select("*", F.inline(F.array(judged))).drop("found")

@@ -30,7 +30,8 @@ JSON_BODIES = [
     '[{"station":"e","wind":{"speed":3,"x":{"k":1,"k":2}}},{"station":"e2"}]',
     '[{"station": "first", "station": "\'last\\"", "wind": {"speed": 1, "speed": null}}]',
     '[{"wind": {"speed": 1}, "wind": 2, "flags": ["{", "[1]", "\'"], "temp_c": -0.0}]',
-    "[" + '{"deep": ' * 12 + "1" + "}" * 12 + "]",
+    "[" + '{"deep": ' * 20 + "1" + "}" * 20 + ", {}]",
+    *('[{"a": "},{"} , {"a": [{}, {}]},{}]', ",{},{}]", "[{},{}", "[{}[{},{}]", "[{},{},]"),
 ]
 LAYOUT_BODIES = [
     '{"a": {"0": 1, "x": 2.5, "0": 3}, "b": {"y": "1", "x": null}, "c": {}}',
