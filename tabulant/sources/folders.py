@@ -104,20 +104,17 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     for uri in uris:
         _require_shared(spark, uri)
     scan = spark.read.load(uris, "binaryFile", recursiveFileLookup=True)
-    filled = scan.selectExpr("path", "length", "unix_micros(modificationTime) AS micros")
-    paths = small_table(spark, zip(scan.inputFiles()), "uri string")
-    paths = paths.select(unescaped(F.col("uri")).alias("path"))
-    empty = paths.join(filled, "path", "left_anti").mapInArrow(files.look_up, filled.schema)
-    return (
-        filled.union(empty)
-        .where(F.regexp_replace("path", "/[^/]*$", "").isin(uris))
-        .select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("path").alias("file_path"),
-            F.col("length").alias("size_bytes"),
-            size_text(F.col("length")).alias("size_text"),
-            F.timestamp_micros("micros").alias("modified_at"),
-        )
+    found = scan.selectExpr("path", "length", "unix_micros(modificationTime) AS micros")
+    if found.count() < len(scan._jdf.inputFiles()):
+        indexed = small_table(spark, zip(scan.inputFiles()), "uri string")
+        empty = indexed.select(unescaped(F.col("uri")).alias("path")).join(found, "path", "anti")
+        found = found.union(empty.mapInArrow(files.look_up, found.schema))
+    return found.where(F.regexp_replace("path", "/[^/]*$", "").isin(uris)).select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("path").alias("file_path"),
+        F.col("length").alias("size_bytes"),
+        size_text(F.col("length")).alias("size_text"),
+        F.timestamp_micros("micros").alias("modified_at"),
     )
 
 
