@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tabulant.functions.columns import column, constant
 from tabulant.workspace import materialize
 
+RANGE = "_range"
+
 # A generated id holds the partition in its upper bits and the row within it in the lower 33.
 _ROW_BITS = 33
 
@@ -21,16 +23,25 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     Rows are sorted in ranges and numbered within each. Only the size of each range is collected,
     to offset the ranges after it.
     """
+    ranges = sorted_ranges(df, order)
+    return number_ranges(ranges, dict(ranges.groupBy(RANGE).count().collect()), name)
+
+
+def sorted_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` stored in consecutive sorted ranges, each row with the number of its ``RANGE``."""
     ranges = materialize(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_id", F.monotonically_increasing_id())
     )
-    partition = F.shiftright("_id", _ROW_BITS).cast("int")
-    sizes = dict(ranges.groupBy(partition).count().collect())
+    return ranges.withColumn(RANGE, F.shiftright("_id", _ROW_BITS).cast("int"))
+
+
+def number_ranges(ranges: DataFrame, sizes: Mapping[int, int], name: str) -> DataFrame:
+    """``number_rows`` for ``sorted_ranges`` whose ``sizes`` the caller has counted."""
     starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=1)
-    start = constant(list(starts), "array<bigint>")[partition]
-    return ranges.withColumn(name, start + F.col("_id") % 2**_ROW_BITS).drop("_id")
+    start = constant(list(starts), "array<bigint>")[F.col(RANGE)]
+    return ranges.withColumn(name, start + F.col("_id") % 2**_ROW_BITS).drop("_id", RANGE)
 
 
 def top_per_group(

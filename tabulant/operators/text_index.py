@@ -6,8 +6,10 @@ one process, which a column with ever more values outgrows.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,14 +18,14 @@ from pyspark.sql import functions as F
 from tabulant.functions.columns import column, constant, require_columns
 from tabulant.operators.frequency import count_values
 from tabulant.operators.joins import fits_broadcast, salted_join
-from tabulant.operators.ranking import number_rows
+from tabulant.operators.ranking import RANGE, number_ranges, sorted_ranges
 
 
 class Vocabulary(NamedTuple):
     """How many distinct values a column has, and their total length."""
 
-    num_values: int = 0
-    num_bytes: int = 0
+    num_values: int
+    num_bytes: int
 
 
 @dataclass(frozen=True)
@@ -48,16 +50,18 @@ def fit_text_index(df: DataFrame, columns: Sequence[str]) -> TextIndex:
     """Number each column's non-null values from 0 by falling count, ties in code point order."""
     names = require_columns(df, columns)
     counts = count_values(df, names).where(F.col("value").isNotNull())
-    numbered = number_rows(counts, [F.asc("column_name"), F.desc("count"), F.asc("value")], "row")
-    extents = (
-        numbered.groupBy("column_name")
-        .agg(F.min("row"), F.count("*"), F.sum(F.octet_length("value")))
-        .collect()
-    )
-    first_rows = constant({name: first for name, first, *_ in extents}, "map<string, bigint>")
-    value_index = F.col("row") - first_rows[F.col("column_name")]
-    sizes = {name: Vocabulary(*size) for name, _, *size in extents}
+    ranges = sorted_ranges(counts, [F.asc("column_name"), F.desc("count"), F.asc("value")])
+    extents = ranges.groupBy(RANGE, "column_name").agg(F.count("*"), F.sum(F.octet_length("value")))
+    range_sizes, num_values, num_bytes = Counter(), Counter(), Counter()
+    for range_no, name, values, size in extents.collect():
+        range_sizes[range_no] += values
+        num_values[name] += values
+        num_bytes[name] += size
+    in_order = sorted(num_values)
+    first_rows = dict(zip(in_order, accumulate(map(num_values.get, in_order), initial=1)))
+    value_index = F.col("row") - constant(first_rows, "map<string, bigint>")[F.col("column_name")]
+    numbered = number_ranges(ranges, range_sizes, "row")
     return TextIndex(
         numbered.select("column_name", value_index.alias("value_index"), "value", "count"),
-        {name: sizes.get(name, Vocabulary()) for name in names},
+        {name: Vocabulary(num_values[name], num_bytes[name]) for name in names},
     )

@@ -23,7 +23,7 @@ def kmeans_job(spark: SparkSession, data_dir: str, folder: str | None = None) ->
 
     One row per cluster of similar homes, by area, age and distance from the centre.
     """
-    homes = as_numbers(read_homes(spark, data_dir).table(), HOME_FEATURES)
+    homes = as_numbers(read_homes(spark, data_dir).table(columns=HOME_FEATURES), HOME_FEATURES)
     return run_kmeans(homes, results_store(spark, folder), HOME_FEATURES).table
 
 

@@ -26,7 +26,8 @@ def linear_regression_job(
 
     One row per feature with its coefficient, beside the errors on the homes that were held out.
     """
-    homes = as_numbers(read_homes(spark, data_dir).table(), [*PRICE_FEATURES, "price"])
+    numbers = [*PRICE_FEATURES, "price"]
+    homes = as_numbers(read_homes(spark, data_dir).table(columns=["home_id", *numbers]), numbers)
     store = results_store(spark, folder)
     outcome = run_linear_regression(homes, store, "price", PRICE_FEATURES, "home_id")
     return outcome.table.drop("weight", "rank")

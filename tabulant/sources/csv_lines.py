@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,19 +40,29 @@ class CsvDataset:
     lines: DataFrame
     types: Mapping[str, str]
 
-    def texts(self, keep: Sequence[str] = ()) -> DataFrame:
+    def texts(self, keep: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
         """The records' unquoted field texts, after the columns of the lines named in ``keep``.
 
-        Empty and absent fields are null; surplus fields are ignored.
+        Empty and absent fields are null; surplus fields are ignored. Given ``columns``, only those
+        are returned, and a line without quotes up to the last of them is read no further.
         """
-        fields = _field_names(len(self.types))
-        named = (F.col(field).alias(name) for field, name in zip(fields, self.types))
-        return _with_fields(_records(self.lines), len(fields)).select(*keep, *named)
-
-    def table(self, keep: Sequence[str] = ()) -> DataFrame:
+        places = {n: i for i, n in enumerate(self.types) if columns is None or n in columns}
+        needed = F.substring_index("line_text", ",", max(places.values(), default=0) + 1)
+        records = _records(self.lines).withColumn(
+            "_plain", once(F.when(~needed.contains('"'), F.split(needed, ",")))
+        )
+        with_quotes = F.when(F.col("_plain").isNull(), F.col("line_text"))
+        named = (
+            F.expr(f"coalesce(field_{i}, nullif(get(_plain, {i}), ''))").alias(name)
+            for name, i in places.items()
+        )
+        return _with_fields(records, len(self.types), with_quotes).select(*keep, *named)
+
+    def table(self, keep: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
         """``texts`` as values of their columns' types."""
-        typed = {name: column(name).cast(data_type) for name, data_type in self.types.items()}
-        return self.texts(keep).withColumns(typed)
+        texts = self.texts(keep, columns)
+        names = texts.columns[len(keep) :]
+        return texts.withColumns({name: column(name).cast(self.types[name]) for name in names})
 
     def head(self, count: int) -> CsvDataset:
         """The first records by file and line, chosen before anything is parsed."""
@@ -126,10 +136,10 @@ def _field_names(width: int) -> list[str]:
     return [f"field_{position}" for position in range(width)]
 
 
-def _with_fields(lines: DataFrame, width: int) -> DataFrame:
+def _with_fields(lines: DataFrame, width: int, text: Column | str = "line_text") -> DataFrame:
     """Each line with its first ``width`` fields as text columns."""
     schema = ", ".join(f"{name} string" for name in [*_field_names(width), _MISCOUNTED])
-    parsed = lines.withColumn("_record", once(F.from_csv("line_text", schema, _RFC_4180)))
+    parsed = lines.withColumn("_record", once(F.from_csv(text, schema, _RFC_4180)))
     return parsed.select(*lines.columns, "_record.*")
 
 
