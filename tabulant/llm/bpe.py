@@ -17,12 +17,19 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, StructType
 from tokenizers import Tokenizer
 
 from tabulant.functions.columns import column
 from tabulant.llm.documents import limit_arrow_batches, unused_name, whole_text
-from tabulant.llm.kernels.arrays import as_lists, flat_bytes, gathered, offsets_of, runs
+from tabulant.llm.kernels.arrays import (
+    as_lists,
+    flat_bytes,
+    gathered,
+    offsets_of,
+    runs,
+    then_release,
+)
 from tabulant.llm.vocabulary import ByteLevelVocabulary
 from tabulant.operators.joins import MAX_BROADCAST_BYTES
 from tabulant.sources.tables import small_table
@@ -36,35 +43,41 @@ _REPLY_BYTES_AT_ONCE = 8 * 1024**2
 # Each row costs far more on its way to Python than a lookup does, so a row holds several ids.
 _IDS_PER_ROW = 8
 _TEXTS_AT_ONCE = 64
+_OUTPUTS = "token_ids array<int>, packed_ids binary"
 _PARTS = "block long, first_slot int, words array<string>, slots binary, lengths array<int>"
 
 
 def encode(
-    docs: DataFrame, vocabulary: ByteLevelVocabulary, block_words: int = BLOCK_WORDS
+    docs: DataFrame,
+    vocabulary: ByteLevelVocabulary,
+    packed: bool = False,
+    block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """Every row with ``token_ids`` in place of its ``text``.
 
     The ids are those of the ``tokenizers`` library without special tokens added, truncation or
     padding; an added token written out in a text gets its id. A null or empty text has no ids.
-    ``block_words`` bounds the words that a task holds at once, and never affects the result.
+    ``packed`` adds ``packed_ids``: the same as little-endian 32-bit integers, as trainers read
+    them. ``block_words`` bounds the words that a task holds at once, and never affects the result.
     """
     limit_arrow_batches(docs.sparkSession)
-    carried = _carried(docs, "text", "token_ids")
+    outputs = ["token_ids", "packed_ids"] if packed else ["token_ids"]
+    carried = _carried(docs, "text", *outputs)
     split = docs.select(carried, vocabulary.words(whole_text()).alias("words"))
     parts = StructType.fromDDL(_PARTS).add("rows", ArrayType(split.schema["row"].dataType))
-    blocks = materialize_in_buckets(
-        split.mapInArrow(lambda batches: _blocks(batches, block_words), parts), "block"
-    )
+    blocks = split.mapInArrow(lambda batches: then_release(_blocks(batches, block_words)), parts)
+    blocks = materialize_in_buckets(blocks, "block")
 
     uses = blocks.select("block", "first_slot", F.posexplode("words").alias("offset", "word"))
     uses = uses.select("block", (F.col("first_slot") + F.col("offset")).alias("slot"), "word")
-    table = word_table(uses, vocabulary)
-    replies = table.drop("word").mapInArrow(_replies, "block long, ids binary")
+    table = word_table(uses, vocabulary).drop("word")
+    replies = table.mapInArrow(lambda rows: then_release(_replies(rows)), "block long, ids binary")
     positions = blocks.where(F.col("slots").isNotNull()).select("block", "slots", "lengths", "rows")
-    row_type = blocks.schema["rows"].dataType.elementType
-    result = StructType().add("row", row_type).add("token_ids", ArrayType(IntegerType()))
+    result = StructType([StructType.fromDDL(_OUTPUTS)[name] for name in outputs])
+    result.add("row", blocks.schema["rows"].dataType.elementType)
     by_block = positions.groupBy("block").cogroup(replies.groupBy("block"))
-    return _unpacked(by_block.applyInArrow(_fill, result), "token_ids")
+    filled = by_block.applyInArrow(lambda a, b: _fill(a, b).select([*outputs, "row"]), result)
+    return _unpacked(filled, *outputs)
 
 
 def encode_verified(docs: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
@@ -228,8 +241,13 @@ def _fill(positions: pa.Table, replies: pa.Table) -> pa.Table:
     for part, lengths, rows in zip(positions["slots"], positions["lengths"], positions["rows"]):
         found = ids.take(_expanded(part.as_py()))
         offsets = found.offsets.take(offsets_of(lengths.values.to_numpy()))
-        token_ids = pa.ListArray.from_arrays(offsets, found.values)
-        filled.append(pa.record_batch({"row": rows.values, "token_ids": token_ids}))
+        buffers = [None, pa.py_buffer(4 * offsets.to_numpy()), found.values.buffers()[1]]
+        columns = {
+            "row": rows.values,
+            "token_ids": pa.ListArray.from_arrays(offsets, found.values),
+            "packed_ids": pa.Array.from_buffers(pa.binary(), len(rows), buffers),
+        }
+        filled.append(pa.record_batch(columns))
     return pa.Table.from_batches(filled)
 
 

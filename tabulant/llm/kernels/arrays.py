@@ -58,6 +58,12 @@ def gathered(
         yield pa.Table.from_batches(held)
 
 
+def then_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches``, after which Arrow hands back the memory that an idle worker would keep."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without nulls, end to end, and the values' offsets."""
     values = values.cast(pa.large_binary())

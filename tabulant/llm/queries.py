@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,16 +131,13 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text they decode to."""
-
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array((hashlib.sha256(ids).hexdigest() for ids in packed), pa.string())
-
     vocabulary = ByteLevelVocabulary(tokenizer_file(BPE_FILE, tokenizer_dir))
-    encoded = bpe.encode(_documents(spark, data_dir).select("doc_id", "text"), vocabulary)
-    encoded = encoded.withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "ids_sha256": digest("token_ids")}
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    encoded = bpe.encode(docs, vocabulary, packed=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        "token_ids",
     )
     decoded = bpe.decode(encoded, vocabulary)
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
