@@ -104,10 +104,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def counted(found: Column, kind: str) -> Column:
         return F.size(F.filter(found, lambda secret: secret.kind == kind)).cast("long")
 
-    plain = F.filter("secrets", lambda secret: F.size(secret.encodings) == 0)
+    kinds = ["assign", "access", "hex"]
+    plain = F.filter("secrets", lambda s: s.kind.isin(kinds) & (F.size(s.encodings) == 0))
     return secrets.scan_secrets(_documents(spark, data_dir)).select(
         "doc_id",
-        *(counted(plain, kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        *(counted(plain, kind).alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(plain), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
