@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -16,6 +17,7 @@ from tabulant.functions.numbers import finite
 from tabulant.operators.features import FEATURES, Spread, fit_features, measure_spread
 from tabulant.operators.silhouette import silhouette
 from tabulant.operators.splits import SEED
+from tabulant.workspace import persisted
 
 DEFAULT_K = 5
 K_RANGE = range(2, 11)
@@ -38,9 +40,15 @@ class Points:
 def prepare_points(df: DataFrame, features: Sequence[str] | None = None) -> Points:
     """Scale the ``features`` (default: the first three numeric columns) of the complete rows."""
     feature_set = fit_features(df, features)
-    rows = feature_set.complete_rows(df)
-    spread = measure_spread(rows, len(feature_set.names))
-    return Points(rows.withColumn(POINT, spread.scaled()).drop(FEATURES), feature_set.names, spread)
+    return _scaled(feature_set.complete_rows(df), feature_set.names)
+
+
+@contextmanager
+def cached_points(df: DataFrame, features: Sequence[str] | None = None) -> Iterator[Points]:
+    """Just the points of ``prepare_points``, read and filtered once for a block of passes."""
+    feature_set = fit_features(df, features)
+    with persisted(feature_set.complete_rows(df).select(FEATURES)) as rows:
+        yield _scaled(rows, feature_set.names)
 
 
 def require_k(k: int) -> None:
@@ -61,12 +69,9 @@ def fit_centers(
     if not points.spread.count:
         return []
     vectors = points.rows.select(array_to_vector(POINT).alias(FEATURES))
-    settings = KMeans(k=k, maxIter=max_iterations, tol=tolerance, seed=seed)
-    centers = settings.fit(vectors).clusterCenters()
-    if len(centers) < k:
-        # One far outlier can use up a whole seeding step, of which MLlib takes just two.
-        centers = settings.setInitSteps(k).fit(vectors).clusterCenters()
-    return [center.tolist() for center in centers]
+    # One far outlier can use up a whole seeding step, so there is a step for every center.
+    settings = KMeans(k=k, initSteps=k, maxIter=max_iterations, tol=tolerance, seed=seed)
+    return [center.tolist() for center in settings.fit(vectors).clusterCenters()]
 
 
 def assign(points: Points, centers: Centers) -> DataFrame:
@@ -125,5 +130,10 @@ def describe_clusters(
     )
 
 
+def _scaled(rows: DataFrame, names: tuple[str, ...]) -> Points:
+    spread = measure_spread(rows, len(names))
+    return Points(rows.withColumn(POINT, spread.scaled()).drop(FEATURES), names, spread)
+
+
 def _with_center(df: DataFrame, centers: Centers) -> DataFrame:
     return df.withColumn("center", constant(centers, "array<array<double>>")[F.col("cluster")])

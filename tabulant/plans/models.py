@@ -7,13 +7,11 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from tabulant.functions.columns import column
-from tabulant.operators.features import choose_features
 from tabulant.operators.forest import RandomForest
 from tabulant.operators.kmeans import (
     DEFAULT_K,
+    cached_points,
     fit_centers,
-    prepare_points,
     require_k,
     summarize_clusters,
 )
@@ -22,7 +20,6 @@ from tabulant.operators.training import Evaluation, Examples, evaluate, prepare_
 from tabulant.plans.outcome import Outcome, Stopwatch, conclude
 from tabulant.sources.results import ResultStore
 from tabulant.sources.tables import small_table
-from tabulant.workspace import persisted
 
 CLUSTERING_BASE = "kmeans_clustering"
 
@@ -104,14 +101,12 @@ def run_kmeans(
     """
     clock = Stopwatch()
     require_k(k)
-    names = choose_features(df, features)
-    with persisted(df.select(*map(column, names))) as narrow:
-        points = prepare_points(narrow, names)
+    with cached_points(df, features) as points:
         clusters = summarize_clusters(points, fit_centers(points, k))
         rows = sorted(clusters.collect())
     summary = {
         "model": "kmeans",
-        "features": names,
+        "features": points.feature_names,
         "k": k,
         "deviations": points.spread.deviations,
         "centers": {row.cluster: row.center for row in rows},
