@@ -29,10 +29,11 @@ from tabulant.llm.kernels.anchors import anchor_bytes, anchored_runs
 from tabulant.llm.kernels.arrays import flat_bytes, offsets_of, ranges, runs, slices
 from tabulant.llm.kernels.suffix_array import suffix_arrays
 from tabulant.operators.joins import broadcast_if_small, lookup_join
-from tabulant.workspace import materialize
+from tabulant.workspace import materialize, setting
 
 BUCKET_BYTES = 16 * 1024
 
+_RETRY_CHANGED_SHUFFLES = "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch"
 _SPLIT_FACTOR = 6
 _SORTED_BYTES_AT_ONCE = 1024**2
 _COMPARED_BYTES_AT_ONCE = 4 * 1024**2
@@ -61,7 +62,9 @@ def remove_repeated_strings(
         raise ValueError("A repeated string has one byte or more")
     limit_arrow_batches(docs.sparkSession)
     texts = keyed_texts(docs)
-    suspects = materialize(_suspected_runs(texts, min_bytes))
+    # Salts depend on the order of rows, which a task that runs again may get differently.
+    with setting(docs.sparkSession, _RETRY_CHANGED_SHUFFLES, "true"):
+        suspects = materialize(_suspected_runs(texts, min_bytes))
     buckets = _bounded_buckets(_pieces(texts, suspects, min_bytes), min_bytes, bucket_bytes)
     cleared = buckets.mapInArrow(lambda batches: _cleared(batches, min_bytes), _CLEARED)
 
