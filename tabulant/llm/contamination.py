@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabulant.llm.documents import keyed_texts, limit_arrow_batches, without_documents
+from tabulant.llm.documents import KEY_TYPE, keyed_texts, limit_arrow_batches, without_documents
 from tabulant.llm.kernels.qgrams import PassageIndex
 from tabulant.workspace import materialize
 
@@ -75,10 +75,9 @@ def _matches(
 ) -> DataFrame:
     limit_arrow_batches(docs.sparkSession)
     texts = keyed_texts(docs)
+    id_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = StructType.fromDDL(
-        "document struct<doc_id: long, text_hash: long>,"
-        f" item_id {benchmark.schema['item_id'].dataType.simpleString()},"
-        " start long, end long, edits long"
+        f"document {KEY_TYPE}, item_id {id_type}, start long, end long, edits long"
     )
     found = [_search(texts, block, matching, schema) for block in _blocks(benchmark, block_chars)]
     return reduce(DataFrame.union, found)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabulant.functions.columns import once
 from tabulant.operators.joins import broadcast_if_small
 
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 WHITESPACE = r"\x20\x09-\x0D"
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"

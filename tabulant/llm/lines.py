@@ -17,7 +17,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulant.llm.documents import keyed_texts, limit_arrow_batches, whole_text, with_findings
+from tabulant.llm.documents import (
+    KEY_TYPE,
+    keyed_texts,
+    limit_arrow_batches,
+    whole_text,
+    with_findings,
+)
 from tabulant.llm.kernels import bloom
 from tabulant.llm.kernels.arrays import as_lists, gathered, runs
 from tabulant.operators.joins import lookup_join
@@ -74,6 +80,10 @@ def _dropped_lines(
         raise ValueError("A line can only repeat in two documents or more")
     limit_arrow_batches(docs.sparkSession)
     suspects = materialize(suspected_lines(docs, max_filter_bytes))
+    # A hash that is too rare clears its lines unshuffled, however full the filter is.
+    frequent = suspects.groupBy("hash").count().where(F.col("count") >= min_documents)
+    suspects = lookup_join(suspects, materialize(frequent.select("hash")), "hash", "inner")
+    suspects = materialize(suspects.drop("hash").distinct())
     repeated = (
         suspects.groupBy("key")
         .agg(F.count("*").alias("documents"), F.min("document").alias("first"))
@@ -92,7 +102,7 @@ def _dropped_lines(
 
 
 def suspected_lines(docs: DataFrame, max_filter_bytes: int) -> DataFrame:
-    """(document, key, line_numbers) for every line key that may occur in another document too."""
+    """(document, hash, key, line_numbers) for every line key that another row may have too."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(_repeat_filter(docs, max_filter_bytes)))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,19 +110,21 @@ def suspected_lines(docs: DataFrame, max_filter_bytes: int) -> DataFrame:
         for batch in batches:
             lines = [_line_keys(text) for text in batch["text"].to_pylist()]
             entries = [(row, *entry) for row, keys in enumerate(lines) for entry in keys.items()]
-            (suspected,) = seen_twice.may_hold(_hashes(lines)).nonzero()
+            hashes = _hashes(lines)
+            (suspected,) = seen_twice.may_hold(hashes).nonzero()
             if len(suspected):
                 rows, keys, numbers = zip(*(entries[i] for i in suspected))
                 yield pa.record_batch(
                     {
                         "document": batch["document"].take(pa.array(rows)),
+                        "hash": hashes[suspected].view(np.int64),
                         "key": pa.array(keys, pa.binary()),
                         "line_numbers": pa.array(numbers, pa.list_(pa.int32())),
                     }
                 )
 
-    schema = "document struct<doc_id: long, text_hash: long>, key binary, line_numbers array<int>"
-    return keyed_texts(docs).mapInArrow(probe, schema).distinct()
+    schema = f"document {KEY_TYPE}, hash long, key binary, line_numbers array<int>"
+    return keyed_texts(docs).mapInArrow(probe, schema)
 
 
 def _repeat_filter(docs: DataFrame, max_bytes: int) -> bloom.ShardedFilter:
