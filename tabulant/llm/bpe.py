@@ -41,7 +41,8 @@ _BLOCKS_PER_TASK = 2**20
 _WORDS_PER_ROW = 50_000
 _REPLY_BYTES_AT_ONCE = 8 * 1024**2
 # Each row costs far more on its way to Python than a lookup does, so a row holds several ids.
-_IDS_PER_ROW = 8
+_IDS_PER_ROW = 16
+_IDS_PER_STRETCH = 8192
 _TEXTS_AT_ONCE = 64
 _OUTPUTS = "token_ids array<int>, packed_ids binary"
 _PARTS = "block long, first_slot int, words array<string>, slots binary, lengths array<int>"
@@ -128,24 +129,29 @@ def decode(encoded: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
     if sum(len(piece) + 4 for _, piece in pieces) > MAX_BROADCAST_BYTES:
         raise ValueError("The vocabulary is too large to be sent to every executor")
     pieces = materialize(small_table(encoded.sparkSession, pieces, "id int, piece binary"))
-    ids = F.col("token_ids")
-    groups = F.transform(
-        F.sequence(F.lit(0), F.zeroifnull(F.array_size(ids)), F.lit(_IDS_PER_ROW)),
-        lambda first: F.array(*(F.get(ids, first + i) for i in range(_IDS_PER_ROW))),
+    stretches = F.transform(
+        _starts("token_ids", _IDS_PER_STRETCH),
+        lambda start: F.slice("token_ids", start + 1, _IDS_PER_STRETCH),
     )
     # Zipping pads with nulls, so only a row's first ids carry its other columns. Broadcast joins
     # keep the ids in order, and their pieces are gathered again without a shuffle.
     rows = F.array(_carried(encoded, "text", "token_ids"))
-    joined = encoded.select(F.inline(F.arrays_zip(rows, groups)).alias("row", "ids"))
+    joined = encoded.select(F.inline(F.arrays_zip(rows, stretches)).alias("row", "ids"))
+    joined = joined.withColumn("start", F.explode(_starts("ids", _IDS_PER_ROW)))
     for i in range(_IDS_PER_ROW):
         known = F.broadcast(pieces.toDF(f"id_{i}", f"piece_{i}"))
-        joined = joined.join(known, F.col("ids")[i] == F.col(f"id_{i}"), "left")
+        joined = joined.join(known, F.expr(f"get(ids, start + {i}) = id_{i}"), "left")
     found = (F.coalesce(f"piece_{i}", F.lit(b"")) for i in range(_IDS_PER_ROW))
-    joined = joined.select("row", F.concat(*found).alias("piece"))
+    joined = joined.select(F.expr("if(start = 0, row, NULL) row"), F.concat(*found).alias("piece"))
     result = StructType().add("row", joined.schema["row"].dataType).add("text", "string")
     return _unpacked(joined.mapInArrow(_texts, result), "text")
 
 
+def _starts(ids: str, step: int) -> Column:
+    """Every ``step``-th position of a list, and 0 even if it is null or empty."""
+    return F.expr(f"sequence(0, greatest(array_size({ids}) - 1, 0), {step})")
+
+
 def _carried(df: DataFrame, *replaced: str) -> Column:
     """The columns that a step leaves alone, as the struct ``row``.
 
