@@ -43,22 +43,22 @@ def read_delimited_lines(lines: DataFrame) -> DelimitedFiles:
     spans_lines = F.when(is_tab, F.bool_or(F.col("may_be_tab") & _opens(line, TAB))).otherwise(
         F.bool_or(_opens(line, COMMA))
     )
-    survey = lines.groupBy("path", "may_be_tab").agg(
+    traits = lines.groupBy("path", "may_be_tab").agg(
         first_line.alias("first_line"), is_tab.alias("is_tab"), spans_lines.alias("spans_lines")
     )
-    surveyed = lookup_join(lines, materialize(survey.drop("may_be_tab")), "path", "inner")
+    described = lookup_join(lines, materialize(traits.drop("may_be_tab")), "path", "inner")
 
     # Order matters for all lines of a file in which records span lines, and else for the header.
     needs_order = F.col("spans_lines") | (line == F.col("first_line"))
     ordered, unclosed = _rejoin(
-        materialize(surveyed.where(needs_order).select("path", "is_tab", "block", "number", line))
+        materialize(described.where(needs_order).select("path", "is_tab", "block", "number", line))
     )
     headers = materialize(
         ordered.groupBy("path", "is_tab")
         .agg(F.min("record").alias("header"), F.min_by(line, "record").alias("line"))
         .select("path", "header", bind(_fields(), _unique_names).alias("names"))
     )
-    others = surveyed.where(~needs_order & ~is_blank).select("path", "is_tab", F.lit(-1), line)
+    others = described.where(~needs_order & ~is_blank).select("path", "is_tab", F.lit(-1), line)
     records = lookup_join(ordered.union(others), headers, "path", "inner")
     problems = unclosed.withColumn("problem", F.lit(OPEN_QUOTE))
     return DelimitedFiles(
