@@ -19,6 +19,8 @@ from tabulant.llm.documents import WHITESPACE, unused_name, whole_text, with_fie
 
 REPEAT_WINDOW = 5
 
+_SHORT_WORD_CHARS = 5
+_WORD_POOLS = 2048
 _SYMBOLS = r"#*$%&|<>"
 _PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 # Capitals, digits, and the punctuation of prose. With plain letters, white space and "all the
@@ -84,8 +86,8 @@ def fit_profiles(
 
     words = _common_words(texts, [row.lang for row in languages], common_words)
     return [
-        LanguageProfile(row.lang, _normalized(row.medians), list(top), list(top.values()))
-        for row, top in zip(languages, words, strict=True)
+        LanguageProfile(lang, _normalized(medians), list(words[lang]), list(words[lang].values()))
+        for lang, _, medians in languages
     ]
 
 
@@ -122,18 +124,34 @@ def _normalized(values: Sequence[float]) -> list[float]:
 
 def _common_words(
     texts: DataFrame, languages: Sequence[str | None], top: int
-) -> list[dict[str, float]]:
-    """For each language, its ``top`` most frequent words with their shares of all its words."""
+) -> dict[str | None, dict[str, float]]:
+    """For each language, its ``top`` most frequent words with their shares of all its words.
+
+    Long words make up nearly all of a vocabulary, and are first counted only in pools. None can be
+    more frequent than its pool, so they need counting one by one only where a pool is a leader.
+    """
+    found = _leading_words(texts, languages, top, pooled=F.length("word") > _SHORT_WORD_CHARS)
+    if unsure := [lang for lang, leaders in found.items() if None in leaders]:
+        found |= _leading_words(texts, unsure, top, pooled=F.lit(False))
+    return found
+
+
+def _leading_words(
+    texts: DataFrame, languages: Sequence[str | None], top: int, pooled: Column
+) -> dict[str | None, dict[str | None, float]]:
+    """Like ``_common_words``, with None for a pool of the words for which ``pooled`` holds."""
     if languages != [None]:
         texts = texts.where(F.col("lang").isin(languages))
+    pool = F.when(pooled, F.pmod(F.hash("word"), F.lit(_WORD_POOLS))).alias("pool")
     counts = (
-        texts.select("lang", F.explode(_words(F.lower("text"))).alias("word"))
-        .groupBy("lang", "word")
+        texts.select("lang", F.explode(_pieces(F.lower("text"))).alias("word"))
+        .where(F.col("word") != "")
+        .groupBy("lang", F.when(~pooled, F.col("word")).alias("word"), pool)
         .count()
-        .withColumn("part", F.pmod(F.xxhash64("word"), F.lit(1024)))
+        .withColumn("part", F.pmod(F.xxhash64("word", "pool"), F.lit(1024)))
     )
     # A language's vocabulary is ranked in parts, and only each part's leaders meet.
-    spelled = F.col("word").rlike(r"^[\p{L}\p{M}]+$")
+    spelled = F.col("word").isNull() | F.col("word").rlike(r"^[\p{L}\p{M}]+$")
     order = (spelled.desc(), F.desc("count"), F.col("word"))
     part, language = Window.partitionBy("lang", "part"), Window.partitionBy("lang")
     leaders = counts.withColumns(
@@ -149,7 +167,7 @@ def _common_words(
     found = {lang: {} for lang in languages}
     for row in sorted(ranked.where(F.col("rank") <= top).collect(), key=lambda row: row.rank):
         found[row.lang][row.word] = row.share
-    return list(found.values())
+    return found
 
 
 def _judgement(profiles: Sequence[LanguageProfile], rules: QualityRules) -> Column:
@@ -194,12 +212,14 @@ def _judgement(profiles: Sequence[LanguageProfile], rules: QualityRules) -> Colu
         )
         return found.withField("base_failed", failed).withField("kept", kept)
 
-    measured = bind(_words(text), lambda words: bind(_class_counts(text), partial(measure, words)))
+    words = F.array_remove(_pieces(text), "")
+    measured = bind(words, lambda found: bind(_class_counts(text), partial(measure, found)))
     return bind(measured, decide)
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{WHITESPACE}]+"), "")
+def _pieces(text: Column) -> Column:
+    """The words, with an empty piece wherever a blank has no word beside it."""
+    return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
 
 
 def _duplicate_lines(text: Column) -> Column:
