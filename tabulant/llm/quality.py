@@ -10,11 +10,12 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from string import ascii_lowercase, whitespace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulant.functions.columns import bind
+from tabulant.functions.columns import bind, once
 from tabulant.llm.documents import WHITESPACE, unused_name, whole_text, with_fields
 
 REPEAT_WINDOW = 5
@@ -70,10 +71,13 @@ def fit_profiles(
     enough = rf"^[{WHITESPACE}]*+(?:[^{WHITESPACE}]++[{WHITESPACE}]*+){{{min_words}}}"
     texts = docs.select("lang", "text").where(F.col("text").rlike(enough) & (F.col("text") != ""))
 
+    text = F.col("text")
+    unspaced = F.replace(F.regexp_replace(text, r"[\x09-\x0D]", ""), F.lit(" "))
+    counts = bind(F.octet_length(text) - F.octet_length(unspaced), partial(_class_counts, text))
+    classes = texts.select("lang", once(counts).alias("counts"))
+    sizes = [F.col("counts")[i] for i in range(_NUM_CLASSES)]
     # Rounded shares take at most 1,001 values, which bounds the state of an exact median.
-    classes = with_fields(texts, F.struct(_class_counts(F.col("text")).alias("counts")))
-    classes = classes.select("lang", "counts", F.length("text").alias("length"))
-    shares = (F.round(F.col("counts")[i] / F.col("length"), 3) for i in range(_NUM_CLASSES))
+    shares = (F.round(size / sum(sizes), 3) for size in sizes)
     languages = (
         classes.groupBy("lang")
         .agg(F.count("*").alias("rows"), F.array(*map(F.median, shares)).alias("medians"))
@@ -212,9 +216,11 @@ def _judgement(profiles: Sequence[LanguageProfile], rules: QualityRules) -> Colu
         )
         return found.withField("base_failed", failed).withField("kept", kept)
 
-    words = F.array_remove(_pieces(text), "")
-    measured = bind(words, lambda found: bind(_class_counts(text), partial(measure, found)))
-    return bind(measured, decide)
+    def from_pieces(pieces: Column) -> Column:
+        classes = _class_counts(text, blanks=F.size(pieces) - 1)
+        return bind(F.array_remove(pieces, ""), lambda w: bind(classes, partial(measure, w)))
+
+    return bind(bind(_pieces(text), from_pieces), decide)
 
 
 def _pieces(text: Column) -> Column:
@@ -261,27 +267,29 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > REPEAT_WINDOW, covered).otherwise(0)
 
 
-def _class_counts(text: Column) -> Column:
-    """Characters per class. Each pattern takes its class out, so that the next sees fewer."""
+def _class_counts(text: Column, blanks: Column) -> Column:
+    """Characters per class, given how many are ``blanks``.
+
+    Each pattern takes its class out, so that the next sees fewer. White space and a-z go first and
+    together, as they make long runs and so few matches.
+    """
+
+    def counts(rest: Column, classes: Sequence[str]) -> Column:
+        def with_later(left: Column) -> Column:
+            return F.concat(F.array(F.length(rest) - F.length(left)), counts(left, classes[1:]))
 
-    def lengths(rest: Column, classes: Sequence[str]) -> Column:
         if not classes:
             return F.array(F.length(rest))
-        without = F.regexp_replace(rest, f"[{classes[0]}]+", "")
-        later = bind(without, lambda left: lengths(left, classes[1:]))
-        return F.concat(F.array(F.length(rest)), later)
+        return bind(F.regexp_replace(rest, f"[{classes[0]}]+", ""), with_later)
 
-    def differences(left: Column) -> Column:
-        common, letters, blanks, *marked = (left[i] - left[i + 1] for i in range(_NUM_CLASSES))
+    def histogram(rest: Column) -> Column:
+        a_to_z = F.octet_length(text) - F.octet_length(rest) - blanks
         return bind(
-            F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))),
-            lambda spaces: F.array(
-                common - spaces + letters, spaces + blanks, *marked, left[_NUM_CLASSES]
-            ),
+            counts(rest, (_PLAIN_LETTERS, *_MARKED_CLASSES)),
+            lambda n: F.concat(F.array(a_to_z + n[0], blanks), F.slice(n, 2, _NUM_CLASSES)),
         )
 
-    # Spaces and a-z go first and together, as they make long runs and so few matches.
-    return bind(lengths(text, ("a-z ", _PLAIN_LETTERS, WHITESPACE, *_MARKED_CLASSES)), differences)
+    return bind(F.regexp_replace(text, f"[{ascii_lowercase}{whitespace}]+", ""), histogram)
 
 
 def _class_distance(counts: Column, profiles: Sequence[LanguageProfile]) -> Column:
@@ -290,7 +298,8 @@ def _class_distance(counts: Column, profiles: Sequence[LanguageProfile]) -> Colu
 
 def _word_distance(words: Column, profiles: Sequence[LanguageProfile]) -> Column:
     vocabulary = sorted({word for profile in profiles for word in profile.common_words})
-    common = F.filter(words, lambda word: F.lower(word).isin(vocabulary))
+    longest = max(map(len, vocabulary), default=0)
+    common = F.filter(words, lambda w: (F.length(w) <= longest) & F.lower(w).isin(vocabulary))
     common = F.transform(common, lambda word: F.lower(word))
 
     def distance(found: Column, profile: Column) -> Column:

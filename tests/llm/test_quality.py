@@ -102,3 +102,10 @@ def test_a_corpus_without_labels_is_its_own_language(table):
     (profile,) = fit_profiles(docs)
     assert profile.lang is None
     assert judge_quality(docs, [profile]).where("kept AND word_distance > 0").count() == 5
+
+
+def test_a_long_word_can_be_the_most_common(table):
+    rows = [(0, prose(0, 50) + " unusually" * 50, "aa"), (1, "a b a " * 9, "bb")]
+    profiles = fit_profiles(table(SCHEMA, rows), common_words=1)
+    leaders = [(profile.common_words, profile.word_shares) for profile in profiles]
+    assert leaders == [(["unusually"], [0.5]), (["a"], [2 / 3])]
