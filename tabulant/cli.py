@@ -35,6 +35,9 @@ from tabulant.sources.tables import write_table
 
 SHOWN_ROWS = 100
 
+# Recording the Python line behind every expression takes longer than a small job does.
+_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 _OPTIONS = {
     "label": {"required": True, "help": "the numeric column to predict"},
     "features": {"nargs": "+", "help": "default: the first three numeric columns"},
@@ -91,7 +94,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     command, output = _COMMANDS[options.pop("job")], options.pop("output")
-    spark = SparkSession.builder.appName("tabulant").getOrCreate()
+    spark = SparkSession.builder.appName("tabulant").config(map=_SETTINGS).getOrCreate()
     request = _Request(spark, *(options.pop(name) for name in _Request._fields[1:]))
     try:
         table = command.run(request, **options)

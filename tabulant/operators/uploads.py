@@ -16,6 +16,7 @@ from tabulant.functions.dates import stamp
 from tabulant.functions.delimited import by_separator
 from tabulant.functions.files import suffix_of
 from tabulant.operators.validation import MIN_COLUMNS, MIN_ROWS
+from tabulant.sources.tables import on_all_cores
 
 # Suffixes that may be uploaded, those among them that can be loaded, and the size limit.
 ALLOWED_SUFFIXES = ("csv", "json", "txt", "pdf", "xlsx", "xls")
@@ -53,11 +54,11 @@ def inspect(gated: DataFrame, chunk_records: int = CHUNK_RECORDS) -> DataFrame:
 
     The verdict is the gate's rejection, or else the first of ``unsupported``, ``unreadable``,
     ``empty``, ``too_few_rows``, ``too_few_columns`` and ``accepted`` that applies. A readable file
-    gets ``num_rows`` and ``num_columns``. Only each chunk's counts are shuffled, and no file's
-    damage affects another.
+    gets ``num_rows`` and ``num_columns``. Files are judged chunk by chunk, and no file's damage
+    affects another.
     """
     key, suffix = ("upload_id", "suffix", "outcome", "stored_name"), F.col("suffix")
-    chunks = open_chunks(cut_uploads(gated.select(*key, "body"), chunk_records))
+    chunks = open_chunks(on_all_cores(cut_uploads(gated.select(*key, "body"), chunk_records)))
     has_text = F.bool_or(F.col("chunk").rlike(rf"[^\s{delimited.BYTE_ORDER_MARK}]"))
     is_readable = has_text & F.bool_and("well_formed")
     keys = F.when(suffix == "json", F.flatten(F.transform("records", F.json_object_keys)))

@@ -13,7 +13,7 @@ from tabulant.operators.splits import SPLIT, TEST
 from tabulant.operators.training import compare_regressors, prepare_examples
 from tabulant.plans.models import run_linear_regression, run_random_forest
 from tabulant.queries.datasets import BOARD_PROBES, TRIP_FEATURES, results_store, read_homes
-from tabulant.sources.tables import read_table
+from tabulant.sources.tables import on_all_cores, read_table
 
 PRICE_FEATURES = ("area_m2", "rooms", "built_year", "centre_km")
 FARE_FEATURES = (*TRIP_FEATURES, "surge")
@@ -40,7 +40,7 @@ def random_forest_job(spark: SparkSession, data_dir: str, folder: str | None = N
     """
     rides = read_table(spark, data_dir, "rides")
     features = (*FARE_FEATURES, "vehicle_class", "pickup_zone")
-    store = results_store(spark, folder)
+    rides, store = on_all_cores(rides), results_store(spark, folder)
     return run_random_forest(rides, store, "fare", features, "ride_id").table.drop("mae")
 
 

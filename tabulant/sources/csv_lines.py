@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from tabulant.functions.columns import as_struct, column, once
 from tabulant.functions.delimited import ANY_FIELD, BYTE_ORDER_MARK
 from tabulant.functions.parsing import SURE_SHAPES, fitting_types, narrowest_type, parse
+from tabulant.sources.tables import on_all_cores
 
 LINE_KEY = ("file_id", "line_no")
 
@@ -60,7 +61,7 @@ class CsvDataset:
 
     def table(self, keep: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
         """``texts`` as values of their columns' types."""
-        texts = self.texts(keep, columns)
+        texts = replace(self, lines=on_all_cores(self.lines)).texts(keep, columns)
         names = texts.columns[len(keep) :]
         return texts.withColumns({name: column(name).cast(self.types[name]) for name in names})
 
