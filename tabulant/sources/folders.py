@@ -106,7 +106,9 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     scan = spark.read.load(uris, "binaryFile", recursiveFileLookup=True)
     found = scan.selectExpr("path", "length", "unix_micros(modificationTime) AS micros")
     if found.count() < len(scan._jdf.inputFiles()):
-        indexed = small_table(spark, zip(scan.inputFiles()), "uri string")
+        # The index writes out an empty host part, which the scan's paths lack.
+        as_scanned = (uri.replace(":///", ":/", 1) for uri in scan.inputFiles())
+        indexed = small_table(spark, zip(as_scanned), "uri string")
         empty = indexed.select(unescaped(F.col("uri")).alias("path")).join(found, "path", "anti")
         found = found.union(empty.mapInArrow(files.look_up, found.schema))
     return found.where(F.regexp_replace("path", "/[^/]*$", "").isin(uris)).select(
