@@ -2,6 +2,11 @@
 
 Every stage reads all that the stage before it kept. Its result is written as Parquet to the shared
 folder, so a lost executor costs part of one stage at most. An empty table passes through them all.
+
+Extra columns are carried along whatever their names, and any column may be null. A null text counts
+as empty, and texts of any length are read whole. Repeated rows share one fate, except that only one
+of them survives as a near copy. The last stage replaces ``text``, and any column named like one of
+its results.
 """
 
 from __future__ import annotations
