@@ -1,8 +1,8 @@
 """Removal of lines that many documents share, such as menus and footers.
 
 A first scan feeds the lines' hashes to a once-seen and a twice-seen Bloom filter. A second scan
-keeps only the lines that the twice-seen filter suspects, and only those are shuffled to be counted
-by their exact text. A filter's false alarms therefore cost time, and never change the result.
+keeps only the lines that the twice-seen filter suspects. Those are counted, first by hash and then
+by their exact text, so a filter's false alarms cost time and never change the result.
 """
 
 from __future__ import annotations
