@@ -44,18 +44,22 @@ class LanguageProfile:
 class QualityRules:
     """The limits that a document must keep. Distances are Jensen-Shannon distances, 0 to 1.
 
+    How far a text without any common word lies from a language depends on how much of it those
+    words make up. The word limit is therefore ``max_word_distance_share`` of that distance.
+
     A histogram is judged only from ``min_histogram_chars`` characters or ``min_histogram_words``
     words on. A short text differs from its language by chance alone, so each limit is widened by
-    ``noise_allowance`` times the divergence expected of a sample of that many words.
+    its noise allowance times the divergence expected of a sample of that many words.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     max_class_distance: float = 0.2
-    max_word_distance: float = 0.33
+    max_word_distance_share: float = 0.5
     min_histogram_chars: int = 50
     min_histogram_words: int = 50
-    noise_allowance: float = 2.0
+    class_noise_allowance: float = 2.0
+    word_noise_allowance: float = 1.25
 
 
 def fit_profiles(
@@ -192,8 +196,8 @@ def _judgement(profiles: Sequence[LanguageProfile], rules: QualityRules) -> Colu
             "class_distance": F.when(
                 length >= max(rules.min_histogram_chars, 1), _class_distance(classes, profiles)
             ),
-            "word_distance": F.when(
-                F.size(words) >= max(rules.min_histogram_words, 1), _word_distance(words, profiles)
+            "word_fit": F.when(
+                F.size(words) >= max(rules.min_histogram_words, 1), _word_fit(words, profiles)
             ),
         }
         return F.struct(
@@ -201,20 +205,23 @@ def _judgement(profiles: Sequence[LanguageProfile], rules: QualityRules) -> Colu
             *(distance.alias(name) for name, distance in distances.items()),
         )
 
-    def within(distance: Column, limit: float, bins: int, draws: Column) -> Column:
-        chance = F.try_divide(F.lit((bins - 1) / (8 * math.log(2))), draws)
-        return F.coalesce(distance**2 <= limit**2 + rules.noise_allowance * chance, F.lit(True))
-
     def decide(found: Column) -> Column:
+        def within(distance: Column, limit: Column | float, bins: int, allowance: float) -> Column:
+            chance = F.try_divide(F.lit((bins - 1) / (8 * math.log(2))), found.n_words)
+            return F.coalesce(distance**2 <= limit**2 + allowance * chance, F.lit(True))
+
+        by_class, by_word = found.class_distance, found.word_fit.distance
+        word_limit = rules.max_word_distance_share * found.word_fit.without_common
         failed = (found.n_words < rules.min_words) | (
             100 * found.n_repeat_words > rules.max_repeat_percent * found.n_words
         )
         kept = (
             ~failed
-            & within(found.class_distance, rules.max_class_distance, _NUM_CLASSES, found.n_words)
-            & within(found.word_distance, rules.max_word_distance, word_bins, found.n_words)
+            & within(by_class, rules.max_class_distance, _NUM_CLASSES, rules.class_noise_allowance)
+            & within(by_word, word_limit, word_bins, rules.word_noise_allowance)
         )
-        return found.withField("base_failed", failed).withField("kept", kept)
+        measures = found.withField("word_distance", by_word).dropFields("word_fit")
+        return measures.withField("base_failed", failed).withField("kept", kept)
 
     def from_pieces(pieces: Column) -> Column:
         classes = _class_counts(text, blanks=F.size(pieces) - 1)
@@ -296,7 +303,10 @@ def _class_distance(counts: Column, profiles: Sequence[LanguageProfile]) -> Colu
     return _nearest(profiles, lambda profile: _jensen_shannon(counts, profile.class_shares))
 
 
-def _word_distance(words: Column, profiles: Sequence[LanguageProfile]) -> Column:
+def _word_fit(words: Column, profiles: Sequence[LanguageProfile]) -> Column:
+    """The ``distance`` from a profile, and that of a text ``without_common`` words from it."""
+    if not profiles:
+        return F.lit(None).cast("struct<distance: double, without_common: double>")
     vocabulary = sorted({word for profile in profiles for word in profile.common_words})
     longest = max(map(len, vocabulary), default=0)
     common = F.filter(words, lambda w: (F.length(w) <= longest) & F.lower(w).isin(vocabulary))
@@ -307,7 +317,10 @@ def _word_distance(words: Column, profiles: Sequence[LanguageProfile]) -> Column
             profile.common_words, lambda word: F.size(found) - F.size(F.array_remove(found, word))
         )
         histogram = bind(counts, lambda known: F.array_append(known, F.size(words) - _sum(known)))
-        return bind(histogram, lambda bins: _jensen_shannon(bins, profile.word_shares))
+        own = bind(histogram, lambda bins: _jensen_shannon(bins, profile.word_shares))
+        only_others = F.array_append(F.array_repeat(F.lit(0), F.size(profile.common_words)), 1)
+        without_common = _jensen_shannon(only_others, profile.word_shares)
+        return F.struct(own.alias("distance"), without_common.alias("without_common"))
 
     return bind(common, lambda found: _nearest(profiles, lambda profile: distance(found, profile)))
 

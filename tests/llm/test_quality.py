@@ -72,6 +72,20 @@ def test_unusual_histograms_are_rejected_unless_too_short_to_tell(table):
     assert rows[105].word_distance is None
 
 
+@pytest.mark.parametrize(("common_share", "length"), [(0.2, 100), (0.2, 2000), (0.1, 200)])
+def test_a_keyword_list_is_rejected(table, common_share, length):
+    # A language and two texts made up for the test; one text lacks all its common words.
+    common = [f"{letter}o" for letter in "abcdefghijklmnopqrst"]
+    keywords = [word for word in ascii_words(prose(0, 9000)) if len(word) > 4][:length]
+    usual = common * round(common_share * length / 20)
+    mixed = random.Random(0).sample(usual + keywords[len(usual) :], length)
+    docs = table(SCHEMA, [(0, " ".join(mixed), "aa"), (1, " ".join(keywords), "aa")])
+    classes = [0.85, 0.13, 0.01, 0.0, 0.01, 0.0]
+    profile = LanguageProfile("aa", classes, common, [common_share / 20] * 20)
+    rows = by_key(judge_quality(docs, [profile]), "doc_id")
+    assert rows[0].kept and not rows[1].kept and not rows[1].base_failed
+
+
 def test_profiles_count_all_words(table):
     texts = [prose(i, 200) for i in range(30)]
     (profile,) = fit_profiles(table(SCHEMA, [(0, text, "aa") for text in texts]), common_words=5)
