@@ -1,7 +1,7 @@
 """Quality rules: repetition counts, and how far a text's histograms lie from its language's.
 
 Everything here is a Spark SQL expression. Fitting takes two aggregated scans; judging is one
-projection without a shuffle.
+projection over broadcast profiles, without a shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tabulant.functions.columns import bind, once
 from tabulant.llm.documents import WHITESPACE, unused_name, whole_text, with_fields
+from tabulant.sources.tables import small_table
 
 REPEAT_WINDOW = 5
 
@@ -28,6 +29,8 @@ _PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 # rest", they are the classes of the character histogram.
 _MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:?'\"()\p{Pd}\p{Pi}\p{Pf}、。，")
 _NUM_CLASSES = len(_MARKED_CLASSES) + 3
+_PROFILES = """array<struct<class_shares: array<double>, common_words: array<string>,
+                            word_shares: array<double>, longest: int>>"""
 
 
 @dataclass(frozen=True)
@@ -63,14 +66,14 @@ class QualityRules:
 
 
 def fit_profiles(
-    docs: DataFrame, common_words: int = 20, min_words: int = 10, max_languages: int = 256
+    docs: DataFrame, common_words: int = 20, min_words: int = 10
 ) -> list[LanguageProfile]:
     """A profile for each value of ``lang``, from all its texts of ``min_words`` words or more.
 
     Class shares are medians over documents, which a minority of junk does not move. Word shares
     are those of the language's ``common_words`` most frequent words, taking those of letters
-    alone first and ties in code point order. The ``max_languages`` largest languages get a
-    profile. Unlabelled rows get one only if no row has a label.
+    alone first and ties in code point order. Every label gets a profile, however many there are.
+    Unlabelled rows get one only if no row has a label.
     """
     enough = rf"^[{WHITESPACE}]*+(?:[^{WHITESPACE}]++[{WHITESPACE}]*+){{{min_words}}}"
     texts = docs.select("lang", "text").where(F.col("text").rlike(enough) & (F.col("text") != ""))
@@ -86,7 +89,7 @@ def fit_profiles(
         classes.groupBy("lang")
         .agg(F.count("*").alias("rows"), F.array(*map(F.median, shares)).alias("medians"))
         .orderBy(F.col("lang").isNull(), F.desc("rows"), "lang")
-        .take(max_languages)
+        .collect()
     )
     languages = [row for row in languages if row.lang is not None] or languages
     if not languages:
@@ -113,16 +116,32 @@ def judge_quality(
       nearest profile if that is null or has none. They are null, and reject nothing, if the text is
       too short for them or there are no profiles.
     """
-    return with_fields(docs, _judgement(profiles, rules))
+    nearby = unused_name(docs, "profiles")
+    judgement = _judgement(profiles, F.col(nearby), rules)
+    return with_fields(_with_profiles(docs, profiles, nearby), judgement).drop(nearby)
 
 
 def keep_good_documents(
     docs: DataFrame, profiles: Sequence[LanguageProfile], rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with their own columns only."""
-    name = unused_name(docs, "kept")
-    verdict = F.struct(_judgement(profiles, rules)["kept"].alias(name))
-    return with_fields(docs, verdict).where(name).drop(name)
+    name, nearby = unused_name(docs, "kept"), unused_name(docs, "profiles")
+    verdict = F.struct(_judgement(profiles, F.col(nearby), rules)["kept"].alias(name))
+    judged = with_fields(_with_profiles(docs, profiles, nearby), verdict)
+    return judged.where(name).drop(name, nearby)
+
+
+def _with_profiles(docs: DataFrame, profiles: Sequence[LanguageProfile], name: str) -> DataFrame:
+    """Add the array ``name``: the profile of the row's ``lang`` or, if it has none, all of them."""
+    spark, key, everyone = docs.sparkSession, unused_name(docs, "key"), unused_name(docs, "all")
+    records = [_as_record(profile) for profile in profiles]
+    labelled = [(profile.lang, [record]) for profile, record in zip(profiles, records, strict=True)]
+    own = small_table(spark, labelled, f"`{key}` string, `{name}` {_PROFILES}")
+    rest = small_table(spark, [(True, records)], f"`{key}` boolean, `{everyone}` {_PROFILES}")
+    lang = F.col("lang") if profiles else F.lit(None)
+    rows = docs.join(F.broadcast(own), lang == F.col(key), "left").drop(key)
+    rows = rows.join(F.broadcast(rest), F.col(name).isNull() == F.col(key), "left").drop(key)
+    return rows.withColumn(name, F.coalesce(name, everyone)).drop(everyone)
 
 
 def _normalized(values: Sequence[float]) -> list[float]:
@@ -178,7 +197,7 @@ def _leading_words(
     return found
 
 
-def _judgement(profiles: Sequence[LanguageProfile], rules: QualityRules) -> Column:
+def _judgement(profiles: Sequence[LanguageProfile], nearby: Column, rules: QualityRules) -> Column:
     text = whole_text()
     word_bins = 1 + max((len(profile.common_words) for profile in profiles), default=0)
 
@@ -194,10 +213,10 @@ def _judgement(profiles: Sequence[LanguageProfile], rules: QualityRules) -> Colu
         }
         distances = {
             "class_distance": F.when(
-                length >= max(rules.min_histogram_chars, 1), _class_distance(classes, profiles)
+                length >= max(rules.min_histogram_chars, 1), _class_distance(classes, nearby)
             ),
             "word_fit": F.when(
-                F.size(words) >= max(rules.min_histogram_words, 1), _word_fit(words, profiles)
+                F.size(words) >= max(rules.min_histogram_words, 1), _word_fit(words, nearby)
             ),
         }
         return F.struct(
@@ -299,18 +318,17 @@ def _class_counts(text: Column, blanks: Column) -> Column:
     return bind(F.regexp_replace(text, f"[{ascii_lowercase}{whitespace}]+", ""), histogram)
 
 
-def _class_distance(counts: Column, profiles: Sequence[LanguageProfile]) -> Column:
+def _class_distance(counts: Column, profiles: Column) -> Column:
     return _nearest(profiles, lambda profile: _jensen_shannon(counts, profile.class_shares))
 
 
-def _word_fit(words: Column, profiles: Sequence[LanguageProfile]) -> Column:
+def _word_fit(words: Column, profiles: Column) -> Column:
     """The ``distance`` from a profile, and that of a text ``without_common`` words from it."""
-    if not profiles:
-        return F.lit(None).cast("struct<distance: double, without_common: double>")
-    vocabulary = sorted({word for profile in profiles for word in profile.common_words})
-    longest = max(map(len, vocabulary), default=0)
-    common = F.filter(words, lambda w: (F.length(w) <= longest) & F.lower(w).isin(vocabulary))
-    common = F.transform(common, lambda word: F.lower(word))
+
+    def common(profile: Column) -> Column:
+        short = F.filter(words, lambda word: F.length(word) <= profile.longest)
+        lowered = F.transform(short, lambda word: F.lower(word))
+        return F.filter(lowered, lambda word: F.array_contains(profile.common_words, word))
 
     def distance(found: Column, profile: Column) -> Column:
         counts = F.transform(
@@ -322,26 +340,21 @@ def _word_fit(words: Column, profiles: Sequence[LanguageProfile]) -> Column:
         without_common = _jensen_shannon(only_others, profile.word_shares)
         return F.struct(own.alias("distance"), without_common.alias("without_common"))
 
-    return bind(common, lambda found: _nearest(profiles, lambda profile: distance(found, profile)))
+    return _nearest(profiles, lambda one: bind(common(one), lambda found: distance(found, one)))
 
 
-def _nearest(profiles: Sequence[LanguageProfile], distance: Callable[[Column], Column]) -> Column:
-    """The distance from the row's own profile or, if it has none, the least from any."""
-    if not profiles:
-        return F.lit(None).cast("double")
-    everyone = F.array(*map(_as_struct, profiles))
-    own = F.filter(everyone, lambda profile: profile.lang == F.col("lang"))
-    return F.array_min(F.transform(F.when(F.size(own) > 0, own).otherwise(everyone), distance))
+def _nearest(profiles: Column, distance: Callable[[Column], Column]) -> Column:
+    """The least distance from any of ``profiles``; null if there are none."""
+    return F.array_min(F.transform(profiles, distance))
 
 
-def _as_struct(profile: LanguageProfile) -> Column:
-    other_words = max(1.0 - sum(profile.word_shares), 0.0)
-    return F.struct(
-        F.lit(profile.lang).cast("string").alias("lang"),
-        F.lit(list(profile.class_shares)).alias("class_shares"),
-        F.lit(list(profile.common_words)).cast("array<string>").alias("common_words"),
-        F.lit([*profile.word_shares, other_words]).alias("word_shares"),
-    )
+def _as_record(profile: LanguageProfile) -> dict:
+    return {
+        "class_shares": list(profile.class_shares),
+        "common_words": list(profile.common_words),
+        "word_shares": [*profile.word_shares, max(1.0 - sum(profile.word_shares), 0.0)],
+        "longest": max(map(len, profile.common_words), default=0),
+    }
 
 
 def _sum(values: Column) -> Column:

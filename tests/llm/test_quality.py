@@ -118,6 +118,14 @@ def test_a_corpus_without_labels_is_its_own_language(table):
     assert judge_quality(docs, [profile]).where("kept AND word_distance > 0").count() == 5
 
 
+def test_each_of_many_languages_is_judged_by_its_own_profile(table):
+    rows = [(i, prose(i, 100), f"aa-{i}") for i in range(300)] + [(300, prose(0, 100, "cc"), "zz")]
+    docs = table(SCHEMA, rows)
+    profiles = fit_profiles(docs)
+    assert len(profiles) == 301
+    assert judge_quality(docs, profiles).where("kept AND word_distance < 1e-6").count() == 301
+
+
 def test_a_long_word_can_be_the_most_common(table):
     rows = [(0, prose(0, 50) + " unusually" * 50, "aa"), (1, "a b a " * 9, "bb")]
     profiles = fit_profiles(table(SCHEMA, rows), common_words=1)
