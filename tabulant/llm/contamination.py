@@ -23,8 +23,8 @@ BLOCK_CHARS = 500_000
 class Matching:
     """What counts as a benchmark passage.
 
-    Texts are compared in lower case, with one space for every run of spaces and punctuation. An
-    item is cut into passages of ``passage_chars`` characters, a quarter of that apart. A shorter
+    Texts are compared in lower case, with one space for every run of spaces and punctuation. Any
+    ``passage_chars`` characters in a row of an item are a passage, wherever they start. A shorter
     item is one passage, and an item under ``min_chars`` is too common a phrase to mean anything.
     A passage matches with up to ``edit_share`` of its length in insertions, deletions and
     substitutions; with less, if so many could leave it fewer than four q-grams of ``gram_chars``.

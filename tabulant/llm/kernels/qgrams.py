@@ -3,6 +3,10 @@
 The q-gram lemma: if a passage of m characters occurs with k edits at most, then m + 1 - q(k + 1) of
 its q-grams or more occur unchanged, on k + 1 neighbouring diagonals (text position less passage
 position). Bands of diagonals with fewer shared q-grams cannot hold it and are never aligned.
+
+A passage starts at every character of an item. Neighbouring passages are filtered together, as the
+section of the item that they cover. What they all share is aligned first: if that core exceeds the
+budget, so does each of them.
 """
 
 from __future__ import annotations
@@ -42,22 +46,26 @@ class Normalizer:
 
 
 class PassageIndex:
-    """The q-grams of overlapping passages of some items."""
+    """The q-grams of some items, in overlapping sections that hold all their passages."""
 
     def __init__(
         self, items: Sequence[str], length: int, min_length: int, edit_share: float, q: int
     ) -> None:
         self._normalize, self._q = Normalizer(), q
+        span = length + length // 4 - 1
         entries = [
-            (item, passage)
+            (item, section)
             for item, text in enumerate(items)
-            for passage in _passages(self._normalize(text)[0], length, max(min_length, q))
+            for section in _sections(self._normalize(text)[0], length, span, max(min_length, q))
         ]
         self._items = np.array([item for item, _ in entries], np.int64)
-        self._lengths = np.array([len(passage) for _, passage in entries], np.int64)
-        self._passages = np.zeros((len(entries), length), np.uint32)
-        for row, (_, passage) in zip(self._passages, entries, strict=True):
-            row[: len(passage)] = passage
+        spans = np.array([len(section) for _, section in entries], np.int64)
+        # The length and the number of each section's passages.
+        self._lengths = np.minimum(spans, length)
+        self._counts = spans - self._lengths + 1
+        self._sections = np.zeros((len(entries), span), np.uint32)
+        for row, (_, section) in zip(self._sections, entries, strict=True):
+            row[: len(section)] = section
 
         grams = self._lengths - q + 1
         self._budgets = edit_budgets(self._lengths, edit_share, q)
@@ -66,18 +74,18 @@ class PassageIndex:
         # Two neighbouring bins make a band, so some band holds any k + 1 diagonals in a row.
         self._bin_bits = self._slack.bit_length()
         self._width = (2 << self._bin_bits) + 2 * self._slack
-        self._reach = length + self._width
+        self._reach = span + self._width
 
-        places = ranges(np.arange(len(entries)) * length, grams)
-        hashes = _gram_hashes(self._passages.ravel(), q)[places]
+        places = ranges(np.arange(len(entries)) * span, spans - q + 1)
+        hashes = _gram_hashes(self._sections.ravel(), q)[places]
         slot_bits = min(max(16 * len(places), 1).bit_length(), 23)
         self._shift = np.uint32(32 - slot_bits)
         self._sizes = np.bincount(hashes >> self._shift, minlength=1 << slot_bits).astype(np.int32)
         self._starts = self._sizes.cumsum(dtype=np.int32) - self._sizes
         self._occupied = self._sizes > 0
-        # Adding a text position to an entry gives the passage above bit 32, and the diagonal below.
+        # Adding a text position to an entry gives the section above bit 32, and the diagonal below.
         places = places[np.argsort(hashes)]
-        self._entries = (places // length << 32) - places % length
+        self._entries = (places // span << 32) - places % span
 
     def search(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, start, end, edits) for every stretch of overlapping passages of one item.
@@ -90,9 +98,9 @@ class PassageIndex:
         codes = np.concatenate([gap, *(part for form, _ in normal for part in (form, gap))])
         begins = offsets_of([len(form) + len(gap) for form, _ in normal]) + len(gap)
 
-        passages, starts, ends, edits = self._occurrences(codes)
+        sections, starts, ends, edits = self._occurrences(codes)
         rows = np.searchsorted(begins, starts + self._reach, "right") - 1
-        items = self._items[passages]
+        items = self._items[sections]
         order = np.lexsort((starts, items, rows))
         for first, count in zip(*runs(rows[order], items[order]), strict=True):
             found = order[first : first + count]
@@ -103,17 +111,17 @@ class PassageIndex:
                 yield row, item, span[0], span[1] + 1, best
 
     def _occurrences(self, codes: np.ndarray) -> np.ndarray:
-        """(passages, starts, ends, edits) of the alignments that keep their budget."""
+        """(sections, starts, ends, edits) of the alignments that keep their budget."""
         found, waiting = [np.empty((4, 0), np.int64)], np.empty(0, np.int64)
         for bands in self._promising_bands(codes):
             waiting = np.concatenate([waiting, bands])
             while len(waiting) >= _ALIGNMENTS_AT_ONCE:
-                found.append(self._align(codes, waiting[:_ALIGNMENTS_AT_ONCE]))
+                found.extend(self._verify(codes, waiting[:_ALIGNMENTS_AT_ONCE]))
                 waiting = waiting[_ALIGNMENTS_AT_ONCE:]
-        return np.hstack([*found, self._align(codes, waiting)])
+        return np.hstack([*found, *self._verify(codes, waiting)])
 
     def _promising_bands(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        """The bands that meet the lemma's bound, as passage * 2^32 + first diagonal."""
+        """The bands that meet the lemma's bound, as section * 2^32 + first diagonal."""
         for begin in range(0, len(codes), _POSITIONS_AT_ONCE):
             stretch = codes[begin : begin + _POSITIONS_AT_ONCE + self._reach]
             slots = _gram_hashes(stretch, self._q) >> self._shift
@@ -130,26 +138,41 @@ class PassageIndex:
                 enough = (lasts < len(hits)) & (hits.take(lasts, mode="clip") - hits <= 1)
                 yield np.unique(hits[enough]) << self._bin_bits
 
-    def _align(self, codes: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """Align whole passages with free ends in the text, inside their widened bands.
+    def _verify(self, codes: np.ndarray, bands: np.ndarray) -> Iterator[np.ndarray]:
+        """Align every passage in the bands where its section's core keeps the budget."""
+        counts, lengths = self._counts[bands >> 32], self._lengths[bands >> 32]
+        sections, *_, edits = self._align(codes, bands, counts - 1, lengths - counts + 1)
+        (viable,) = (edits <= self._budgets[sections]).nonzero()
+        for part in slices(counts[viable], _ALIGNMENTS_AT_ONCE):
+            chosen = viable[part]
+            each, skips = chosen.repeat(counts[chosen]), ranges(0 * chosen, counts[chosen])
+            found = self._align(codes, bands[each], skips, lengths[each])
+            yield found[:, found[3] <= self._budgets[found[0]]]
+
+    def _align(
+        self, codes: np.ndarray, bands: np.ndarray, skips: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """Align ``lengths`` characters after ``skips`` with free ends, inside their widened bands.
 
         A cell holds its edits times the band's width, plus the diagonal on which its path began.
         """
-        passages, origins = bands >> 32, (bands & 2**32 - 1) - self._slack
-        lengths, unit = self._lengths[passages], np.int32(self._width)
-        text, wanted = codes[origins + np.arange(self._reach)[:, None]], self._passages[passages].T
+        sections, origins = bands >> 32, (bands & 2**32 - 1) - self._slack + skips
+        longest, unit = lengths.max(initial=0), np.int32(self._width)
+        text = codes.take(origins + np.arange(longest + unit)[:, None], mode="clip")
+        firsts = sections * self._sections.shape[1] + skips
+        wanted = self._sections.take(firsts + np.arange(longest)[:, None], mode="clip")
         diagonals = np.arange(unit, dtype=np.int32)[:, None]
         cells = diagonals.repeat(len(bands), axis=1)
         final = cells.copy()
-        for i in range(lengths.max(initial=0)):
+        for i in range(longest):
             skipped = cells[1:] + unit
             cells = cells + (text[i : i + unit] != wanted[i]) * unit
             np.minimum(cells[:-1], skipped, out=cells[:-1])
             cells = np.minimum.accumulate(cells - diagonals * unit) + diagonals * unit
             np.copyto(final, cells, where=lengths == i + 1)
         edits, first = np.divmod(final.min(axis=0), unit)
-        found = [passages, origins + first, origins + lengths + final.argmin(axis=0), edits]
-        return np.array(found)[:, edits <= self._budgets[passages]]
+        ends = origins + lengths + final.argmin(axis=0)
+        return np.array([sections, origins + first, ends, edits])
 
 
 def edit_budgets(lengths: np.ndarray, edit_share: float, q: int) -> np.ndarray:
@@ -158,14 +181,14 @@ def edit_budgets(lengths: np.ndarray, edit_share: float, q: int) -> np.ndarray:
     return np.minimum((lengths * edit_share + 1e-9).astype(np.int64), affordable)
 
 
-def _passages(codes: np.ndarray, length: int, min_length: int) -> list[np.ndarray]:
-    """An item's distinct passages: one every quarter length, and one at its very end."""
+def _sections(codes: np.ndarray, length: int, span: int, min_length: int) -> list[np.ndarray]:
+    """An item's distinct sections of up to ``span`` characters; each passage lies whole in one."""
     codes = codes[:-1] if len(codes) and codes[-1] == _SPACE else codes
     if len(codes) < min_length:
         return []
     last = max(len(codes) - length, 0)
-    found = (codes[start : start + length] for start in (*range(0, last, length // 4), last))
-    return list({passage.tobytes(): passage for passage in found}.values())
+    found = (codes[start : start + span] for start in range(0, last + 1, span - length + 1))
+    return list({section.tobytes(): section for section in found}.values())
 
 
 def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:

@@ -62,6 +62,28 @@ def test_the_filter_loses_no_alignment_within_the_budget(monkeypatch, at_once):
     assert 100 < len(expected) < 240
 
 
+def test_a_partial_quote_is_found_wherever_it_starts():
+    chance = random.Random(0)
+    item = "".join(chance.choices("abcdefghijklmnop", k=150))
+    texts = [item[start : start + 58] for start in range(93)]
+    texts += [edited(chance, item[start : start + 64], 6) for start in range(87)]
+    too_short = [item[start : start + 57] for start in range(94)]
+    matches = qgrams.PassageIndex([item], 64, 24, 0.1, 8).search(texts + too_short)
+    assert {row for row, *_ in matches} == set(range(len(texts)))
+
+
+def test_long_items_equal_brute_force_over_all_passages():
+    chance = random.Random(1)
+    item = "".join(chance.choices("abcd", k=50))
+    quotes = (item[chance.randrange(30) :][: chance.randrange(20, 30)] for _ in range(120))
+    texts = [edited(chance, quote, chance.randrange(4)) for quote in quotes]
+    best = [min(least_edits(item[i : i + 24], text) for i in range(27)) for text in texts]
+    expected = {(row, edits) for row, edits in enumerate(best) if edits <= 3}
+    matches = qgrams.PassageIndex([item], 24, 10, 0.125, 4).search(texts)
+    assert {(row, edits) for row, *_, edits in matches} == expected
+    assert 30 < len(expected) < 110
+
+
 def test_query_finds_every_quoted_item_and_nothing_else(spark, data_dir, sample):
     items = pq.read_table(f"{data_dir}/benchmark.parquet").to_pylist()
     items = {item["item_id"]: normal(item["text"]) for item in items}
