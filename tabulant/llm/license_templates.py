@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib import resources
 from typing import NamedTuple
 
 
@@ -13,7 +14,7 @@ class Template(NamedTuple):
     text: str
 
 
-# The licenses' own texts, or the notices that they ask to be put into files.
+# The licenses' openings, which are often quoted alone, or the notices that they ask for.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -51,6 +52,44 @@ _GNU = """is free software: you can redistribute it and/or modify it under the t
 as published by the Free Software Foundation, either version {version} of the License, or (at your
 option) any later version."""
 
+_NO_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE {parties} BE LIABLE FOR ANY CLAIM, DAMAGES OR
+OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+_BSD_NO_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
+_ISC_NO_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
+
+_DEDICATION = """In jurisdictions that recognize copyright laws, the author or authors of this
+software dedicate any and all copyright interest in the software to the public domain. We make this
+dedication for the benefit of the public at large and to the detriment of our heirs and successors.
+We intend this dedication to be an overt act of relinquishment in perpetuity of all present and
+future rights to this software under copyright law."""
+
+# What follows the openings. Longer licenses lie whole in the folder ``license_texts``.
+_ENDINGS = {
+    "MIT": _NO_WARRANTY.format(parties="AUTHORS OR COPYRIGHT HOLDERS"),
+    "BSD-2-Clause": _BSD_NO_WARRANTY,
+    "BSD-3-Clause": _BSD_NO_WARRANTY,
+    "ISC": _ISC_NO_WARRANTY,
+    "Unlicense": f"{_DEDICATION} {_NO_WARRANTY.format(parties='AUTHORS')} "
+    "For more information, please refer to <https://unlicense.org/>",
+}
 _TEXTS = {
     "MIT": _MIT,
     "Apache-2.0": _APACHE,
@@ -97,6 +136,10 @@ def _common_templates() -> Iterator[Template]:
         for version in ("3.0", "4.0"):
             yield Template(f"CC-{code}-{version}", f"CC {code} {version}")
             yield Template(f"CC-{code}-{version}", f"Creative Commons {name} {version}")
+    for identifier, ending in _ENDINGS.items():
+        yield Template(identifier, f"{_TEXTS[identifier]} {ending}")
+    for file in sorted((resources.files(__package__) / "license_texts").iterdir(), key=str):
+        yield Template(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8"))
 
 
 COMMON_TEMPLATES = tuple(_common_templates())

@@ -10,12 +10,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulant.functions.columns import bind
+from tabulant.functions.columns import bind, once
 from tabulant.llm.documents import document_key, whole_text, with_fields, with_findings
 from tabulant.llm.license_templates import COMMON_TEMPLATES, Template
 from tabulant.operators.joins import lookup_join
@@ -28,6 +28,7 @@ SHINGLE_WORDS = 3
 # chance, but a short notice fills only a narrow window.
 _NARROW, _WIDE = (4, 1), (12, 2)
 _PASSAGE_STEP = 2048
+_SHINGLE_BUCKETS = 64
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,23 @@ def window_similarity(shingles: int, window: int, containment: float) -> float:
     return shared / (window + width - shared)
 
 
+def bands_needed(banding: Banding, shingles: int, containment: float, probability: float) -> int:
+    """How many of the bands retrieve a copy of a template of so many shingles that probably.
+
+    Half of a copy's separate windows lose no more than twice their share, and each is a chance of
+    its own. A long template therefore needs few bands, which keeps its index and its hits small.
+    """
+    window = banding.window
+    separate_windows = (shingles - window // 2 + 1) // window
+    if separate_windows < 2:
+        return banding.bands
+    shared = window - math.floor(round(2 * (1 - containment) * shingles, 9)) // separate_windows
+    if shared < 1:
+        return banding.bands
+    chances = Banding.reaching(probability, shared / (2 * window - shared), window, banding.rows)
+    return min(math.ceil(chances.bands / (separate_windows // 2)), banding.bands)
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = COMMON_TEMPLATES,
@@ -88,7 +106,6 @@ def scan_licenses(
     if min(lengths, default=0) < SHINGLE_WORDS:
         raise ValueError(f"Templates are needed, each of {SHINGLE_WORDS} words or more")
 
-    passages = _passages(docs, overlap=2 * max(lengths))
     wide_from = 2 * _WIDE[0]
     hits = []
     for (window, rows_per_band), served in (
@@ -100,7 +117,13 @@ def scan_licenses(
                 window_similarity(n - SHINGLE_WORDS + 1, window, min_containment) for n in served
             )
             banding = Banding.reaching(min_probability, similarity, window, rows_per_band)
-            hits.append(_retrieve(passages, catalog.where(F.col("length").isin(served)), banding))
+            needed = {
+                n: bands_needed(banding, n - SHINGLE_WORDS + 1, min_containment, min_probability)
+                for n in served
+            }
+            passages = _passages(docs, overlap=2 * max(served) + window)
+            bands = small_table(docs.sparkSession, needed.items(), "length int, bands int")
+            hits.append(_retrieve(passages, catalog.join(F.broadcast(bands), "length"), banding))
 
     matches = _verify(reduce(DataFrame.union, hits).distinct(), catalog, min_containment)
     return with_findings(docs, materialize(_best_per_document(matches)), _report)
@@ -119,14 +142,15 @@ def _shingles(words: Column) -> Column:
 
 def _passages(docs: DataFrame, overlap: int) -> DataFrame:
     """(document, offset, words): overlapping stretches, so that no later row holds a long text."""
+    step = max(_PASSAGE_STEP, 2 * overlap)
 
     def cut(words: Column) -> Column:
         last = F.greatest(F.size(words) - overlap - 1, F.lit(0))
         return F.transform(
-            F.sequence(F.lit(0), last, F.lit(_PASSAGE_STEP)),
+            F.sequence(F.lit(0), last, F.lit(step)),
             lambda offset: F.struct(
                 offset.alias("offset"),
-                F.slice(words, offset + 1, _PASSAGE_STEP + overlap).alias("words"),
+                F.slice(words, offset + 1, step + overlap).alias("words"),
             ),
         )
 
@@ -135,7 +159,7 @@ def _passages(docs: DataFrame, overlap: int) -> DataFrame:
 
 
 def _banded(texts: DataFrame, banding: Banding, step: int) -> DataFrame:
-    """One row per window of ``words`` and band, with the window's ``start`` and the ``band``."""
+    """One row per window of ``words`` and band, with its ``start``, ``seed`` and ``band``."""
     last_shingle = F.size("words") - SHINGLE_WORDS
     last_start = F.greatest(last_shingle - banding.window + step, F.lit(0))
 
@@ -155,13 +179,14 @@ def _banded(texts: DataFrame, banding: Banding, step: int) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(step))))
         .withColumns(shingles)
         .withColumn("seed", F.explode(seeds))
-        .select(*texts.columns, "start", F.xxhash64(*minima).alias("band"))
+        .select(*texts.columns, "start", "seed", F.xxhash64(*minima).alias("band"))
     )
 
 
 def _retrieve(passages: DataFrame, catalog: DataFrame, banding: Banding) -> DataFrame:
     """(document, template, offset, words): the surroundings of windows that share a band."""
-    index = _banded(catalog, banding, step=1).select("band", "template", "length").distinct()
+    index = _banded(catalog, banding, step=1).where(F.col("seed") < F.col("bands") * banding.rows)
+    index = index.select("band", "template", "length").distinct()
     windows = _banded(passages, banding, step=banding.window // 2)
     # Surroundings begin at multiples of the template's length, so nearby hits give equal rows.
     length = F.col("length")
@@ -175,30 +200,72 @@ def _retrieve(passages: DataFrame, catalog: DataFrame, banding: Banding) -> Data
 
 
 def _verify(candidates: DataFrame, catalog: DataFrame, min_containment: float) -> DataFrame:
-    wanted = F.array_distinct(_shingles(F.col("words"))).alias("wanted")
-    paired = lookup_join(candidates, catalog.select("template", "license", wanted), "template")
+    def bucket(shingle: Column) -> Column:
+        return F.pmod(F.hash(shingle), F.lit(_SHINGLE_BUCKETS))
+
+    wanted = once(F.array_distinct(_shingles(F.col("words")))).alias("wanted")
+    buckets = F.transform(
+        F.sequence(F.lit(0), F.lit(_SHINGLE_BUCKETS - 1)),
+        lambda number: F.filter("wanted", lambda shingle: bucket(shingle) == number),
+    )
+    shingled = catalog.select("template", "license", "length", wanted)
+    shingled = materialize(shingled.withColumn("buckets", buckets))
+    paired = lookup_join(candidates, shingled, "template")
 
     def measure(shingles: Column, found: Column) -> Column:
-        first, last_new = (
-            F.array_position(shingles, F.try_element_at(found, F.lit(i))).cast("int")
-            for i in (1, -1)
-        )
-        # A template may end in shingles that it had before.
-        after = F.slice(shingles, last_new + 1, F.size(shingles))
-        known = F.transform(after, lambda shingle: F.array_contains("wanted", shingle))
-        last = last_new + F.array_position(F.array_append(known, False), False).cast("int") - 1
+        containment = found / F.size("wanted")
+        known = F.transform(shingles, lambda s: F.array_contains(F.col("buckets")[bucket(s)], s))
+        span = bind(known, lambda flags: _copy_among(flags, F.col("length") - SHINGLE_WORDS + 1))
         return F.struct(
-            (F.size("wanted") - 2 * F.size(found)).alias("misfit"),
-            (F.col("offset") + first - 1).alias("first_word"),
-            (F.col("offset") + last - 1 + SHINGLE_WORDS).alias("end_word"),
-            (F.size(found) / F.size("wanted")).alias("containment"),
+            (F.size("wanted") - 2 * found).alias("misfit"),
+            F.when(containment >= min_containment, span).alias("span"),
+            containment.alias("containment"),
         )
 
     def compare(shingles: Column) -> Column:
-        return bind(F.array_intersect(shingles, "wanted"), lambda found: measure(shingles, found))
+        return bind(F.size(F.array_intersect(shingles, "wanted")), partial(measure, shingles))
 
     measured = with_fields(paired, bind(_shingles(F.col("words")), compare))
-    return measured.where(F.col("containment") >= min_containment)
+    return measured.where(F.col("containment") >= min_containment).withColumns(
+        {
+            "first_word": F.col("offset") + F.col("span.first"),
+            "end_word": F.col("offset") + F.col("span.end") + SHINGLE_WORDS - 1,
+        }
+    )
+
+
+def _copy_among(known: Column, width: Column) -> Column:
+    """(first, end) of the copy of a template of ``width`` shingles, given which are ``known``.
+
+    Licenses share phrases with each other and with prose, so a known shingle need not belong to the
+    copy. The copy is the stretch in which known shingles most outweigh unknown ones. Outside the
+    ``width`` places that hold most known ones, an unknown shingle weighs a tenth of the template.
+    """
+    places, zero = F.sequence(F.lit(0), F.size(known) - 1), F.lit(0)
+
+    def state(score: Column, since: Column, best: Column, first: Column, end: Column) -> Column:
+        values = {"score": score, "since": since, "best": best, "first": first, "end": end}
+        return F.struct(*(value.alias(name) for name, value in values.items()))
+
+    def advance(old: Column, score: Column, since: Column, i: Column) -> Column:
+        same = state(score, since, old.best, old.first, old.end)
+        return F.when(score > old.best, state(score, since, score, since, i + 1)).otherwise(same)
+
+    def slide(old: Column, i: Column) -> Column:
+        gain = known[i].cast("int") - F.coalesce(F.get(known, i - width).cast("int"), zero)
+        return advance(old, old.score + gain, i + 1 - width, i)
+
+    def best_stretch(fullest: Column) -> Column:
+        def extend(old: Column, i: Column) -> Column:
+            inside = (fullest.first <= i) & (i < fullest.end)
+            gain = F.when(known[i], 10).when(inside, -10).otherwise(-width)
+            since = F.when(old.score < 0, i).otherwise(old.since)
+            return advance(old, F.greatest(old.score, zero) + gain, since, i)
+
+        return F.aggregate(places, start, extend)
+
+    start = state(zero, zero, zero, zero, zero)
+    return bind(F.aggregate(places, start, slide), best_stretch)
 
 
 def _best_per_document(matches: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import accumulate
 
 import pytest
 
@@ -38,6 +39,34 @@ def test_every_template_is_found_anywhere_and_beats_its_relatives(documents):
         assert rows[doc_id].license_matches == [(before, end, template.license, 1.0)]
 
 
+def whole_license(name):
+    return max((text for own, text in COMMON_TEMPLATES if own == name), key=len)
+
+
+def test_whole_licenses_are_found_to_their_last_word(documents):
+    endings = {
+        "MIT": "OTHER DEALINGS IN THE SOFTWARE",
+        "BSD-3-Clause": "POSSIBILITY OF SUCH DAMAGE",
+        "ISC": "PERFORMANCE OF THIS SOFTWARE",
+        "Apache-2.0": "END OF TERMS AND CONDITIONS",
+        "GPL-3.0": "END OF TERMS AND CONDITIONS",
+    }
+    cut = [" ".join(whole_license(name).split()).partition(end) for name, end in endings.items()]
+    assert all(end for _, end, _ in cut)
+    texts = [f"{prose(0, 30)} {body}{end} {prose(1, 30)}" for body, end, _ in cut]
+    rows = by_key(scan_licenses(documents(texts)), "doc_id")
+    for doc_id, name in enumerate(endings):
+        end = len(words_of(texts[doc_id])) - 30
+        assert [match[:3] for match in rows[doc_id].license_matches] == [(30, end, name)]
+
+
+def test_licenses_in_a_row_keep_their_own_spans(documents):
+    names = ["MIT", "BSD-3-Clause", "ISC", "Unlicense", "GPL-2.0", "LGPL-2.1", "Apache-2.0"]
+    ends = [0, *accumulate(len(words_of(whole_license(name))) for name in names)]
+    row = scan_licenses(documents(["\n".join(map(whole_license, names))])).first()
+    assert [match[:3] for match in row.license_matches] == list(zip(ends, ends[1:], names))
+
+
 def test_edited_copies_match_down_to_the_threshold(documents):
     chance, template = random.Random(0), Template("Made-Up-1.0", prose(5, 62, "bb"))
     texts = []
