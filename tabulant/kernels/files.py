@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 
+_FILES_AT_ONCE = 10_000
+
 
 def write(folder_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write ``(name, body)`` rows as files. A repeated task leaves the same complete files."""
@@ -37,6 +42,27 @@ def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def list_shares(shares: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like ``look_up``, for the files of each mounted ``folder`` whose name hashes to ``share``."""
+    for batch in batches:
+        for folder, share in zip(batch["folder"].to_pylist(), batch["share"].to_pylist()):
+            for page in batched(_share_of(folder, share, shares), _FILES_AT_ONCE):
+                yield pa.record_batch(list(zip(*page)), names=["path", "length", "micros"])
+
+
+def _share_of(folder_uri: str, share: int, shares: int) -> Iterator[tuple[str, int, int]]:
+    _, folder = _open(folder_uri)
+    if not os.path.isdir(folder):
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            name = entry.name
+            hidden = name.startswith((".", "_")) or name.endswith("._COPYING_")
+            if not hidden and zlib.crc32(os.fsencode(name)) % shares == share and entry.is_file():
+                status = entry.stat()
+                yield f"{folder_uri}/{name}", status.st_size, status.st_mtime_ns // 1000
+
+
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a Hadoop location."""
     scheme, _, path = uri.partition(":")

@@ -14,6 +14,8 @@ from tabulant.kernels import files
 from tabulant.sources.tables import on_all_cores, small_table
 from tabulant.workspace import shared_folder
 
+_LISTING = "path string, length bigint, micros bigint"
+
 
 class Folder:
     """A folder on any file system that Spark can reach. Its files are never replaced."""
@@ -96,22 +98,17 @@ def write_files(df: DataFrame, folder: str, name: Column, body: Column) -> int:
 def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """Name, path, size and time of the files directly in ``folders``, without opening any.
 
-    This is a scan of Spark's own file index, divided among tasks like any other. That scan passes
-    over empty files, so tasks look those up. Names that start with a dot or underscore are
-    bookkeeping and skipped.
+    In a mounted folder, every task streams the names and looks up its own share of them, so no
+    process holds the listing. Other stores are listed through Spark's file index. Names that start
+    with a dot or underscore are bookkeeping and skipped.
     """
     uris = [each.uri() for each in (Folder(spark, path) for path in folders) if each.exists()]
     for uri in uris:
         _require_shared(spark, uri)
-    scan = spark.read.load(uris, "binaryFile", recursiveFileLookup=True)
-    found = scan.selectExpr("path", "length", "unix_micros(modificationTime) AS micros")
-    if found.count() < len(scan._jdf.inputFiles()):
-        # The index writes out an empty host part, which the scan's paths lack.
-        as_scanned = (uri.replace(":///", ":/", 1) for uri in scan.inputFiles())
-        indexed = small_table(spark, zip(as_scanned), "uri string")
-        empty = indexed.select(unescaped(F.col("uri")).alias("path")).join(found, "path", "anti")
-        found = found.union(empty.mapInArrow(files.look_up, found.schema))
-    return found.where(F.regexp_replace("path", "/[^/]*$", "").isin(uris)).select(
+    found = _list_in_tasks(spark, {uri for uri in uris if uri.startswith("file:")})
+    if remote := [uri for uri in uris if not uri.startswith("file:")]:
+        found = found.union(_list_from_index(spark, remote))
+    return found.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("path").alias("file_path"),
         F.col("length").alias("size_bytes"),
@@ -136,6 +133,26 @@ def file_signature(spark: SparkSession, path: str) -> dict[str, int]:
     return totals.first().asDict()
 
 
+def _list_in_tasks(spark: SparkSession, uris: set[str]) -> DataFrame:
+    shares = spark.sparkContext.defaultParallelism
+    folder = F.explode(F.lit(sorted(uris)).cast("array<string>")).alias("folder")
+    tasks = spark.range(shares, numPartitions=shares).select(folder, F.col("id").alias("share"))
+    return tasks.mapInArrow(partial(files.list_shares, shares), _LISTING)
+
+
+def _list_from_index(spark: SparkSession, uris: list[str]) -> DataFrame:
+    """A scan of the index passes over empty files, so tasks look those up."""
+    scan = spark.read.load(uris, "binaryFile", recursiveFileLookup=True)
+    found = scan.selectExpr("path", "length", "unix_micros(modificationTime) AS micros")
+    if found.count() < len(scan._jdf.inputFiles()):
+        # The index writes out an empty host part, which the scan's paths lack.
+        as_scanned = (uri.replace(":///", ":/", 1) for uri in scan.inputFiles())
+        indexed = small_table(spark, zip(as_scanned), "uri string")
+        empty = indexed.select(unescaped(F.col("uri")).alias("path")).join(found, "path", "anti")
+        found = found.union(empty.mapInArrow(files.look_up, found.schema))
+    return found.where(F.regexp_replace("path", "/[^/]*$", "").isin(uris))
+
+
 def _require_shared(spark: SparkSession, uri: str) -> None:
     """On a cluster, a local path differs from machine to machine, outside the shared folder."""
     if uri.startswith("file:") and not spark.sparkContext.master.startswith("local"):

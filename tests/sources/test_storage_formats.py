@@ -79,6 +79,17 @@ def test_written_files_are_listed_with_their_sizes(spark, table, tmp_path):
     assert_rows(listed.dropna().select("file_name", "size_bytes", "size_text"), expected)
 
 
+def test_tasks_list_a_folder_themselves_with_its_empty_files(spark, tmp_path):
+    expected = [(f"{number}.txt", number % 3) for number in range(200)]
+    for name, size in expected:
+        (tmp_path / name).write_text("x" * size)
+    listed = list_files(spark, [str(tmp_path)])
+    assert_rows(listed.select("file_name", "size_bytes"), expected)
+    assert listed.inputFiles() == []
+    assert listed.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert list_files(spark, [str(tmp_path / "absent")]).count() == 0
+
+
 def test_a_batch_rewrites_only_its_sections_and_counts_once(spark, table, tmp_path):
     stored, upsert = RunningTable(spark, tmp_path, F.col("year")), replacing(["year"])
     schema = "year int, total int"
