@@ -15,7 +15,7 @@ from tabulant.functions.files import name_in_uri, suffix_of
 from tabulant.functions.json_text import KIND_BITS
 from tabulant.functions.parsing import SHAPES, TYPE_BITS, fitting_types, narrowest_type, parse
 from tabulant.sources.delimited_lines import read_delimited_lines
-from tabulant.sources.json_files import detect_layouts, json_records
+from tabulant.sources.json_files import read_json_files
 from tabulant.sources.tables import small_table
 from tabulant.workspace import materialize
 
@@ -129,8 +129,9 @@ def open_files(spark: SparkSession, path: str, file_format: str | None = None) -
 
     ``csv`` is RFC 4180 with a header; ``txt`` likewise, but tab-separated if its header holds a
     tab. Both may be of any size. ``json`` is one array of objects, one object of columns or one
-    object per line, and each such file must fit in a task's memory. A file of another suffix, of
-    other JSON or with an unclosed quote is refused, and never stops the others.
+    object per line. The last may be of any size too; the text of the other two must fit in a task's
+    memory. A file of another suffix, of other JSON or with an unclosed quote is refused, and never
+    stops the others.
     """
 
     def reader(formats: Sequence[str] = ()) -> DataFrameReader:
@@ -141,6 +142,7 @@ def open_files(spark: SparkSession, path: str, file_format: str | None = None) -
         return spark.read.options(**options)
 
     uri = F.col("_metadata.file_path").alias("path")
+    block, line = F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")
     own_format = F.lit(file_format) if file_format else suffix_of(F.col("_metadata.file_name"))
     listing = reader().load(path, "binaryFile")
     listing = listing.select(uri, F.coalesce(own_format, F.lit("")).alias("format"))
@@ -154,20 +156,15 @@ def open_files(spark: SparkSession, path: str, file_format: str | None = None) -
     if present.intersection(_DELIMITED):
         lines = reader(_DELIMITED).text(path, lineSep="\n")
         parsed = read_delimited_lines(
-            lines.select(
-                uri,
-                (own_format == "txt").alias("may_be_tab"),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.col("value").alias("line"),
-            )
+            lines.select(uri, (own_format == "txt").alias("may_be_tab"), block, line)
         )
         files.append(parsed.files)
         records.append(parsed.records.withColumn("is_json", F.lit(False)))
     if present.intersection(_JSON):
         bodies = reader(_JSON).text(path, wholetext=True).select(uri, F.col("value").alias("body"))
-        layouts = detect_layouts(bodies, "path")
-        files.append(layouts.select("path", F.col("columns.key").alias("names"), "problem"))
-        objects = json_records(layouts, "path").drop("row_label")
+        lines = reader(_JSON).text(path, lineSep="\n").select(uri, block, line)
+        json_files, objects = read_json_files(lines, bodies)
+        files.append(json_files)
         records.append(objects.withColumn("is_json", F.lit(True)))
     return FileSet(materialize(reduce(DataFrame.union, files)), reduce(DataFrame.union, records))
 

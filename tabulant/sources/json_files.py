@@ -13,11 +13,12 @@ from tabulant.functions import json_text
 from tabulant.functions.columns import as_struct, bind, once
 from tabulant.functions.delimited import without_byte_order_mark
 from tabulant.functions.parsing import parse
-from tabulant.operators.joins import lookup_join
+from tabulant.operators.joins import broadcast_if_small, lookup_join
 from tabulant.sources.tables import on_all_cores
-from tabulant.workspace import materialize
+from tabulant.workspace import materialize, shuffle_partitions
 
 NO_TABLE = "Not an array of objects, an object of columns or one object per line"
+CHUNK_OBJECTS = 1_000
 
 
 def parse_json_files(
@@ -119,6 +120,30 @@ def detect_layouts(files: DataFrame, key: str) -> DataFrame:
     )
 
 
+def read_json_files(lines: DataFrame, bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(path, names, problem) per file, and (path, names, values) per record of the readable ones.
+
+    ``lines`` (path, block, line) and ``bodies`` (path, body) are scans of the same files. One
+    object per line is parsed block by block, and an array in chunks that are spread over all tasks.
+    """
+
+    def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(unwanted.select("path")), "path", "anti")
+
+    per_line, objects = _objects_per_line(lines)
+    # Only a filter keeps a scan from opening a file. There are fewer split files than blocks.
+    split = [row.path for row in per_line.where("is_split").select("path").collect()]
+    others = without(bodies.where(~F.col("path").isin(split)), per_line)
+    layouts = detect_layouts(_in_chunks(others), "path")
+    verdicts = layouts.groupBy("path").agg(
+        F.max("columns.key").alias("names"), F.max("problem").alias("problem")
+    )
+    files = materialize(verdicts.unionByName(per_line.drop("is_split"), allowMissingColumns=True))
+    parts = layouts.unionByName(objects, allowMissingColumns=True)
+    readable = without(parts, files.where(F.col("problem").isNotNull()))
+    return files, json_records(readable, "path").drop("row_label")
+
+
 def json_records(layouts: DataFrame, key: str) -> DataFrame:
     """One row per record of ``detect_layouts``: ``key``, ``row_label``, ``names`` and ``values``.
 
@@ -171,6 +196,42 @@ def json_cells(layouts: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _objects_per_line(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(path, problem, is_split) per file of one object per line, and their (path, objects).
+
+    A file whose first line is a whole object, and which goes on after it, can have no other layout.
+    """
+    line, is_object = F.col("line"), F.col("value").isNotNull()
+    in_braces = line.rlike(r"(?s)\A\s*+\{.*\}\s*+\z")
+    value = F.when(in_braces, json_text.whole(json_text.marked(line), "string")).alias("value")
+    order = F.monotonically_increasing_id().alias("order")
+    parsed = materialize(lines.where(line.rlike(r"[^ \t\r]")).select("path", "block", order, value))
+    first = F.min(F.struct("block", "order", is_object.alias("is_object")))
+    files = parsed.groupBy("path").agg(
+        (first.is_object & (F.count("*") > 1)).alias("per_line"),
+        F.when(~F.bool_and(is_object), NO_TABLE).alias("problem"),
+        (F.max("block") > 0).alias("is_split"),
+    )
+    files = materialize(files.where("per_line").drop("per_line"))
+    own = lookup_join(parsed.where(is_object), files.select("path"), "path", "inner")
+    return files, own.select("path", F.array("value").alias("objects"))
+
+
+def _in_chunks(bodies: DataFrame) -> DataFrame:
+    """(path, body), with every array cut into shorter ones, dealt out over all tasks."""
+    body, number = F.col("body"), F.col("pos")
+    is_array = _document().rlike(r"\A\s*+\[")
+    pieces = F.when(is_array, json_text.array_chunks(body, CHUNK_OBJECTS)).otherwise(F.array(body))
+    closed = json_text.closed_chunk(F.col("col"), number == 0, number == F.col("count") - 1)
+    return (
+        bodies.select("path", once(pieces).alias("pieces"))
+        .select("path", once(F.size("pieces")).alias("count"), "pieces")
+        .select("path", "count", F.posexplode("pieces"))
+        .repartition(shuffle_partitions(bodies.sparkSession), "path", number)
+        .select("path", closed.alias("body"))
+    )
+
+
 def _document() -> Column:
     return without_byte_order_mark(F.col("body"))
 

@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabulant.sources.file_sets import open_files
 from tabulant.sources.readers import UnreadableDataset, load_dataset
@@ -70,6 +71,35 @@ def test_formats_and_json_layouts_unite_with_inferred_types(spark, tmp_path):
     assert_rows(table, expected)
 
 
+@pytest.mark.parametrize("as_array", [False, True])
+def test_one_json_file_is_parsed_by_several_tasks(spark, tmp_path, as_array):
+    objects = [json.dumps({"n": number}) for number in range(9_000)]
+    body = f"[{','.join(objects)}]" if as_array else "\n".join(objects)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        table = open_files(spark, write(tmp_path, {"a.json": body})).table({"n": "int"})
+        rows = table.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.n for row in rows) == list(range(9_000))
+    assert len({row.task for row in rows}) > 1
+
+
+def test_a_split_json_file_is_read_or_refused_as_a_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tabulant.sources.json_files.CHUNK_OBJECTS", 2)
+    # The damage in the last three files is made up for the test.
+    files = {
+        "marked +%.json": '\ufeff{"n": 1}\r\n\n' + ' {"n": 1} \n' * 8,
+        "array.json": "\ufeff[\n" + '{"n": 2},\n' * 6 + '{"n": 2}\n]',
+        "columns.json": '{"n":\n{"0": 3, "1": 3}\n}',
+        "single.json": '{"n": 4}\n',
+        "late.json": '{"n": 5}\n' * 9 + '{"n": 5} {}',
+        "cut.json": "[" + '{"n": 6},' * 9,
+        "blank.json": "\n",
+    }
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "29"}):
+        opened = open_files(spark, write(tmp_path, files))
+        assert_rows(opened.table({"n": "int"}), [(1,)] * 9 + [(2,)] * 7 + [(3,), (3,), (4,)])
+    assert_rows(opened.refused().select("file_name"), zip(list(files)[-3:]))
+
+
 @pytest.mark.parametrize(
     ("name", "body"), [("a.json", '[{"a": 1}'), ("a.csv", 'a\n"b'), ("a.jsonl", '{"a": 1}\n{')]
 )
